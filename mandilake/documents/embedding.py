@@ -16,14 +16,14 @@ EmbeddingModel = Callable[[Sequence[str]], np.ndarray]
 
 _TERM = re.compile(r"[^\W_]+")
 _TEXTS_PER_CALL = 256
-_FULL_WEIGHT_LETTERS = 8
+_REPEAT_DAMPING = 0.75
 
 
 def hashed_words(texts: Sequence[str]) -> np.ndarray:
     """The default model: each lower-cased word is hashed to a dimension and a sign (Weinberger et al., 2009).
 
-    Repeats count logarithmically, and short words, which tend to be the common ones, count less. The model has no
-    fitted state, so vectors stay comparable however the library grows.
+    Repeats of a word are damped, but only mildly, since stronger damping lets very short chunks crowd out the others.
+    The model has no fitted state, so vectors stay comparable however the library grows.
     """
     terms = [_TERM.findall(text.lower()) or text.split() for text in texts]
     term_ids, vocabulary = pd.factorize(np.fromiter(chain.from_iterable(terms), dtype=object))
@@ -32,8 +32,7 @@ def hashed_words(texts: Sequence[str]) -> np.ndarray:
     text_id, term_id = np.divmod(pairs, len(vocabulary))
 
     dimension, negative = np.divmod((pd.util.hash_array(vocabulary) % (2 * DIMENSIONS)).astype(int), 2)
-    signed_length = np.minimum([len(term) for term in vocabulary], _FULL_WEIGHT_LETTERS) * (1 - 2 * negative)
-    weights = signed_length[term_id] * (1 + np.log(repeats))
+    weights = (1 - 2 * negative[term_id]) * repeats**_REPEAT_DAMPING
     vectors = np.bincount(text_id * DIMENSIONS + dimension[term_id], weights, len(texts) * DIMENSIONS)
     return vectors.reshape(len(texts), DIMENSIONS)
 

@@ -4,6 +4,8 @@ Each job publishes its changes to all three, and its audit rows, in one step. Af
 either fully processed or still waiting, and never has doubled or partial chunks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,9 +93,10 @@ def reembed(warehouse: Warehouse, model: EmbeddingModel = hashed_words) -> None:
         transaction.replace(DOCUMENT_CHUNKS, chunks.withColumn("embedding", embed("content", model)))
 
 
-def delete_marked(warehouse: Warehouse) -> None:
-    """Rewrite the library without the documents marked for deletion, their bytes and their chunks."""
-    marked = warehouse.read(DOCUMENT_REGISTER).where("delete_requested").select("document_id", "status")
+def delete_marked(warehouse: Warehouse, also: Sequence[int] = ()) -> None:
+    """Rewrite the library without the documents marked for deletion or listed in ``also``, their bytes and chunks."""
+    unwanted = F.col("delete_requested") | F.col("document_id").isin(list(also))
+    marked = warehouse.read(DOCUMENT_REGISTER).where(unwanted).select("document_id", "status")
     if marked.isEmpty():
         return
     entry = audit_entry("documents", "delete", F.col("document_id"), {"status": F.col("status")}, F.lit(ACTOR))

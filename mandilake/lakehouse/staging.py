@@ -1,6 +1,7 @@
 """Typing the all-text purchase feed and telling valid purchases from invalid ones. Nothing here shuffles."""
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from mandilake.quality.rules import purchase_rules
 from mandilake.sources.schemas import FEED_TYPES, REQUIRED_COLUMNS
 
 
+@cache
 def typed_value(name: str) -> Column:
     """The feed column ``name`` trimmed and converted to its type; null if it is blank or unreadable."""
     text = F.col(name)

@@ -37,8 +37,8 @@ def allocate(
     pending = _feasible(
         claims.groupBy(*turn, "product_id")
         .agg(F.sum("quantity").alias("quantity"))
-        .join(stock.select("product_id", "stock"), "product_id")
-        .withColumn("available", F.col("stock").cast("bigint")),
+        .join(stock.select("product_id", "stock"), "product_id", "left")
+        .withColumn("available", F.zeroifnull("stock").cast("bigint")),
         turn,
     )
     grants = []

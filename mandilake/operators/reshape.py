@@ -20,8 +20,10 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str | None = None) -> DataFrame:
     """Constant rows, such as the labels of a report. Passed as Arrow, they are read without a Python worker."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema)) if schema else None
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), arrow_schema))
+    if schema is None:
+        return spark.createDataFrame(pa.Table.from_pylist(list(rows)))
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
 
 
 def side_by_side(*summaries: DataFrame) -> DataFrame:

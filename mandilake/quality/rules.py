@@ -1,5 +1,8 @@
 """The quality rules. Each is a condition that is true for a violating row; a null breaks every rule that reads it."""
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,7 +25,8 @@ RULES = {
 }
 
 
-def purchase_rules(policy: Policy) -> dict[str, Column]:
+@cache
+def purchase_rules(policy: Policy) -> Mapping[str, Column]:
     """The rules that a single typed purchase can break."""
     return {
         "R1": any_null("user_id", "product_id", "seller_id"),
@@ -33,7 +37,7 @@ def purchase_rules(policy: Policy) -> dict[str, Column]:
     }
 
 
-def core_constraints(policy: Policy) -> dict[str, Column]:
+def core_constraints(policy: Policy) -> Mapping[str, Column]:
     """The stricter test for entering the core tables: every value present and allowed, and the price adding up."""
     columns = {f"invalid_{name}": out_of_domain(policy, name) for name in REQUIRED_COLUMNS}
     return {**columns, "mispriced": mispriced_purchase(policy)}

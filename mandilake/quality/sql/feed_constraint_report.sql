@@ -1,11 +1,11 @@
--- A value's verdict is null if it could not be typed.
+-- A value's verdict is null if it could not be typed. A row that never landed keeps the columns of an empty feed.
 -- uses: typed_feed
 SELECT column_name,
-       count(*) FILTER (coalesce(trim(text, ' '), '') = '') AS missing,
+       count(landed_on) FILTER (coalesce(trim(text, ' '), '') = '') AS missing,
        count(*) FILTER (trim(text, ' ') <> '' AND allowed IS NULL) AS unparseable,
        count(*) FILTER (NOT allowed) AS out_of_domain,
        count(*) FILTER (allowed) AS ok
-FROM typed_feed, LATERAL (VALUES
+FROM (FROM typed_feed UNION ALL BY NAME SELECT NULL AS landed_on), LATERAL (VALUES
     ('user_id', arrived.user_id, user_id <> ''),
     ('product_id', arrived.product_id, product_id <> ''),
     ('category', arrived.category, category IN ('Electronics', 'Home', 'Sports', 'Beauty', 'Clothing')),

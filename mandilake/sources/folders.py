@@ -14,6 +14,10 @@ class SharedPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(self.uri)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def canonical(self) -> str:
+        """The absolute path with its scheme, which is the same however the path was spelt."""
+        return self._files.makeQualified(self._path).toString()
+
     def last_match(self) -> str | None:
         """The greatest existing path that matches this one, taken as a glob pattern."""
         matches = self._files.globStatus(self._path)

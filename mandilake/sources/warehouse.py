@@ -172,10 +172,9 @@ class Transaction:
             entry = self._changes[str(table)].result()(entry)
         return self._warehouse._rows(table, entry)
 
-    def wait(self) -> None:
-        """Block until all writes so far have finished, raising the error of any that failed."""
-        for write in self._changes.values():
-            write.result()
+    def appended(self, table: Table) -> DataFrame:
+        """Only the rows that this transaction appends to the table, read back from their files."""
+        return self._warehouse._rows(table, self._changes[str(table)].result()(None))
 
     def _start(self, table: Table, write: Callable[[], _Change]) -> None:
         if str(table) in self._changes:

@@ -36,10 +36,9 @@ def check_quality(
 
     def write(batch: DataFrame, transaction: Transaction) -> None:
         transaction.append(layout.LIVE_PURCHASES, valid_purchases(batch, policy))
-        quarantined = materialize(quarantined_purchases(batch, policy), warehouse.spark)
-        transaction.append(layout.LIVE_QUARANTINE, quarantined)
-        by_rule = quarantined.select(F.explode("rules").alias("rule")).groupBy("rule").count()
-        log.info("rows quarantined in this batch, by rule: %s", dict(sorted(by_rule.collect())))
+        transaction.append(layout.LIVE_QUARANTINE, quarantined_purchases(batch, policy))
+        broken = transaction.appended(layout.LIVE_QUARANTINE).select(F.explode("rules").alias("rule"))
+        log.info("rows quarantined in this batch, by rule: %s", dict(sorted(broken.groupBy("rule").count().collect())))
 
     return sink.start(feed, warehouse, "quality-stream", write, every)
 
