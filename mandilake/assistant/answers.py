@@ -33,10 +33,10 @@ def answer(
     """
     cities = city_performance(shop)
     asked = materialize(_with_subject(classify(questions, cities)))
-    order_ids = asked.where(F.col("intent") == "order_status").select(F.col("number").try_cast("bigint").alias("order_id"))
+    order_ids = asked.where(F.col("intent") == "order_status").select(F.col("number").alias("order_id"))
 
     reports = {
-        "revenue aov return_rate delayed_rate stock_critical": partial(facts.headline, shop, cities, policy),
+        "headline": partial(facts.headline, shop, cities, policy),
         "categories": partial(facts.about_categories, shop),
         "discounts": partial(facts.about_discounts, shop, policy),
         "top_sellers": partial(facts.about_top_sellers, shop),
@@ -47,8 +47,9 @@ def answer(
     }
     if forecasts is not None:
         reports["forecast"] = partial(facts.about_forecasts, forecasts)
-    intents = {intent for (intent,) in asked.select("intent").distinct().collect()}
-    needed = {topics: partial(_compute, report) for topics, report in reports.items() if intents & set(topics.split())}
+    intents = [intent for (intent,) in asked.select("intent").distinct().collect()]
+    topics = {"headline" if intent in facts.HEADLINE_INTENTS else intent for intent in intents}
+    needed = {topic: partial(_compute, report) for topic, report in reports.items() if topic in topics}
     known = stack([facts.about_cities(cities), *in_parallel(questions.sparkSession, needed).values()])
 
     excuses = {
@@ -74,7 +75,7 @@ def _with_subject(classified: DataFrame) -> DataFrame:
         .when(intent == "top_sellers", F.least(number, F.lit(MAX_TOP_SELLERS)).cast("string"))
         .otherwise(number.cast("string"))
     )
-    return classified.withColumn("subject", F.coalesce(subject, F.lit("")))
+    return classified.withColumns({"subject": F.coalesce(subject, F.lit("")), "number": number})
 
 
 def _compute(report: Callable[[], DataFrame]) -> DataFrame:

@@ -23,18 +23,19 @@ from mandilake.sources.tables import Shop
 # A sentence names at most this many cities or categories; the reports hold the rest.
 NAMED_IN_A_SENTENCE = 20
 
+HEADLINE_INTENTS = ("revenue", "aov", "return_rate", "delayed_rate", "stock_critical")
+
 
 def headline(shop: Shop, cities: DataFrame, policy: Policy) -> DataFrame:
     """Revenue, average order value, return rate, delayed rate and critical stock."""
     revenue, aov, orders = rupees("revenue"), rupees("aov"), thousands("total_orders")
-    slowest = top_ranked(cities, [F.desc("delayed_rate"), F.desc("revenue"), "city"], 1, "place")
-    figures = side_by_side(
-        sales.overview(shop, policy),
-        slowest.agg(_listed(" It is highest in %s, at %s.", "place", "city", percent(F.col("delayed_rate"))).alias("slowest")),
-        stock.reorder_list(shop, 5, policy).agg(
-            _listed(" %s has %d left.", "reorder_rank", "product_id", "latest_stock", separator="").alias("lowest")
-        ),
+    slowest = top_ranked(cities, [F.desc("delayed_rate"), F.desc("revenue"), "city"], 1, "place").agg(
+        _listed(" It is highest in %s, at %s.", "place", "city", percent(F.col("delayed_rate"))).alias("slowest")
+    )
+    lowest = stock.reorder_list(shop, 5, policy).agg(
+        _listed(" %s has %d left.", "reorder_rank", "product_id", "latest_stock").alias("lowest")
     )
+    figures = side_by_side(sales.overview(shop, policy), slowest, lowest)
     return _facts(
         figures,
         _fact("revenue", "revenue", _say("Revenue stands at %s from %s orders.", revenue, orders), ["kpi_overview"]),
@@ -71,9 +72,10 @@ def about_cities(cities: DataFrame) -> DataFrame:
         delayed,
         percent(F.col("return_rate")),
     )
+    delays = _say("In %s, %s of the completed deliveries were delayed.", city, delayed)
     each = _facts(
         cities,
-        _fact("delayed_by_city", "delayed_rate", _say("In %s, %s of deliveries were delayed.", city, delayed), source, city),
+        _fact("delayed_by_city", "delayed_rate", delays, source, city),
         _fact("city_detail", "revenue", detail, source, city),
     )
     return stack([each, _ranking(cities, "cities", "city", "city_performance")])
@@ -102,10 +104,10 @@ def about_top_sellers(shop: Shop) -> DataFrame:
         .agg(
             F.count("seller_id").alias("sellers"),
             or_zero(F.sum("revenue")).alias("revenue"),
-            _listed(" %s: %s.", "revenue_rank", "seller_id", rupees("revenue", 0), separator="").alias("names"),
+            _listed(" %s: %s.", "revenue_rank", "seller_id", rupees("revenue", 0)).alias("names"),
         )
     )
-    answer = _say("The best %d sellers bring %s.%s", "sellers", rupees("revenue"), "names")
+    answer = _say("Revenue of the top %d comes to %s.%s", "sellers", rupees("revenue"), "names")
     return _facts(leaders, _fact("top_sellers", "revenue", answer, ["top_sellers"], F.col("n")))
 
 
@@ -115,7 +117,7 @@ def about_flagged_sellers(shop: Shop, policy: Policy) -> DataFrame:
     template = " %s is rated %.1f, with %s delayed and %s returned."
     flagged = sellers.needing_attention(shop, policy=policy).agg(
         F.zeroifnull(F.max("flagged_total")).alias("flagged"),
-        _listed(template, "attention_rank", "seller_id", "avg_rating", *rates, separator="").alias("names"),
+        _listed(template, "attention_rank", "seller_id", "avg_rating", *rates).alias("names"),
     )
     answer = _say("%d of the largest sellers need attention.%s", "flagged", "names")
     return _facts(flagged, _fact("sellers_attention", "flagged", answer, ["sellers_attention"]))
@@ -134,7 +136,7 @@ def about_quality(shop: Shop, policy: Policy) -> DataFrame:
         .where(F.col("violations") > 0)
         .agg(
             F.count("*").alias("checks"),
-            _listed(" %s: %s.", "check_name", "check_name", thousands("violations"), separator="").alias("names"),
+            _listed(" %s: %s.", "check_name", "check_name", thousands("violations")).alias("names"),
         )
     )
     answer = _say("%d quality checks find violations.%s", "checks", "names")
@@ -143,7 +145,7 @@ def about_quality(shop: Shop, policy: Policy) -> DataFrame:
 
 def about_orders(shop: Shop, order_ids: DataFrame) -> DataFrame:
     """The status and total of each order that is asked about and exists."""
-    orders, lines = (table.join(order_ids, "order_id", "left_semi") for table in (shop.orders, shop.order_items))
+    orders = with_line_totals(shop.orders.join(order_ids, "order_id", "left_semi"), shop.order_items, "left")
     answer = _say(
         "Order %d, placed by %s on %s for %s, is %s.",
         "order_id",
@@ -153,7 +155,7 @@ def about_orders(shop: Shop, order_ids: DataFrame) -> DataFrame:
         "delivery_status",
     )
     fact = _fact("order_status", or_zero("revenue"), answer, ["orders_nested"], F.col("order_id"))
-    return _facts(with_line_totals(orders, lines, "left"), fact)
+    return _facts(orders, fact)
 
 
 def about_forecasts(forecasts: DataFrame) -> DataFrame:
@@ -171,15 +173,16 @@ def about_forecasts(forecasts: DataFrame) -> DataFrame:
 
 
 def _ranking(groups: DataFrame, intent: str, name: str, source: str) -> DataFrame:
+    share = percent(F.col("revenue_share"))
     leaders = top_ranked(groups, [F.desc("revenue"), name], NAMED_IN_A_SENTENCE, "place").agg(
         F.max("revenue").alias("most"),
-        _listed("%s with %s (%s)", "place", name, rupees("revenue"), percent(F.col("revenue_share"))).alias("names"),
+        _listed("%s with %s (%s)", "place", name, rupees("revenue"), share, separator=", ").alias("names"),
     )
     answer = _say(f"The leading {intent} by revenue are %s.", "names")
     return _facts(leaders.dropna(subset="most"), _fact(intent, "most", answer, [source]))
 
 
-def _listed(template: str, order: str, *values: Column | str, separator: str = ", ") -> Column:
+def _listed(template: str, order: str, *values: Column | str, separator: str = "") -> Column:
     """Aggregate over a few rows: one phrase per row, in the given order."""
     phrase = F.when(F.col(order).isNotNull(), F.struct(order, _say(template, *values).alias("phrase")))
     return F.array_join(F.sort_array(F.collect_list(phrase))["phrase"], separator)
@@ -189,7 +192,9 @@ def _say(template: str, *values: Column | str) -> Column:
     return F.format_string(template, *values)
 
 
-def _fact(intent: str, value: Column | str, answer: Column, sources: Sequence[str], subject: Column | None = None) -> Column:
+def _fact(
+    intent: str, value: Column | str, answer: Column, sources: Sequence[str], subject: Column | None = None
+) -> Column:
     return F.struct(
         F.lit(intent).alias("intent"),
         (F.lit("") if subject is None else subject.cast("string")).alias("subject"),

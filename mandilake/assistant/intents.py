@@ -15,7 +15,7 @@ NUMBER_PATTERNS = {
 
 
 def classify(questions: DataFrame, cities: DataFrame) -> DataFrame:
-    """Each question's ``intent``, the highest-revenue ``city`` of ``cities`` that it names and its ``number``, as text."""
+    """Each question's ``intent``, the ``city`` with the most revenue that it names, and its ``number`` as text."""
     located = with_first_mention(questions, "question_id", F.col("question"), cities, "city", -F.col("revenue"))
     numbers = [
         F.when(F.col("intent") == intent, F.regexp_extract("text", pattern, 1))

@@ -2,7 +2,8 @@
 WITH parsed AS (
     SELECT question_id, lower(question) AS text,
            nullif(regexp_extract(text, 'order[\t-\r\x1C-\x1F\x{85}\p{Z}]*#?([0-9]+)', 1), '') AS order_number,
-           nullif(regexp_extract(text, '(^|[^\p{L}\p{N}_])top[\t-\r\x1C-\x1F\x{85}\p{Z}]*([0-9]+)', 2), '') AS top_number,
+           nullif(regexp_extract(text, '(^|[^\p{L}\p{N}_])top[\t-\r\x1C-\x1F\x{85}\p{Z}]*([0-9]+)', 2), '')
+               AS top_number,
            (SELECT city FROM city_performance WHERE contains(lower(question), lower(city))
             ORDER BY revenue DESC, city LIMIT 1) AS city
     FROM questions
@@ -14,7 +15,8 @@ SELECT question_id, CASE
            WHEN text LIKE '%seller%' AND regexp_matches(text, 'attention|worst|flag') THEN 'sellers_attention'
            WHEN regexp_matches(text, 'forecast|predict|projection') THEN 'forecast'
            WHEN regexp_matches(text, 'reorder|restock|inventory')
-               OR (text LIKE '%stock%' AND regexp_matches(text, 'critical|low|alert|need|products')) THEN 'stock_critical'
+               OR (text LIKE '%stock%' AND regexp_matches(text, 'critical|low|alert|need|products'))
+               THEN 'stock_critical'
            WHEN text LIKE '%discount%' THEN 'discounts'
            WHEN regexp_matches(text, 'aov|average order|basket') THEN 'aov'
            WHEN text LIKE '%return%' AND regexp_matches(text, 'rate|how many|%|percent') THEN 'return_rate'

@@ -28,7 +28,6 @@ from mandilake.quality.checks import QualityError
 from mandilake.session import build_session
 from mandilake.sources import layout
 from mandilake.sources.database import DatabaseTable
-from mandilake.sources.feed_files import read_feed_files
 from mandilake.sources.scratch import checkpoint
 from mandilake.sources.tables import Shop, read_feed, read_shop, stream_table
 from mandilake.sources.warehouse import MissingTableError, Warehouse
@@ -47,15 +46,17 @@ PURCHASE_STREAMS = {
 REQUEST_STREAMS = {"statuses": order_streams.track_statuses, "stock": order_streams.track_stock}
 
 
-def refresh(source: str, warehouse: Warehouse, expected_revenue: Decimal | None, policy: Policy) -> None:
+def refresh(
+    source: str, warehouse: Warehouse, expected_revenue: Decimal | None, incremental: bool, policy: Policy
+) -> None:
     """Take the CSV files in a landing folder through Bronze, Silver and the quality gate to Gold."""
-    medallion.refresh(warehouse, source, expected_revenue, policy)
+    medallion.refresh(warehouse, source, expected_revenue, incremental, policy)
     _show(gold.summary(warehouse))
 
 
 def release(source: str, warehouse: Warehouse, expected_revenue: Decimal | None, policy: Policy) -> None:
     """Run the refresh, then fail unless the stored layers agree on rows and revenue."""
-    medallion.refresh(warehouse, source, expected_revenue, policy)
+    medallion.refresh(warehouse, source, expected_revenue, policy=policy)
     medallion.enforce_reconciliation(_show(checkpoint(medallion.reconcile(warehouse, policy))))
 
 
@@ -77,17 +78,9 @@ def load_database(url: str, table: str, warehouse: Warehouse) -> None:
     print(f"appended {bronze.load_database(warehouse, DatabaseTable(url, table)).appended} rows")
 
 
-def build_silver(warehouse: Warehouse, policy: Policy) -> None:
-    """Rebuild the Silver tables and the quarantine from Bronze."""
-    silver.rebuild(warehouse, warehouse.read(layout.BRONZE_PURCHASES), policy)
-    _show(warehouse.row_counts(silver.REPORTED_TABLES))
-
-
-def merge_silver(source: str, warehouse: Warehouse, policy: Policy) -> None:
-    """Append one delivery of CSV files to Bronze and merge it into Silver, once."""
-    load = read_feed_files(warehouse.spark, source)
-    bronze.load_delivery(warehouse, source)
-    silver.merge_load(warehouse, load, source, policy)
+def build_silver(warehouse: Warehouse, incremental: bool, policy: Policy) -> None:
+    """Bring the Silver tables and the quarantine up to date with Bronze."""
+    silver.update_from_bronze(warehouse, incremental, policy)
     _show(warehouse.row_counts(silver.REPORTED_TABLES))
 
 
@@ -221,10 +214,31 @@ def queries() -> None:
 
 
 COMMANDS = (
-    *(refresh, release, load_files, load_delivery, load_database, build_silver, merge_silver, check_feed, build_gold),
-    *(seed_core, adopt_shop, accept, profile, apply_requests, list_orders),
-    *(forecast, forecast_sellers, train_returns, train_churn),
-    *(ingest_documents, delete_documents, ask_documents, ask, stream, query, queries),
+    refresh,
+    release,
+    load_files,
+    load_delivery,
+    load_database,
+    build_silver,
+    check_feed,
+    build_gold,
+    seed_core,
+    adopt_shop,
+    accept,
+    profile,
+    apply_requests,
+    list_orders,
+    forecast,
+    forecast_sellers,
+    train_returns,
+    train_churn,
+    ingest_documents,
+    delete_documents,
+    ask_documents,
+    ask,
+    stream,
+    query,
+    queries,
 )
 
 
@@ -287,6 +301,7 @@ def _arguments() -> dict[str, dict[str, dict]]:
         },
         "expected": {f"--expected-{f.name}": {"type": f.type, "default": f.default} for f in fields(FULL_HISTORY)},
         "expected_revenue": {"--expected-revenue": {"type": Decimal, "help": "the total that rule R8 expects"}},
+        "incremental": {"--incremental": {"action": "store_true", "help": "merge new rows instead of rebuilding"}},
         "source": {"source": {"help": "the file or folder to read"}},
         "data": {"--data": {"help": "a data set folder whose shop tables to use instead of the namespace's"}},
         "url": {"url": {"help": "a JDBC URL"}},

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mandilake.functions.logic import first_match
-from mandilake.functions.text import words
+from mandilake.functions.text import is_blank, words
 
 WAITING, READY, FAILED = "uploaded", "ready", "failed"
+TOO_LARGE = "too_large"
 
 # The accepted file extensions and their media types.
 PDF = "application/pdf"
@@ -57,39 +58,39 @@ def stored_name(document_id: Column, filename: Column) -> Column:
 
 
 def examine(uploads: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """Add each upload's ``mime_type``, ``size_bytes``, ``words`` and outcome. A PDF stays waiting for its text."""
+    """Add each upload's ``mime_type``, ``size_bytes``, ``text`` and outcome. A PDF stays waiting for its text."""
     is_text = F.col("mime_type") != PDF
     fits = F.col("size_bytes") <= limits.max_bytes
-    text = F.try_validate_utf8(F.coalesce(F.col("content").cast("string"), F.lit("")))
+    decoded = F.try_validate_utf8(F.coalesce(F.col("content").cast("string"), F.lit("")))
     errors = {
-        "too_large": ~fits,
+        TOO_LARGE: ~fits,
         "unsupported_type": F.col("mime_type").isNull(),
-        "not_utf8": is_text & F.col("words").isNull(),
+        "not_utf8": is_text & F.col("text").isNull(),
     }
-    described = uploads.withColumns(
-        {"mime_type": mime_type(F.col("filename")), "size_bytes": F.zeroifnull(F.length("content")).cast("bigint")}
+    described = (
+        uploads.withColumn("mime_type", mime_type(F.col("filename")))
+        .withColumn("size_bytes", F.zeroifnull(F.length("content")).cast("bigint"))
+        .withColumn("text", F.when(is_text & fits, F.regexp_replace(decoded, "^\N{BYTE ORDER MARK}", "")))
     )
-    without_mark = F.regexp_replace(text, "^﻿", "")
-    return with_outcome(described.withColumn("words", F.when(is_text & fits, words(without_mark))), errors, limits)
+    return with_outcome(described, errors)
 
 
-def with_outcome(documents: DataFrame, errors: dict[str, Column], limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """Set ``error``, ``status`` and the number of ``chunks`` from ``errors`` and from the documents' ``words``."""
-    error = first_match({**errors, "no_text": F.array_size("words") == 0})
-    statuses = {FAILED: F.col("error").isNotNull(), READY: F.col("words").isNotNull()}
-    chunks = F.least(F.ceil(F.zeroifnull(F.array_size("words")) / limits.step), F.lit(limits.max_chunks))
-    return documents.withColumn("error", error).withColumns(
-        {"status": first_match(statuses, otherwise=WAITING), "chunks": chunks.cast("int")}
-    )
+def with_outcome(documents: DataFrame, errors: dict[str, Column]) -> DataFrame:
+    """Set ``error`` to the first of ``errors`` that applies, or to 'no_text', and ``status`` accordingly."""
+    error = first_match({**errors, "no_text": is_blank(F.col("text"))})
+    statuses = {FAILED: F.col("error").isNotNull(), READY: F.col("text").isNotNull()}
+    return documents.withColumn("error", error).withColumn("status", first_match(statuses, otherwise=WAITING))
 
 
 def cut_into_chunks(examined: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """One row per chunk of each ready document: its words joined by single spaces, and their number."""
+    """One row per chunk of each document with a ``text``: its words joined by single spaces, and their number."""
+    last_start = F.least(F.array_size("words") - 1, F.lit((limits.max_chunks - 1) * limits.step))
+    starts = F.when(F.array_size("words") > 0, F.sequence(F.lit(0), last_start, F.lit(limits.step)))
     # The windows are cut before the explode, so that a long document's words are not copied once per chunk.
-    windows = F.transform(
-        F.when(F.col("chunks") > 0, F.sequence(F.lit(0), F.col("chunks") - 1)),
-        lambda index: F.slice("words", index * limits.step + 1, limits.chunk_words),
-    )
-    return examined.select("document_id", F.posexplode(windows).alias("chunk_index", "window")).select(
-        "document_id", "chunk_index", F.array_join("window", " ").alias("content"), F.size("window").alias("words")
+    windows = F.transform(starts, lambda start: F.slice("words", start + 1, limits.chunk_words))
+    content, length = F.array_join("window", " ").alias("content"), F.size("window").alias("words")
+    return (
+        examined.select("document_id", words(F.col("text")).alias("words"))
+        .select("document_id", F.posexplode(windows).alias("chunk_index", "window"))
+        .select("document_id", "chunk_index", content, length)
     )

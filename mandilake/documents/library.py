@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mandilake.documents import admission, pdf
-from mandilake.documents.admission import DEFAULT_LIMITS, FAILED, PDF, WAITING, Limits
+from mandilake.documents.admission import DEFAULT_LIMITS, FAILED, PDF, TOO_LARGE, WAITING, Limits
 from mandilake.documents.embedding import EmbeddingModel, embed, hashed_words
 from mandilake.functions.audit import audit_entry
 from mandilake.operators.ordering import number_rows
@@ -19,11 +19,14 @@ from mandilake.sources.layout import AUDIT_LOG, DOCUMENT_CHUNKS, DOCUMENT_FILES,
 from mandilake.sources.scratch import materialize
 from mandilake.sources.tables import read_table, table_path
 from mandilake.sources.warehouse import Transaction, Warehouse
+from mandilake.streaming import sink
 
 # What the register records about an upload once it has been examined.
 OUTCOME_TYPES = {"mime_type": "string", "size_bytes": "bigint", "error": "string", "chunks": "int"}
 ACTOR = "document-job"
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def adopt(warehouse: Warehouse, data_dir: str) -> None:
     """Start the library from a data set's attachments and their chunks, which are neither copied nor changed."""
@@ -34,24 +37,28 @@ def adopt(warehouse: Warehouse, data_dir: str) -> None:
         transaction.link(DOCUMENT_CHUNKS, table_path(data_dir, "attachment_chunks"), chunks.schema)
 
 
-def receive_folder(warehouse: Warehouse, folder: str) -> None:
-    """Register the files below ``folder`` as waiting uploads. A file is known by its path and time of last change."""
-    files = (
-        warehouse.spark.read.format("binaryFile")
-        .load(folder, recursiveFileLookup=True)
-        .select(
-            F.col("path").alias("filename"),
-            F.lit(WAITING).alias("status"),
-            "content",
-            F.col("modificationTime").cast("timestamp_ntz").alias("created_at"),
-            F.lit(False).alias("delete_requested"),
-        )
+def receive_folder(warehouse: Warehouse, folder: str, limits: Limits = DEFAULT_LIMITS) -> None:
+    """Register each new file below ``folder`` as a waiting upload. An oversized file fails without being read."""
+    files = warehouse.spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
+    fits = F.col("length") <= limits.max_bytes
+    described = _unexamined(files).withColumns(
+        {
+            "filename": F.substring_index("path", "/", -1),
+            "status": F.lit(WAITING),
+            "created_at": F.col("modificationTime").cast("timestamp_ntz"),
+            "delete_requested": F.lit(False),
+        }
     )
-    if warehouse.has(DOCUMENT_REGISTER):
-        files = files.join(warehouse.read(DOCUMENT_REGISTER), ["filename", "created_at"], "left_anti")
-    uploads = number_rows(files, [], "document_id", warehouse.next_id(DOCUMENT_REGISTER, "document_id"))
-    with warehouse.transaction() as transaction:
-        transaction.append(DOCUMENT_REGISTER, _unexamined(uploads))
+    refusal = {"status": F.lit(FAILED), "error": F.lit(TOO_LARGE), "size_bytes": F.col("length"), "chunks": F.lit(0)}
+    oversized = described.where(~fits).drop("content").withColumns(refusal)
+    uploads = described.where(fits).unionByName(oversized, allowMissingColumns=True)
+
+    def register(batch: DataFrame, transaction: Transaction) -> None:
+        first_id = warehouse.next_id(DOCUMENT_REGISTER, "document_id")
+        transaction.append(DOCUMENT_REGISTER, number_rows(batch, [], "document_id", first_id))
+
+    name = sink.name_for_folder(warehouse, "uploads", folder)
+    sink.start(uploads.drop("path", "modificationTime", "length"), warehouse, name, register).awaitTermination()
 
 
 def ingest(warehouse: Warehouse, model: EmbeddingModel = hashed_words, limits: Limits = DEFAULT_LIMITS) -> None:
@@ -73,17 +80,18 @@ def ingest_pdfs(
 ) -> None:
     """Extract and index the text of the PDFs that ``ingest`` admitted. An unreadable one is recorded as failed."""
     waiting = warehouse.read(DOCUMENT_REGISTER).where((F.col("status") == WAITING) & (F.col("mime_type") == PDF))
-    examined = materialize(pdf.examine_pdfs(waiting, reader, limits).drop("pages"))
+    examined = materialize(pdf.examine_pdfs(waiting, reader).drop("pages"))
     with warehouse.transaction() as transaction:
         _record(warehouse, transaction, examined, model, limits)
 
 
 def index_chunks(
     warehouse: Warehouse, transaction: Transaction, chunks: DataFrame, model: EmbeddingModel = hashed_words
-) -> None:
-    """Give the chunks new ids and vectors and put them in place of any that their documents already have."""
+) -> DataFrame:
+    """Store the chunks with new ids and vectors, in place of any that their documents have, and count them."""
     numbered = number_rows(chunks.drop("words"), [], "chunk_id", warehouse.next_id(DOCUMENT_CHUNKS, "chunk_id"))
     transaction.upsert(DOCUMENT_CHUNKS, numbered.withColumn("embedding", embed("content", model)))
+    return numbered.groupBy("document_id").agg(F.count("*").cast("int").alias("chunks"))
 
 
 def reembed(warehouse: Warehouse, model: EmbeddingModel = hashed_words) -> None:
@@ -122,10 +130,14 @@ def _record(
     warehouse: Warehouse, transaction: Transaction, examined: DataFrame, model: EmbeddingModel, limits: Limits
 ) -> None:
     """Write the outcomes and chunks of examined documents. The register keeps a file's bytes only while it waits."""
-    waiting = F.col("status") == WAITING
-    outcomes = materialize(examined.drop("words").withColumn("content", F.when(waiting, F.col("content"))))
+    counts = index_chunks(warehouse, transaction, admission.cut_into_chunks(examined, limits), model)
+    outcomes = materialize(
+        examined.drop("text", "chunks")
+        .withColumn("content", F.when(F.col("status") == WAITING, F.col("content")))
+        .join(counts, "document_id", "left")
+        .fillna(0, "chunks")
+    )
     transaction.upsert(DOCUMENT_REGISTER, outcomes)
     details = {name: F.col(name) for name in ("filename", "status", "error", "chunks")}
     entry = audit_entry("documents", "update", F.col("document_id"), details, F.lit(ACTOR))
     transaction.append(AUDIT_LOG, outcomes.select(*entry))
-    index_chunks(warehouse, transaction, admission.cut_into_chunks(examined, limits), model)

@@ -14,8 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mandilake.documents.admission import DEFAULT_LIMITS, Limits, with_outcome
-from mandilake.functions.text import words
+from mandilake.documents.admission import with_outcome
 
 # Gives the text of each page of a file, or raises if it cannot be read.
 PdfReader = Callable[[bytes], list[str]]
@@ -70,14 +69,15 @@ def _shown_text(stream_object: bytes) -> str:
         content = inflater.decompress(content, _MAX_STREAM_BYTES)
         if not inflater.eof:
             raise ValueError("a content stream is cut off or too large")
-    runs = (b"".join(piece[1:-1] if piece else b" " for piece in _PIECE.findall(run)) for run in _SHOWN_TEXT.findall(content))
+    shown = map(_PIECE.findall, _SHOWN_TEXT.findall(content))
+    runs = [b"".join(string[1:-1] if string else b" " for string in pieces) for pieces in shown]
     # Once the needless backslashes are gone, PDF's remaining escapes are also Python's.
     escaped = re.sub(rb"(\\[\\nrtbf0-7])|\\\r?\n?", rb"\1", b" ".join(runs))
     return codecs.decode(escaped, "unicode_escape")
 
 
-def examine_pdfs(pdfs: DataFrame, reader: PdfReader = read_pages, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """Add the ``pages`` and ``words`` of each file's ``content`` and its outcome. An unreadable file fails alone."""
+def examine_pdfs(pdfs: DataFrame, reader: PdfReader = read_pages) -> DataFrame:
+    """Add the ``pages`` and ``text`` of each file's ``content`` and its outcome. An unreadable file fails alone."""
 
     def read_or_none(data: bytes) -> list[str] | None:
         try:
@@ -90,5 +90,5 @@ def examine_pdfs(pdfs: DataFrame, reader: PdfReader = read_pages, limits: Limits
         return pd.Series([read_or_none(data) for data in contents], dtype=object)
 
     read = pdfs.withColumn("pages", pages.asNondeterministic()("content"))
-    with_words = read.withColumn("words", words(F.array_join("pages", "\n")))
-    return with_outcome(with_words, {"unreadable_pdf": F.col("pages").isNull()}, limits)
+    errors = {"unreadable_pdf": F.col("pages").isNull()}
+    return with_outcome(read.withColumn("text", F.array_join("pages", "\n")), errors)

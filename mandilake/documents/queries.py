@@ -35,7 +35,7 @@ def pdf_text_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per page of each waiting PDF, with its text. An unreadable file has one failed row without a page."""
     is_pdf = admission.mime_type(F.col("filename")) == PDF
     pdfs = _waiting(spark, data_dir).where(is_pdf & (F.zeroifnull(F.length("content")) <= DEFAULT_LIMITS.max_bytes))
-    pages = pdf.examine_pdfs(pdfs).select("*", F.posexplode_outer("pages").alias("position", "text"))
+    pages = pdf.examine_pdfs(pdfs).drop("text").select("*", F.posexplode_outer("pages").alias("position", "text"))
     return pages.select("document_id", (F.col("position") + 1).alias("page_no"), "text", "status", "error")
 
 

@@ -41,7 +41,9 @@ def exact(searches: DataFrame, candidates: DataFrame, k: int = HITS) -> DataFram
     return _as_hits(nearest(_answerable(searches), candidates, "search_id", CHUNK_KEY, k))
 
 
-def by_text(searches: DataFrame, candidates: DataFrame, k: int = HITS, model: EmbeddingModel = hashed_words) -> DataFrame:
+def by_text(
+    searches: DataFrame, candidates: DataFrame, k: int = HITS, model: EmbeddingModel = hashed_words
+) -> DataFrame:
     """``exact`` for searches given as text, which ``model`` embeds as it did the candidates."""
     return exact(searches.withColumn("embedding", embed("query_text", model)), candidates, k)
 
@@ -91,8 +93,8 @@ class ClusterIndex:
     def search(self, searches: DataFrame, k: int = HITS, share: float = 0.1, min_candidates: int = 500) -> DataFrame:
         """About the ``k`` nearest chunks per search, with their true scores, and always as many as ``exact`` finds.
 
-        A search visits the clusters whose centres it is most similar to, until they hold ``share`` of the library and
-        at least ``min_candidates`` chunks. Raising either trades speed for recall.
+        A search visits the clusters whose centres it is most similar to, until it has seen ``share`` of the clusters,
+        ``share`` of the chunks and ``min_candidates`` chunks. Raising either figure trades speed for recall.
         """
         require_between("k", k, 1, MAX_HITS)
         shared = searches.sparkSession.sparkContext.broadcast((self.centres, self.populations))
@@ -103,7 +105,8 @@ class ClusterIndex:
                 return np.zeros(0, int)
             order = np.argsort(-(centres @ query), kind="stable")
             wanted = max(k, min_candidates, share * populations.sum())
-            return order[: np.searchsorted(populations[order].cumsum(), wanted) + 1]
+            enough = np.searchsorted(populations[order].cumsum(), wanted) + 1
+            return order[: max(enough, math.ceil(share * len(order)))]
 
         @F.pandas_udf("array<int>")
         def clusters_to_visit(embeddings: pd.Series) -> pd.Series:

@@ -1,7 +1,8 @@
 WITH pairs AS (
     SELECT search_id, chunk_id, document_id, chunk_index, filename,
            list_sum(list_transform(list_zip(search.embedding, chunk.embedding),
-                                   lambda pair: coalesce(pair[1]::DOUBLE * pair[2]::DOUBLE, 'NaN'::DOUBLE))) AS similarity
+                                   lambda pair: coalesce(pair[1]::DOUBLE * pair[2]::DOUBLE, 'NaN'::DOUBLE)))
+               AS similarity
     FROM attachment_chunks AS chunk
     JOIN attachments USING (document_id)
     JOIN doc_searches AS search ON len(search.embedding) = len(chunk.embedding)

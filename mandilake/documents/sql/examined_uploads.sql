@@ -11,6 +11,7 @@ WITH described AS (
 SELECT *, CASE WHEN size_bytes > 20971520 THEN 'too_large' WHEN mime_type IS NULL THEN 'unsupported_type'
                WHEN mime_type = 'application/pdf' THEN NULL
                WHEN words IS NULL THEN 'not_utf8' WHEN len(words) = 0 THEN 'no_text' END AS error,
-       CASE WHEN error IS NOT NULL THEN 'failed' WHEN mime_type = 'application/pdf' THEN 'uploaded' ELSE 'ready' END AS status,
+       CASE WHEN error IS NOT NULL THEN 'failed' WHEN mime_type = 'application/pdf' THEN 'uploaded'
+            ELSE 'ready' END AS status,
        CASE status WHEN 'ready' THEN least(ceil(len(words) / 320), 2000) ELSE 0 END::INT AS chunks
 FROM described

@@ -37,7 +37,7 @@ def holt_winters_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_model_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven forecasters back-tested on the marketplace's daily revenue."""
     daily = series.marketplace_revenue(read_shop(spark, data_dir))
-    return backtest.scoreboard(series.fill_gaps(daily, "series"), "series").drop("series")
+    return backtest.scoreboard(series.fill_gaps(daily, "series", min_days=1), "series").drop("series")
 
 
 def revenue_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

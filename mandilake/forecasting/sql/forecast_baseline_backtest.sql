@@ -5,7 +5,8 @@ WITH origins AS (
            avg(revenue) OVER (days ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS ma_7
     FROM seller_daily_series
     WINDOW whole AS (PARTITION BY seller_id), days AS (PARTITION BY seller_id ORDER BY order_date)
-    QUALIFY count(*) OVER whole >= 97 AND list_contains(range(6, 91, 7), count(*) OVER whole - row_number() OVER days + 1)
+    QUALIFY count(*) OVER whole >= 97
+        AND list_contains(range(6, 91, 7), count(*) OVER whole - row_number() OVER days + 1)
 )
 SELECT seller_id, model, 100 * avg(abs((actual - predicted) / nullif(actual, 0))) AS mape,
        sqrt(avg(pow(actual - predicted, 2))) AS rmse, avg(abs(actual - predicted)) AS mae

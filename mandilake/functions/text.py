@@ -15,7 +15,7 @@ def is_blank(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """All words of the text, unchanged and in order."""
-    return F.regexp_extract_all(text, F.lit(_NOT_SPACE + "++"), 0)
+    return F.array_remove(F.split(text, SPACE), "")
 
 
 def rupees(amount: Column | str, digits: int = 2) -> Column:

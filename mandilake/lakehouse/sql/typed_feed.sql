@@ -12,7 +12,8 @@ SELECT
     TRY_CAST(regexp_extract(review_count, '^ *([+-]?[0-9]+) *$', 1) AS INTEGER) AS review_count,
     TRY_CAST(regexp_extract(stock, '^ *([+-]?[0-9]+) *$', 1) AS INTEGER) AS stock,
     nullif(trim(seller_id, ' '), '') AS seller_id,
-    TRY_CAST(regexp_extract(seller_rating, '^ *([+-]?[0-9.]+([eE][+-]?[0-9]+)?) *$', 1) AS DECIMAL(2,1)) AS seller_rating,
+    TRY_CAST(regexp_extract(seller_rating, '^ *([+-]?[0-9.]+([eE][+-]?[0-9]+)?) *$', 1) AS DECIMAL(2,1))
+        AS seller_rating,
     TRY_CAST(regexp_extract(purchase_date, '^ *([0-9]{4}-[0-9]{2}-[0-9]{2}) *$', 1) AS DATE) AS purchase_date,
     TRY_CAST(regexp_extract(shipping_time_days, '^ *([+-]?[0-9]+) *$', 1) AS SMALLINT) AS shipping_time_days,
     nullif(trim(location, ' '), '') AS location,

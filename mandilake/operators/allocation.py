@@ -15,7 +15,7 @@ all of them.
 
 from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,13 +34,9 @@ def allocate(
     ``claims`` has ``product_id``, a positive ``quantity`` and the non-null ``turn`` columns, which both identify a
     request and give its place in the queue. ``stock`` has ``product_id`` and ``stock``; other products have none.
     """
-    pending = _feasible(
-        claims.groupBy(*turn, "product_id")
-        .agg(F.sum("quantity").alias("quantity"))
-        .join(stock.select("product_id", "stock"), "product_id", "left")
-        .withColumn("available", F.zeroifnull("stock").cast("bigint")),
-        turn,
-    )
+    summed = claims.groupBy(*turn, "product_id").agg(F.sum("quantity").alias("quantity"))
+    stocked = _with_product_figures(summed, stock.select("product_id", "stock"))
+    pending = _feasible(stocked.withColumn("available", F.zeroifnull("stock").cast("bigint")), turn)
     grants = []
     while True:
         verdicts = _grant_certain(pending, turn)
@@ -58,6 +54,11 @@ def allocate(
     return granted.select(*turn, "product_id", "quantity", (F.col("stock") - F.col("taken")).alias("remaining"))
 
 
+def _with_product_figures(claims: DataFrame, figures: DataFrame) -> DataFrame:
+    # Adaptive execution splits a hot product's claims only if the figures do not arrive partitioned by product already.
+    return claims.join(figures.hint("rebalance"), "product_id", "left")
+
+
 def _feasible(claims: DataFrame, turn: Sequence[str]) -> DataFrame:
     """Drop the requests that ask for more of some product than is available."""
     fits = F.every(F.col("quantity") <= F.col("available")).over(Window.partitionBy(*turn))
@@ -75,16 +76,16 @@ def _replay_earliest(pending: DataFrame, turn: Sequence[str], count: int) -> Dat
     """Set ``granted`` for the first ``count`` requests by taking them in order, and to null for the rest."""
     turn = list(turn)
 
-    def replay(requests: pd.DataFrame) -> pd.DataFrame:
-        requests = requests.sort_values(turn)
+    def replay(requests: pa.Table) -> pa.Table:
+        requests = requests.sort_by([(name, "ascending") for name in turn])
         left: dict[str, int] = {}
         granted = []
-        for claims in requests["claims"]:
+        for claims in requests["claims"].to_pylist():
             after = {c["product_id"]: left.get(c["product_id"], c["available"]) - c["quantity"] for c in claims}
             granted.append(min(after.values()) >= 0)
             if granted[-1]:
                 left |= after
-        return requests[turn].assign(granted=granted)
+        return requests.select(turn).append_column("granted", pa.array(granted))
 
     verdicts = (
         pending.groupBy(*turn)
@@ -92,7 +93,7 @@ def _replay_earliest(pending: DataFrame, turn: Sequence[str], count: int) -> Dat
         .orderBy(*turn)
         .limit(count)
         .groupBy()
-        .applyInPandas(replay, pending.select(*turn, F.lit(True).alias("granted")).schema)
+        .applyInArrow(replay, pending.select(*turn, F.lit(True).alias("granted")).schema)
     )
     return materialize(pending.join(F.broadcast(verdicts), turn, "left"))
 
@@ -100,6 +101,6 @@ def _replay_earliest(pending: DataFrame, turn: Sequence[str], count: int) -> Dat
 def _still_open(verdicts: DataFrame, turn: Sequence[str]) -> DataFrame:
     """The undecided requests that can still be granted once the granted ones have taken their stock."""
     taken = verdicts.where("granted").groupBy("product_id").agg(F.sum("quantity").alias("taken"))
-    undecided = verdicts.where(F.col("granted").isNull()).join(taken, "product_id", "left")
+    undecided = _with_product_figures(verdicts.where(F.col("granted").isNull()), taken)
     deducted = undecided.withColumn("available", F.col("available") - F.zeroifnull("taken"))
     return _feasible(deducted.drop("taken", "granted"), turn)

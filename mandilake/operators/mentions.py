@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mandilake.functions.logic import first_match
+from mandilake.sources.scratch import materialize
 
 MAX_INLINED_NAMES = 200
-_ANCHOR_LENGTH = 6
 
 
 def with_first_mention(
@@ -18,10 +18,10 @@ def with_first_mention(
     priority: Column,
     max_inlined: int = MAX_INLINED_NAMES,
 ) -> DataFrame:
-    """Add the column ``name``: of the ``names`` that occur in ``text`` in any case, the lowest by ``priority``, then name.
+    """Add the column ``name``: of the ``names`` in ``text``, in any case, the first by ``priority`` and then by name.
 
-    A short list of names becomes part of the expression. A long one is joined instead: each name by its first letters
-    to the same letters anywhere in the text, and every such match is then checked in full.
+    A short list of names becomes part of the expression. A long one is joined to the text's substrings instead, of
+    only those lengths that some name has, so the work does not grow with the product of texts and names.
     """
     names = names.select(name, F.lower(name).alias("_term"), priority.alias("_priority"))
     rows = rows.withColumn("_text", F.lower(text))
@@ -32,14 +32,13 @@ def with_first_mention(
         cases = {entry[name]: F.col("_text").contains(entry["_term"]) for entry in leading}
         return rows.withColumn(name, first_match(cases)).drop("_text")
 
-    anchored = names.withColumn("_anchor", F.substring("_term", 1, _ANCHOR_LENGTH))
-    lengths = [length for (length,) in anchored.select(F.length("_anchor")).distinct().collect()]
-    pieces = [F.regexp_extract_all("_text", F.lit(f"(?s)(?=(.{{{length}}}))")) for length in lengths]
+    terms = materialize(names.groupBy("_term").agg(F.min(F.struct("_priority", name)).alias("_best")))
+    lengths = [length for (length,) in terms.select(F.length("_term")).distinct().collect()]
+    substrings = [F.regexp_extract_all("_text", F.lit(f"(?s)(?=(.{{{length}}}))")) for length in lengths]
     mentions = (
-        rows.select(row_key, "_text", F.explode(F.array_distinct(F.concat(*pieces))).alias("_anchor"))
-        .join(anchored, "_anchor")
-        .where(F.col("_text").contains(F.col("_term")))
+        rows.select(row_key, F.explode(F.concat(*substrings)).alias("_term"))
+        .join(terms, "_term")
         .groupBy(row_key)
-        .agg(F.min(F.struct("_priority", name))[name].alias(name))
+        .agg(F.min("_best")[name].alias(name))
     )
     return rows.drop("_text").join(mentions, row_key, "left")

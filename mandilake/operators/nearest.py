@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from mandilake.sources.scratch import materialize
+
 BLOCK_ROWS = 2_000
 
 
@@ -25,7 +27,7 @@ def is_usable(embedding: Column | str) -> Column:
 def nearest(
     probes: DataFrame, items: DataFrame, probe_key: str, item_key: Sequence[str], k: int, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Each probe's best ``k`` among all items of its size, with ``similarity`` and ``hit_rank``; ties go by ``item_key``.
+    """Each probe's best ``k`` items of its size, with ``similarity`` and ``hit_rank``. Ties go by ``item_key``.
 
     Probes that fit one block are broadcast and the items stay where they are. More probes are compared block by block.
     """
@@ -56,7 +58,7 @@ def nearest_within_cells(
     def block_count(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(f"{name}_blocks"))
 
-    grid = block_count(probes, "probe").join(block_count(items, "item"), "cell")
+    grid = materialize(block_count(probes, "probe").join(block_count(items, "item"), "cell"))
 
     def in_blocks(side: DataFrame, key: Sequence[str], own: str, other: str) -> DataFrame:
         return side.join(grid, "cell").select(

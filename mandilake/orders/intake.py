@@ -77,7 +77,7 @@ def _outcomes(reviewed: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _snapshots(deductions: DataFrame, stock: DataFrame) -> DataFrame:
-    """The stock left at the end of each day. It is never dated before the count it started from, or it would be lost."""
+    """The stock left at the end of each day, never dated before the count it started from, which would hide it."""
     return (
         deductions.groupBy("product_id", F.to_date("received_at").alias("day"))
         .agg(F.min("remaining").alias("remaining"))

@@ -40,7 +40,7 @@ def lines_of(creates: DataFrame) -> DataFrame:
 
 
 def validate(creates: DataFrame, shop: Shop, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Per ``request_id``: whether it is ``valid``, and otherwise the first ``reason`` to refuse it. Stock is not read."""
+    """Per ``request_id``: whether it is ``valid``, and if not the first ``reason`` to refuse it. Stock is not read."""
     lines = lines_of(creates)
     for parent in ("customer", "product", "seller"):
         known = shop[f"{parent}s"].select(f"{parent}_id", F.lit(True).alias(f"known_{parent}"))

@@ -21,15 +21,19 @@ log = logging.getLogger(__name__)
 
 
 def refresh(
-    warehouse: Warehouse, folder: str, expected_revenue: Decimal | None = None, policy: Policy = DEFAULT_POLICY
+    warehouse: Warehouse,
+    folder: str,
+    expected_revenue: Decimal | None = None,
+    incremental: bool = False,
+    policy: Policy = DEFAULT_POLICY,
 ) -> None:
-    """Load the new files in ``folder`` into Bronze, rebuild Silver and, if it passes the gate, rebuild Gold.
+    """Load the new files in ``folder`` into Bronze, update Silver and, if it passes the gate, rebuild Gold.
 
     Each layer is published in one step and is a function of the layer before, so after a stop at any point the job
     is simply run again.
     """
     bronze.load_files(warehouse, folder)
-    silver.rebuild(warehouse, warehouse.read(BRONZE_PURCHASES), policy)
+    silver.update_from_bronze(warehouse, incremental, policy)
     promote(warehouse, expected_revenue, policy)
 
 

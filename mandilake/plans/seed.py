@@ -52,4 +52,5 @@ def adopt_shop(warehouse: Warehouse, data_dir: str) -> None:
 
 def _widen(lines: DataFrame) -> DataFrame:
     """Make room in the order lines for any quantity, and so any price, that a request can ask for."""
-    return lines.withColumns({"quantity": F.col("quantity").cast("int"), "final_price": F.col("final_price").cast(MONEY)})
+    wider = {"quantity": "int", "final_price": MONEY}
+    return lines.withColumns({name: F.col(name).cast(data_type) for name, data_type in wider.items()})

@@ -10,8 +10,8 @@ from mandilake.business import DEFAULT_POLICY, Policy
 from mandilake.functions.logic import first_match
 from mandilake.functions.money import or_zero, total
 from mandilake.lakehouse import entities
-from mandilake.lakehouse.staging import quarantined_purchases, valid_purchases
-from mandilake.sources.layout import CUSTOMER_CITIES, QUARANTINE, SILVER, SILVER_LOADS
+from mandilake.lakehouse.staging import screen
+from mandilake.sources.layout import BRONZE_PURCHASES, CUSTOMER_CITIES, QUARANTINE, SILVER, SILVER_LOADS
 from mandilake.sources.scratch import materialize
 from mandilake.sources.warehouse import Transaction, Warehouse
 
@@ -20,11 +20,29 @@ log = logging.getLogger(__name__)
 REPORTED_TABLES = (*SILVER.values(), QUARANTINE)
 
 
+def update_from_bronze(warehouse: Warehouse, incremental: bool = False, policy: Policy = DEFAULT_POLICY) -> None:
+    """Bring Silver up to date with Bronze, by a rebuild or, if ``incremental``, by merging only the newer rows.
+
+    A load is named after its newest ingest time. If the newer rows and those in Silver do not add up to Bronze, as
+    when a slow load finished out of turn, Silver is rebuilt after all.
+    """
+    feed = warehouse.read(BRONZE_PURCHASES)
+    newest, bronze_rows = feed.agg(F.zeroifnull(F.unix_micros(F.max("_ingest_ts"))), F.count("*")).first()
+    if incremental and warehouse.has(SILVER_LOADS):
+        merged_through = warehouse.read(SILVER_LOADS).agg(F.max(F.col("load_id").try_cast("bigint"))).first()[0]
+        newer = feed.where(F.col("_ingest_ts") > F.timestamp_micros(F.lit(merged_through or 0)))
+        accounted_for = (newer, warehouse.read(SILVER["orders"]), warehouse.read(QUARANTINE))
+        if sum(rows.count() for rows in accounted_for) == bronze_rows:
+            merge_load(warehouse, newer, str(newest), policy)
+            return
+    rebuild(warehouse, feed, policy, str(newest))
+
+
 def rebuild(warehouse: Warehouse, feed: DataFrame, policy: Policy = DEFAULT_POLICY, load_id: str = "full") -> None:
     """Replace the six entity tables and the quarantine with what ``feed`` gives, all in one step."""
+    purchases, quarantined = screen(feed, policy)
     with warehouse.transaction() as transaction:
-        transaction.replace(QUARANTINE, quarantined_purchases(feed, policy))
-        purchases = materialize(valid_purchases(feed, policy))
+        transaction.replace(QUARANTINE, quarantined)
         transaction.replace(SILVER_LOADS, _load_summary(purchases, load_id))
 
         lineage = {"first_load": F.lit(load_id), "last_load": F.lit(load_id)}
@@ -59,9 +77,9 @@ def merge_load(warehouse: Warehouse, load: DataFrame, load_id: str, policy: Poli
         log.info("load %s is already merged", load_id)
         return
 
+    purchases, quarantined = screen(load, policy)
     with warehouse.transaction() as transaction:
-        transaction.append(QUARANTINE, quarantined_purchases(load, policy))
-        purchases = materialize(valid_purchases(load, policy))
+        transaction.append(QUARANTINE, quarantined)
         transaction.append(SILVER_LOADS, _load_summary(purchases, load_id))
 
         lineage = {"first_load": F.coalesce("first_load", F.lit(load_id)), "last_load": F.lit(load_id)}

@@ -3,6 +3,7 @@
 One aggregation gives the means and covariances; only their 8 x 8 matrix is decomposed outside Spark.
 """
 
+import math
 import random
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -12,17 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mandilake.business import RETURNED, require_between
+from mandilake.functions.logic import any_null
 from mandilake.functions.rates import as_double, has_status
 from mandilake.operators.ordering import number_rows
-from mandilake.operators.reshape import literal_rows
+from mandilake.operators.reshape import filter_computed, literal_rows
 from mandilake.sources.schemas import NUMERIC_COLUMNS
+from mandilake.sources.scratch import materialize
 
 MAX_SAMPLE_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
 class Components:
-    """A fitted decomposition. ``loadings`` has one row per component, by falling ``explained`` share of the variance."""
+    """A fitted decomposition. ``loadings`` has one row per component, by falling ``explained`` share of variance."""
 
     rows: int
     means: np.ndarray
@@ -40,41 +43,44 @@ class Components:
 
 def complete_rows(valid: DataFrame) -> DataFrame:
     """The numeric values and ``is_returned`` of the purchases that have all of them."""
-    return valid.select(*NUMERIC_COLUMNS, has_status(RETURNED).cast("int").alias("is_returned")).dropna()
+    rows = valid.select(*NUMERIC_COLUMNS, has_status(RETURNED).cast("int").alias("is_returned"))
+    return filter_computed(rows, ~any_null(*NUMERIC_COLUMNS))
 
 
 def fit(rows: DataFrame) -> Components | None:
     """Decompose ``complete_rows``. None if a column does not vary, since it cannot be standardised."""
-    values = [as_double(name) for name in NUMERIC_COLUMNS]
-
-    def means_where(condition: Column) -> Column:
-        return F.array(*[F.avg(F.when(condition, value)) for value in values])
-
-    moments = rows.agg(
-        F.count("*").alias("rows"),
-        F.array(*[F.avg(value) for value in values]).alias("means"),
-        F.array(*[F.covar_samp(a, b) for a, b in combinations_with_replacement(values, 2)]).alias("covariances"),
-        means_where(F.col("is_returned") == 1).alias("returned"),
-        means_where(F.col("is_returned") == 0).alias("kept"),
-    ).first()
-    if moments.rows < 2:
+    origin = rows.first()
+    if origin is None:
         return None
-    covariance = np.zeros((len(values), len(values)))
-    covariance[np.triu_indices(len(values))] = moments.covariances
-    deviations = np.sqrt(np.diag(covariance))
-    if not deviations.all():
+    # Measuring from one of the rows keeps plain sums of products accurate, and exactly 0 for a constant column.
+    offsets = [as_double(name) - float(origin[name]) for name in NUMERIC_COLUMNS]
+    groups = (
+        rows.groupBy("is_returned")
+        .agg(
+            F.count("*").alias("rows"),
+            F.array(*[F.sum(offset) for offset in offsets]).alias("sums"),
+            F.array(*[F.sum(a * b) for a, b in combinations_with_replacement(offsets, 2)]).alias("products"),
+        )
+        .collect()
+    )
+    count = sum(group.rows for group in groups)
+    mean_offsets = np.sum([group.sums for group in groups], axis=0) / count
+    scatter = -count * np.outer(mean_offsets, mean_offsets)
+    scatter[np.triu_indices(len(offsets))] += np.sum([group.products for group in groups], axis=0)
+    if not np.diag(scatter).all():
         return None
+    covariance = scatter / (count - 1)
+    deviations = np.sqrt(np.diag(covariance))
 
     variances, vectors = np.linalg.eigh(covariance / np.outer(deviations, deviations), UPLO="U")
     variances, loadings = variances[::-1].clip(min=0), vectors.T[::-1]
     # A component's sign is arbitrary, so its largest loading is made positive.
     loadings = loadings * np.sign(np.take_along_axis(loadings, np.abs(loadings).argmax(axis=1)[:, None], axis=1))
 
-    distance = None
-    if None not in moments.returned + moments.kept:
-        distance = float(np.linalg.norm(loadings[:2] @ (np.subtract(moments.returned, moments.kept) / deviations)))
-    explained = variances / variances.sum()
-    return Components(moments.rows, np.array(moments.means), deviations, explained, loadings, distance)
+    centroids = [loadings[:2] @ (np.array(group.sums) / group.rows / deviations) for group in groups]
+    distance = math.dist(*centroids) if len(centroids) == 2 else None
+    means = mean_offsets + [float(origin[name]) for name in NUMERIC_COLUMNS]
+    return Components(count, means, deviations, variances / variances.sum(), loadings, distance)
 
 
 def report(valid: DataFrame) -> DataFrame:
@@ -96,7 +102,7 @@ def plotting_sample(valid: DataFrame, size: int = 20_000, seed: int = 42) -> Dat
     the input is ordered or partitioned.
     """
     require_between("size", size, 1, MAX_SAMPLE_ROWS)
-    rows = complete_rows(valid)
+    rows = materialize(complete_rows(valid))
     numbered = number_rows(rows, rows.columns, "position", first=0)
     components = fit(numbered)
     if components is None:

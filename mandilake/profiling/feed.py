@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from mandilake.business import DEFAULT_POLICY, RETURNED, Policy
 from mandilake.functions.dates import month_label, month_start
 from mandilake.functions.domains import out_of_domain
+from mandilake.functions.logic import named
 from mandilake.functions.money import total
 from mandilake.functions.parsing import clean_text, normalise_status
 from mandilake.functions.rates import has_status, ratio
@@ -14,7 +15,7 @@ from mandilake.operators.reshape import melt, stack, with_group_totals
 from mandilake.quality.checks import Inspection, count_violations, repeated_keys
 from mandilake.sources.feed_files import read_feed_files
 from mandilake.sources.schemas import FEED_COLUMNS
-from mandilake.sources.scratch import checkpoint
+from mandilake.sources.scratch import checkpoint, materialize
 
 ID_COLUMNS = {"users": "user_id", "products": "product_id", "sellers": "seller_id"}
 LOW_CARDINALITY_COLUMNS = ("category", "location", "device", "payment_method", "delivery_status")
@@ -26,22 +27,24 @@ SKETCH_BITS = 14
 def completeness(feed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Counts of rows, blank values, distinct ids, repeated baskets and values outside their domain, as metrics."""
     blanks = {f"blank_{name}": clean_text(F.col(name)).isNull() for name in FEED_COLUMNS}
-    purchases = typed_purchases(feed, *[is_blank.alias(name) for name, is_blank in blanks.items()])
-    row_metrics = {
-        "rows": F.lit(True),
-        **{name: F.col(name) for name in blanks},
+    invalid = {
         "invalid_date": out_of_domain(policy, "purchase_date"),
         "invalid_rating": out_of_domain(policy, "rating", "seller_rating"),
         "invalid_stock": out_of_domain(policy, "stock"),
         "invalid_shipping": out_of_domain(policy, "shipping_time_days"),
         "invalid_price": out_of_domain(policy, "price"),
     }
+    # The text is parsed once; the counts below read only the keys and flags that this leaves.
+    typed = typed_purchases(feed, *named(blanks))
+    flagged = materialize(typed.select(*ID_COLUMNS.values(), "purchase_date", *blanks, *named(invalid)))
+
+    flags = Inspection(flagged, {"rows": F.lit(True), **{name: F.col(name) for name in blanks | invalid}})
     distinct_ids = [
-        Inspection(purchases.select(name).distinct(), {f"distinct_{name}": F.col(name).isNotNull()})
+        Inspection(flagged.select(name).distinct(), {f"distinct_{name}": F.col(name).isNotNull()})
         for name in ID_COLUMNS.values()
     ]
-    baskets = repeated_keys("duplicate_baskets", purchases, "user_id", "purchase_date", "product_id")
-    return count_violations([Inspection(purchases, row_metrics), *distinct_ids, baskets]).toDF("metric", "value")
+    baskets = repeated_keys("duplicate_baskets", flagged, "user_id", "purchase_date", "product_id")
+    return count_violations([flags, *distinct_ids, baskets]).toDF("metric", "value")
 
 
 def completeness_of_files(spark: SparkSession, csv_path: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -68,9 +71,9 @@ def value_shares(purchases: DataFrame, columns: tuple[str, ...] = LOW_CARDINALIT
     )
 
 
-def over_time(valid: DataFrame) -> DataFrame:
-    """The span of the valid purchases, their first and last month's revenue, return-rate drift and typical day."""
-    months = (
+def by_month(valid: DataFrame) -> DataFrame:
+    """Each month's orders, revenue and return rate, and the order count of each of its days."""
+    return (
         valid.groupBy("purchase_date")
         .agg(
             F.count("*").alias("orders"),
@@ -79,14 +82,19 @@ def over_time(valid: DataFrame) -> DataFrame:
         )
         .groupBy(month_label("purchase_date").alias("month"))
         .agg(
+            F.sum("orders").alias("orders"),
             total("revenue").alias("revenue"),
             ratio(F.sum("returns"), F.sum("orders")).alias("return_rate"),
             F.collect_list("orders").alias("daily_orders"),
         )
     )
+
+
+def over_time(valid: DataFrame) -> DataFrame:
+    """The span of the valid purchases, their first and last month's revenue, return-rate drift and typical day."""
     # One number per day of the reporting window, however large the feed is.
     daily_orders = F.sort_array(F.flatten(F.collect_list("daily_orders")))
-    return months.agg(
+    return by_month(valid).agg(
         F.min("month").alias("first_month"),
         F.max("month").alias("last_month"),
         F.count("*").alias("months"),

@@ -17,7 +17,7 @@ _ANY_NUMBER = "decimal(12,2)"
 
 
 def value_counts(purchases: DataFrame) -> DataFrame:
-    """Per numeric ``column_name`` and non-null ``value``: its ``occurrences`` and how many of them were ``returned``."""
+    """Per numeric ``column_name`` and non-null ``value``: its ``occurrences`` and how many were ``returned``."""
     values = {name: F.col(name).cast(_ANY_NUMBER) for name in NUMERIC_COLUMNS}
     return (
         melt(purchases, values, "column_name", "value", "delivery_status")
@@ -73,19 +73,9 @@ def estimated_quantiles(
 
 
 def price_errors(purchases: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """How far paid prices stray from the pricing formula: exact quantiles, and how many exceed 0.01 and the tolerance."""
-    error = price_error(F.col("final_price"), F.col("price"), 1, F.col("discount")).cast(MONEY)
-    histogram = (
-        filter_computed(purchases.select(error.alias("value"), "discount"), F.col("value").isNotNull())
-        .groupBy("value")
-        .agg(
-            F.count("*").alias("occurrences"),
-            F.sum("discount").alias("discount_sum"),
-            F.max("discount").alias("max_discount"),
-        )
-    )
+    """How far paid prices stray from the formula: exact quantiles, and how many exceed 0.01 and the tolerance."""
     limits = {"over_one_paisa": Decimal("0.01"), "over_tolerance": policy.money_tolerance}
-    return cumulate(histogram).agg(
+    return cumulate(_error_counts(purchases)).agg(
         F.zeroifnull(F.max("n")).alias("n"),
         value_at(F.expr("n DIV 2")).alias("p50"),
         value_at(F.expr("(n * 99) DIV 100")).alias("p99"),
@@ -97,3 +87,30 @@ def price_errors(purchases: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
         ratio(F.sum("discount_sum"), F.max("n")).alias("mean_discount"),
         F.max("max_discount").alias("max_discount"),
     )
+
+
+def price_error_histogram(purchases: DataFrame, bins: int = 60, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The price errors in ``bins`` equal bins from 0 through the tolerance, and all greater ones in one more bin."""
+    tolerance = policy.money_tolerance
+    inside = F.least(F.floor(F.col("value") * bins / tolerance), F.lit(bins - 1))
+    number = F.when(F.col("value") <= tolerance, inside).otherwise(bins).cast("int")
+    width = float(tolerance) / bins
+    return (
+        _error_counts(purchases)
+        .groupBy(number.alias("bin"))
+        .agg(F.sum("occurrences").alias("row_count"), F.max("value").alias("max_error"))
+        .select("bin", (F.col("bin") * width).alias("bin_start"), "row_count", "max_error")
+    )
+
+
+def _error_counts(purchases: DataFrame) -> DataFrame:
+    error = price_error(F.col("final_price"), F.col("price"), 1, F.col("discount")).cast(MONEY)
+    return (
+        filter_computed(purchases.select(error.alias("value"), "discount"), F.col("value").isNotNull())
+        .groupBy("value")
+        .agg(
+            F.count("*").alias("occurrences"),
+            F.sum("discount").alias("discount_sum"),
+            F.max("discount").alias("max_discount"),
+        )
+    )

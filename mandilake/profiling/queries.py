@@ -17,6 +17,11 @@ def profile_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.over_time(valid_purchases(read_feed(spark, data_dir)))
 
 
+def profile_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders, revenue and return rate of the valid purchases in each month, to show growth and drift."""
+    return feed.by_month(valid_purchases(read_feed(spark, data_dir))).drop("daily_orders")
+
+
 def profile_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers, products and sellers, per month and overall."""
     return feed.estimated_distinct_ids(typed_purchases(read_feed(spark, data_dir)))
@@ -42,6 +47,16 @@ def money_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return numeric.price_errors(typed_purchases(read_feed(spark, data_dir)))
 
 
+def money_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the price errors spread between 0 and the money tolerance, and how many lie beyond it."""
+    return numeric.price_error_histogram(typed_purchases(read_feed(spark, data_dir)))
+
+
+def return_rate_by_rating_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The return rate of poorly, fairly and well rated products, with confidence intervals."""
+    return returns.rate_by_band(valid_purchases(read_feed(spark, data_dir)), "rating", (0, 3, 4, 5))
+
+
 def return_rate_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return rate along ten dimensions, each with its noise band."""
     return returns.rate_by_dimension(valid_purchases(read_feed(spark, data_dir)))

@@ -3,13 +3,16 @@
 Every test is computed from counts, so the purchases are read once and never ranked or paired row by row.
 """
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mandilake.business import RETURNED, STATUSES
 from mandilake.functions.distributions import chi_square_p_value, two_sided_p_value, wilson_interval
 from mandilake.functions.logic import first_match, named
-from mandilake.functions.rates import as_double, has_status, ratio, ratio_or_zero
+from mandilake.functions.rates import as_double, has_status, ratio, ratio_or_zero, return_rate
 from mandilake.operators.ordering import with_running_totals
 from mandilake.operators.reshape import literal_rows, melt, with_all_labels, with_group_totals, with_summary
 from mandilake.profiling.numeric import value_counts
@@ -52,6 +55,18 @@ def rate_by_dimension(valid: DataFrame) -> DataFrame:
     )
 
 
+def rate_by_band(valid: DataFrame, column: str, edges: Sequence[float]) -> DataFrame:
+    """The return rate, with its Wilson interval, between given edges of a column. An edge belongs to the lower band."""
+    value = F.col(column)
+    bands = {f"({start}, {end}]": (value > start) & (value <= end) for start, end in pairwise(edges)}
+    low, high = wilson_interval(F.col("return_rate"), F.col("orders"))
+    return (
+        valid.groupBy(first_match(bands, otherwise="other").alias("band"))
+        .agg(F.count("*").alias("orders"), return_rate().alias("return_rate"))
+        .withColumns({"low": low, "high": high})
+    )
+
+
 def association_tests(valid: DataFrame) -> DataFrame:
     """Pearson's chi-square test and Cramér's V for each of ``ASSOCIATION_TESTS``.
 
@@ -141,7 +156,7 @@ def gap_tests(valid: DataFrame) -> DataFrame:
 
 
 def cliff_tests(valid: DataFrame) -> DataFrame:
-    """Whether six-day shipping and ratings below 3 raise the return rate: Wilson intervals and a two-proportion test."""
+    """Whether six-day shipping and ratings below 3 raise the return rate: Wilson intervals and a z-test."""
     cliffs = {"ship_6_days": F.col("shipping_time_days") == 6, "rating_below_3": F.col("rating") < 3}
     sides = {1: F.col("beyond"), 2: ~F.col("beyond")}
 

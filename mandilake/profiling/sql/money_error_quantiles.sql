@@ -1,11 +1,6 @@
--- uses: typed_feed
-WITH errors AS (
-    SELECT abs(final_price - round(price::DECIMAL(20,2) * (100 - discount) * 0.01, 2))::DECIMAL(20,2) AS error, discount
-    FROM typed_feed
-    WHERE price IS NOT NULL AND discount IS NOT NULL AND final_price IS NOT NULL
-)
+-- uses: price_errors
 SELECT count(*) AS n, list(error ORDER BY error)[count(*) // 2 + 1] AS p50,
        list(error ORDER BY error)[count(*) * 99 // 100 + 1] AS p99, max(error) AS max_error,
        count(*) FILTER (error > 0.01) AS over_one_paisa, count(*) FILTER (error > 5) AS over_tolerance,
        avg(discount) AS mean_discount, max(discount) AS max_discount
-FROM errors
+FROM price_errors

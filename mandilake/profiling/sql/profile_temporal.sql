@@ -1,9 +1,5 @@
--- uses: valid_purchases
-WITH by_month AS (
-    SELECT strftime(purchase_date, '%Y-%m') AS month, sum(final_price)::DECIMAL(20,2) AS revenue,
-           avg((delivery_status = 'RETURNED')::INT) AS return_rate
-    FROM valid_purchases GROUP BY month
-), by_day AS (
+-- uses: valid_purchases, profile_monthly
+WITH by_day AS (
     SELECT count(*) AS orders, row_number() OVER (ORDER BY count(*)) - 1 AS place, count(*) OVER () AS days
     FROM valid_purchases GROUP BY purchase_date
 )
@@ -11,4 +7,4 @@ SELECT min(month) AS first_month, max(month) AS last_month, count(*) AS months,
        arg_min(revenue, month) AS first_month_revenue, arg_max(revenue, month) AS last_month_revenue,
        min(return_rate) AS min_return_rate, max(return_rate) AS max_return_rate,
        (SELECT orders FROM by_day WHERE place = days // 2) AS median_daily_orders
-FROM by_month
+FROM profile_monthly

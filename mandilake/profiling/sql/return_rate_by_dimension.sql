@@ -4,7 +4,8 @@ WITH banded AS (
            (floor(price / 5000) * 5000)::BIGINT::VARCHAR AS price,
            (floor(discount / 10) * 10)::BIGINT::VARCHAR AS discount,
            floor(rating)::BIGINT::VARCHAR AS rating,
-           CASE WHEN stock = 0 THEN '0' WHEN stock < 20 THEN '<20' WHEN stock <= 100 THEN '20-100' ELSE '>100' END AS stock,
+           CASE WHEN stock = 0 THEN '0' WHEN stock < 20 THEN '<20'
+                WHEN stock <= 100 THEN '20-100' ELSE '>100' END AS stock,
            (delivery_status = 'RETURNED')::INT AS returned
     FROM valid_purchases
 ), levels AS (

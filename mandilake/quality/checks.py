@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mandilake.operators.reshape import melt, stack
+from mandilake.operators.reshape import filter_computed, melt, stack
 
 
 class QualityError(Exception):
@@ -52,7 +52,7 @@ def examples(inspections: Sequence[Inspection], check: str, count: int) -> list[
     found: list[dict] = []
     for inspection in inspections:
         if check in inspection.conditions and len(found) < count:
-            violating = inspection.rows.where(inspection.conditions[check])
+            violating = filter_computed(inspection.rows, inspection.conditions[check])
             found += [row.asDict() for row in violating.take(count - len(found))]
     return found
 

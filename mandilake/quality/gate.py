@@ -18,7 +18,6 @@ from mandilake.quality.checks import Inspection, QualityError, count_violations,
 from mandilake.quality.rules import RULES, mispriced_line, purchase_rules
 from mandilake.session import in_parallel
 from mandilake.sources.schemas import REQUIRED_COLUMNS, missing_columns
-from mandilake.sources.scratch import materialize
 from mandilake.sources.tables import Shop
 
 log = logging.getLogger(__name__)
@@ -57,7 +56,7 @@ def check_feed(
 ) -> DataFrame:
     """The gate's report on the Silver layer that ``feed`` would give if no row were set aside."""
     absent = {name: F.lit(None).cast("string") for name in missing_columns(feed.columns)}
-    purchases = materialize(typed_purchases(feed.withColumns(absent)))
+    purchases = typed_purchases(feed.withColumns(absent))
     orders = purchases.withColumnRenamed("user_id", "customer_id")
     silver = Shop.of(
         customers=orders.select("customer_id").dropna().distinct(),

@@ -3,7 +3,8 @@ UNPIVOT (
     SELECT (SELECT count(*) - count(customer_id) FROM shop_customers) AS r1_customers,
            (SELECT count(*) - count(order_id || customer_id) FROM shop_orders) AS r1_orders,
            without_key AS r1_lines,
-           (SELECT count(*) FROM (SELECT 1 FROM shop_customers GROUP BY customer_id HAVING count(*) > 1)) AS r2_customers,
+           (SELECT count(*) FROM (SELECT 1 FROM shop_customers GROUP BY customer_id HAVING count(*) > 1))
+               AS r2_customers,
            (SELECT count(*) FROM (SELECT 1 FROM shop_products GROUP BY product_id HAVING count(*) > 1)) AS r2_products,
            without_order AS r3_orders,
            without_product AS r3_products,

@@ -10,7 +10,7 @@ from mandilake.sources.tables import Shop
 
 
 def attention_list(shop: Shop, among_sellers: int = 20, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Up to three topics: products to reorder, the city with the most delays, the large seller with the most returns."""
+    """Up to three topics: products to reorder, the city with most delays and the large seller with most returns."""
     reorder = _topic(stock.critical_count(shop, policy), "reorder", F.lit(None), "stock_critical")
     delays = _worst(sales.city_performance(shop), "delays", "city", "delayed_rate")
     large_sellers = sellers.largest(sellers.performance(shop, policy), among_sellers)

@@ -1,6 +1,6 @@
 """Creating a Spark session, and running independent jobs side by side on one."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Hashable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
@@ -8,6 +8,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+CONCURRENT_JOBS = 8
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -29,8 +31,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for a step that is heavy on CPU but light on bytes, which adaptive execution would merge into few."""
-    return 2 * spark.sparkContext.defaultParallelism
+    """Partitions for a step that is heavy on CPU but light on bytes, which adaptive execution would merge."""
+    return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def submit(spark: SparkSession, pool: ThreadPoolExecutor, action: Callable[[], Any]) -> Future:
@@ -38,8 +40,8 @@ def submit(spark: SparkSession, pool: ThreadPoolExecutor, action: Callable[[], A
     return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
 
 
-def in_parallel(spark: SparkSession, actions: Mapping[str, Callable[[], Any]]) -> dict[str, Any]:
+def in_parallel(spark: SparkSession, actions: Mapping[Hashable, Callable[[], Any]]) -> dict:
     """Run independent Spark actions at the same time and return their results by name."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = {name: submit(spark, pool, action) for name, action in actions.items()}
         return {name: future.result() for name, future in running.items()}

@@ -1,6 +1,7 @@
 """Purchase files: UTF-8 CSV as in RFC 4180, with a header and every value read as text.
 
-Quoted values may span lines, so Spark reads a file in one task. Deliver a large feed as many files.
+Quoted values may span lines, so Spark reads a file in one task. Deliver a large feed as many files. In a file whose
+records end in CR LF, Spark reads a CR LF inside a value as a single line feed; nothing else is altered.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     # Check every file's header against the schema instead of assigning its columns by position.

@@ -6,14 +6,12 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
-from weakref import WeakKeyDictionary
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from mandilake.sources.folders import TemporaryFolder
 
-_application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_application_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _setup = Lock()
 
@@ -54,19 +52,20 @@ def scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def _application_folder(spark: SparkSession) -> str:
-    with _setup:
-        if spark.sparkContext not in _application_folders:
-            _application_folders[spark.sparkContext] = TemporaryFolder(spark, shared_root(spark)).uri
-        return _application_folders[spark.sparkContext]
-
-
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
+    """The folder named by ``spark.checkpoint.dir``. Only a session on a single machine may leave it unset."""
+    if configured := spark.conf.get("spark.checkpoint.dir", None):
         return configured
-    if context.master == "local" or context.master.startswith("local["):
+    if spark.sparkContext.master.startswith("local"):
         return tempfile.gettempdir()
+    if set_in_code := spark.sparkContext.getCheckpointDir():
+        return set_in_code
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+
+
+def _application_folder(spark: SparkSession) -> str:
+    root = shared_root(spark)
+    with _setup:
+        if root not in _application_folders:
+            _application_folders[root] = TemporaryFolder(spark, root).uri
+        return _application_folders[root]

@@ -21,13 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mandilake.session import submit
+from mandilake.session import CONCURRENT_JOBS, submit
 from mandilake.sources import scratch
 from mandilake.sources.folders import SharedPath
 from mandilake.sources.schemas import SchemaDriftError
 from mandilake.sources.tables import no_rows
 
-_CONCURRENT_WRITES = 8
 _publishing = Lock()
 
 # Turns a table's manifest entry, if it has one, into its next entry.
@@ -102,7 +101,7 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
         """Collect writes and publish them together when the block ends. If it raises, no table changes."""
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
+        with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
             transaction = Transaction(self, pool)
             yield transaction
             transaction._publish()

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mandilake.business import DEFAULT_POLICY, Policy
+from mandilake.functions.logic import named
 from mandilake.functions.money import or_zero, total
 from mandilake.functions.rates import ratio
-from mandilake.lakehouse.staging import quarantined_purchases, valid_purchases
+from mandilake.lakehouse.staging import quarantined_purchases, typed_value, valid_purchases
 from mandilake.plans import bronze
+from mandilake.quality.rules import purchase_rules
 from mandilake.sources import layout
-from mandilake.sources.schemas import REQUIRED_COLUMNS
+from mandilake.sources.schemas import FEED_COLUMNS, REQUIRED_COLUMNS
 from mandilake.sources.scratch import materialize
 from mandilake.sources.warehouse import Transaction, Warehouse
 from mandilake.streaming import sink
@@ -29,6 +31,12 @@ def load_bronze(warehouse: Warehouse, feed: DataFrame, every: str | None = None)
     return sink.start(bronze.stamp(feed, STREAM_SOURCE), warehouse, "bronze-stream", bronze.append_batch, every)
 
 
+def bronze_by_day(warehouse: Warehouse) -> DataFrame:
+    """The rows that Bronze holds from each landing day and how many of them differ, to tie out with the sender."""
+    copies = warehouse.read(layout.BRONZE_PURCHASES).groupBy("landed_on", *FEED_COLUMNS).count()
+    return copies.groupBy("landed_on").agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
+
+
 def check_quality(
     warehouse: Warehouse, feed: DataFrame, every: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> StreamingQuery:
@@ -43,6 +51,15 @@ def check_quality(
     return sink.start(feed, warehouse, "quality-stream", write, every)
 
 
+def quality_by_day(warehouse: Warehouse) -> DataFrame:
+    """The accepted and quarantined rows of each landing day, and how many of the latter break each rule."""
+    accepted = warehouse.read(layout.LIVE_PURCHASES).select("landed_on")
+    quarantined = warehouse.read(layout.LIVE_QUARANTINE).select("landed_on", "rules")
+    counts = {"accepted": F.count_if(F.col("rules").isNull()), "quarantined": F.count("rules")}
+    counts |= {rule.lower(): F.count_if(F.array_contains("rules", rule)) for rule in purchase_rules(DEFAULT_POLICY)}
+    return accepted.unionByName(quarantined, allowMissingColumns=True).groupBy("landed_on").agg(*named(counts))
+
+
 def track_sales(
     warehouse: Warehouse,
     feed: DataFrame,
@@ -53,17 +70,15 @@ def track_sales(
     """Keep orders and revenue per day and status current from feed rows that arrive in the order they landed.
 
     A purchase counts once however often it is sent. Rows that land more than ``lateness_days`` after their purchase
-    only go to a side table and into ``late_rows``, which is what lets the watermark forget old purchases.
+    only go to a side table and into ``late_rows``, which is what lets the watermark forget old purchases. Files may be
+    out of landing order by up to as many days; Spark ignores rows that are further behind.
     """
-    values = F.to_json(F.struct(*REQUIRED_COLUMNS))
-    purchases = valid_purchases(feed, policy).withColumns(
-        {
-            "is_late": F.datediff("landed_on", "purchase_date") > lateness_days,
-            "fingerprint": F.unhex(F.sha2(values, 256)),
-        }
-    )
+    is_late = F.datediff("landed_on", typed_value("purchase_date")) > lateness_days
+    late_rows = valid_purchases(feed.where(is_late), policy).withColumn("is_late", F.lit(True))
     first_copies = (
-        purchases.where(~F.col("is_late"))
+        valid_purchases(feed.where(~is_late), policy)
+        .withColumn("is_late", F.lit(False))
+        .withColumn("fingerprint", F.unhex(F.sha2(F.to_json(F.struct(*REQUIRED_COLUMNS)), 256)))
         .withColumn("landed_at", F.col("landed_on").cast("timestamp"))
         .withWatermark("landed_at", f"{lateness_days + 1} days")
         .dropDuplicatesWithinWatermark(["fingerprint"])
@@ -83,7 +98,8 @@ def track_sales(
         transaction.append(layout.LATE_PURCHASES, late.drop("is_late", "fingerprint"))
         transaction.upsert(layout.LIVE_SALES_DAILY, _updated_days(warehouse, orders.unionByName(late)))
 
-    return sink.start(first_copies.unionByName(purchases.where("is_late")), warehouse, "sales-stream", write, every)
+    counted = first_copies.unionByName(late_rows, allowMissingColumns=True)
+    return sink.start(counted, warehouse, "sales-stream", write, every)
 
 
 def _updated_days(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
@@ -96,9 +112,6 @@ def _updated_days(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     )
     if warehouse.has(layout.LIVE_SALES_DAILY):
         stored = warehouse.read(layout.LIVE_SALES_DAILY).join(days, key, "left_semi").drop("aov")
-        days = (
-            days.unionByName(stored)
-            .groupBy(*key)
-            .agg(F.sum("orders").alias("orders"), total("revenue").alias("revenue"), F.sum("late_rows").alias("late_rows"))
-        )
+        sums = {"orders": F.sum("orders"), "revenue": total("revenue"), "late_rows": F.sum("late_rows")}
+        days = days.unionByName(stored).groupBy(*key).agg(*named(sums))
     return days.select(*key, "orders", "revenue", ratio("revenue", "orders").alias("aov"), "late_rows")

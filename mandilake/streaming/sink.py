@@ -1,16 +1,23 @@
 """Writing a stream to warehouse tables exactly once."""
 
 from collections.abc import Callable
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from mandilake.sources import scratch
+from mandilake.sources.folders import SharedPath
 from mandilake.sources.warehouse import Transaction, Warehouse
 
 BatchWriter = Callable[[DataFrame, Transaction], None]
 
 
+def name_for_folder(warehouse: Warehouse, purpose: str, folder: str) -> str:
+    """A stream name that belongs to one source folder, so that each folder has its own record of loaded files."""
+    return f"{purpose}-{sha256(SharedPath(warehouse.spark, folder).canonical().encode()).hexdigest()[:16]}"
+
+
 def start(
     stream: DataFrame,
     warehouse: Warehouse,

@@ -9,7 +9,7 @@ from tests import builders as b
 
 STATUSES = ["IN TRANSIT", "IN TRANSIT", "DELIVERED", "DELAYED", "RETURNED", "returned", "LOST"]
 CITIES = ["Northport", "northport", "São Miguel", "Port", " Eastby", "𝔸ville", "ｚton"]
-DAYS = [date(2024, 3, 30), date(2024, 3, 31), date(2025, 9, 30), date(2025, 10, 1), date(2025, 12, 31), date(2026, 1, 1)]
+DAYS = [date.fromisoformat(day) for day in "2024-03-30 2024-03-31 2025-09-30 2025-10-01 2025-12-31 2026-01-01".split()]
 
 # Deliberately corrupted feed values, by column.
 DAMAGE = {
@@ -37,7 +37,7 @@ DAMAGE = {
 
 QUESTIONS = [
     *("", " \t\xa0", "hello", "HELP", "what can you do", "revenue by category", "total sales?", "AOV", "basket size"),
-    *("order 1", "order\xa0#0002 and order 3", "order # 4", "reorder 5 lamps", "order 99999999999999999999", "order 119"),
+    *("order 1", "order\xa0#0002 and order 3", "order # 4", "reorder 5 lamps", "order " + "9" * 20, "order 119"),
     *("top 3 sellers", "top0 sellers", "TOP 99999999999999999999 sellers", "laptop 5 sellers", "étop 5 sellers"),
     *("top 20 customers", "worst seller", "predict sales", "is stock low", "is it in stock", "discounts", "return %"),
     *("returns", "delays", "delays in SÃO MIGUEL", "delays in northport or 𝔸ville", "cities", "the Port region", "dq"),
@@ -116,7 +116,7 @@ def _shop(rng: random.Random) -> dict[str, list[dict]]:
         "shop_sellers": [b.seller(f"S{number}") for number in range(1, 10)],
         "shop_products": [b.product(f"P{n}", category=categories[n % 4], brand=f"B{n % 5}") for n in range(1, 13)],
         "shop_inventory": [
-            b.snapshot(f"P{number}", rng.choice([0, 7, 19, 20]), day) for number in range(11) for day in rng.sample(DAYS, 2)
+            b.snapshot(f"P{n}", rng.choice([0, 7, 19, 20]), day) for n in range(11) for day in rng.sample(DAYS, 2)
         ],
         "shop_orders": orders,
         "shop_order_items": lines,
@@ -135,7 +135,8 @@ def _requests(rng: random.Random) -> list[dict]:
     lines = [
         *(None, b.wanted(None), b.wanted("P0"), b.wanted(quantity=0), b.wanted(quantity=2_000_000_000)),
         *(b.wanted(seller_id="S0"), b.wanted(unit_price=None), b.wanted(unit_price=Decimal(0))),
-        *(b.wanted(unit_price=Decimal("0.05"), discount_pct=d and Decimal(d)) for d in (None, "10", "70", "70.01", "-1")),
+        b.wanted(discount_pct=None),
+        *(b.wanted(unit_price=Decimal("0.05"), discount_pct=Decimal(pct)) for pct in ("10", "70", "70.01", "-1")),
     ]
     rows = [b.create_request(i, *some_lines(), minute=rng.randrange(4) * 900) for i in range(60)]
     rows += [b.create_request(i, b.wanted(), **header) for i, header in enumerate(headers, 100)]
@@ -155,8 +156,9 @@ def _documents(rng: random.Random) -> dict[str, list[dict]]:
         return [rng.randint(-2, 2) / 4 for _ in range(size)]
 
     mark = b"\xef\xbb\xbf"
-    names = [None, "", "a", ".txt", "..md", ".a.TXT", "a.txt.bak", "a.b.Markdown", "a.", "x.csv/y", "x/.md", "a.txt\n", "a.PDF"]
-    contents = [None, b"", b" \n", mark, mark * 2, mark + b"a", b"\xff", b"\xed\xa0\x80", "a\xa0b\x1cc​d\x85e".encode()]
+    names = [None, "", "a.txt\n", *"a .txt ..md .a.TXT a.txt.bak a.b.Markdown a. x.csv/y x/.md a.PDF".split()]
+    odd_spaces = "a\xa0b\x1cc\N{ZERO WIDTH SPACE}d\x85e".encode()
+    contents = [None, b"", b" \n", mark, mark * 2, mark + b"a", b"\xff", b"\xed\xa0\x80", odd_spaces]
     uploads = [b.upload(i, filename=name) for i, name in enumerate(names)]
     uploads += [b.upload(i, content=data) for i, data in enumerate([*contents, *map(text, (320, 321, 1000))], 20)]
     uploads += [
@@ -170,6 +172,10 @@ def _documents(rng: random.Random) -> dict[str, list[dict]]:
     texts = ["what", "what", "what", "what", "what", "what", "", "\xa0\n", *["what"] * 6]
     return {
         "attachments": uploads,
-        "attachment_chunks": [b.chunk(100 - i, [50, 51, 50, 52, 99][i % 5], v, i, f"text {i}") for i, v in enumerate(vectors)],
-        "doc_searches": [{"search_id": i, "query_text": t, "embedding": v} for i, (t, v) in enumerate(zip(texts, vectors))],
+        "attachment_chunks": [
+            b.chunk(100 - i, [50, 51, 50, 52, 99][i % 5], values, i, f"text {i}") for i, values in enumerate(vectors)
+        ],
+        "doc_searches": [
+            {"search_id": i, "query_text": asked, "embedding": vectors[i]} for i, asked in enumerate(texts)
+        ],
     }

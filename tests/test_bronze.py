@@ -12,7 +12,8 @@ from tests.builders import feed, land, purchase
 from tests.comparison import assert_same_rows
 
 # Made-up values that CSV writers and readers tend to mangle.
-AWKWARD = [" a ", "  ", "a,b", '"', '""', 'a"b"', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "#a", "NULL", "\\N", "🙂\t"]
+AWKWARD = [" a ", "  ", "a,b", '"', '""', 'a"b"', "\\", '\\"', "#a", "NULL", "\\N", "🙂\t", '"\0']
+AWKWARD += ["a\nb", "a\r\nb", "a\rb", "\n"]
 
 
 def users(warehouse):
@@ -29,7 +30,8 @@ def test_files_reach_bronze_unchanged(spark, warehouse, tmp_path):
 def test_files_with_a_byte_order_mark_and_windows_line_ends_are_read(spark, warehouse, tmp_path):
     values = [purchase()[name] for name in FEED_COLUMNS]
     (tmp_path / "landing").mkdir()
-    (tmp_path / "landing" / "a.csv").write_bytes(f"{','.join(FEED_COLUMNS)}\r\n{','.join(values)}\r\n".encode("utf-8-sig"))
+    text = ",".join(FEED_COLUMNS) + "\r\n" + ",".join(values) + "\r\n"
+    (tmp_path / "landing" / "a.csv").write_bytes(text.encode("utf-8-sig"))
     bronze.load_files(warehouse, str(tmp_path / "landing"))
     assert_same_rows(warehouse.read(BRONZE_PURCHASES).select(*FEED_COLUMNS).collect(), [values])
 

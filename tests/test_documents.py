@@ -35,7 +35,8 @@ def column(warehouse, table, *names):
 @pytest.mark.parametrize("deflate", [False, True])
 def test_plain_pdfs_are_read_page_by_page(deflate):
     pages = [rb"BT (Returns \(free\)) Tj (caf\351 (open)) ' ET", rb"BT [(wi) -20 (thin) -300 (30 days)] TJ ET", b""]
-    assert pdf.read_plain_pages(make_pdf(*pages, deflate=deflate)) == ["Returns (free) café (open)", "within 30 days", ""]
+    texts = pdf.read_plain_pages(make_pdf(*pages, deflate=deflate))
+    assert texts == ["Returns (free) café (open)", "within 30 days", ""]
 
 
 @pytest.mark.parametrize("data", [b"plain text", b"%PDF-1.4 cut off", make_pdf(b"").replace(b"[3 0 R]", b"[2 0 R]")])
@@ -48,8 +49,9 @@ def test_limits_on_size_and_chunks(spark):
     limits = admission.Limits(max_bytes=13, chunk_words=3, overlap_words=1, max_chunks=3)
     uploads = [b.upload(1, content=b"a b c d e f g"), b.upload(2, "big.docx", b"a b c d e f gh")]
     examined = admission.examine(b.table(spark, "attachments", uploads), limits)
-    assert sorted(examined.select("document_id", "error", "chunks").collect()) == [(1, None, 3), (2, "too_large", 0)]
-    assert [row.content for row in admission.cut_into_chunks(examined, limits).collect()] == ["a b c", "c d e", "e f g"]
+    assert sorted(examined.select("document_id", "error").collect()) == [(1, None), (2, "too_large")]
+    chunks = admission.cut_into_chunks(examined, limits).collect()
+    assert chunks == [(1, 0, "a b c", 3), (1, 1, "c d e", 3), (1, 2, "e f g", 3)]
 
 
 def test_the_library_ingests_each_upload_once_and_deletes_it_whole(spark, warehouse, tmp_path, stop_before_publishing):
@@ -76,7 +78,8 @@ def test_the_library_ingests_each_upload_once_and_deletes_it_whole(spark, wareho
         (4, "failed", "unreadable_pdf", None),
         (5, "ready", None, None),
     ]
-    assert column(warehouse, DOCUMENT_FILES, "stored_name") == [("1_terms___more.txt",), ("3_policy.pdf",), ("4_scan.pdf",)]
+    names = [name for (name,) in column(warehouse, DOCUMENT_FILES, "stored_name")]
+    assert names == ["1_terms___more.txt", "3_policy.pdf", "4_scan.pdf"]
     chunks = column(warehouse, DOCUMENT_CHUNKS, "chunk_id", "document_id", "chunk_index", F.array_size("embedding"))
     assert chunks == [(7, 5, 0, None), (9, 77, 0, None), (10, 1, 0, 384), (11, 1, 1, 384), (12, 3, 0, 384)]
     assert [key for (key,) in column(warehouse, AUDIT_LOG, "row_pk")] == ["1", "2", "3", "3", "4", "4"]
@@ -94,6 +97,18 @@ def test_the_library_ingests_each_upload_once_and_deletes_it_whole(spark, wareho
     assert np.allclose(column(warehouse, DOCUMENT_CHUNKS, "embedding"), [0.6, 0.8])
 
 
+def test_an_oversized_file_in_a_folder_fails_alone(warehouse, tmp_path):
+    (tmp_path / "uploads" / "2026").mkdir(parents=True)
+    (tmp_path / "uploads" / "2026" / "a note.txt").write_text("short")
+    (tmp_path / "uploads" / "long.txt").write_text("far too long")
+    library.receive_folder(warehouse, str(tmp_path / "uploads"), admission.Limits(max_bytes=10))
+    library.ingest(warehouse)
+    assert column(warehouse, DOCUMENT_REGISTER, "filename", "size_bytes", "status", "error") == [
+        ("a note.txt", 5, "ready", None),
+        ("long.txt", 12, "failed", "too_large"),
+    ]
+
+
 def test_only_blank_text_has_no_unit_vector(spark):
     texts = literal_rows(spark, [{"text": text} for text in ["", " \xa0", None, "?!", "Lamp", "lamp."]])
     vectors = dict(texts.select("text", embed("text")).collect())
@@ -118,7 +133,7 @@ def test_hits_cover_more_of_a_question_than_other_chunks_do(spark, medium_data):
     searches = read_table(spark, medium_data, "doc_searches").collect()
     asked = {row.search_id: terms(row.query_text) for row in searches if row.query_text.strip()}
     coverage = {(s, *c): len(words & chunks[c]) / len(words) for s, words in asked.items() for c in chunks}
-    hits = queries.document_index_and_search(spark, medium_data).select("search_id", "document_id", "chunk_index").collect()
+    hits = queries.document_index_and_search(spark, medium_data).drop("hit_rank", "score").collect()
     assert len(set(hits)) == 5 * len(asked)
     assert np.mean([coverage[hit] for hit in hits]) > np.mean(list(coverage.values())) + 0.1
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mandilake.business import DEFAULT_POLICY
-from mandilake.plans import medallion, silver
+from mandilake.plans import bronze, medallion, silver
 from mandilake.quality import audits, gate
 from mandilake.quality.checks import QualityError
 from mandilake.sources import layout
@@ -32,6 +32,19 @@ def test_merging_loads_in_any_order_gives_the_entities_of_a_rebuild(spark, wareh
     assert ids == list(range(1, len(ids) + 1))
 
 
+def test_an_incremental_update_merges_newer_rows_and_rebuilds_if_one_slipped_in(spark, warehouse):
+    def load(user, hour):
+        with warehouse.transaction() as transaction:
+            rows = bronze.stamp(b.feed(spark, b.purchase(user_id=user)), "test", b.NOON.replace(hour=hour))
+            transaction.append(layout.BRONZE_PURCHASES, rows)
+        silver.update_from_bronze(warehouse, incremental=True)
+        return [row.customer_id for row in sorted(warehouse.read(layout.SILVER["orders"]).collect())]
+
+    assert load("U3", hour=1) == ["U3"]
+    assert load("U2", hour=3) == ["U3", "U2"]
+    assert load("U1", hour=2) == ["U1", "U2", "U3"]
+
+
 def test_the_refresh_resumes_after_a_stop_and_damaged_silver_never_reaches_gold(
     spark, warehouse, tmp_path, stop_before_publishing
 ):

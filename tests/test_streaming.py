@@ -27,6 +27,10 @@ def deliver(spark, warehouse, tmp_path):
     return run
 
 
+def stored(warehouse, table):
+    return sorted(warehouse.read(table).collect())
+
+
 def landing(days_after, **changes):
     return b.purchase(landed_on=b.DAY + timedelta(days_after), **changes)
 
@@ -34,8 +38,17 @@ def landing(days_after, **changes):
 def test_bronze_keeps_null_and_empty_text_apart(warehouse, deliver):
     deliver(purchases.load_bronze, "raw_purchases", b.purchase(brand=""), b.purchase(brand=""))
     deliver(purchases.load_bronze, "raw_purchases", landing(1, brand=None))
-    stored = warehouse.read(layout.BRONZE_PURCHASES).select("brand", "landed_on", "_source")
-    assert_same_rows(stored.collect(), [("", b.DAY, "stream")] * 2 + [(None, b.DAY + timedelta(1), "stream")])
+    rows = warehouse.read(layout.BRONZE_PURCHASES).select("brand", "landed_on", "_source")
+    assert_same_rows(rows.collect(), [("", b.DAY, "stream")] * 2 + [(None, b.DAY + timedelta(1), "stream")])
+    assert sorted(purchases.bronze_by_day(warehouse).collect()) == [(b.DAY, 2, 1), (b.DAY + timedelta(1), 1, 1)]
+    assert warehouse.bookmark("bronze-stream")["query"] is not None
+
+
+def test_a_stream_that_lost_its_checkpoint_refuses_to_start_over(warehouse, deliver):
+    with warehouse.transaction() as transaction:
+        transaction.save_bookmark("bronze-stream", {"query": "an earlier query", "batch": 0})
+    with pytest.raises(StreamingQueryException, match="checkpoint of stream bronze-stream is lost"):
+        deliver(purchases.load_bronze, "raw_purchases", b.purchase())
 
 
 def test_good_and_bad_rows_each_reach_their_table_once(warehouse, deliver, stop_before_publishing):
@@ -47,6 +60,7 @@ def test_good_and_bad_rows_each_reach_their_table_once(warehouse, deliver, stop_
     check()
     assert [row.final_price for row in warehouse.read(layout.LIVE_PURCHASES).collect()] == [150, 150]
     assert sorted(row.rules for row in warehouse.read(layout.LIVE_QUARANTINE).collect()) == [["R1"], ["R4", "R6"]]
+    assert purchases.quality_by_day(warehouse).collect() == [(b.DAY, 2, 2, 1, 1, 0, 1, 0)]
 
 
 def test_daily_sales_count_resent_rows_once_and_report_late_ones(warehouse, deliver, stop_before_publishing):
@@ -64,7 +78,7 @@ def test_daily_sales_count_resent_rows_once_and_report_late_ones(warehouse, deli
             *[landing(31, delivery_status="Returned")] * 2,
         )
     track()
-    assert sorted(warehouse.read(layout.LIVE_SALES_DAILY).collect()) == [
+    assert stored(warehouse, layout.LIVE_SALES_DAILY) == [
         (spring, "DELIVERED", 1, 150, 150.0, 0),
         (b.DAY, "DELIVERED", 3, 450, 150.0, 1),
         (b.DAY, "RETURNED", 0, 0, None, 2),
@@ -85,20 +99,21 @@ def test_an_earlier_status_request_wins_even_if_it_arrives_later(spark, warehous
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
         patch.setattr(Transaction, "_publish", publish_and_die)
         track(first, b.status_request(2, 2, "RETURNED"), b.status_request(3, None, "DELAYED"))
-    assert sorted(warehouse.read(layout.LIVE_ORDER_STATUS).collect()) == [(1, "DELIVERED", 1, 0), (2, "DELIVERED", None, 1)]
+    assert stored(warehouse, layout.LIVE_ORDER_STATUS) == [(1, "DELIVERED", 1, 0), (2, "DELIVERED", None, 1)]
 
-    track(first, b.status_request(4, 1, "RETURNED", 5), b.status_request(5, 1, "lost"), b.status_request(6, 9, "DELAYED"))
-    assert sorted(warehouse.read(layout.LIVE_ORDER_STATUS).collect()) == [(1, "RETURNED", 4, 2), (2, "DELIVERED", None, 1)]
+    rival = b.status_request(4, 1, "RETURNED", minute=5)
+    track(first, rival, b.status_request(5, 1, "lost"), b.status_request(6, 9, "DELAYED"))
+    assert stored(warehouse, layout.LIVE_ORDER_STATUS) == [(1, "RETURNED", 4, 2), (2, "DELIVERED", None, 1)]
 
 
 def test_stock_carries_over_between_batches_and_a_smaller_line_may_follow_a_refused_one(spark, warehouse, deliver):
-    products = [b.product("P1"), b.product("P2")]
-    shop = b.shop(spark, customers=[b.customer()], sellers=[b.seller()], products=products, inventory=[b.snapshot("P1", 25)])
+    known = {"customers": [b.customer()], "sellers": [b.seller()], "products": [b.product("P1"), b.product("P2")]}
+    shop = b.shop(spark, **known, inventory=[b.snapshot("P1", 25)])
     track = partial(deliver, partial(orders.track_stock, shop=shop, max_delay="7 days"), "order_requests")
     first = b.create_request(1, b.wanted("P1", 20), b.wanted("P2"))
     track(first, b.create_request(2, b.wanted("P1"), customer_id="unknown"))
     track(first, b.create_request(3, b.wanted("P1", 4), b.wanted("P1", 2), b.wanted("P1", None), minute=1))
-    assert sorted(warehouse.read(layout.LIVE_STOCK).collect()) == [("P1", 25, 3, 1, 0, True), ("P2", 0, 0, 1, 0, True)]
+    assert stored(warehouse, layout.LIVE_STOCK) == [("P1", 25, 3, 1, 0, True), ("P2", 0, 0, 1, 0, True)]
     assert sorted(row.details for row in warehouse.read(layout.AUDIT_LOG).collect()) == [
         '{"request_id":1,"quantity":20,"remaining":5}',
         '{"request_id":3,"quantity":1,"remaining":0}',
