@@ -1,18 +1,19 @@
 """First come, first served allocation of stock to requests, all or nothing per request.
 
 The result is exactly that of taking the requests one at a time: a request is granted if the stock left by earlier
-grants covers every product it claims, and otherwise takes nothing. It is reached in two alternating steps.
+grants covers every product it claims, and otherwise takes nothing. It is reached by repeating two steps.
 
 1. In parallel, every request that is certain is settled. One is granted if it fits even when all open requests before
    it are granted too, and dropped if it does not fit even when none are. This needs only running totals, which stay
    distributed for a hot product, and it settles all products that are not sold out at once.
-2. The earliest requests that are still open, a bounded number, are played through in order in one task. This ends the
-   long chains of requests that each wait for the one before, on which step 1 gains little.
+2. When step 1 leaves few requests open or settles few, the earliest open ones, a bounded number, are played through
+   in order in one task. This ends the long chains of requests that each wait for the one before.
 
 Stock may be deducted for a request while earlier ones are open, because step 1 grants it only if it leaves enough for
 all of them.
 """
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -37,18 +38,21 @@ def allocate(
     summed = claims.groupBy(*turn, "product_id").agg(F.sum("quantity").alias("quantity"))
     stocked = _with_product_figures(summed, stock.select("product_id", "stock"))
     pending = _feasible(stocked.withColumn("available", F.zeroifnull("stock").cast("bigint")), turn)
-    grants = []
+    grants, open_claims = [], math.inf
     while True:
         verdicts = _grant_certain(pending, turn)
         grants.append(verdicts.where("granted"))
         pending = materialize(_still_open(verdicts, turn))
-        if not (open_claims := pending.count()):
-            break
-        verdicts = _replay_earliest(pending, turn, replayed_requests)
-        grants.append(verdicts.where("granted"))
+        open_before, open_claims = open_claims, pending.count()
         if open_claims <= replayed_requests:
             break
-        pending = _still_open(verdicts, turn)
+        if open_before - open_claims < replayed_requests:
+            verdicts = materialize(_replay_earliest(pending, turn, replayed_requests))
+            grants.append(verdicts.where("granted"))
+            pending = materialize(_still_open(verdicts, turn))
+            open_claims = pending.count()
+    if open_claims:
+        grants.append(_replay_earliest(pending, turn, replayed_requests).where("granted"))
 
     granted = with_running_totals(stack(grants), turn, {"taken": "quantity"}, ["product_id"])
     return granted.select(*turn, "product_id", "quantity", (F.col("stock") - F.col("taken")).alias("remaining"))
@@ -95,7 +99,7 @@ def _replay_earliest(pending: DataFrame, turn: Sequence[str], count: int) -> Dat
         .groupBy()
         .applyInArrow(replay, pending.select(*turn, F.lit(True).alias("granted")).schema)
     )
-    return materialize(pending.join(F.broadcast(verdicts), turn, "left"))
+    return pending.join(F.broadcast(verdicts), turn, "left")
 
 
 def _still_open(verdicts: DataFrame, turn: Sequence[str]) -> DataFrame:

@@ -1,17 +1,16 @@
 """Turning requests into orders in the core tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mandilake.business import DEFAULT_POLICY, IN_TRANSIT, Policy
 from mandilake.functions.audit import audit_entry
-from mandilake.functions.money import total
+from mandilake.functions.logic import named
 from mandilake.lakehouse.entities import LINE_COLUMNS, ORDER_COLUMNS
-from mandilake.lakehouse.marts import latest_stock
+from mandilake.lakehouse.marts import latest_stock, line_totals
 from mandilake.operators.allocation import allocate
 from mandilake.operators.ordering import with_running_totals
-from mandilake.orders import requests as order_requests
-from mandilake.orders.requests import QUEUE_ORDER
+from mandilake.orders.requests import QUEUE_ORDER, not_yet_answered, of_kind, review, valid_lines
 from mandilake.sources.layout import AUDIT_LOG, CORE, INTAKE_OUTCOMES, stored_shop
 from mandilake.sources.scratch import materialize
 from mandilake.sources.warehouse import Warehouse
@@ -25,54 +24,59 @@ def take_orders(warehouse: Warehouse, requests: DataFrame, policy: Policy = DEFA
     either completely or not at all, and offering it again is harmless.
     """
     shop = stored_shop(warehouse, CORE)
-    creates = order_requests.of_kind(order_requests.not_yet_answered(requests, warehouse, INTAKE_OUTCOMES), "create")
-    reviewed = materialize(order_requests.with_refusal_reason(creates.drop("order_id"), shop, policy))
-
+    creates = of_kind(not_yet_answered(requests, warehouse, INTAKE_OUTCOMES), "create")
+    reviewed = materialize(review(creates, shop, policy))
     stock = latest_stock(shop.inventory).withColumnRenamed("latest_stock", "stock")
-    claims = order_requests.lines_of(reviewed.where(F.col("reason").isNull()))
-    deductions = materialize(allocate(claims, stock, [*QUEUE_ORDER, "actor"]))
-
-    orders = _as_orders(warehouse, reviewed.join(deductions, "request_id", "left_semi"))
-    line_id = F.col("first_line_id") + F.col("line_no") - 1
-    lines = order_requests.priced_lines(orders, shop).withColumn("order_item_id", line_id)
+    deductions = materialize(allocate(valid_lines(reviewed), stock, [*QUEUE_ORDER, "actor"]))
+    lines = materialize(_with_new_ids(warehouse, reviewed.join(deductions, "request_id", "left_semi")))
+    accepted = lines.groupBy(*QUEUE_ORDER, "actor", "order_id", "customer_id").agg(*line_totals())
 
     with warehouse.transaction() as transaction:
-        transaction.append(INTAKE_OUTCOMES, _outcomes(reviewed, lines))
-        transaction.append(CORE["orders"], orders.select(*ORDER_COLUMNS, "created_at", "updated_at"))
+        transaction.append(INTAKE_OUTCOMES, _outcomes(reviewed, accepted))
+        transaction.append(CORE["orders"], _orders(lines))
         transaction.append(CORE["order_items"], lines.select("order_item_id", "order_id", *LINE_COLUMNS))
         transaction.upsert(CORE["inventory"], _snapshots(deductions, stock))
-        transaction.append(AUDIT_LOG, _order_audit(orders).unionByName(stock_audit(deductions)))
+        transaction.append(AUDIT_LOG, _order_audit(accepted).unionByName(stock_audit(deductions)))
 
 
 def stock_audit(deductions: DataFrame) -> DataFrame:
     """One audit row per deduction, with the quantity taken and the stock left."""
-    details = {"request_id": F.col("request_id"), "quantity": F.col("quantity"), "remaining": F.col("remaining")}
+    details = {name: F.col(name) for name in ("request_id", "quantity", "remaining")}
     return deductions.select(
         *audit_entry("inventory", "update", F.col("product_id"), details, F.col("actor"), F.col("received_at"))
     )
 
 
-def _as_orders(warehouse: Warehouse, accepted: DataFrame) -> DataFrame:
-    """Accepted requests as orders in transit, with ids for them and their lines that continue the stored ones."""
-    line_count = F.size("order_lines")
-    counted = with_running_totals(accepted, QUEUE_ORDER, {"orders_so_far": F.lit(1), "lines_so_far": line_count})
-    as_order = {
-        "order_id": F.col("orders_so_far") - 1 + warehouse.next_id(CORE["orders"], "order_id"),
-        "first_line_id": F.col("lines_so_far") - line_count + warehouse.next_id(CORE["order_items"], "order_item_id"),
-        "order_date": F.coalesce("order_date", F.to_date("received_at")),
-        "delivery_status": F.lit(IN_TRANSIT),
-        "shipping_time_days": F.col("shipping_time_days").cast("smallint"),
-        "created_at": F.col("received_at"),
-        "updated_at": F.col("received_at"),
-    }
-    return materialize(counted.withColumns(as_order))
-
-
-def _outcomes(reviewed: DataFrame, lines: DataFrame) -> DataFrame:
-    accepted = lines.groupBy("request_id", "order_id").agg(total("final_price").alias("total"))
+def _with_new_ids(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Number the accepted lines and their orders in queue order, continuing after the stored ids."""
+    steps = {"order_id": _is_first_line().cast("int"), "order_item_id": F.lit(1)}
+    tables = {"order_id": CORE["orders"], "order_item_id": CORE["order_items"]}
+    counted = with_running_totals(lines, [*QUEUE_ORDER, "line_no"], steps)
+    return counted.withColumns({name: F.col(name) - 1 + warehouse.next_id(tables[name], name) for name in steps})
+
+
+def _is_first_line() -> Column:
+    """True for exactly one row of each request, also of a request without lines."""
+    return F.coalesce("line_no", F.lit(1)) == 1
+
+
+def _orders(lines: DataFrame) -> DataFrame:
+    stamps = {"created_at": F.col("received_at"), "updated_at": F.col("received_at")}
+    return (
+        lines.where(_is_first_line())
+        .withColumn("delivery_status", F.lit(IN_TRANSIT))
+        .withColumn("shipping_time_days", F.col("shipping_time_days").cast("smallint"))
+        .select(*ORDER_COLUMNS, *named(stamps))
+    )
+
+
+def _outcomes(reviewed: DataFrame, accepted: DataFrame) -> DataFrame:
+    request = ["request_id", "received_at", "actor"]
     by_stock = F.when(F.col("order_id").isNotNull(), "accepted").otherwise("insufficient_stock")
-    return reviewed.join(accepted, "request_id", "left").select(
-        "request_id", "received_at", "actor", F.coalesce("reason", by_stock).alias("outcome"), "order_id", "total"
+    return (
+        reviewed.where(_is_first_line())
+        .join(accepted, request, "left")
+        .select(*request, F.coalesce("reason", by_stock).alias("outcome"), "order_id", F.col("revenue").alias("total"))
     )
 
 
@@ -87,8 +91,8 @@ def _snapshots(deductions: DataFrame, stock: DataFrame) -> DataFrame:
     )
 
 
-def _order_audit(orders: DataFrame) -> DataFrame:
-    details = {"request_id": F.col("request_id"), "customer_id": F.col("customer_id"), "lines": F.size("order_lines")}
-    return orders.select(
+def _order_audit(accepted: DataFrame) -> DataFrame:
+    details = {name: F.col(name) for name in ("request_id", "customer_id", "lines")}
+    return accepted.select(
         *audit_entry("orders", "insert", F.col("order_id"), details, F.col("actor"), F.col("received_at"))
     )

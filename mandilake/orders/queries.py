@@ -20,10 +20,9 @@ def order_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_line_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The priced lines of the valid requests, whether or not there is stock for them."""
-    shop = read_shop(spark, data_dir)
     creates = requests.of_kind(read_table(spark, data_dir, "order_requests"), "create")
-    valid = creates.join(order_request_validation(spark, data_dir).where("valid"), "request_id")
-    return requests.priced_lines(valid, shop).select("request_id", "line_no", "order_date", *LINE_COLUMNS)
+    lines = requests.valid_lines(requests.review(creates, read_shop(spark, data_dir)))
+    return lines.select("request_id", "line_no", "order_date", *LINE_COLUMNS)
 
 
 def order_intake(spark: SparkSession, data_dir: str) -> DataFrame:

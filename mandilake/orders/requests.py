@@ -1,6 +1,6 @@
 """Checking and pricing the requests to create an order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mandilake.business import DEFAULT_POLICY, Policy
@@ -24,30 +24,29 @@ def not_yet_answered(requests: DataFrame, warehouse: Warehouse, outcomes: Table)
     return requests.join(warehouse.read(outcomes), "request_id", "left_anti") if warehouse.has(outcomes) else requests
 
 
-def lines_of(creates: DataFrame) -> DataFrame:
-    """One row per requested line, with its defaults filled in. A request without lines has a null ``line_no``."""
-    exploded = creates.select("*", F.posexplode_outer("order_lines").alias("position", "line"))
-    return exploded.select(
-        *creates.drop("order_lines", "order_date").columns,
-        (F.col("position") + 1).alias("line_no"),
-        F.coalesce("order_date", F.to_date("received_at")).alias("order_date"),
-        "line.product_id",
-        "line.seller_id",
-        F.coalesce("line.quantity", F.lit(1)).alias("quantity"),
-        "line.unit_price",
-        F.zeroifnull("line.discount_pct").cast("decimal(4,2)").alias("discount_pct"),
-    )
-
-
 def validate(creates: DataFrame, shop: Shop, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per ``request_id``: whether it is ``valid``, and if not the first ``reason`` to refuse it. Stock is not read."""
-    lines = lines_of(creates)
-    for parent in ("customer", "product", "seller"):
-        known = shop[f"{parent}s"].select(f"{parent}_id", F.lit(True).alias(f"known_{parent}"))
-        lines = lines.join(known, f"{parent}_id", "left")
+    reason = first_match({name: F.bool_or(on_a_line) for name, on_a_line in _faults(policy).items()})
+    return _lines(creates, shop).groupBy("request_id").agg(reason.isNull().alias("valid"), reason.alias("reason"))
+
+
+def review(creates: DataFrame, shop: Shop, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Every line of distinct requests, priced, with its request's ``reason`` for refusal, null if that is valid."""
+    request = Window.partitionBy("request_id")
+    reason = first_match({name: F.bool_or(on_a_line).over(request) for name, on_a_line in _faults(policy).items()})
+    price = line_price(F.col("unit_price"), F.col("quantity"), F.col("discount_pct")).cast(MONEY)
+    return _lines(creates, shop).withColumns({"reason": reason, "final_price": price})
+
 
+def valid_lines(reviewed: DataFrame) -> DataFrame:
+    """The reviewed lines of the valid requests."""
+    return reviewed.where(F.col("reason").isNull())
+
+
+def _faults(policy: Policy) -> dict[str, Column]:
+    """The reasons to refuse a request, by precedence, each as a condition on one of its ``_lines``."""
     header = ("customer_id", "ship_to_city", "payment_method", "device", "shipping_time_days")
-    faults = {
+    return {
         "bad_header": out_of_domain(policy, *header),
         "no_lines": F.col("line_no").isNull(),
         "bad_line": out_of_domain(policy, "product_id", "seller_id", "unit_price", "quantity", "discount_pct"),
@@ -55,17 +54,24 @@ def validate(creates: DataFrame, shop: Shop, policy: Policy = DEFAULT_POLICY) ->
         "unknown_product": F.col("known_product").isNull(),
         "unknown_seller": F.col("known_seller").isNull(),
     }
-    reason = first_match({name: F.bool_or(on_a_line) for name, on_a_line in faults.items()})
-    return lines.groupBy("request_id").agg(reason.isNull().alias("valid"), reason.alias("reason"))
-
 
-def with_refusal_reason(creates: DataFrame, shop: Shop, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The requests with the ``reason`` that ``validate`` gives, null for the valid ones."""
-    return creates.join(validate(creates, shop, policy).drop("valid"), "request_id")
 
-
-def priced_lines(valid: DataFrame, shop: Shop) -> DataFrame:
-    """The lines of valid requests with their ``final_price`` and the seller's rating at this moment."""
-    ratings = shop.sellers.select("seller_id", F.col("current_rating").alias("seller_rating_at_sale"))
-    price = line_price(F.col("unit_price"), F.col("quantity"), F.col("discount_pct")).cast(MONEY)
-    return lines_of(valid).withColumn("final_price", price).join(ratings, "seller_id")
+def _lines(creates: DataFrame, shop: Shop) -> DataFrame:
+    """One row per line, with its defaults and what the shop knows of it. A request without lines has one of nulls."""
+    known, rating = F.lit(True), F.col("current_rating").alias("seller_rating_at_sale")
+    headers = creates.join(shop.customers.select("customer_id", known.alias("known_customer")), "customer_id", "left")
+    return (
+        headers.select("*", F.posexplode_outer("order_lines").alias("position", "line"))
+        .select(
+            *headers.drop("order_lines", "order_date", "order_id").columns,
+            (F.col("position") + 1).alias("line_no"),
+            F.coalesce("order_date", F.to_date("received_at")).alias("order_date"),
+            "line.product_id",
+            "line.seller_id",
+            F.coalesce("line.quantity", F.lit(1)).alias("quantity"),
+            "line.unit_price",
+            F.zeroifnull("line.discount_pct").cast("decimal(4,2)").alias("discount_pct"),
+        )
+        .join(shop.products.select("product_id", known.alias("known_product")), "product_id", "left")
+        .join(shop.sellers.select("seller_id", known.alias("known_seller"), rating), "seller_id", "left")
+    )

@@ -10,7 +10,7 @@ from mandilake.lakehouse.marts import latest_stock
 from mandilake.operators.allocation import allocate
 from mandilake.orders.intake import stock_audit
 from mandilake.orders.lifecycle import earliest_final_request
-from mandilake.orders.requests import QUEUE_ORDER, lines_of, with_refusal_reason
+from mandilake.orders.requests import QUEUE_ORDER, review, valid_lines
 from mandilake.sources.layout import AUDIT_LOG, LIVE_ORDER_STATUS, LIVE_STOCK
 from mandilake.sources.scratch import materialize
 from mandilake.sources.tables import Shop
@@ -63,9 +63,9 @@ def track_stock(
     """
 
     def write(batch: DataFrame, transaction: Transaction) -> None:
-        reviewed = with_refusal_reason(materialize(batch, warehouse.spark), shop, policy)
+        reviewed = review(materialize(batch, warehouse.spark), shop, policy)
         turn = [*QUEUE_ORDER, "line_no", "actor"]
-        lines = materialize(lines_of(reviewed.where(F.col("reason").isNull())).select(*turn, "product_id", "quantity"))
+        lines = materialize(valid_lines(reviewed).select(*turn, "product_id", "quantity"))
         before = materialize(_levels_before(warehouse, shop, lines))
         served = materialize(allocate(lines, before.withColumnRenamed("closing_stock", "stock"), turn))
         transaction.upsert(LIVE_STOCK, _levels_after(before, served, policy))

@@ -94,9 +94,10 @@ def track_sales(
         if warehouse.has(layout.EARLY_PURCHASES):
             orders = orders.join(warehouse.read(layout.EARLY_PURCHASES), "fingerprint", "left_anti")
         early = orders.where(F.col("landed_on") < F.col("purchase_date"))
-        transaction.append(layout.EARLY_PURCHASES, early.select("fingerprint"))
         transaction.append(layout.LATE_PURCHASES, late.drop("is_late", "fingerprint"))
         transaction.upsert(layout.LIVE_SALES_DAILY, _updated_days(warehouse, orders.unionByName(late)))
+        if not early.isEmpty():
+            transaction.append(layout.EARLY_PURCHASES, early.select("fingerprint"))
 
     counted = first_copies.unionByName(late_rows, allowMissingColumns=True)
     return sink.start(counted, warehouse, "sales-stream", write, every)
