@@ -15,7 +15,7 @@ from mandilake.documents.embedding import EmbeddingModel, embed, hashed_words
 from mandilake.functions.audit import audit_entry
 from mandilake.operators.ordering import number_rows
 from mandilake.operators.reshape import filter_computed
-from mandilake.sources.layout import AUDIT_LOG, DOCUMENT_CHUNKS, DOCUMENT_FILES, DOCUMENT_REGISTER
+from mandilake.sources.layout import AUDIT_LOG, CLUSTERED_CHUNKS, DOCUMENT_CHUNKS, DOCUMENT_FILES, DOCUMENT_REGISTER
 from mandilake.sources.scratch import materialize
 from mandilake.sources.tables import read_table, table_path
 from mandilake.sources.warehouse import Transaction, Warehouse
@@ -110,7 +110,7 @@ def delete_marked(warehouse: Warehouse, also: Sequence[int] = ()) -> None:
     entry = audit_entry("documents", "delete", F.col("document_id"), {"status": F.col("status")}, F.lit(ACTOR))
     marked = materialize(marked)
     with warehouse.transaction() as transaction:
-        for table in filter(warehouse.has, (DOCUMENT_REGISTER, DOCUMENT_FILES, DOCUMENT_CHUNKS)):
+        for table in filter(warehouse.has, (DOCUMENT_REGISTER, DOCUMENT_FILES, DOCUMENT_CHUNKS, CLUSTERED_CHUNKS)):
             transaction.replace(table, warehouse.read(table).join(marked, "document_id", "left_anti"))
         transaction.append(AUDIT_LOG, marked.select(*entry))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mandilake.documents import admission, answers, library, pdf, search
+from mandilake.documents import admission, answers, clusters, library, pdf, search
 from mandilake.documents.admission import DEFAULT_LIMITS, PDF, WAITING
 from mandilake.documents.embedding import embed
 from mandilake.sources.layout import DOCUMENT_CHUNKS, DOCUMENT_REGISTER
@@ -54,7 +54,9 @@ def document_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the five nearest chunks per search, found through a cluster index."""
     searches, chunks, register = _search_tables(spark, data_dir)
-    return search.ClusterIndex.build(search.searchable(chunks, register)).search(searches)
+    warehouse = Warehouse.temporary(spark)
+    clusters.build_index(warehouse, search.searchable(chunks, register))
+    return clusters.search_index(warehouse, searches)
 
 
 def document_index_and_search(spark: SparkSession, data_dir: str) -> DataFrame:

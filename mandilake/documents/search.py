@@ -1,32 +1,19 @@
-"""Finding the chunks nearest to each search, exactly or through an index of clusters."""
+"""Finding exactly the chunks nearest to each search."""
 
-import math
-from dataclasses import dataclass
-from functools import partial
-
-import numpy as np
-import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mandilake.business import require_between
 from mandilake.documents.admission import READY
 from mandilake.documents.embedding import EmbeddingModel, embed, hashed_words
 from mandilake.functions.text import is_blank
-from mandilake.operators.nearest import is_usable, nearest, nearest_within_cells
-from mandilake.session import in_parallel
-from mandilake.sources.scratch import materialize
+from mandilake.operators.nearest import is_usable, nearest
 
 HITS = 5
 MAX_HITS = 100
-CHUNK_KEY = ("document_id", "chunk_index", "chunk_id")
 
-MAX_CLUSTERS = 4_096
-MIN_CLUSTER_ROWS = 16
-TRAINING_ROWS_PER_CLUSTER = 100
-SEED = 42
+# These columns name a chunk, and their order settles ties in similarity.
+CHUNK_KEY = ("document_id", "chunk_index", "chunk_id")
 
 
 def searchable(chunks: DataFrame, register: DataFrame) -> DataFrame:
@@ -38,7 +25,7 @@ def searchable(chunks: DataFrame, register: DataFrame) -> DataFrame:
 def exact(searches: DataFrame, candidates: DataFrame, k: int = HITS) -> DataFrame:
     """The ``k`` candidates with the greatest dot product for each search that has a text and a vector."""
     require_between("k", k, 1, MAX_HITS)
-    return _as_hits(nearest(_answerable(searches), candidates, "search_id", CHUNK_KEY, k))
+    return as_hits(nearest(answerable(searches), candidates, "search_id", CHUNK_KEY, k))
 
 
 def by_text(
@@ -54,90 +41,12 @@ def with_filenames(hits: DataFrame, register: DataFrame) -> DataFrame:
     return named.select(*hits.drop("score").columns, "filename", "score")
 
 
-@dataclass(frozen=True)
-class ClusterIndex:
-    """Candidates grouped around k-means centres, so that a search only has to visit the most promising clusters.
-
-    Building it costs more than one exact search; it pays off when it serves many. Vectors of each size have clusters of
-    their own, at most ``MAX_CLUSTERS``, which bounds what is sent to every task.
-    """
-
-    chunks: DataFrame
-    centres: dict[int, np.ndarray]
-    populations: dict[int, np.ndarray]
-
-    @classmethod
-    def build(cls, candidates: DataFrame) -> "ClusterIndex":
-        """Cluster the candidates, into about as many clusters as the square root of their number."""
-        spark = candidates.sparkSession
-        candidates = materialize(candidates.select(*CHUNK_KEY, "embedding", F.size("embedding").alias("size")))
-        counts = candidates.groupBy("size").count().collect()
-        centres = in_parallel(spark, {size: partial(_centres, candidates, size, count) for size, count in counts})
-        shared = spark.sparkContext.broadcast(centres)
-
-        @F.pandas_udf("int")
-        def nearest_centre(embeddings: pd.Series) -> pd.Series:
-            clusters = np.zeros(len(embeddings), int)
-            for size, rows in embeddings.groupby(embeddings.map(len)).indices.items():
-                points = shared.value[size]
-                closeness = np.stack(embeddings.iloc[rows].tolist()) @ points.T - (points**2).sum(axis=1) / 2
-                clusters[rows] = closeness.argmax(axis=1)
-            return pd.Series(clusters)
-
-        chunks = materialize(candidates.withColumn("cluster", nearest_centre("embedding")))
-        populations = {size: np.zeros(len(points), int) for size, points in centres.items()}
-        for size, cluster, count in chunks.groupBy("size", "cluster").count().collect():
-            populations[size][cluster] = count
-        return cls(chunks, centres, populations)
-
-    def search(self, searches: DataFrame, k: int = HITS, share: float = 0.1, min_candidates: int = 500) -> DataFrame:
-        """About the ``k`` nearest chunks per search, with their true scores, and always as many as ``exact`` finds.
-
-        A search visits the clusters whose centres it is most similar to, until it has seen ``share`` of the clusters,
-        ``share`` of the chunks and ``min_candidates`` chunks. Raising either figure trades speed for recall.
-        """
-        require_between("k", k, 1, MAX_HITS)
-        shared = searches.sparkSession.sparkContext.broadcast((self.centres, self.populations))
-
-        def visits(query: np.ndarray) -> np.ndarray:
-            centres, populations = (by_size.get(len(query)) for by_size in shared.value)
-            if centres is None:
-                return np.zeros(0, int)
-            order = np.argsort(-(centres @ query), kind="stable")
-            wanted = max(k, min_candidates, share * populations.sum())
-            enough = np.searchsorted(populations[order].cumsum(), wanted) + 1
-            return order[: max(enough, math.ceil(share * len(order)))]
-
-        @F.pandas_udf("array<int>")
-        def clusters_to_visit(embeddings: pd.Series) -> pd.Series:
-            return embeddings.map(visits)
-
-        probes = materialize(_answerable(searches).withColumn("cluster", F.explode(clusters_to_visit("embedding"))))
-        in_cells = [side.withColumn("cell", _cell()) for side in (probes, self.chunks)]
-        return _as_hits(nearest_within_cells(*in_cells, "search_id", CHUNK_KEY, k))
-
-
-def _centres(candidates: DataFrame, size: int, count: int) -> np.ndarray:
-    clusters = min(math.isqrt(count), count // MIN_CLUSTER_ROWS, MAX_CLUSTERS)
-    if clusters < 2:
-        return np.zeros((1, size))
-    training = (
-        candidates.where(F.col("size") == size)
-        .sample(min(1.0, clusters * TRAINING_ROWS_PER_CLUSTER / count), seed=SEED)
-        .select(array_to_vector("embedding").alias("features"))
-    )
-    return np.array(KMeans(k=clusters, initMode="random", maxIter=8, seed=SEED).fit(training).clusterCenters())
-
-
-def _cell() -> Column:
-    return F.col("size").cast("bigint") * MAX_CLUSTERS + F.col("cluster")
-
-
-def _answerable(searches: DataFrame) -> DataFrame:
-    asked = searches.where(~is_blank(F.col("query_text")) & is_usable("embedding"))
-    return asked.select("search_id", "embedding", F.size("embedding").alias("size"))
-
-
-def _as_hits(matches: DataFrame) -> DataFrame:
+def answerable(searches: DataFrame) -> DataFrame:
+    """The id and vector of the searches that have both a text and a usable vector."""
+    return searches.where(~is_blank(F.col("query_text")) & is_usable("embedding")).select("search_id", "embedding")
+
+
+def as_hits(matches: DataFrame) -> DataFrame:
+    """Nearest-vector matches in the shape of hits, their similarity rounded to a ``score``."""
     score = F.round("similarity", 4).alias("score")
     return matches.select("search_id", "hit_rank", "chunk_id", "document_id", "chunk_index", score)

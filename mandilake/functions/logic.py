@@ -39,7 +39,8 @@ def first_match(cases: Mapping[str, Column], otherwise: str | None = None) -> Co
 
 def all_matches(cases: Mapping[str, Column]) -> Column:
     """The labels of all conditions that hold, as an array in the given order."""
-    return F.array_compact(F.array(*[F.when(condition, label) for label, condition in cases.items()]))
+    # array_compact would say this more briefly, but takes the whole projection out of generated code.
+    return F.array_remove(F.array(*[F.when(condition, label).otherwise("") for label, condition in cases.items()]), "")
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:

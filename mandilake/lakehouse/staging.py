@@ -12,7 +12,6 @@ from mandilake.functions.parsing import normalise_status, parse
 from mandilake.operators.reshape import filter_computed
 from mandilake.quality.rules import purchase_rules
 from mandilake.sources.schemas import FEED_TYPES, REQUIRED_COLUMNS
-from mandilake.sources.scratch import materialize
 
 
 @cache
@@ -46,12 +45,3 @@ def valid_purchases(feed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
 def quarantined_purchases(feed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The feed rows that are not valid, unchanged, with the ``rules`` that they break."""
     return failing(feed, purchase_rules(policy), "rules")
-
-
-def screen(feed: DataFrame, policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame]:
-    """Both ``valid_purchases`` and ``quarantined_purchases``, typed in one pass and kept for repeated use."""
-    rules = purchase_rules(policy)
-    set_aside = F.when(any_of(rules.values()), F.col("_arrived").withField("rules", all_matches(rules)))
-    typed = typed_purchases(feed, "landed_on", F.struct("*").alias("_arrived"))
-    screened = materialize(typed.withColumn("_arrived", set_aside).withColumn("_valid", F.col("_arrived").isNull()))
-    return screened.where("_valid").drop("_arrived", "_valid"), screened.where("NOT _valid").select("_arrived.*")

@@ -48,10 +48,12 @@ AUDIT_LOG = Table("core", "audit_log")
 MODEL_RUNS = Table("models", "runs")
 MODEL_CURVES = Table("models", "precision_recall_curves")
 
-# Documents: the register of uploads, the admitted files and the search index.
+# Documents: the register of uploads, the admitted files, their chunks and the optional cluster index of those.
 DOCUMENT_REGISTER = Table("documents", "register", ("document_id",))
 DOCUMENT_FILES = Table("documents", "files")
 DOCUMENT_CHUNKS = Table("documents", "chunks", ("document_id",))
+DOCUMENT_CLUSTERS = Table("documents", "clusters")
+CLUSTERED_CHUNKS = Table("documents", "clustered_chunks")
 
 # Live: tables that streams keep current.
 LIVE_PURCHASES = Table("live", "accepted_purchases")

@@ -22,7 +22,11 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """The frame has the statement's columns and, in any order, its rows."""
     columns, rows = run_sql(sql, data_dir)
     assert frame.columns == columns
-    assert_same_rows(frame.collect(), rows)
+    try:
+        assert_same_rows(frame.collect(), rows)
+    except AssertionError as mismatch:
+        mismatch.add_note(f"on the data set {data_dir}")
+        raise
 
 
 def assert_same_rows(actual: Iterable, expected: Iterable) -> None:

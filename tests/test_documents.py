@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mandilake.documents import admission, answers, library, pdf, queries, search
+from mandilake.documents import admission, answers, clusters, library, pdf, queries, search
 from mandilake.documents.embedding import embed
 from mandilake.operators.reshape import literal_rows
 from mandilake.sources.layout import AUDIT_LOG, DOCUMENT_CHUNKS, DOCUMENT_FILES, DOCUMENT_REGISTER
@@ -138,14 +138,21 @@ def test_hits_cover_more_of_a_question_than_other_chunks_do(spark, medium_data):
     assert np.mean([coverage[hit] for hit in hits]) > np.mean(list(coverage.values())) + 0.1
 
 
-def test_the_cluster_index_finds_nine_in_ten_hits_in_a_fifth_of_the_library(spark, medium_data):
+def test_the_cluster_index_finds_nine_in_ten_hits_in_a_fifth_of_the_library(spark, warehouse, medium_data):
     searches = read_table(spark, medium_data, "doc_searches")
     candidates = search.searchable(*(read_table(spark, medium_data, t) for t in ("attachment_chunks", "attachments")))
     exact = search.exact(searches, candidates).toPandas()
-    found = search.ClusterIndex.build(candidates).search(searches, share=0.2, min_candidates=0).toPandas()
+    clusters.build_index(warehouse, candidates)
+    found = clusters.search_index(warehouse, searches, share=0.2, min_candidates=0).toPandas()
     assert sorted(found.search_id) == sorted(exact.search_id)
     assert (found.score >= found.search_id.map(exact.groupby("search_id").score.min())).mean() >= 0.9
 
+    library.adopt(warehouse, medium_data)
+    library.delete_marked(warehouse, also=found.document_id[:1].tolist())
+    left = search.searchable(warehouse.read(DOCUMENT_CHUNKS), warehouse.read(DOCUMENT_REGISTER))
+    in_full = clusters.search_index(warehouse, searches, share=1)
+    assert sorted(in_full.collect()) == sorted(search.exact(searches, left).collect())
+
 
 @pytest.mark.parametrize("data", ["odd_data", "empty_data"])
 def test_a_small_library_is_searched_in_full(spark, request, data):

@@ -1,11 +1,13 @@
 """Every query that has a SQL statement returns exactly its rows, on ordinary, odd and empty data."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 import mandilake
 from mandilake.cli import named_queries
+from mandilake.session import in_parallel
 from mandilake.sql_specs import statement
 from tests.comparison import assert_matches_sql
 
@@ -13,12 +15,12 @@ QUERIES = named_queries()
 STATED = sorted(file.stem for file in Path(mandilake.__file__).parent.glob("*/sql/*.sql") if file.stem in QUERIES)
 
 
-@pytest.mark.parametrize("data", ["small_data", "odd_data", "empty_data"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, statement(name), data_dir)
+def test_query_matches_its_statement(spark, name, medium_data, odd_data, empty_data):
+    def check(data_dir):
+        result = QUERIES[name](spark, data_dir)
+        assert_matches_sql(result, statement(name), data_dir)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
 
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
+    in_parallel(spark, {data_dir: partial(check, data_dir) for data_dir in (medium_data, odd_data, empty_data)})
