@@ -33,6 +33,7 @@ from mandilake.sources.tables import Shop, read_feed, read_shop, stream_table
 from mandilake.sources.warehouse import MissingTableError, Warehouse
 from mandilake.streaming import orders as order_streams
 from mandilake.streaming import purchases as purchase_streams
+from mandilake.streaming import sink
 
 log = logging.getLogger("mandilake")
 
@@ -195,7 +196,7 @@ def stream(job: str, source: str, warehouse: Warehouse, data: str | None, every:
     else:
         requests = stream_table(warehouse.spark, source, "order_requests")
         running = REQUEST_STREAMS[job](warehouse, requests, _shop(warehouse, data), every)
-    running.awaitTermination()
+    sink.wait_for(running)
 
 
 def query(name: str, source: str, spark: SparkSession, output: str | None) -> None:

@@ -16,9 +16,11 @@ def audit_entry(
     actor: Column,
     at: Column | None = None,
 ) -> list[Column]:
-    """The audit log's columns for one change per row, with ``details`` as JSON. ``at`` defaults to now."""
+    """The audit log's columns for one change per row, with ``details`` as JSON. ``at`` defaults to now, in UTC."""
+    if at is None:
+        at = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
     return [
-        (F.localtimestamp() if at is None else at).cast("timestamp_ntz").alias("at"),
+        at.cast("timestamp_ntz").alias("at"),
         actor.alias("actor"),
         F.lit(table_name).alias("table_name"),
         row_key.cast("string").alias("row_pk"),

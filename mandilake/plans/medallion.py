@@ -45,7 +45,9 @@ def promote(warehouse: Warehouse, expected_revenue: Decimal | None = None, polic
     entities = stored_shop(warehouse, SILVER)
     if expected_revenue is None:
         expected_revenue = silver.source_revenue(warehouse)
-    gate.enforce(gate.check_silver(entities, warehouse.read(QUARANTINE).columns, expected_revenue, policy))
+    # The quarantine keeps rows as they arrived, so it shows which columns the feed had.
+    feed_columns = warehouse.read(QUARANTINE).columns
+    gate.enforce(gate.check_silver(entities, feed_columns, expected_revenue, policy))
     gold.rebuild(warehouse, entities, policy)
     log.info("Gold is rebuilt in %s", warehouse.root)
 

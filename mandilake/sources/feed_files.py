@@ -1,6 +1,7 @@
 """Purchase files: UTF-8 CSV as in RFC 4180, with a header and every value read as text.
 
-Quoted values may span lines, so Spark reads a file in one task. Deliver a large feed as many files. In a file whose
+Quoted values may span lines, so Spark reads each file in one task. Deliver a large feed as many files or, if its values
+hold no line breaks, set ``spark.mandilake.csv.multiLine`` to false, which lets Spark split large files. In a file whose
 records end in CR LF, Spark reads a CR LF inside a value as a single line feed; nothing else is altered.
 """
 
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from mandilake.sources.folders import SharedPath
 from mandilake.sources.schemas import FEED_COLUMNS, SchemaDriftError, all_text
 
-CSV_OPTIONS = {
+MULTI_LINE_SETTING = "spark.mandilake.csv.multiLine"
+
+_CSV_OPTIONS = {
     "header": "true",
-    "multiLine": "true",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -25,12 +27,12 @@ CSV_OPTIONS = {
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names in the first file at ``path``. Reading the files later proves that the others agree."""
     _require_files(spark, path)
-    return spark.read.options(**CSV_OPTIONS).csv(path).columns
+    return spark.read.options(**_read_options(spark)).csv(path).columns
 
 
 def read_files(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
     """The feed columns of files that carry ``header``, and the day on which each file landed."""
-    rows = spark.read.schema(all_text(header)).options(**CSV_OPTIONS).csv(path)
+    rows = spark.read.schema(all_text(header)).options(**_read_options(spark)).csv(path)
     return rows.select(*[name for name in FEED_COLUMNS if name in header], _landed_on())
 
 
@@ -45,7 +47,7 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
 def stream_feed_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The files in a landing folder as a stream, which sees each of them once."""
     _require_files(spark, path)
-    reader = spark.readStream.schema(all_text(FEED_COLUMNS)).options(**CSV_OPTIONS)
+    reader = spark.readStream.schema(all_text(FEED_COLUMNS)).options(**_read_options(spark))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.csv(path).select(*FEED_COLUMNS, _landed_on())
@@ -53,7 +55,11 @@ def stream_feed_files(spark: SparkSession, path: str, files_per_batch: int | Non
 
 def write_files(rows: DataFrame, path: str) -> None:
     """Add ``rows`` to a folder as further CSV files."""
-    rows.write.mode("append").options(**CSV_OPTIONS).csv(path)
+    rows.write.mode("append").options(**_CSV_OPTIONS).csv(path)
+
+
+def _read_options(spark: SparkSession) -> dict[str, str]:
+    return {**_CSV_OPTIONS, "multiLine": spark.conf.get(MULTI_LINE_SETTING, "true")}
 
 
 def _landed_on() -> Column:

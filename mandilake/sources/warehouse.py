@@ -157,8 +157,9 @@ class Transaction:
 
     def link(self, table: Table, path: str, schema: StructType) -> None:
         """Start the table from existing Parquet files without copying them. They are only ever read."""
-        entry = {"schema": schema.jsonValue(), "linked": [path], "folders": []}
-        self._start(table, lambda: _becomes({**entry, "bytes": SharedPath(self._warehouse.spark, path).size()}))
+        files = SharedPath(self._warehouse.spark, path)
+        entry = {"schema": schema.jsonValue(), "linked": [files.canonical()], "folders": []}
+        self._start(table, lambda: _becomes({**entry, "bytes": files.size()}))
 
     def save_bookmark(self, name: str, progress: dict) -> None:
         """Record how far a job has come, in the same step that publishes its writes."""

@@ -1,5 +1,6 @@
 """Writing a stream to warehouse tables exactly once."""
 
+import logging
 from collections.abc import Callable
 from hashlib import sha256
 
@@ -10,6 +11,10 @@ from mandilake.sources import scratch
 from mandilake.sources.folders import SharedPath
 from mandilake.sources.warehouse import Transaction, Warehouse
 
+log = logging.getLogger(__name__)
+
+PROGRESS_CHECK_SECONDS = 30
+
 BatchWriter = Callable[[DataFrame, Transaction], None]
 
 
@@ -53,3 +58,15 @@ def start(
         .foreachBatch(commit)
         .start()
     )
+
+
+def wait_for(query: StreamingQuery) -> None:
+    """Block until the stream ends. Rows that arrive behind a watermark are logged, as Spark ignores them silently."""
+    reported, finished = -1, False
+    while not finished:
+        finished = query.awaitTermination(PROGRESS_CHECK_SECONDS)
+        for progress in query.recentProgress:
+            ignored = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+            if ignored and progress.batchId > reported:
+                reported = progress.batchId
+                log.error("batch %d ignored %d rows that arrived too far out of order", reported, ignored)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mandilake.lakehouse.staging import typed_purchases
 from mandilake.plans import bronze
-from mandilake.sources.feed_files import read_feed_files, write_files
+from mandilake.sources.feed_files import MULTI_LINE_SETTING, read_feed_files, write_files
 from mandilake.sources.layout import BRONZE_PURCHASES
 from mandilake.sources.schemas import FEED_COLUMNS, SchemaDriftError
 from tests.builders import feed, land, purchase
@@ -83,6 +83,16 @@ def test_a_strict_read_refuses_missing_files_and_other_headers(spark, tmp_path):
         read_feed_files(spark, str(tmp_path / "extra_column"))
 
 
+def test_a_file_without_line_breaks_in_its_values_can_be_split(spark, tmp_path):
+    folder = land(spark, tmp_path / "landing", *[purchase(user_id=f"U{number}") for number in range(100)])
+    session = spark.newSession()
+    session.conf.set(MULTI_LINE_SETTING, "false")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    rows = read_feed_files(session, folder).select("*", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.user_id for row in rows) == sorted(f"U{number}" for number in range(100))
+    assert len({row.task for row in rows}) > 1
+
+
 def test_one_drifted_file_among_good_ones_loads_nothing(spark, warehouse, tmp_path):
     folder = land(spark, tmp_path / "landing", purchase(), purchase())
     write_files(feed(spark, purchase()).select(*reversed(FEED_COLUMNS)), folder)

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from mandilake.sources import layout
 from mandilake.sources.tables import stream_table
 from mandilake.sources.warehouse import Transaction
-from mandilake.streaming import orders, purchases
+from mandilake.streaming import orders, purchases, sink
 from tests import builders as b
 from tests.comparison import assert_same_rows
 
@@ -22,7 +22,7 @@ def deliver(spark, warehouse, tmp_path):
         folder = str(tmp_path / "arrivals")
         if rows:
             b.table(spark, table, list(rows)).coalesce(1).write.mode("append").parquet(folder)
-        job(warehouse, stream_table(spark, folder, table)).awaitTermination()
+        sink.wait_for(job(warehouse, stream_table(spark, folder, table)))
 
     return run
 
@@ -63,7 +63,7 @@ def test_good_and_bad_rows_each_reach_their_table_once(warehouse, deliver, stop_
     assert purchases.quality_by_day(warehouse).collect() == [(b.DAY, 2, 2, 1, 1, 0, 1, 0)]
 
 
-def test_daily_sales_count_resent_rows_once_and_report_late_ones(warehouse, deliver, stop_before_publishing):
+def test_daily_sales_count_resent_rows_once_and_report_late_ones(warehouse, deliver, stop_before_publishing, caplog):
     track = partial(deliver, purchases.track_sales, "raw_purchases")
     spring = b.DAY - timedelta(100)
     track(landing(-300, user_id="predated", brand=None))
@@ -77,7 +77,9 @@ def test_daily_sales_count_resent_rows_once_and_report_late_ones(warehouse, deli
             landing(31),
             *[landing(31, delivery_status="Returned")] * 2,
         )
-    track()
+    assert "out of order" not in caplog.text
+    track(landing(-300, user_id="predated", brand=None))
+    assert "ignored 1 rows that arrived too far out of order" in caplog.text
     assert stored(warehouse, layout.LIVE_SALES_DAILY) == [
         (spring, "DELIVERED", 1, 150, 150.0, 0),
         (b.DAY, "DELIVERED", 3, 450, 150.0, 1),
