@@ -16,6 +16,7 @@ from mandilake.sources.scratch import materialize
 from mandilake.sources.tables import Shop
 from mandilake.sources.warehouse import Transaction, Warehouse, merge_by_key
 from mandilake.streaming import sink
+from mandilake.streaming.copies import drop_copies
 
 
 def track_statuses(
@@ -24,10 +25,11 @@ def track_statuses(
     """Keep the status of every order that a request names current, whatever the order in which requests arrive.
 
     An order's state is just a count and its earliest request for a final status, so a rival that was received earlier
-    but arrives later still wins.
+    but arrives later still wins. ``max_delay`` bounds how long request ids are remembered; see ``drop_copies``.
     """
+    changes = requests.where(F.col("kind") == "status").select(*QUEUE_ORDER, "order_id", "delivery_status")
     tallies = (
-        _each_once(requests, "status", max_delay)
+        drop_copies(changes, "request_id", "received_at", max_delay)
         .groupBy("order_id")
         .agg(F.count("*").alias("requests"), earliest_final_request().alias("earliest"))
     )
@@ -60,6 +62,7 @@ def track_stock(
     """Keep stock levels current from requests that arrive in the order they were received.
 
     Each line of a valid request stands alone: it is served if the remaining stock covers it, and otherwise refused.
+    ``max_delay`` bounds how long request ids are remembered; see ``drop_copies``.
     """
 
     def write(batch: DataFrame, transaction: Transaction) -> None:
@@ -71,20 +74,8 @@ def track_stock(
         transaction.upsert(LIVE_STOCK, _levels_after(before, served, policy))
         transaction.append(AUDIT_LOG, stock_audit(served))
 
-    return sink.start(_each_once(requests, "create", max_delay), warehouse, "stock-stream", write, every)
-
-
-def _each_once(requests: DataFrame, kind: str, max_delay: str | None) -> DataFrame:
-    """The streamed requests of one kind without their copies.
-
-    Every request id is remembered unless ``max_delay``, such as ``"7 days"``, promises how late a request can be.
-    That bounds the state, and Spark ignores requests that break the promise.
-    """
-    requests = requests.where(F.col("kind") == kind)
-    if max_delay is None:
-        return requests.dropDuplicates(["request_id"])
-    timed = requests.withColumn("event_time", F.col("received_at").cast("timestamp"))
-    return timed.withWatermark("event_time", max_delay).dropDuplicatesWithinWatermark(["request_id"]).drop("event_time")
+    creates = drop_copies(requests.where(F.col("kind") == "create"), "request_id", "received_at", max_delay)
+    return sink.start(creates, warehouse, "stock-stream", write, every)
 
 
 def _levels_before(warehouse: Warehouse, shop: Shop, lines: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from mandilake.sources.schemas import FEED_COLUMNS, REQUIRED_COLUMNS
 from mandilake.sources.scratch import materialize
 from mandilake.sources.warehouse import Transaction, Warehouse
 from mandilake.streaming import sink
+from mandilake.streaming.copies import drop_copies
 
 log = logging.getLogger(__name__)
 
@@ -74,16 +75,12 @@ def track_sales(
     out of landing order by up to as many days; Spark ignores rows that are further behind.
     """
     is_late = F.datediff("landed_on", typed_value("purchase_date")) > lateness_days
-    late_rows = valid_purchases(feed.where(is_late), policy).withColumn("is_late", F.lit(True))
-    first_copies = (
-        valid_purchases(feed.where(~is_late), policy)
-        .withColumn("is_late", F.lit(False))
-        .withColumn("fingerprint", F.unhex(F.sha2(F.to_json(F.struct(*REQUIRED_COLUMNS)), 256)))
-        .withColumn("landed_at", F.col("landed_on").cast("timestamp"))
-        .withWatermark("landed_at", f"{lateness_days + 1} days")
-        .dropDuplicatesWithinWatermark(["fingerprint"])
-        .drop("landed_at")
+    fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*REQUIRED_COLUMNS)), 256)).alias("fingerprint")
+    on_time = valid_purchases(feed.where(~is_late), policy).select(
+        fingerprint, "landed_on", "purchase_date", "delivery_status", "final_price", F.lit(False).alias("is_late")
     )
+    first_copies = drop_copies(on_time, "fingerprint", "landed_on", f"{lateness_days + 1} days")
+    late_rows = valid_purchases(feed.where(is_late), policy).withColumn("is_late", F.lit(True))
 
     def write(batch: DataFrame, transaction: Transaction) -> None:
         rows = materialize(batch, warehouse.spark)
@@ -99,7 +96,7 @@ def track_sales(
         if not early.isEmpty():
             transaction.append(layout.EARLY_PURCHASES, early.select("fingerprint"))
 
-    counted = first_copies.unionByName(late_rows, allowMissingColumns=True)
+    counted = late_rows.unionByName(first_copies, allowMissingColumns=True)
     return sink.start(counted, warehouse, "sales-stream", write, every)
 
 

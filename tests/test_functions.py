@@ -1,6 +1,8 @@
 import math
+import random
+import re
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,6 +29,22 @@ def test_decimals_round_half_away_from_zero_and_survive_extreme_exponents(spark)
     assert applied(spark, lambda value: parsing.parse(value, "decimal(10,2)"), expected) == expected
 
 
+def test_decimals_agree_with_python_on_random_text(spark):
+    def by_python(value):
+        try:
+            number = Decimal(value).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        except InvalidOperation:
+            return None
+        return number if abs(number) < 100 else None
+
+    rng = random.Random(0)
+    pieces = [*"0123456789" * 2, *"..+-eE ", "995", "0" * 45, "9" * 45]
+    values = {"".join(rng.choices(pieces, k=rng.randint(1, 6))) for _ in range(20_000)}
+    # Python refuses exponents of more than 18 digits; the test above covers extreme ones.
+    expected = {value: by_python(value) for value in values if not re.search(r"[eE][+-]?[0-9]{18}", value)}
+    assert applied(spark, lambda value: parsing.parse(value, "decimal(4,2)"), expected) == expected
+
+
 def test_integers_must_be_plain_and_fit(spark):
     expected = {"+7": 7, " -0 ": 0, "32767": 32767} | dict.fromkeys(["32768", "7.0", "7\t", "1e1", "+"])
     assert applied(spark, lambda value: parsing.parse(value, "smallint"), expected) == expected
