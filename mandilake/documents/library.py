@@ -95,7 +95,7 @@ def index_chunks(
 
 
 def reembed(warehouse: Warehouse, model: EmbeddingModel = hashed_words) -> None:
-    """Replace every stored vector, as a change of model requires."""
+    """Replace every stored vector, as a change of model requires. A cluster index has to be built anew afterwards."""
     with warehouse.transaction() as transaction:
         chunks = warehouse.read(DOCUMENT_CHUNKS)
         transaction.replace(DOCUMENT_CHUNKS, chunks.withColumn("embedding", embed("content", model)))
