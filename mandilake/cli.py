@@ -48,16 +48,16 @@ REQUEST_STREAMS = {"statuses": order_streams.track_statuses, "stock": order_stre
 
 
 def refresh(
-    source: str, warehouse: Warehouse, expected_revenue: Decimal | None, incremental: bool, policy: Policy
+    source: str, warehouse: Warehouse, expected_revenue: Decimal | None, incremental: bool, strict: bool, policy: Policy
 ) -> None:
     """Take the CSV files in a landing folder through Bronze, Silver and the quality gate to Gold."""
-    medallion.refresh(warehouse, source, expected_revenue, incremental, policy)
+    medallion.refresh(warehouse, source, expected_revenue, policy, incremental=incremental, strict=strict)
     _show(gold.summary(warehouse))
 
 
 def release(source: str, warehouse: Warehouse, expected_revenue: Decimal | None, policy: Policy) -> None:
     """Run the refresh, then fail unless the stored layers agree on rows and revenue."""
-    medallion.refresh(warehouse, source, expected_revenue, policy=policy)
+    medallion.refresh(warehouse, source, expected_revenue, policy)
     medallion.enforce_reconciliation(_show(checkpoint(medallion.reconcile(warehouse, policy))))
 
 
@@ -100,6 +100,11 @@ def build_gold(warehouse: Warehouse, data: str | None, expected_revenue: Decimal
     _show(gold.summary(warehouse))
 
 
+def expose_gold(schema: str, warehouse: Warehouse) -> None:
+    """Point catalog views at the current Gold tables. Run it after each refresh."""
+    gold.expose(warehouse, schema)
+
+
 def seed_core(source: str, warehouse: Warehouse, policy: Policy) -> None:
     """Reload the six core tables from purchase CSV files."""
     seed.reload(warehouse, source, policy)
@@ -223,6 +228,7 @@ COMMANDS = (
     build_silver,
     check_feed,
     build_gold,
+    expose_gold,
     seed_core,
     adopt_shop,
     accept,
@@ -303,8 +309,10 @@ def _arguments() -> dict[str, dict[str, dict]]:
         "expected": {f"--expected-{f.name}": {"type": f.type, "default": f.default} for f in fields(FULL_HISTORY)},
         "expected_revenue": {"--expected-revenue": {"type": Decimal, "help": "the total that rule R8 expects"}},
         "incremental": {"--incremental": {"action": "store_true", "help": "merge new rows instead of rebuilding"}},
+        "strict": {"--strict": {"action": "store_true", "help": "block Gold if any feed row breaks a rule"}},
         "source": {"source": {"help": "the file or folder to read"}},
         "data": {"--data": {"help": "a data set folder whose shop tables to use instead of the namespace's"}},
+        "schema": {"schema": {"help": "the schema for the views, such as gold or main.gold"}},
         "url": {"url": {"help": "a JDBC URL"}},
         "table": {"table": {"help": "the purchase staging table"}},
         "customer": {"--customer": {}},

@@ -39,6 +39,22 @@ def rebuild(warehouse: Warehouse, silver: Shop, policy: Policy = DEFAULT_POLICY)
         transaction.replace(layout.SALES_DAILY, marts.sales_daily(orders))
 
 
+def expose(warehouse: Warehouse, schema: str) -> None:
+    """Point a catalog view at each current Gold table, so that dashboards can query ``<schema>.sales_daily``."""
+
+    def quoted(*parts: str) -> str:
+        return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
+
+    warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(*schema.split('.'))}")
+    for table in REVENUE_COLUMNS:
+        view, files = quoted(*schema.split("."), table.name), quoted("parquet", warehouse.location(table))
+        if warehouse.read(table).isEmpty():
+            # An empty partitioned table has no file to take the columns from.
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in warehouse.read(table).dtypes)
+            files = f"(SELECT {nulls} LIMIT 0)"
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {files}")
+
+
 def summary(warehouse: Warehouse) -> DataFrame:
     """The size of each stored Gold table and, where it has any, its revenue."""
     return stack(

@@ -24,8 +24,10 @@ def refresh(
     warehouse: Warehouse,
     folder: str,
     expected_revenue: Decimal | None = None,
-    incremental: bool = False,
     policy: Policy = DEFAULT_POLICY,
+    *,
+    incremental: bool = False,
+    strict: bool = False,
 ) -> None:
     """Load the new files in ``folder`` into Bronze, update Silver and, if it passes the gate, rebuild Gold.
 
@@ -34,17 +36,26 @@ def refresh(
     """
     bronze.load_files(warehouse, folder)
     silver.update_from_bronze(warehouse, incremental, policy)
-    promote(warehouse, expected_revenue, policy)
+    promote(warehouse, expected_revenue, policy, strict=strict)
 
 
-def promote(warehouse: Warehouse, expected_revenue: Decimal | None = None, policy: Policy = DEFAULT_POLICY) -> None:
+def promote(
+    warehouse: Warehouse,
+    expected_revenue: Decimal | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    *,
+    strict: bool = False,
+) -> None:
     """Rebuild Gold from the stored Silver tables. If they fail the gate, raise and leave Gold as it is.
 
-    Without ``expected_revenue``, Silver must hold the revenue of the valid feed rows that it was built from.
+    Without ``expected_revenue``, Silver must hold the revenue of the valid feed rows that it was built from. If
+    ``strict``, the uncleaned feed has to pass the gate too, so that a single quarantined row blocks Gold.
     """
     entities = stored_shop(warehouse, SILVER)
     if expected_revenue is None:
         expected_revenue = silver.source_revenue(warehouse)
+    if strict:
+        gate.enforce(gate.check_feed(warehouse.read(BRONZE_PURCHASES), expected_revenue, policy))
     # The quarantine keeps rows as they arrived, so it shows which columns the feed had.
     feed_columns = warehouse.read(QUARANTINE).columns
     gate.enforce(gate.check_silver(entities, feed_columns, expected_revenue, policy))

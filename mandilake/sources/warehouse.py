@@ -93,6 +93,13 @@ class Warehouse:
         for name, entry in self._manifest()["tables"].items():
             self._rows(name, entry).createOrReplaceTempView(name.replace(".", "_"))
 
+    def location(self, table: Table) -> str:
+        """The current folder of a table that is only ever replaced, for readers that know nothing of manifests."""
+        entry = self._manifest()["tables"].get(str(table))
+        if len(self._paths(entry)) != 1 or "patch" in entry:
+            raise ValueError(f"{table} does not lie in a single folder")
+        return SharedPath(self.spark, self._paths(entry)[0]).canonical()
+
     def folders_in_use(self) -> list[str]:
         """The folders that current tables read. A retention job may remove the other folders below ``tables``."""
         entries = self._manifest()["tables"].values()

@@ -35,10 +35,24 @@ def test_a_failed_gate_ends_the_release_before_gold(spark, warehouse, run, tmp_p
     folder = b.land(spark, tmp_path / "landing", b.purchase(), b.purchase(device="Watch"))
     assert run("release", folder, "--expected-revenue", 5000) == 1
     assert "the quality gate failed: R8" in caplog.text and not warehouse.has(layout.FACT_SALES)
+    assert run("refresh", folder, "--incremental", "--strict") == 1
+    assert "the quality gate failed: R5" in caplog.text and not warehouse.has(layout.FACT_SALES)
     assert run("check-feed", "--expected-revenue", 300, "--until", "2025-01-01") == 1
     assert "the quality gate failed: R5, R7" in caplog.text
 
 
+def test_layers_can_be_built_one_by_one_and_gold_queried_by_name(spark, run, tmp_path, empty_data):
+    assert run("build-silver") == 1
+    assert run("build-gold", "--data", empty_data) == run("expose-gold", "spark_catalog.marts") == 0
+    assert spark.table("marts.fact_sales").isEmpty()
+
+    assert run("load-files", b.land(spark, tmp_path / "landing", b.purchase())) == 0
+    assert run("load-delivery", b.land(spark, tmp_path / "delivery", b.purchase())) == 0
+    assert run("build-silver") == run("build-gold") == run("expose-gold", "marts") == 0
+    monthly = spark.sql("SELECT order_month, sum(final_price) FROM marts.fact_sales GROUP BY order_month")
+    assert monthly.collect() == [(b.DAY.replace(day=1), 300)]
+
+
 def test_documents_in_a_folder_can_be_asked(warehouse, run, tmp_path, capsys):
     # Made-up business documents.
     folder = tmp_path / "uploads"
