@@ -17,7 +17,7 @@ from mandilake.operators.ordering import number_rows
 from mandilake.operators.reshape import filter_computed
 from mandilake.sources.layout import AUDIT_LOG, CLUSTERED_CHUNKS, DOCUMENT_CHUNKS, DOCUMENT_FILES, DOCUMENT_REGISTER
 from mandilake.sources.scratch import materialize
-from mandilake.sources.tables import read_table, table_path
+from mandilake.sources.tables import has_table, read_table, table_path
 from mandilake.sources.warehouse import Transaction, Warehouse
 from mandilake.streaming import sink
 
@@ -29,12 +29,13 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 
 
 def adopt(warehouse: Warehouse, data_dir: str) -> None:
-    """Start the library from a data set's attachments and their chunks, which are neither copied nor changed."""
+    """Start the library from a data set's attachments and any chunks of them. They are neither copied nor changed."""
     register = _unexamined(read_table(warehouse.spark, data_dir, "attachments"))
-    chunks = read_table(warehouse.spark, data_dir, "attachment_chunks")
     with warehouse.transaction() as transaction:
         transaction.link(DOCUMENT_REGISTER, table_path(data_dir, "attachments"), register.schema)
-        transaction.link(DOCUMENT_CHUNKS, table_path(data_dir, "attachment_chunks"), chunks.schema)
+        if has_table(warehouse.spark, data_dir, "attachment_chunks"):
+            chunks = read_table(warehouse.spark, data_dir, "attachment_chunks")
+            transaction.link(DOCUMENT_CHUNKS, table_path(data_dir, "attachment_chunks"), chunks.schema)
 
 
 def receive_folder(warehouse: Warehouse, folder: str, limits: Limits = DEFAULT_LIMITS) -> None:

@@ -10,7 +10,7 @@ from mandilake.lakehouse.staging import failing, passing
 from mandilake.quality.rules import core_constraints
 from mandilake.sources.feed_files import read_feed_files
 from mandilake.sources.layout import CORE, SEED_RAW, SEED_REJECTED, SEED_STAGING
-from mandilake.sources.tables import read_shop, table_path
+from mandilake.sources.tables import has_table, read_shop, table_path
 from mandilake.sources.warehouse import Warehouse
 
 REPORTED_TABLES = (SEED_RAW, SEED_STAGING, SEED_REJECTED, *CORE.values())
@@ -42,12 +42,15 @@ def reload(warehouse: Warehouse, csv_path: str, policy: Policy = DEFAULT_POLICY)
 
 
 def adopt_shop(warehouse: Warehouse, data_dir: str) -> None:
-    """Start the six core tables from an export of the shop database, which is neither copied nor changed."""
+    """Start the core tables from those that an export of the shop database has. It is neither copied nor changed."""
     shop = read_shop(warehouse.spark, data_dir)
+    exported = [name for name in CORE if has_table(warehouse.spark, data_dir, f"shop_{name}")]
+    if not exported:
+        raise FileNotFoundError(f"no shop tables in {data_dir}")
     with warehouse.transaction() as transaction:
-        for name, table in CORE.items():
+        for name in exported:
             rows = _widen(shop[name]) if name == "order_items" else shop[name]
-            transaction.link(table, table_path(data_dir, f"shop_{name}"), rows.schema)
+            transaction.link(CORE[name], table_path(data_dir, f"shop_{name}"), rows.schema)
 
 
 def _widen(lines: DataFrame) -> DataFrame:

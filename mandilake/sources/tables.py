@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mandilake.sources.folders import SharedPath
 from mandilake.sources.schemas import TABLE_SCHEMAS
 
 ENTITIES = ("customers", "sellers", "products", "inventory", "orders", "order_items")
@@ -62,6 +63,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data set includes the named table."""
+    return SharedPath(spark, table_path(data_dir, name)).last_match() is not None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data set, under its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
