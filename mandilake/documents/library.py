@@ -55,8 +55,9 @@ def receive_folder(warehouse: Warehouse, folder: str, limits: Limits = DEFAULT_L
     uploads = described.where(fits).unionByName(oversized, allowMissingColumns=True)
 
     def register(batch: DataFrame, transaction: Transaction) -> None:
-        first_id = warehouse.next_id(DOCUMENT_REGISTER, "document_id")
-        transaction.append(DOCUMENT_REGISTER, number_rows(batch, [], "document_id", first_id))
+        numbered = number_rows(batch, [], "document_id", warehouse.next_id(DOCUMENT_REGISTER, "document_id"))
+        transaction.append(DOCUMENT_REGISTER, numbered)
+        transaction.append(AUDIT_LOG, _outcome_audit(numbered.where(F.col("status") == FAILED)))
 
     name = sink.name_for_folder(warehouse, "uploads", folder)
     sink.start(uploads.drop("path", "modificationTime", "length"), warehouse, name, register).awaitTermination()
@@ -139,6 +140,9 @@ def _record(
         .fillna(0, "chunks")
     )
     transaction.upsert(DOCUMENT_REGISTER, outcomes)
+    transaction.append(AUDIT_LOG, _outcome_audit(outcomes))
+
+
+def _outcome_audit(outcomes: DataFrame) -> DataFrame:
     details = {name: F.col(name) for name in ("filename", "status", "error", "chunks")}
-    entry = audit_entry("documents", "update", F.col("document_id"), details, F.lit(ACTOR))
-    transaction.append(AUDIT_LOG, outcomes.select(*entry))
+    return outcomes.select(*audit_entry("documents", "update", F.col("document_id"), details, F.lit(ACTOR)))

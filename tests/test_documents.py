@@ -107,6 +107,7 @@ def test_an_oversized_file_in_a_folder_fails_alone(warehouse, tmp_path):
         ("a note.txt", 5, "ready", None),
         ("long.txt", 12, "failed", "too_large"),
     ]
+    assert column(warehouse, AUDIT_LOG, "row_pk") == [("1",), ("2",)]
 
 
 def test_only_blank_text_has_no_unit_vector(spark):

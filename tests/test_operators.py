@@ -71,7 +71,19 @@ def chained_claims():
     return claims, {f"p{number}": 1 for number in range(41)}
 
 
-@pytest.mark.parametrize("case", [contended_claims, chained_claims])
+def many_small_shops():
+    """Hundreds of unrelated little queues in one, which between them meet most ways for requests to interlock."""
+    rng = random.Random(9)
+    claims = [
+        (place * 300 + shop, f"{shop}/{product}", rng.randint(1, 4))
+        for shop in range(300)
+        for place in range(10)
+        for product in rng.choices(range(4), k=rng.randint(1, 3))
+    ]
+    return claims, {f"{shop}/{product}": rng.randrange(12) for shop in range(300) for product in range(4)}
+
+
+@pytest.mark.parametrize("case", [contended_claims, chained_claims, many_small_shops])
 def test_allocation_equals_serving_requests_one_at_a_time(spark, case):
     claims, stock = case()
     granted = allocate(
