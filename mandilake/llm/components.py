@@ -1,0 +1,60 @@
+"""Distributed union-find, in DataFrame operations only.
+
+Each pass hooks every root onto its smallest neighbour (union), flattens the trees by pointer jumping (find) and
+rewrites the links between the roots that remain. Both loops take logarithmically many steps. A node with very many
+links costs a pre-aggregated minimum and a join that adaptive execution splits; its links never meet in one task.
+"""
+
+from math import ceil
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mandilake.llm.corpus import stored_result
+from mandilake.operators.reshape import stack
+from mandilake.sources.scratch import materialize
+from mandilake.sources.tables import no_rows
+
+LINKS_PER_TASK = 250_000
+
+
+@stored_result
+def find_roots(links: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node reachable over the ``bigint`` links ``(a, b)``. Roots have no row."""
+    edges = materialize(_oriented(links))
+    forests, all_tasks = [], 0
+    while tasks := ceil(edges.count() / LINKS_PER_TASK):
+        hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
+        forest = _flattened(materialize(hooks.coalesce(tasks)), tasks)
+        between_roots = with_root(with_root(edges, forest, "a", "a"), forest, "b", "b")
+        edges = materialize(_oriented(between_roots).coalesce(tasks))
+        forests.append(forest)
+        all_tasks += tasks
+    if not forests:
+        return no_rows(links.sparkSession, "node long, root long")
+    return forests[0] if len(forests) == 1 else _flattened(stack(forests), all_tasks)
+
+
+def with_root(rows: DataFrame, roots: DataFrame, node: str = "node", name: str = "root") -> DataFrame:
+    """Add the root of the column ``node`` as the column ``name``."""
+    lookup = roots.select(F.col("node").alias(node), F.col("root").alias("_root"))
+    return rows.join(lookup, node, "left").withColumn(name, F.coalesce("_root", node)).drop("_root")
+
+
+def with_component_minimum(nodes: DataFrame, roots: DataFrame, value: str, name: str) -> DataFrame:
+    """Add to each of ``nodes`` the smallest ``value`` in its component, as the column ``name``."""
+    rooted = materialize(with_root(nodes, roots))
+    return rooted.join(rooted.groupBy("root").agg(F.min(value).alias(name)), "root").drop("root")
+
+
+def _oriented(links: DataFrame) -> DataFrame:
+    return links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def _flattened(forest: DataFrame, tasks: int) -> DataFrame:
+    while True:
+        jumped = with_root(forest.withColumnRenamed("root", "parent"), forest, "parent")
+        jumped = materialize(jumped.coalesce(tasks))
+        forest = jumped.select("node", "root")
+        if jumped.where("root != parent").isEmpty():
+            return forest
