@@ -52,9 +52,10 @@ def annotate(
 
     ``outputs`` gets the matching row as a struct, null if there is none. No name in ``facts`` can clash with ``rows``.
     """
-    name = _private_name()
-    matched = rows.join(facts.select(F.struct("*").alias(name)), key == F.col(name)["key"], "left")
-    return matched.withColumns(dict(outputs(F.col(name)))).drop(name)
+    own_key, name = _private_name(), _private_name()
+    packed = facts.select(F.col("key").alias(own_key), F.struct("*").alias(name))
+    matched = rows.withColumn(own_key, key).join(packed, own_key, "left")
+    return matched.withColumns(dict(outputs(F.col(name)))).drop(own_key, name)
 
 
 def unpack(rows: DataFrame, value: Column, outputs: Callable[[Column], Mapping[str, Column]]) -> DataFrame:

@@ -48,26 +48,31 @@ def dedup_lines(docs: DataFrame, settings: LineSettings = LineSettings()) -> Dat
     null with no lines, and a text that loses all its lines is empty. Rows that agree on id and text are one document
     and get the same result.
     """
-    lines = F.split("text", "\n")
 
     def outputs(found: Column) -> dict[str, Column]:
         return {
-            "text": F.when(found.isNull(), F.col("text")).otherwise(_without(lines, found["removed"])),
-            "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
-            "n_removed_lines": F.coalesce(F.array_size(found["removed"]), F.lit(0)).cast("long"),
+            "text": _text_without(found["removed"]),
+            "n_lines": F.zeroifnull(F.array_size(F.split("text", "\n"))).cast("long"),
+            "n_removed_lines": F.zeroifnull(F.array_size(found["removed"])).cast("long"),
         }
 
     return annotate(docs, document_key(), _removed_lines(docs, settings), outputs)
 
 
-def _without(lines: Column, removed: Column) -> Column:
-    """The text of ``lines`` but for those at the places ``removed``, in time linear in their number."""
+def cut_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
+    """As ``dedup_lines``, but only ``text`` changes and no column is added."""
+    removed = _removed_lines(docs, settings)
+    return annotate(docs, document_key(), removed, lambda found: {"text": _text_without(found["removed"])})
 
-    def remaining(bound: Column) -> Column:
-        places = F.array_except(F.sequence(F.lit(0), F.size(bound) - 1), removed)
-        return F.array_join(F.transform(places, lambda place: bound[place]), "\n")
 
-    return F.transform(F.array(lines), remaining)[0]
+def _text_without(removed: Column) -> Column:
+    """``text`` but for the lines with the numbers ``removed``. Binding the lines to a lambda splits the text once."""
+
+    def remaining(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+
+    return F.when(removed.isNull(), F.col("text")).otherwise(F.transform(F.array(F.split("text", "\n")), remaining)[0])
 
 
 @stored_result

@@ -1,9 +1,22 @@
 """Each corpus operator with its production settings, over a whole table of a data set."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mandilake.llm import line_dedup, mixing, quality, simhash, url_filter
-from mandilake.llm.corpus import read_corpus_table
+from mandilake.llm import (
+    embedding_dedup,
+    line_dedup,
+    mixing,
+    pieces,
+    pii,
+    quality,
+    simhash,
+    substring_dedup,
+    toxicity,
+    url_filter,
+)
+from mandilake.llm.corpus import read_corpus_table, text_bytes
+from mandilake.llm.pii_rules import KINDS
 from mandilake.llm.url_filter import ALLOW, BLOCK, Rule
 
 URL_RULES = (
@@ -15,22 +28,84 @@ URL_RULES = (
 )
 
 
+def is_held_out() -> Column:
+    """True for the quarter of all ``doc_id`` whose toxicity labels are kept back to measure the classifier."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def toxicity_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``labels`` that are not held out."""
+    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding: its near duplicates of the same label, its group, and whether it represents the group."""
+    grouped = embedding_dedup.embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes of each document, beside its source's size and target."""
     return mixing.plan_mix(read_corpus_table(spark, data_dir, "documents")).usage()
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, with digests of the ids and of the text they decode to."""
+    model = pieces.load_model()
+    return pieces.encode_documents(read_corpus_table(spark, data_dir, "documents"), model).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(pieces.decoded_text("token_ids", model), 256).alias("decoded_sha256"),
+    )
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id in its group of near duplicates."""
     return simhash.simhash_groups(read_corpus_table(spark, data_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out of the training."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity_training_labels(spark, data_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's count of base spans per kind, their digest, and all spans as ``kind:start:end``."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read_corpus_table(spark, data_dir, "documents")
+    found = pii.find_personal_data(docs, pii.train_pii_tagger(pii.with_base_spans(docs)))
+    base = F.filter("spans", lambda span: ~span.learnt)
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    return found.select("doc_id", *map(counted, KINDS), digest, listed(F.col("spans")).alias("spans"))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat, or nearly repeat, an earlier one."""
     cleaned = line_dedup.dedup_lines(read_corpus_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more of earlier text, with a digest of what is left."""
+    n_bytes = F.length(text_bytes()).cast("long")
+    return substring_dedup.remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the base rules and the trees learnt from ``labels`` keep it."""
     docs = read_corpus_table(spark, data_dir, "documents")
