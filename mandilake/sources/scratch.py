@@ -1,9 +1,10 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive a lost executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from threading import Lock
 from uuid import uuid4
 
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mandilake.sources.folders import TemporaryFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _setup = Lock()
@@ -52,14 +55,37 @@ def scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def stored_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a step of several jobs at once and keep only its result, as a table in scratch space.
+
+    The step's own intermediate tables go when it ends, and each job's shuffle files as soon as its table is written.
+    """
+
+    @wraps(step)
+    def run(rows: DataFrame, *args, **options) -> DataFrame:
+        spark = rows.sparkSession
+        path = new_path(spark, step.__name__.strip("_"))
+        previous = spark.conf.get(_SHUFFLE_CLEANUP)
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            with scope(spark):
+                result = step(rows, *args, **options)
+                result.write.parquet(path)
+        finally:
+            spark.conf.set(_SHUFFLE_CLEANUP, previous)
+        return spark.read.schema(result.schema).parquet(path)
+
+    return run
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session on a single machine may leave it unset."""
     if configured := spark.conf.get("spark.checkpoint.dir", None):
         return configured
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.gettempdir()
     if set_in_code := spark.sparkContext.getCheckpointDir():
         return set_in_code
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        return tempfile.gettempdir()
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
