@@ -1,21 +1,18 @@
-"""What the corpus operators share: the notion of a word, the identity of a document, labels and stored results."""
+"""What the corpus operators share: the notion of a word, the identity of a document, and labels."""
 
 from collections.abc import Callable, Iterator, Mapping
-from functools import wraps
 from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mandilake.sources.scratch import new_path, scope
 from mandilake.sources.tables import table_path
 
 # A word is a run of anything but ASCII white space, which is also what ``bytes.split()`` returns.
 WORD = r"[^\x20\x09-\x0D]+"
 
 _LAST_ID = 2**63 - 1
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -77,28 +74,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 
-def stored_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Run a step of several jobs at once and keep only its result, as a table in the shared checkpoint folder.
-
-    The step's own intermediate tables go when it ends, and each job's shuffle files as soon as its table is written.
-    """
-
-    @wraps(step)
-    def run(rows: DataFrame, *args, **options) -> DataFrame:
-        spark = rows.sparkSession
-        path = new_path(spark, step.__name__.strip("_"))
-        previous = spark.conf.get(_SHUFFLE_CLEANUP)
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        try:
-            with scope(spark):
-                result = step(rows, *args, **options)
-                result.write.parquet(path)
-        finally:
-            spark.conf.set(_SHUFFLE_CLEANUP, previous)
-        return spark.read.schema(result.schema).parquet(path)
-
-    return run
-
-
 def _private_name() -> str:
     return f"_{uuid4().hex}"

@@ -15,10 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mandilake.llm.components import find_roots, with_component_minimum
-from mandilake.llm.corpus import annotate, stored_result
+from mandilake.llm.corpus import annotate
 from mandilake.llm.tiles import Forest, compare_in_tiles
-from mandilake.sources.scratch import materialize
+from mandilake.operators.components import find_roots, with_component_minimum
+from mandilake.sources.scratch import materialize, stored_result
 
 PRODUCTS_AT_ONCE = 1 << 21
 

@@ -15,10 +15,10 @@ from random import Random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mandilake.llm.components import find_roots, with_component_minimum, with_root
-from mandilake.llm.corpus import WORD, annotate, document_key, stored_result
+from mandilake.operators.components import find_roots, with_component_minimum, with_root
+from mandilake.llm.corpus import WORD, annotate, document_key
 from mandilake.session import task_count
-from mandilake.sources.scratch import materialize
+from mandilake.sources.scratch import materialize, stored_result
 
 _CHAR_BYTES = 4
 _RANK_BITS = 31

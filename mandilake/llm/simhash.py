@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from mandilake.llm.components import find_roots, with_component_minimum
-from mandilake.llm.corpus import document_key, each, stored_result, text_bytes
+from mandilake.llm.corpus import document_key, each, text_bytes
 from mandilake.llm.tiles import Forest, compare_in_tiles
-from mandilake.sources.scratch import materialize
+from mandilake.operators.components import find_roots, with_component_minimum
+from mandilake.sources.scratch import materialize, stored_result
 
 BITS = 64
 HASH_SEED = 42

@@ -22,10 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mandilake.llm.corpus import annotate, document_key, each, stored_result, text_bytes
+from mandilake.llm.corpus import annotate, document_key, each, text_bytes
 from mandilake.llm.suffix_arrays import SuffixIndex
 from mandilake.session import task_count
-from mandilake.sources.scratch import materialize
+from mandilake.sources.scratch import materialize, stored_result
 
 WINDOWS_AT_ONCE = 1 << 14
 

@@ -14,9 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mandilake.llm.corpus import annotate, stored_result, unpack
+from mandilake.llm.corpus import annotate, unpack
 from mandilake.operators.reshape import stack
-from mandilake.sources.scratch import materialize
+from mandilake.sources.scratch import materialize, stored_result
 
 ALLOW, BLOCK = "allow", "block"
 
