@@ -19,7 +19,8 @@ def plain_dedup(texts):
     lines = [(doc, line) for doc, text in enumerate(texts) for line in text.split("\n")]
     sets = [shingles(line) for _, line in lines]
     worded = [at for at, (_, line) in enumerate(lines) if line.strip()]
-    groups = group_numbers(len(lines), [(i, j) for i, j in combinations(worded, 2) if similarity(sets[i], sets[j]) >= 0.8])
+    links = [(i, j) for i, j in combinations(worded, 2) if similarity(sets[i], sets[j]) >= 0.8]
+    groups = group_numbers(len(lines), links)
     kept = [line for at, line in enumerate(lines) if groups[at] == at]
     return ["\n".join(line for doc, line in kept if doc == number) for number in range(len(texts))]
 

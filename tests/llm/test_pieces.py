@@ -2,7 +2,6 @@
 
 from random import Random
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -37,8 +36,8 @@ def test_ties_in_runs_and_random_neighbours_from_the_whole_vocabulary():
 
 def test_odd_rows(spark):
     encoded = encode_documents(documents(spark, ODD_ROWS + [(1, "x" * 50_000)]), MODEL)
-    no_ids = F.lit(None).cast("array<int>")
-    found = encoded.withColumns({"back": decoded_text("token_ids", MODEL), "null": decoded_text(no_ids, MODEL)}).collect()
+    of_null = decoded_text(F.lit(None).cast("array<int>"), MODEL)
+    found = encoded.withColumns({"back": decoded_text("token_ids", MODEL), "null": of_null}).collect()
     assert len(found) == len(ODD_ROWS) + 1
     for row in found:
         ids = LIBRARY.encode(row.text or "")

@@ -40,7 +40,7 @@ def tagger(spark):
 
 def test_base_spans_equal_the_plain_patterns_and_stay_linear():
     random = Random(11)
-    parts = ["1", "25", "256", "007", "4242", "4242 ", ".", ".", "1.2", "-", " ", "+", "(", ")", "@", "a", "_", "é", "b.c"]
+    parts = ["25", "256", "007", "4242", "4242 ", "1.2", "b.c", *"1..- +()@a_é"]
     for _ in range(4000):
         text = "".join(random.choices(parts, k=40))
         assert base_spans(text) == plain_spans(text)
@@ -61,7 +61,8 @@ def test_the_gradient_matches_finite_differences():
 def test_viterbi_finds_the_best_of_all_paths():
     random = np.random.default_rng(1)
     emissions, transitions = random.normal(size=(6, 3, 1)), random.normal(size=(3, 3))
-    best = max(product(range(3), repeat=6), key=lambda p: emissions[range(6), p].sum() + transitions[p[:-1], p[1:]].sum())
+    paths = product(range(3), repeat=6)
+    best = max(paths, key=lambda p: emissions[range(6), p].sum() + transitions[p[:-1], p[1:]].sum())
     assert tuple(model.best_path(emissions, transitions).ravel()) == best
 
 
@@ -94,5 +95,6 @@ def test_odd_rows_and_redaction(spark, tagger):
     found = find_personal_data(documents(spark, ODD_ROWS + [(1, text)]), tagger)
     rows = found.withColumn("clean", redacted(F.col("text"), F.col("spans"))).collect()
     assert [row.spans for row in rows] == [[]] * len(ODD_ROWS) + [plain_spans(text)]
-    assert [row.clean for row in rows] == [row[1] for row in ODD_ROWS] + ["é\U0001f600 write to <email> or call <phone>."]
+    assert [row.clean for row in rows[:-1]] == [row[1] for row in ODD_ROWS]
+    assert rows[-1].clean == "é\U0001f600 write to <email> or call <phone>."
     assert_extras_kept(rows)

@@ -51,7 +51,8 @@ def test_the_columns_that_sql_can_state(spark, medium_data, query, stated):
 
 def test_piece_digests(spark, small_data, texts):
     library = SentencePieceProcessor(model_proto=load_model())
-    expected = [(len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids))) for ids in library.encode(texts)]
+    encoded = library.encode(texts)
+    expected = [(len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids))) for ids in encoded]
     assert [row[1:] for row in sorted(queries.piece_round_trip(spark, small_data).collect())] == expected
 
 
