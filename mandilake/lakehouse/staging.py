@@ -12,6 +12,7 @@ from mandilake.functions.parsing import normalise_status, parse
 from mandilake.operators.reshape import filter_computed
 from mandilake.quality.rules import purchase_rules
 from mandilake.sources.schemas import FEED_TYPES, REQUIRED_COLUMNS
+from mandilake.sources.scratch import materialize
 
 
 @cache
@@ -37,6 +38,21 @@ def failing(feed: DataFrame, rules: Mapping[str, Column], name: str) -> DataFram
     return filter_computed(typed, any_of(rules.values())).select("_arrived.*", all_matches(rules).alias(name))
 
 
+def screen(feed: DataFrame, rules: Mapping[str, Column], name: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``passing`` and of ``failing``, from one pass that parses each value once and stores the outcome."""
+    screened = materialize(with_verdicts(feed, rules))
+    rejected = screened.where("_rejected").select("_arrived.*", all_matches(rules).alias(name))
+    return screened.where("NOT _rejected").drop("_arrived", "_rejected"), rejected
+
+
+def with_verdicts(feed: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """Every row typed, with whether it is ``_rejected`` and, only if so, the row as it ``_arrived``."""
+    # As a generated column, the verdict reads the typed values instead of parsing them again.
+    verdict = F.explode(F.array(any_of(rules.values())))
+    judged = typed_purchases(feed, "landed_on", F.struct("*").alias("_arrived")).withColumn("_rejected", verdict)
+    return judged.withColumn("_arrived", F.when(F.col("_rejected"), F.col("_arrived")))
+
+
 def valid_purchases(feed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The typed purchases that break no quality rule. Repeated rows are kept: the feed has no id to tell them by."""
     return passing(feed, purchase_rules(policy))

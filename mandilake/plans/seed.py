@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from mandilake.business import DEFAULT_POLICY, Policy
 from mandilake.functions.money import MONEY
 from mandilake.lakehouse import entities
-from mandilake.lakehouse.staging import failing, passing
+from mandilake.lakehouse.staging import screen
 from mandilake.quality.rules import core_constraints
+from mandilake.session import spread
 from mandilake.sources.feed_files import read_feed_files
 from mandilake.sources.layout import CORE, SEED_RAW, SEED_REJECTED, SEED_STAGING
 from mandilake.sources.tables import has_table, read_shop, table_path
@@ -23,14 +24,12 @@ def reload(warehouse: Warehouse, csv_path: str, policy: Policy = DEFAULT_POLICY)
     tables come; the others are kept as rejected, with their reasons.
     """
     files = read_feed_files(warehouse.spark, csv_path)
-    constraints = core_constraints(policy)
     with warehouse.transaction() as transaction:
-        transaction.replace(SEED_RAW, files)
-        raw = transaction.read(SEED_RAW)
-        transaction.replace(SEED_STAGING, passing(raw, constraints))
-        transaction.replace(SEED_REJECTED, failing(raw, constraints, "reasons"))
+        transaction.replace(SEED_RAW, spread(files))
+        staged, rejected = screen(transaction.read(SEED_RAW), core_constraints(policy), "reasons")
+        transaction.replace(SEED_STAGING, staged)
+        transaction.replace(SEED_REJECTED, rejected)
 
-        staged = transaction.read(SEED_STAGING)
         transaction.replace(CORE["customers"], entities.customers(entities.customer_cities(staged)))
         for name, entity in entities.OBSERVED.items():
             transaction.replace(CORE[name], entity.latest(staged).drop("as_of", "landed_on"))
@@ -49,7 +48,8 @@ def adopt_shop(warehouse: Warehouse, data_dir: str) -> None:
         raise FileNotFoundError(f"no shop tables in {data_dir}")
     with warehouse.transaction() as transaction:
         for name in exported:
-            rows = _widen(shop[name]) if name == "order_items" else shop[name]
+            # The core tables key a stock count by product and day, so the export's own id for it is left out.
+            rows = _widen(shop[name]) if name == "order_items" else shop[name].drop("inventory_id")
             transaction.link(CORE[name], table_path(data_dir, f"shop_{name}"), rows.schema)
 
 

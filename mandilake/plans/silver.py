@@ -10,7 +10,8 @@ from mandilake.business import DEFAULT_POLICY, Policy
 from mandilake.functions.logic import first_match
 from mandilake.functions.money import or_zero, total
 from mandilake.lakehouse import entities
-from mandilake.lakehouse.staging import quarantined_purchases, valid_purchases
+from mandilake.lakehouse.staging import screen
+from mandilake.quality.rules import purchase_rules
 from mandilake.sources.layout import BRONZE_PURCHASES, CUSTOMER_CITIES, QUARANTINE, SILVER, SILVER_LOADS
 from mandilake.sources.scratch import materialize
 from mandilake.sources.warehouse import Transaction, Warehouse
@@ -40,9 +41,9 @@ def update_from_bronze(warehouse: Warehouse, incremental: bool = False, policy:
 
 def rebuild(warehouse: Warehouse, feed: DataFrame, policy: Policy = DEFAULT_POLICY, load_id: str = "full") -> None:
     """Replace the six entity tables and the quarantine with what ``feed`` gives, all in one step."""
+    purchases, quarantined = screen(feed, purchase_rules(policy), "rules")
     with warehouse.transaction() as transaction:
-        transaction.replace(QUARANTINE, quarantined_purchases(feed, policy))
-        purchases = materialize(valid_purchases(feed, policy))
+        transaction.replace(QUARANTINE, quarantined)
         transaction.replace(SILVER_LOADS, _load_summary(purchases, load_id))
 
         lineage = {"first_load": F.lit(load_id), "last_load": F.lit(load_id)}
@@ -77,9 +78,9 @@ def merge_load(warehouse: Warehouse, load: DataFrame, load_id: str, policy: Poli
         log.info("load %s is already merged", load_id)
         return
 
+    purchases, quarantined = screen(load, purchase_rules(policy), "rules")
     with warehouse.transaction() as transaction:
-        transaction.append(QUARANTINE, quarantined_purchases(load, policy))
-        purchases = materialize(valid_purchases(load, policy))
+        transaction.append(QUARANTINE, quarantined)
         transaction.append(SILVER_LOADS, _load_summary(purchases, load_id))
 
         lineage = {"first_load": F.coalesce("first_load", F.lit(load_id)), "last_load": F.lit(load_id)}

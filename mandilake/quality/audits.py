@@ -60,6 +60,8 @@ def constraint_report(shop: Shop, policy: Policy = DEFAULT_POLICY) -> DataFrame:
         if entity == "order_items":
             conditions["price_adds_up"] = mispriced_line(policy)
         inspections = [Inspection(rows, conditions), repeated_keys("unique_key", rows, *key)]
+        if "inventory_id" in rows.columns:
+            inspections.append(repeated_keys("unique_inventory_id", rows, "inventory_id"))
         for parent in PARENTS.get(entity, ()):
             (parent_key,) = ENTITY_KEYS[parent]
             inspections.append(orphans(f"known_{parent_key}", rows, shop[parent], parent_key))

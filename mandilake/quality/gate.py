@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from mandilake.business import DEFAULT_POLICY, FULL_HISTORY, Policy
 from mandilake.functions.domains import out_of_domain
-from mandilake.functions.logic import any_null
+from mandilake.functions.logic import any_null, any_of, named
 from mandilake.functions.money import or_zero, total
 from mandilake.lakehouse.staging import typed_purchases
 from mandilake.operators.reshape import literal_rows, with_grand_totals
 from mandilake.quality.checks import Inspection, QualityError, count_violations, examples, orphans, repeated_keys
-from mandilake.quality.rules import RULES, mispriced_line, purchase_rules
+from mandilake.quality.rules import CHECKED_COLUMNS, RULES, mispriced_line, purchase_rules
 from mandilake.session import in_parallel
 from mandilake.sources.schemas import REQUIRED_COLUMNS, missing_columns
+from mandilake.sources.scratch import materialize
 from mandilake.sources.tables import Shop
 
 log = logging.getLogger(__name__)
@@ -46,27 +47,28 @@ def check_silver(
         Inspection(silver.inventory, {"R1": any_null("product_id"), "R6": out_of_domain(policy, "stock")}),
         Inspection(silver.orders, order_rules),
         Inspection(silver.order_items, line_rules),
-        orphans("R3", silver.order_items, silver.orders, "order_id"),
     ]
-    return _report(row_rules + _table_rules(silver, feed_columns, expected_revenue, policy))
+    feed_rules = _feed_rules(silver.order_items, feed_columns, expected_revenue, policy)
+    return _report(row_rules + _key_rules(silver) + feed_rules)
 
 
 def check_feed(
     feed: DataFrame, expected_revenue: Decimal = FULL_HISTORY.revenue, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """The gate's report on the Silver layer that ``feed`` would give if no row were set aside."""
+    """The gate's report on the Silver layer that ``feed`` would give if no row were set aside. It is read once.
+
+    Silver makes one parent of each id that the feed names, so no key can be repeated (R2) or lack its parent (R3).
+    """
     absent = {name: F.lit(None).cast("string") for name in missing_columns(feed.columns)}
-    purchases = typed_purchases(feed.withColumns(absent))
-    orders = purchases.withColumnRenamed("user_id", "customer_id")
-    silver = Shop.of(
-        customers=orders.select("customer_id").dropna().distinct(),
-        sellers=purchases.select("seller_id").dropna().distinct(),
-        products=purchases.select("product_id").dropna().distinct(),
-        orders=orders,
-        order_items=purchases,
+    rules = purchase_rules(policy)
+    flags = {rule: F.col(rule) for rule in rules}
+    flagged = materialize(
+        typed_purchases(feed.withColumns(absent))
+        .select("*", F.inline(F.array(F.struct(*named(rules)))))
+        .select("final_price", *rules, F.when(any_of(flags.values()), F.struct(*CHECKED_COLUMNS)).alias("purchase"))
     )
-    row_rules = [Inspection(purchases, purchase_rules(policy))]
-    return _report(row_rules + _table_rules(silver, feed.columns, expected_revenue, policy))
+    row_rules = Inspection(flagged, flags | {"R2": F.lit(False), "R3": F.lit(False)})
+    return _report([row_rules, *_feed_rules(flagged, feed.columns, expected_revenue, policy)])
 
 
 def enforce(report: DataFrame) -> None:
@@ -76,16 +78,22 @@ def enforce(report: DataFrame) -> None:
         raise QualityError("the quality gate", failed)
 
 
-def _table_rules(silver: Shop, feed_columns: Sequence[str], expected: Decimal, policy: Policy) -> list[Inspection]:
-    revenue = silver.order_items.agg(or_zero(total("final_price")).alias("revenue"), F.lit(expected).alias("expected"))
-    presence = [{"column": name, "present": name in feed_columns} for name in REQUIRED_COLUMNS]
+def _key_rules(silver: Shop) -> list[Inspection]:
     return [
         repeated_keys("R2", silver.customers, "customer_id"),
         repeated_keys("R2", silver.sellers, "seller_id"),
         repeated_keys("R2", silver.products, "product_id"),
         orphans("R3", silver.orders, silver.customers, "customer_id"),
+        orphans("R3", silver.order_items, silver.orders, "order_id"),
         orphans("R3", silver.order_items, silver.sellers, "seller_id"),
         orphans("R3", silver.order_items, silver.products, "product_id"),
+    ]
+
+
+def _feed_rules(lines: DataFrame, feed_columns: Sequence[str], expected: Decimal, policy: Policy) -> list[Inspection]:
+    revenue = lines.agg(or_zero(total("final_price")).alias("revenue"), F.lit(expected).alias("expected"))
+    presence = [{"column": name, "present": name in feed_columns} for name in REQUIRED_COLUMNS]
+    return [
         Inspection(revenue, {"R8": F.abs(F.col("revenue") - F.col("expected")) > policy.revenue_tolerance}),
         Inspection(literal_rows(revenue.sparkSession, presence), {"R9": ~F.col("present")}),
     ]

@@ -24,15 +24,22 @@ RULES = {
     "R9": "no required column is missing",
 }
 
+_KEYS = ("user_id", "product_id", "seller_id")
+_CHOICES = ("delivery_status", "payment_method", "device", "category")
+_AMOUNTS = ("price", "discount", "final_price", "stock")
+
+# The feed columns that some rule reads.
+CHECKED_COLUMNS = (*_KEYS, *_CHOICES, *_AMOUNTS, "purchase_date")
+
 
 @cache
 def purchase_rules(policy: Policy) -> Mapping[str, Column]:
     """The rules that a single typed purchase can break."""
     return {
-        "R1": any_null("user_id", "product_id", "seller_id"),
+        "R1": any_null(*_KEYS),
         "R4": mispriced_purchase(policy),
-        "R5": out_of_domain(policy, "delivery_status", "payment_method", "device", "category"),
-        "R6": out_of_domain(policy, "price", "discount", "final_price", "stock"),
+        "R5": out_of_domain(policy, *_CHOICES),
+        "R6": out_of_domain(policy, *_AMOUNTS),
         "R7": out_of_domain(policy, "purchase_date"),
     }
 

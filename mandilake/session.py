@@ -6,7 +6,7 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CONCURRENT_JOBS = 8
 
@@ -37,6 +37,12 @@ def task_count(spark: SparkSession) -> int:
     return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Freshly read ``rows`` over all cores. They are shuffled only if their files are too few to busy half of those."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+
+
 def submit(spark: SparkSession, pool: ThreadPoolExecutor, action: Callable[[], Any]) -> Future:
     """Start ``action`` on ``pool`` under the caller's job group and scratch scope."""
     return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))

@@ -1,18 +1,29 @@
 """Purchase files: UTF-8 CSV as in RFC 4180, with a header and every value read as text.
 
 Quoted values may span lines, so Spark reads each file in one task. Deliver a large feed as many files or, if its values
-hold no line breaks, set ``spark.mandilake.csv.multiLine`` to false, which lets Spark split large files. In a file whose
-records end in CR LF, Spark reads a CR LF inside a value as a single line feed; nothing else is altered.
+hold no line breaks, set ``spark.mandilake.csv.multiLine`` to false, which lets Spark split large files. Records may end
+in CR LF or LF, and no value is altered.
+
+A name such as ``purchases_2026-03-31.csv`` gives a file's landing day. Other files go by their modification time,
+which changes when they are copied.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mandilake.operators.reshape import stack
 from mandilake.sources.folders import SharedPath
-from mandilake.sources.schemas import FEED_COLUMNS, SchemaDriftError, all_text
+from mandilake.sources.schemas import FEED_COLUMNS, FILE_SCHEMA, SchemaDriftError, all_text
 
 MULTI_LINE_SETTING = "spark.mandilake.csv.multiLine"
 
+_HEADER_BYTES = 8192
+_HEADER_WITH_CR_LF = re.compile(rb"[^\x00-\x1f]+\r\n")
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -32,8 +43,22 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 
 def read_files(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
     """The feed columns of files that carry ``header``, and the day on which each file landed."""
-    rows = spark.read.schema(all_text(header)).options(**_read_options(spark)).csv(path)
-    return rows.select(*[name for name in FEED_COLUMNS if name in header], _landed_on())
+    return read_listed(spark.read.load(path, "binaryFile"), header)
+
+
+def read_listed(files: DataFrame, header: Sequence[str] = FEED_COLUMNS) -> DataFrame:
+    """As ``read_files``, for the files whose ``path`` is listed."""
+    spark, options = files.sparkSession, _read_options(files.sparkSession)
+    by_ending: dict[str | None, list[str]] = {None: []}
+    for (path,) in files.select("path").collect():
+        # Unless it is told that records end in CR LF, Spark turns a CR LF inside a quoted value into LF.
+        ending = "\r\n" if _HEADER_WITH_CR_LF.match(SharedPath(spark, path).head(_HEADER_BYTES)) else None
+        by_ending.setdefault(ending, []).append(_GLOB_CHARACTER.sub(r"\\\g<0>", path))
+    columns = [*(name for name in FEED_COLUMNS if name in header), _landed_on()]
+    return stack(
+        spark.read.schema(all_text(header)).options(**options).csv(paths, lineSep=ending).select(*columns)
+        for ending, paths in by_ending.items()
+    )
 
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
@@ -44,13 +69,11 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     return read_files(spark, path, header)
 
 
-def stream_feed_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files in a landing folder as a stream, which sees each of them once."""
+def arriving_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The ``path`` of every file in a landing folder as a stream, which sees each of them once."""
     _require_files(spark, path)
-    reader = spark.readStream.schema(all_text(FEED_COLUMNS)).options(**_read_options(spark))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.csv(path).select(*FEED_COLUMNS, _landed_on())
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    return reader.load(path, "binaryFile", FILE_SCHEMA).select("path")
 
 
 def write_files(rows: DataFrame, path: str) -> None:
@@ -63,7 +86,9 @@ def _read_options(spark: SparkSession) -> dict[str, str]:
 
 
 def _landed_on() -> Column:
-    return F.to_date("_metadata.file_modification_time").alias("landed_on")
+    named = F.left(F.substring_index("_metadata.file_name", "_", -1), F.lit(10))
+    named = F.when(named.like("____-__-__"), named.try_cast("date"))
+    return F.coalesce(named, F.to_date("_metadata.file_modification_time")).alias("landed_on")
 
 
 def _require_files(spark: SparkSession, path: str) -> None:

@@ -1,5 +1,6 @@
 """The few file operations that Spark has no Python API for, on any file system that the cluster can reach."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -23,17 +24,19 @@ class SharedPath:
         matches = self._files.globStatus(self._path)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
-    def size(self) -> int:
-        """The bytes stored at or below this path."""
-        return self._files.getContentSummary(self._path).getLength()
+    def matches(self) -> list[str]:
+        """All existing paths that match this one, taken as a glob pattern."""
+        return [status.getPath().toString() for status in self._files.globStatus(self._path) or []]
+
+    def head(self, size: int) -> bytes:
+        """The first ``size`` bytes of a file."""
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readNBytes(size))
 
     def read_text(self) -> str:
         """The content of a small text file."""
-        stream = self._files.open(self._path)
-        try:
+        with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")
-        finally:
-            stream.close()
 
     def create_text(self, text: str) -> bool:
         """Make a small text file appear complete or not at all. False if the name is already taken."""
@@ -46,15 +49,23 @@ class SharedPath:
         return not self._files.exists(self._path) and self._files.rename(draft, self._path)
 
 
-class TemporaryFolder(SharedPath):
-    """A new, uniquely named folder below ``parent``. It is removed when the application ends, if not before."""
+class NewFolder(SharedPath):
+    """A uniquely named folder below ``parent``. Nothing else can own it, so it is the one path that may be removed."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/mandilake-{uuid4().hex}")
-        self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self.name = prefix + uuid4().hex
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
     def remove(self) -> None:
         """Remove the folder and everything written into it."""
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent, "mandilake-")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)

@@ -12,12 +12,17 @@ ENTITY_KEYS = {
     "order_items": ("order_item_id",),
 }
 
+# Changes gather at recent days and ids, so the tables that grow with the business are stored in ranges of those.
+ORDER_RANGE = "order_id DIV 100000000"
+DOCUMENT_RANGE = "document_id DIV 1000000"
+ENTITY_RANGES = {"orders": ORDER_RANGE, "inventory": "unix_date(snapshot_date) DIV 91"}
+
 # Bronze: the feed as it arrived.
 BRONZE_PURCHASES = Table("bronze", "raw_purchases")
 BRONZE_DELIVERIES = Table("bronze", "deliveries")
 
 # Silver: typed entities, the rows set aside, and what a later merge needs to know.
-SILVER = {entity: Table("silver", entity, ENTITY_KEYS[entity]) for entity in ENTITIES}
+SILVER = {name: Table("silver", name, ENTITY_KEYS[name], key_range=ENTITY_RANGES.get(name)) for name in ENTITIES}
 QUARANTINE = Table("silver", "quarantine")
 CUSTOMER_CITIES = Table("silver", "customer_cities", ("customer_id", "city"))
 SILVER_LOADS = Table("silver", "loads")
@@ -36,7 +41,7 @@ REVENUE_FORECASTS = Table("gold", "revenue_forecasts")
 SELLER_FORECASTS = Table("gold", "seller_forecasts")
 
 # Core: the operational tables, the steps by which a seed file reaches them, and the record of their changes.
-CORE = {entity: Table("core", entity, ENTITY_KEYS[entity]) for entity in ENTITIES}
+CORE = {name: Table("core", name, ENTITY_KEYS[name], key_range=ENTITY_RANGES.get(name)) for name in ENTITIES}
 SEED_RAW = Table("seed", "raw")
 SEED_STAGING = Table("seed", "staging")
 SEED_REJECTED = Table("seed", "rejected")
@@ -49,21 +54,25 @@ MODEL_RUNS = Table("models", "runs")
 MODEL_CURVES = Table("models", "precision_recall_curves")
 
 # Documents: the register of uploads, the admitted files, their chunks and the optional cluster index of those.
-DOCUMENT_REGISTER = Table("documents", "register", ("document_id",))
+DOCUMENT_REGISTER = Table("documents", "register", ("document_id",), key_range=DOCUMENT_RANGE)
 DOCUMENT_FILES = Table("documents", "files")
-DOCUMENT_CHUNKS = Table("documents", "chunks", ("document_id",))
+DOCUMENT_CHUNKS = Table("documents", "chunks", ("document_id",), key_range=DOCUMENT_RANGE)
 DOCUMENT_CLUSTERS = Table("documents", "clusters")
-CLUSTERED_CHUNKS = Table("documents", "clustered_chunks")
+CLUSTERED_CHUNKS = Table("documents", "clustered_chunks", ("document_id",), key_range=DOCUMENT_RANGE)
 
 # Live: tables that streams keep current.
 LIVE_PURCHASES = Table("live", "accepted_purchases")
 LIVE_QUARANTINE = Table("live", "quarantine")
 LIVE_SALES_DAILY = Table("live", "sales_daily", ("order_date", "delivery_status"))
 LATE_PURCHASES = Table("live", "late_purchases")
-EARLY_PURCHASES = Table("live", "early_purchases")
-LIVE_ORDER_STATUS = Table("live", "order_status", ("order_id",))
+LIVE_ORDER_STATUS = Table("live", "order_status", ("order_id",), key_range=ORDER_RANGE)
 LIVE_STOCK = Table("live", "stock_levels", ("product_id",))
 
+# The streams' ledgers of what they have counted, by which they recognise a resent row.
+COUNTED_PURCHASES = Table("live", "counted_purchases", ("purchase_date", "fingerprint"))
+COUNTED_STATUS_REQUESTS = Table("live", "counted_status_requests", ("received_at", "request_id"))
+COUNTED_CREATE_REQUESTS = Table("live", "counted_create_requests", ("received_at", "request_id"))
+
 
 def stored_shop(warehouse: Warehouse, layer: dict[str, Table]) -> Shop:
     """The entity tables of one layer, ``SILVER`` or ``CORE``."""

@@ -31,6 +31,9 @@ FEED_COLUMNS = tuple(FEED_TYPES)
 REQUIRED_COLUMNS = tuple(name for name in FEED_COLUMNS if name != "is_returned")
 NUMERIC_COLUMNS = tuple(name for name, data_type in FEED_TYPES.items() if data_type not in ("string", "date"))
 
+# What Spark's binaryFile source tells about a file.
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 _STAMPS = "created_at timestamp_ntz, updated_at timestamp_ntz"
 
 TABLE_SCHEMAS = {
@@ -40,7 +43,7 @@ TABLE_SCHEMAS = {
     "shop_products": f"""
         product_id string, category string, subcategory string, brand string, current_price decimal(10,2),
         product_rating decimal(2,1), review_count int, {_STAMPS}""",
-    "shop_inventory": "product_id string, snapshot_date date, stock int",
+    "shop_inventory": "inventory_id bigint, product_id string, snapshot_date date, stock int",
     "shop_orders": f"""
         order_id bigint, customer_id string, order_date date, ship_to_city string, payment_method string,
         device string, delivery_status string, shipping_time_days smallint, {_STAMPS}""",

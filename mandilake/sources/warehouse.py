@@ -2,7 +2,7 @@
 
 Overwriting a Parquet folder in place shows readers a half-written table, and a job that stops between two tables
 leaves them out of step. So every write goes to a new folder, and a small numbered manifest says which folders make
-up each table. Publishing the next manifest is the only step that readers can see, and nothing is ever deleted.
+up each table. Publishing the next manifest is the only step that readers can see.
 
 Jobs that write different tables may run at the same time; each table must have one writer at a time, except that
 any number of jobs may append to it.
@@ -15,7 +15,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from threading import Lock
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +22,12 @@ from pyspark.sql.types import StructType
 
 from mandilake.session import CONCURRENT_JOBS, submit
 from mandilake.sources import scratch
-from mandilake.sources.folders import SharedPath
+from mandilake.sources.folders import NewFolder, SharedPath
 from mandilake.sources.schemas import SchemaDriftError
 from mandilake.sources.tables import no_rows
 
+_RANGE = "key_range"
+
 _publishing = Lock()
 
 # Turns a table's manifest entry, if it has one, into its next entry.
@@ -35,16 +36,26 @@ _Change = Callable[[dict | None], dict]
 
 @dataclass(frozen=True)
 class Table:
-    """A table's place in the warehouse, the key that upserts match on and the columns that its folders split by."""
+    """A table's place in the warehouse, and the key that upserts match on.
+
+    ``partition_by`` names columns that readers prune by. ``key_range`` is a SQL expression over the key that gives
+    each row an integer; rows with the same one share a folder, and an upsert rewrites only the folders it touches.
+    """
 
     layer: str
     name: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    key_range: str | None = None
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
 
+    @property
+    def folder(self) -> str:
+        """Where the table's writes go, below the warehouse's root."""
+        return f"tables/{self.layer}/{self.name}"
+
 
 class MissingTableError(LookupError):
     """A job needs a table that no earlier job has written."""
@@ -56,6 +67,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._written: dict[Table, list[NewFolder]] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -96,14 +108,26 @@ class Warehouse:
     def location(self, table: Table) -> str:
         """The current folder of a table that is only ever replaced, for readers that know nothing of manifests."""
         entry = self._manifest()["tables"].get(str(table))
-        if len(self._paths(entry)) != 1 or "patch" in entry:
+        if len(self._paths(entry)) != 1:
             raise ValueError(f"{table} does not lie in a single folder")
         return SharedPath(self.spark, self._paths(entry)[0]).canonical()
 
     def folders_in_use(self) -> list[str]:
         """The folders that current tables read. A retention job may remove the other folders below ``tables``."""
         entries = self._manifest()["tables"].values()
-        return sorted(path for entry in entries for path in self._paths(entry) + self._paths(entry.get("patch")))
+        return sorted(path for entry in entries for path in self._paths(entry))
+
+    def purge(self, table: Table) -> list[str]:
+        """Erase the table's superseded folders that this object wrote, and list those that earlier runs left.
+
+        Those are for a retention job to remove. DataFrames read before the purge may fail after it.
+        """
+        current = self._paths(self._manifest()["tables"].get(str(table)))
+        in_use = {SharedPath(self.spark, path.partition(f"/{_RANGE}=")[0]).canonical() for path in current}
+        for folder in self._written.get(table, []):
+            if folder.canonical() not in in_use:
+                folder.remove()
+        return sorted(set(SharedPath(self.spark, f"{self.root}/{table.folder}/*").matches()) - in_use)
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
@@ -128,8 +152,7 @@ class Warehouse:
         schema = StructType.fromJson(entry["schema"])
         if not self._paths(entry):
             return no_rows(self.spark, schema)
-        rows = self.spark.read.schema(schema).parquet(*self._paths(entry)).select(*schema.names)
-        return merge_by_key(rows, self._rows(table, entry["patch"]), entry["key"]) if "patch" in entry else rows
+        return self.spark.read.schema(schema).parquet(*self._paths(entry)).select(*schema.names)
 
 
 class Transaction:
@@ -144,7 +167,7 @@ class Transaction:
 
     def create(self, table: Table, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
-        self._start(table, lambda: _gains({"schema": schema.jsonValue(), "folders": [], "bytes": 0}))
+        self._start(table, lambda: _gains({"schema": schema.jsonValue(), "folders": []}))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -166,7 +189,7 @@ class Transaction:
         """Start the table from existing Parquet files without copying them. They are only ever read."""
         files = SharedPath(self._warehouse.spark, path)
         entry = {"schema": schema.jsonValue(), "linked": [files.canonical()], "folders": []}
-        self._start(table, lambda: _becomes({**entry, "bytes": files.size()}))
+        self._start(table, lambda: _becomes(entry))
 
     def save_bookmark(self, name: str, progress: dict) -> None:
         """Record how far a job has come, in the same step that publishes its writes."""
@@ -197,26 +220,30 @@ class Transaction:
                 raise SchemaDriftError(f"{table} has the columns {stored}, got {dict(rows.dtypes)}")
 
     def _write(self, table: Table, rows: DataFrame) -> dict:
-        folder = f"tables/{table.layer}/{table.name}/{uuid4().hex}"
-        path = SharedPath(self._warehouse.spark, f"{self._warehouse.root}/{folder}")
+        warehouse, schema = self._warehouse, rows.schema.jsonValue()
+        target = NewFolder(warehouse.spark, f"{warehouse.root}/{table.folder}")
+        warehouse._written.setdefault(table, []).append(target)
+        if table.key_range:
+            rows.withColumn(_RANGE, F.expr(table.key_range)).write.parquet(target.uri, partitionBy=_RANGE)
+            ranges = map(_last_name, SharedPath(warehouse.spark, f"{target.uri}/{_RANGE}=*").matches())
+            return {"schema": schema, "folders": [f"{table.folder}/{target.name}/{name}" for name in ranges]}
         if table.partition_by:
             # Few files per partition, while an oversized partition is still split over several tasks.
             rows = rows.hint("rebalance", *table.partition_by)
-        rows.write.parquet(path.uri, partitionBy=list(table.partition_by))
-        return {"schema": rows.schema.jsonValue(), "folders": [folder], "bytes": path.size()}
+        rows.write.parquet(target.uri, partitionBy=list(table.partition_by))
+        return {"schema": schema, "folders": [f"{table.folder}/{target.name}"]}
 
     def _write_upsert(self, table: Table, rows: DataFrame) -> dict:
-        """Gather changed rows in a patch, and rewrite the table only once patching has cost as much as that would."""
-        stored = self._stored.get(str(table))
+        """Write the changes, then rewrite the key ranges that they touch without the changed keys."""
+        changes, stored = self._write(table, rows), self._stored.get(str(table))
         if stored is None:
-            return self._write(table, rows)
-        spent = stored.get("bytes_patched", 0)
-        if spent >= stored["bytes"]:
-            return self._write(table, merge_by_key(self._warehouse._rows(table, stored), rows, table.key))
-        if "patch" in stored:
-            rows = merge_by_key(self._warehouse._rows(table, stored["patch"]), rows, table.key)
-        patch = self._write(table, rows)
-        return {**stored, "key": table.key, "patch": patch, "bytes_patched": spent + patch["bytes"]}
+            return changes
+        ranges = set(map(_last_name, changes["folders"]))
+        touched = [folder for folder in stored["folders"] if not table.key_range or _last_name(folder) in ranges]
+        old, new = (self._warehouse._rows(table, entry) for entry in ({**stored, "folders": touched}, changes))
+        kept = self._write(table, _without_keys(old, new, table.key))
+        untouched = sorted(set(stored["folders"]) - set(touched))
+        return {"schema": stored["schema"], "folders": untouched + kept["folders"] + changes["folders"]}
 
     def _publish(self) -> None:
         changes = {name: write.result() for name, write in self._changes.items()}
@@ -234,11 +261,15 @@ class Transaction:
                     raise OSError(f"could not publish {name}")
 
 
-def merge_by_key(stored: DataFrame, changes: DataFrame, key: Iterable[str]) -> DataFrame:
-    """``changes`` and the ``stored`` rows whose key is not among them. Null keys match each other."""
+def _without_keys(stored: DataFrame, changes: DataFrame, key: Iterable[str]) -> DataFrame:
+    """The ``stored`` rows whose key is not among ``changes``. Null keys match each other."""
     changed_keys = changes.select(*[F.col(name).alias(f"_changed_{name}") for name in key])
     same_key = [F.col(name).eqNullSafe(F.col(f"_changed_{name}")) for name in key]
-    return stored.join(changed_keys, same_key, "left_anti").unionByName(changes)
+    return stored.join(changed_keys, same_key, "left_anti")
+
+
+def _last_name(path: str) -> str:
+    return path.rpartition("/")[2]
 
 
 def _becomes(entry: dict) -> _Change:
@@ -246,9 +277,4 @@ def _becomes(entry: dict) -> _Change:
 
 
 def _gains(entry: dict) -> _Change:
-    def change(stored: dict | None) -> dict:
-        if stored is None:
-            return entry
-        return {**stored, "folders": stored["folders"] + entry["folders"], "bytes": stored["bytes"] + entry["bytes"]}
-
-    return change
+    return lambda stored: entry if stored is None else {**stored, "folders": stored["folders"] + entry["folders"]}

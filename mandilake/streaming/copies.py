@@ -1,27 +1,24 @@
 """Dropping resent rows from a stream."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mandilake.sources.scratch import materialize
+from mandilake.sources.warehouse import Table, Transaction, Warehouse
 
-def drop_copies(stream: DataFrame, key: str, event_time: str, within: str | None) -> DataFrame:
-    """The first streamed row of each ``key``.
-
-    Every key is remembered for good unless ``within``, such as ``"7 days"``, promises how far apart in ``event_time``
-    rows can arrive. That bounds the state, and Spark ignores rows that break the promise.
-    """
 
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+def first_arrivals(warehouse: Warehouse, transaction: Transaction, batch: DataFrame, ledger: Table) -> DataFrame:
+    """The rows of a stored micro-batch that have not come before, each once. They are entered into ``ledger``.
 
-    # Streaming deduplication shuffles every row to its key's task, so a flood of copies is thinned out before it.
-    thinned = stream.mapInArrow(first_of_each, stream.schema)
-    if within is None:
-        return thinned.dropDuplicates([key])
-    timed = thinned.withColumn("_event_time", F.col(event_time).cast("timestamp"))
-    return timed.withWatermark("_event_time", within).dropDuplicatesWithinWatermark([key]).drop("_event_time")
+    The ledger's key is an event time, which all copies of a row share, and then the row's id. Only the batch's span
+    of that time is looked up. Unlike a watermark, this keeps no state in memory and loses no row that comes very late.
+    """
+    event_time, _ = key = list(ledger.key)
+    fresh = batch.dropDuplicates(key)
+    if warehouse.has(ledger):
+        earliest, latest = batch.agg(*[bound(event_time).cast("string") for bound in (F.min, F.max)]).first()
+        bounds = [F.lit(bound).cast(batch.schema[event_time].dataType) for bound in (earliest, latest)]
+        fresh = fresh.join(warehouse.read(ledger).where(F.col(event_time).between(*bounds)), key, "left_anti")
+    fresh = materialize(fresh)
+    transaction.append(ledger, fresh.select(*key))
+    return fresh

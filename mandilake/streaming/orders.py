@@ -1,99 +1,103 @@
 """Streams over the order service's request log: keeping order statuses and stock levels current."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mandilake.business import DEFAULT_POLICY, FINAL_STATUSES, Policy
+from mandilake.functions.logic import named
 from mandilake.functions.rates import has_status
 from mandilake.lakehouse.marts import latest_stock
 from mandilake.operators.allocation import allocate
 from mandilake.orders.intake import stock_audit
 from mandilake.orders.lifecycle import earliest_final_request
 from mandilake.orders.requests import QUEUE_ORDER, review, valid_lines
-from mandilake.sources.layout import AUDIT_LOG, LIVE_ORDER_STATUS, LIVE_STOCK
+from mandilake.sources.layout import (
+    AUDIT_LOG,
+    COUNTED_CREATE_REQUESTS,
+    COUNTED_STATUS_REQUESTS,
+    LIVE_ORDER_STATUS,
+    LIVE_STOCK,
+)
 from mandilake.sources.scratch import materialize
 from mandilake.sources.tables import Shop
-from mandilake.sources.warehouse import Transaction, Warehouse, merge_by_key
+from mandilake.sources.warehouse import Table, Transaction, Warehouse
 from mandilake.streaming import sink
-from mandilake.streaming.copies import drop_copies
+from mandilake.streaming.copies import first_arrivals
 
 
-def track_statuses(
-    warehouse: Warehouse, requests: DataFrame, shop: Shop, every: str | None = None, max_delay: str | None = None
-) -> StreamingQuery:
+def track_statuses(warehouse: Warehouse, requests: DataFrame, shop: Shop, every: str | None = None) -> StreamingQuery:
     """Keep the status of every order that a request names current, whatever the order in which requests arrive.
 
-    An order's state is just a count and its earliest request for a final status, so a rival that was received earlier
-    but arrives later still wins. ``max_delay`` bounds how long request ids are remembered; see ``drop_copies``.
+    The stored row of an order tells when its deciding request was received, so a rival that was received earlier but
+    arrives later still wins.
     """
-    changes = requests.where(F.col("kind") == "status").select(*QUEUE_ORDER, "order_id", "delivery_status")
-    tallies = (
-        drop_copies(changes, "request_id", "received_at", max_delay)
-        .groupBy("order_id")
-        .agg(F.count("*").alias("requests"), earliest_final_request().alias("earliest"))
-    )
+
+    def opening(tallies: DataFrame) -> DataFrame:
+        untouched = {
+            "applied_request_id": F.lit(None).cast("bigint"),
+            "applied_at": F.lit(None).cast("timestamp_ntz"),
+            "refused": F.lit(0).cast("bigint"),
+        }
+        return tallies.join(shop.orders.select("order_id", "delivery_status"), "order_id").withColumns(untouched)
 
     def write(batch: DataFrame, transaction: Transaction) -> None:
-        applied = F.when(~has_status(*FINAL_STATUSES), F.col("earliest"))
-        statuses = (
-            materialize(batch, warehouse.spark)
-            .join(shop.orders, "order_id")
-            .select(
-                "order_id",
-                F.coalesce(applied["delivery_status"], "delivery_status").alias("delivery_status"),
-                applied["request_id"].alias("applied_request_id"),
-                (F.col("requests") - applied.isNotNull().cast("int")).alias("refused"),
-            )
+        fresh = first_arrivals(warehouse, transaction, materialize(batch, warehouse.spark), COUNTED_STATUS_REQUESTS)
+        tallies = fresh.groupBy("order_id").agg(F.count("*").alias("requests"), earliest_final_request().alias("rival"))
+        undecided = F.col("applied_request_id").isNull()
+        is_earlier = F.expr("(rival.received_at, rival.request_id) < (applied_at, applied_request_id)")
+        winner = F.when(F.when(undecided, ~has_status(*FINAL_STATUSES)).otherwise(is_earlier), F.col("rival"))
+        statuses = _with_state(warehouse, LIVE_ORDER_STATUS, tallies, opening).select(
+            "order_id",
+            F.coalesce(winner["delivery_status"], "delivery_status").alias("delivery_status"),
+            F.coalesce(winner["request_id"], "applied_request_id").alias("applied_request_id"),
+            (F.col("refused") + F.col("requests") - (undecided & winner.isNotNull()).cast("int")).alias("refused"),
+            F.coalesce(winner["received_at"], "applied_at").alias("applied_at"),
         )
         transaction.upsert(LIVE_ORDER_STATUS, statuses)
 
-    return sink.start(tallies, warehouse, "status-stream", write, every, output_mode="update")
+    changes = requests.where(F.col("kind") == "status").select(*QUEUE_ORDER, "order_id", "delivery_status")
+    return sink.start(changes, warehouse, "status-stream", write, every)
 
 
 def track_stock(
-    warehouse: Warehouse,
-    requests: DataFrame,
-    shop: Shop,
-    every: str | None = None,
-    max_delay: str | None = None,
-    policy: Policy = DEFAULT_POLICY,
+    warehouse: Warehouse, requests: DataFrame, shop: Shop, every: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> StreamingQuery:
     """Keep stock levels current from requests that arrive in the order they were received.
 
     Each line of a valid request stands alone: it is served if the remaining stock covers it, and otherwise refused.
-    ``max_delay`` bounds how long request ids are remembered; see ``drop_copies``.
     """
 
+    def opening(asked: DataFrame) -> DataFrame:
+        counts = latest_stock(shop.inventory.join(asked, "product_id", "left_semi"))
+        stock, none = F.zeroifnull("latest_stock"), F.lit(0).cast("bigint")
+        levels = {"opening_stock": stock, "served_lines": none, "refused_lines": none, "closing_stock": stock}
+        return asked.join(counts, "product_id", "left").select(*asked.columns, *named(levels))
+
     def write(batch: DataFrame, transaction: Transaction) -> None:
-        reviewed = review(materialize(batch, warehouse.spark), shop, policy)
+        fresh = first_arrivals(warehouse, transaction, materialize(batch, warehouse.spark), COUNTED_CREATE_REQUESTS)
         turn = [*QUEUE_ORDER, "line_no", "actor"]
-        lines = materialize(valid_lines(reviewed).select(*turn, "product_id", "quantity"))
-        before = materialize(_levels_before(warehouse, shop, lines))
+        lines = materialize(valid_lines(review(fresh, shop, policy)).select(*turn, "product_id", "quantity"))
+        asked = lines.groupBy("product_id").agg(F.count("*").alias("asked"))
+        before = materialize(_with_state(warehouse, LIVE_STOCK, asked, opening))
         served = materialize(allocate(lines, before.withColumnRenamed("closing_stock", "stock"), turn))
         transaction.upsert(LIVE_STOCK, _levels_after(before, served, policy))
         transaction.append(AUDIT_LOG, stock_audit(served))
 
-    creates = drop_copies(requests.where(F.col("kind") == "create"), "request_id", "received_at", max_delay)
-    return sink.start(creates, warehouse, "stock-stream", write, every)
+    return sink.start(requests.where(F.col("kind") == "create"), warehouse, "stock-stream", write, every)
 
 
-def _levels_before(warehouse: Warehouse, shop: Shop, lines: DataFrame) -> DataFrame:
-    """The stored level of each product in ``lines``, or its opening level, and the number of lines ``asked`` of it."""
-    asked = lines.groupBy("product_id").agg(F.count("*").alias("asked"))
-    none = F.lit(0).cast("bigint")
-    levels = asked.join(latest_stock(shop.inventory), "product_id", "left").select(
-        "product_id",
-        "asked",
-        F.zeroifnull("latest_stock").alias("opening_stock"),
-        none.alias("served_lines"),
-        none.alias("refused_lines"),
-        F.zeroifnull("latest_stock").alias("closing_stock"),
-    )
-    if not warehouse.has(LIVE_STOCK):
-        return levels
-    stored = warehouse.read(LIVE_STOCK).join(asked, "product_id").select(*levels.columns)
-    return merge_by_key(levels, stored, LIVE_STOCK.key)
+def _with_state(
+    warehouse: Warehouse, table: Table, rows: DataFrame, opening: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``rows`` with the stored state of their key. Only those that have none yet get theirs from ``opening``."""
+    if not warehouse.has(table):
+        return opening(rows)
+    stored, key = warehouse.read(table), list(table.key)
+    new = opening(rows.join(stored, key, "left_anti"))
+    return new.unionByName(rows.join(stored, key).select(*new.columns))
 
 
 def _levels_after(before: DataFrame, served: DataFrame, policy: Policy) -> DataFrame:

@@ -10,7 +10,7 @@ from mandilake.business import DEFAULT_POLICY, Policy
 from mandilake.functions.logic import named
 from mandilake.functions.money import or_zero, total
 from mandilake.functions.rates import ratio
-from mandilake.lakehouse.staging import quarantined_purchases, typed_value, valid_purchases
+from mandilake.lakehouse.staging import screen, valid_purchases
 from mandilake.plans import bronze
 from mandilake.quality.rules import purchase_rules
 from mandilake.sources import layout
@@ -18,7 +18,7 @@ from mandilake.sources.schemas import FEED_COLUMNS, REQUIRED_COLUMNS
 from mandilake.sources.scratch import materialize
 from mandilake.sources.warehouse import Transaction, Warehouse
 from mandilake.streaming import sink
-from mandilake.streaming.copies import drop_copies
+from mandilake.streaming.copies import first_arrivals
 
 log = logging.getLogger(__name__)
 
@@ -44,8 +44,9 @@ def check_quality(
     """Pass valid rows on, typed, and quarantine the others. A bad row never holds back a good one."""
 
     def write(batch: DataFrame, transaction: Transaction) -> None:
-        transaction.append(layout.LIVE_PURCHASES, valid_purchases(batch, policy))
-        transaction.append(layout.LIVE_QUARANTINE, quarantined_purchases(batch, policy))
+        accepted, quarantined = screen(batch, purchase_rules(policy), "rules")
+        transaction.append(layout.LIVE_PURCHASES, accepted)
+        transaction.append(layout.LIVE_QUARANTINE, quarantined)
         broken = transaction.appended(layout.LIVE_QUARANTINE).select(F.explode("rules").alias("rule"))
         log.info("rows quarantined in this batch, by rule: %s", dict(sorted(broken.groupBy("rule").count().collect())))
 
@@ -68,36 +69,23 @@ def track_sales(
     lateness_days: int = ALLOWED_LATENESS_DAYS,
     policy: Policy = DEFAULT_POLICY,
 ) -> StreamingQuery:
-    """Keep orders and revenue per day and status current from feed rows that arrive in the order they landed.
+    """Keep orders and revenue per day and status current, in whatever order the files arrive.
 
     A purchase counts once however often it is sent. Rows that land more than ``lateness_days`` after their purchase
-    only go to a side table and into ``late_rows``, which is what lets the watermark forget old purchases. Files may be
-    out of landing order by up to as many days; Spark ignores rows that are further behind.
+    only go to a side table and into ``late_rows``, so a batch has to look back over that many days of purchases only.
     """
-    is_late = F.datediff("landed_on", typed_value("purchase_date")) > lateness_days
+    is_late = F.datediff("landed_on", "purchase_date") > lateness_days
     fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*REQUIRED_COLUMNS)), 256)).alias("fingerprint")
-    on_time = valid_purchases(feed.where(~is_late), policy).select(
-        fingerprint, "landed_on", "purchase_date", "delivery_status", "final_price", F.lit(False).alias("is_late")
-    )
-    first_copies = drop_copies(on_time, "fingerprint", "landed_on", f"{lateness_days + 1} days")
-    late_rows = valid_purchases(feed.where(is_late), policy).withColumn("is_late", F.lit(True))
+    figures = ["purchase_date", "delivery_status", "final_price", is_late.alias("is_late")]
 
     def write(batch: DataFrame, transaction: Transaction) -> None:
         rows = materialize(batch, warehouse.spark)
-        if rows.isEmpty() and warehouse.has(layout.LIVE_SALES_DAILY):
-            return
-        late, orders = rows.where("is_late"), rows.where(~F.col("is_late"))
-        # A row that lands before its own purchase date can be resent on time after the watermark has forgotten it.
-        if warehouse.has(layout.EARLY_PURCHASES):
-            orders = orders.join(warehouse.read(layout.EARLY_PURCHASES), "fingerprint", "left_anti")
-        early = orders.where(F.col("landed_on") < F.col("purchase_date"))
-        transaction.append(layout.LATE_PURCHASES, late.drop("is_late", "fingerprint"))
-        transaction.upsert(layout.LIVE_SALES_DAILY, _updated_days(warehouse, orders.unionByName(late)))
-        if not early.isEmpty():
-            transaction.append(layout.EARLY_PURCHASES, early.select("fingerprint"))
-
-    counted = late_rows.unionByName(first_copies, allowMissingColumns=True)
-    return sink.start(counted, warehouse, "sales-stream", write, every)
+        late, on_time = rows.where(is_late), rows.where(~is_late).select(fingerprint, *figures)
+        transaction.append(layout.LATE_PURCHASES, late)
+        orders = first_arrivals(warehouse, transaction, on_time, layout.COUNTED_PURCHASES).drop("fingerprint")
+        transaction.upsert(layout.LIVE_SALES_DAILY, _updated_days(warehouse, orders.unionByName(late.select(*figures))))
+
+    return sink.start(valid_purchases(feed, policy), warehouse, "sales-stream", write, every)
 
 
 def _updated_days(warehouse: Warehouse, rows: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Writing a stream to warehouse tables exactly once."""
 
-import logging
 from collections.abc import Callable
 from hashlib import sha256
 
@@ -11,10 +10,6 @@ from mandilake.sources import scratch
 from mandilake.sources.folders import SharedPath
 from mandilake.sources.warehouse import Transaction, Warehouse
 
-log = logging.getLogger(__name__)
-
-PROGRESS_CHECK_SECONDS = 30
-
 BatchWriter = Callable[[DataFrame, Transaction], None]
 
 
@@ -24,12 +19,7 @@ def name_for_folder(warehouse: Warehouse, purpose: str, folder: str) -> str:
 
 
 def start(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    write_batch: BatchWriter,
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, warehouse: Warehouse, name: str, write_batch: BatchWriter, every: str | None = None
 ) -> StreamingQuery:
     """Hand each micro-batch to ``write_batch`` in a transaction of its own.
 
@@ -44,29 +34,14 @@ def start(
         if done["query"] != query_id:
             raise RuntimeError(f"the checkpoint of stream {name} is lost; starting over would load its rows twice")
         if batch_id <= done["batch"]:
-            # Stateful operators advance only when the batch is read to its end.
-            batch.write.format("noop").mode("append").save()
             return
         with scratch.scope(spark), warehouse.transaction() as transaction:
             write_batch(batch, transaction)
             transaction.save_bookmark(name, {"query": query_id, "batch": batch_id})
 
     return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
+        stream.writeStream.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(commit)
         .start()
     )
-
-
-def wait_for(query: StreamingQuery) -> None:
-    """Block until the stream ends. Rows that arrive behind a watermark are logged, as Spark ignores them silently."""
-    reported, finished = -1, False
-    while not finished:
-        finished = query.awaitTermination(PROGRESS_CHECK_SECONDS)
-        for progress in query.recentProgress:
-            ignored = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-            if ignored and progress.batchId > reported:
-                reported = progress.batchId
-                log.error("batch %d ignored %d rows that arrived too far out of order", reported, ignored)

@@ -1,3 +1,4 @@
+import csv
 from datetime import date
 
 import pytest
@@ -27,6 +28,17 @@ def test_files_reach_bronze_unchanged(spark, warehouse, tmp_path):
     assert_same_rows(stored.select(*FEED_COLUMNS).collect(), [[value] * 20 for value in [*AWKWARD, None, None]])
 
 
+def test_files_from_a_standard_writer_round_trip_whatever_their_record_ends(spark, warehouse, tmp_path):
+    rows = [[value] * 20 for value in AWKWARD] * 700
+    (tmp_path / "landing").mkdir()
+    for day, ending in ((1, "\r\n"), (2, "\n")):
+        with open(tmp_path / "landing" / f"purchases_2026-03-0{day}.csv", "w", newline="", encoding="utf-8") as file:
+            csv.writer(file, lineterminator=ending).writerows([FEED_COLUMNS, *rows])
+    bronze.load_files(warehouse, str(tmp_path / "landing"))
+    stored = warehouse.read(BRONZE_PURCHASES).select(*FEED_COLUMNS, "landed_on").collect()
+    assert_same_rows(stored, [[*row, date(2026, 3, day)] for row in rows for day in (1, 2)])
+
+
 def test_files_with_a_byte_order_mark_and_windows_line_ends_are_read(spark, warehouse, tmp_path):
     values = [purchase()[name] for name in FEED_COLUMNS]
     (tmp_path / "landing").mkdir()

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from mandilake.sources import layout
 from mandilake.sources.tables import stream_table
 from mandilake.sources.warehouse import Transaction
-from mandilake.streaming import orders, purchases, sink
+from mandilake.streaming import orders, purchases
 from tests import builders as b
 from tests.comparison import assert_same_rows
 
@@ -22,13 +22,13 @@ def deliver(spark, warehouse, tmp_path):
         folder = str(tmp_path / "arrivals")
         if rows:
             b.table(spark, table, list(rows)).coalesce(1).write.mode("append").parquet(folder)
-        sink.wait_for(job(warehouse, stream_table(spark, folder, table)))
+        job(warehouse, stream_table(spark, folder, table)).awaitTermination()
 
     return run
 
 
 def stored(warehouse, table):
-    return sorted(warehouse.read(table).collect())
+    return sorted(warehouse.read(table).drop("applied_at").collect())
 
 
 def landing(days_after, **changes):
@@ -63,7 +63,7 @@ def test_good_and_bad_rows_each_reach_their_table_once(warehouse, deliver, stop_
     assert purchases.quality_by_day(warehouse).collect() == [(b.DAY, 2, 2, 1, 1, 0, 1, 0)]
 
 
-def test_daily_sales_count_resent_rows_once_and_report_late_ones(warehouse, deliver, stop_before_publishing, caplog):
+def test_daily_sales_count_resent_rows_once_and_report_late_ones(warehouse, deliver, stop_before_publishing):
     track = partial(deliver, purchases.track_sales, "raw_purchases")
     spring = b.DAY - timedelta(100)
     track(landing(-300, user_id="predated", brand=None))
@@ -77,11 +77,10 @@ def test_daily_sales_count_resent_rows_once_and_report_late_ones(warehouse, deli
             landing(31),
             *[landing(31, delivery_status="Returned")] * 2,
         )
-    assert "out of order" not in caplog.text
-    track(landing(-300, user_id="predated", brand=None))
-    assert "ignored 1 rows that arrived too far out of order" in caplog.text
+    back_filled = [landing(-100, purchase_date=spring.isoformat(), user_id=user) for user in ("U1", "U7")]
+    track(landing(-300, user_id="predated", brand=None), *back_filled)
     assert stored(warehouse, layout.LIVE_SALES_DAILY) == [
-        (spring, "DELIVERED", 1, 150, 150.0, 0),
+        (spring, "DELIVERED", 2, 300, 150.0, 0),
         (b.DAY, "DELIVERED", 3, 450, 150.0, 1),
         (b.DAY, "RETURNED", 0, 0, None, 2),
     ]
@@ -106,12 +105,14 @@ def test_an_earlier_status_request_wins_even_if_it_arrives_later(spark, warehous
     rival = b.status_request(4, 1, "RETURNED", minute=5)
     track(first, rival, b.status_request(5, 1, "lost"), b.status_request(6, 9, "DELAYED"))
     assert stored(warehouse, layout.LIVE_ORDER_STATUS) == [(1, "RETURNED", 4, 2), (2, "DELIVERED", None, 1)]
+    track(rival, b.status_request(7, 1, "DELAYED", minute=5))
+    assert stored(warehouse, layout.LIVE_ORDER_STATUS)[0] == (1, "RETURNED", 4, 3)
 
 
 def test_stock_carries_over_between_batches_and_a_smaller_line_may_follow_a_refused_one(spark, warehouse, deliver):
     known = {"customers": [b.customer()], "sellers": [b.seller()], "products": [b.product("P1"), b.product("P2")]}
     shop = b.shop(spark, **known, inventory=[b.snapshot("P1", 25)])
-    track = partial(deliver, partial(orders.track_stock, shop=shop, max_delay="7 days"), "order_requests")
+    track = partial(deliver, partial(orders.track_stock, shop=shop), "order_requests")
     first = b.create_request(1, b.wanted("P1", 20), b.wanted("P2"))
     track(first, b.create_request(2, b.wanted("P1"), customer_id="unknown"))
     track(first, b.create_request(3, b.wanted("P1", 4), b.wanted("P1", 2), b.wanted("P1", None), minute=1))

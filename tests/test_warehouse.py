@@ -54,18 +54,33 @@ def test_one_failing_write_leaves_every_table_as_it_was(spark, warehouse):
         warehouse.read(NOTES)
 
 
-def test_upserts_patch_a_table_and_rewrite_it_only_now_and_then(warehouse):
+def test_upserts_replace_rows_by_key_even_if_it_is_null(warehouse):
     expected = {number: f"v{number}" for number in range(8)}
     write(warehouse, "upsert", PRICES, expected)
-    (original,) = warehouse.folders_in_use()
-    still_in_use = []
-    for step in range(6):
+    for step in range(3):
         changes = {step: "changed", 100 + step: "new", None: f"null key {step}"}
         write(warehouse, "upsert", PRICES, changes)
         expected |= changes
         assert stored(warehouse, PRICES) == expected
-        still_in_use.append(original in warehouse.folders_in_use())
-    assert still_in_use[0] and not still_in_use[-1]
+
+
+def test_an_upsert_rewrites_only_the_key_ranges_that_it_touches(warehouse):
+    ranged = Table("demo", "ranged", key=("id",), key_range="id DIV 10")
+    write(warehouse, "upsert", ranged, {1: "a", 11: "b", 12: "c", None: "d"})
+    before = set(warehouse.folders_in_use())
+    write(warehouse, "upsert", ranged, {11: "changed", 25: "new", None: "changed"})
+    assert stored(warehouse, ranged) == {1: "a", 11: "changed", 12: "c", 25: "new", None: "changed"}
+    assert [Path(folder).name for folder in before & set(warehouse.folders_in_use())] == ["key_range=0"]
+
+
+def test_a_purge_erases_its_own_superseded_folders_and_only_lists_those_of_earlier_runs(spark, warehouse):
+    write(Warehouse(spark, warehouse.root), "replace", PRICES, {1: "earlier run"})
+    (earlier,) = warehouse.folders_in_use()
+    write(warehouse, "replace", PRICES, {1: "superseded"})
+    (superseded,) = warehouse.folders_in_use()
+    write(warehouse, "replace", PRICES, {1: "current"})
+    assert [urlparse(folder).path for folder in warehouse.purge(PRICES)] == [earlier]
+    assert Path(earlier).exists() and not Path(superseded).exists() and stored(warehouse, PRICES) == {1: "current"}
 
 
 def test_concurrent_appends_all_arrive(spark, warehouse):
