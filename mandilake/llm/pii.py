@@ -14,12 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from mandilake.llm.corpus import each, text_bytes
+from mandilake.llm.corpus import each, text_bytes, use_small_batches
 from mandilake.llm.pii_rules import KINDS, Span, base_spans, is_plausible
 from mandilake.llm.tagger import PADDING, Tagger, symbols_of, tag_texts, train_tagger
 
 EXCERPT_CHARS = 80
-CHARS_AT_ONCE = 2_000_000
 
 # Layouts for augmentation, by kind; None is harmless. 9 is a digit, N a byte, H a group of hex digits and W a word.
 LAYOUTS = {
@@ -82,9 +81,10 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     @F.arrow_udf(_SPANS)
     def find(texts: pa.Array) -> pa.Array:
-        tagged = (pair for group in _in_groups(texts) for pair in zip(group, tag_texts(tagger, group)))
-        return pa.array([_all_spans(text, tags) for text, tags in tagged], _ARROW_SPANS)
+        decoded = [text.decode(errors="replace") for text in each(texts)]
+        return pa.array(list(map(_all_spans, decoded, tag_texts(tagger, decoded))), _ARROW_SPANS)
 
+    use_small_batches(docs.sparkSession)
     # Otherwise a later filter on the spans would tag every text a second time.
     return docs.withColumn("spans", find.asNondeterministic()(text_bytes()))
 
@@ -104,17 +104,6 @@ def redacted(text: Column, spans: Column) -> Column:
     return F.aggregate(in_order, nothing, replace, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
 
 
-def _in_groups(texts: pa.Array) -> Iterator[list[str]]:
-    group, chars = [], 0
-    for text in each(texts):
-        group.append(text.decode(errors="replace"))
-        chars += len(text)
-        if chars >= CHARS_AT_ONCE:
-            yield group
-            group, chars = [], 0
-    yield group
-
-
 def _all_spans(text: str, tags: np.ndarray) -> list[Span]:
     spans = base_spans(text)
     if not tags.any():

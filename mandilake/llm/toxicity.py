@@ -20,7 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mandilake.llm.boosting import logistic
-from mandilake.llm.corpus import annotate, document_key, each, known_labels, labelled_sample, text_bytes
+from mandilake.llm.corpus import (
+    annotate,
+    document_key,
+    each,
+    known_labels,
+    labelled_sample,
+    text_bytes,
+    use_small_batches,
+)
 from mandilake.session import task_count
 from mandilake.sources.scratch import materialize, stored_result
 
@@ -93,6 +101,7 @@ def train_dictionaries(sample: DataFrame, settings: ToxicitySettings = ToxicityS
         kind = pa.list_(pa.struct({"word": pa.binary(), "context": pa.binary()}))
         return pa.concat_arrays([pa.array([_word_uses(text)], kind) for text in each(texts)])
 
+    use_small_batches(sample.sparkSession)
     counts = (
         sample.repartition(task_count(sample.sparkSession), "doc_id")
         .select("label", F.inline(uses(text_bytes())))
