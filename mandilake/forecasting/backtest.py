@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mandilake.forecasting import fitting
-from mandilake.forecasting.models import MODELS, WEEK
+from mandilake.forecasting import fitting, marketplace
+from mandilake.forecasting.models import WEEK
 from mandilake.forecasting.series import pack
 from mandilake.functions.logic import named
 from mandilake.functions.rates import as_double, ratio
@@ -17,6 +17,9 @@ TEST_DAYS = 90
 STEP_DAYS = 7
 MIN_TRAINING_DAYS = 60
 
+# These are fitted inside tasks. Boosting in Spark ML would take a job per tree level, about 900 for each origin.
+CHALLENGERS = ("holt_winters", "gbm")
+
 
 def baseline_scores(series: DataFrame, key: str, test_days: int = TEST_DAYS, step: int = STEP_DAYS) -> DataFrame:
     """The errors of three simple forecasts on each gapless series: the figures that a model has to beat."""
@@ -25,17 +28,21 @@ def baseline_scores(series: DataFrame, key: str, test_days: int = TEST_DAYS, ste
 
 
 def scoreboard(series: DataFrame, key: str, test_days: int = TEST_DAYS, step: int = STEP_DAYS) -> DataFrame:
-    """The prediction of every baseline and every model, refitted at each origin, beside that forecaster's errors."""
+    """For one series, every baseline's and model's prediction at each origin, beside that forecaster's errors."""
     series = checkpoint(series)
     origins = _origins(series, key, MIN_TRAINING_DAYS, test_days, step)
-    baselines = _baselines(origins, key)
-    fitted = fitting.predict(origins, list(MODELS), horizon=1).withColumn("predicted", F.col("forecast")[0])
+    eves = [day for (day,) in origins.select(F.date_sub("origin_date", 1)).collect()]
+    shipped = marketplace.forecast(series, key, eves, horizon=1)
+    predictions = [
+        _baselines(origins, key),
+        fitting.predict(origins, CHALLENGERS, horizon=1).withColumn("predicted", F.col("forecast")[0]),
+        shipped.withColumnsRenamed({"target_date": "origin_date", "yhat": "predicted"}),
+    ]
     measures = _error_measures(lambda error: F.avg(error).over(Window.partitionBy(key, "model")))
     actuals = series.select(key, F.col("order_date").alias("origin_date"), F.col("revenue").alias("actual"))
     return (
-        stack([baselines, fitted.select(*baselines.columns)])
-        .drop("actual")
-        .join(actuals, [key, "origin_date"])
+        stack(rows.select("model", "origin_date", "predicted") for rows in predictions)
+        .join(actuals, "origin_date")
         .select(key, "model", "origin_date", "actual", "predicted", *named(measures))
     )
 
