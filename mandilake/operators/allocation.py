@@ -6,20 +6,20 @@ grants covers every product it claims, and otherwise takes nothing. It is reache
 1. In parallel, every request that is certain is settled. One is granted if it fits even when all open requests before
    it are granted too, and dropped if it does not fit even when none are. This needs only running totals, which stay
    distributed for a hot product, and it settles all products that are not sold out at once.
-2. When step 1 leaves few requests open or settles few, the earliest open ones, a bounded number, are played through
-   in order in one task. This ends the long chains of requests that each wait for the one before.
+2. The open requests fall into groups that share no product. Each group's earliest requests, a bounded number, are
+   played through in order in a task of its own. This ends the chains of requests that each wait for the one before.
 
 Stock may be deducted for a request while earlier ones are open, because step 1 grants it only if it leaves enough for
 all of them.
 """
 
-import math
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mandilake.operators.components import find_roots, with_root
 from mandilake.operators.ordering import with_running_totals
 from mandilake.operators.reshape import stack
 from mandilake.sources.scratch import materialize
@@ -38,21 +38,24 @@ def allocate(
     summed = claims.groupBy(*turn, "product_id").agg(F.sum("quantity").alias("quantity"))
     stocked = _with_product_figures(summed, stock.select("product_id", "stock"))
     pending = _feasible(stocked.withColumn("available", F.zeroifnull("stock").cast("bigint")), turn)
-    grants, open_claims = [], math.inf
+    grants = []
     while True:
         verdicts = _grant_certain(pending, turn)
         grants.append(verdicts.where("granted"))
         pending = materialize(_still_open(verdicts, turn))
-        open_before, open_claims = open_claims, pending.count()
+        if not (open_claims := pending.count()):
+            break
         if open_claims <= replayed_requests:
+            # So few that one task replays them sooner than their groups could be found.
+            together = _requests(pending.withColumn("group", F.lit(0)), turn)
+            grants.append(_replay(pending, together, turn).where("granted"))
+            break
+        queues = with_running_totals(_requests(_with_groups(pending, turn), turn), turn, {"place": F.lit(1)}, ["group"])
+        verdicts = materialize(_replay(pending, queues.where(F.col("place") <= replayed_requests), turn))
+        grants.append(verdicts.where("granted"))
+        pending = materialize(_still_open(verdicts, turn))
+        if pending.isEmpty():
             break
-        if open_before - open_claims < replayed_requests:
-            verdicts = materialize(_replay_earliest(pending, turn, replayed_requests))
-            grants.append(verdicts.where("granted"))
-            pending = materialize(_still_open(verdicts, turn))
-            open_claims = pending.count()
-    if open_claims:
-        grants.append(_replay_earliest(pending, turn, replayed_requests).where("granted"))
 
     granted = with_running_totals(stack(grants), turn, {"taken": "quantity"}, ["product_id"])
     return granted.select(*turn, "product_id", "quantity", (F.col("stock") - F.col("taken")).alias("remaining"))
@@ -76,30 +79,35 @@ def _grant_certain(pending: DataFrame, turn: Sequence[str]) -> DataFrame:
     return materialize(queued.withColumn("granted", F.when(certain, True)).drop("demand"))
 
 
-def _replay_earliest(pending: DataFrame, turn: Sequence[str], count: int) -> DataFrame:
-    """Set ``granted`` for the first ``count`` requests by taking them in order, and to null for the rest."""
+def _with_groups(claims: DataFrame, turn: Sequence[str]) -> DataFrame:
+    """Add a ``group`` that is the same for all products that a chain of requests links."""
+    claims = claims.withColumn("node", F.xxhash64("product_id"))
+    links = claims.select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy(*turn)).alias("b"))
+    return with_root(claims, find_roots(links), name="group")
+
+
+def _requests(claims: DataFrame, turn: Sequence[str]) -> DataFrame:
+    wanted = F.collect_list(F.struct("product_id", "quantity", "available"))
+    return claims.groupBy("group", *turn).agg(wanted.alias("claims"))
+
+
+def _replay(pending: DataFrame, requests: DataFrame, turn: Sequence[str]) -> DataFrame:
+    """Set ``granted`` for ``requests`` by taking each group's in order, and to null for the other pending claims."""
     turn = list(turn)
 
-    def replay(requests: pa.Table) -> pa.Table:
-        requests = requests.sort_by([(name, "ascending") for name in turn])
+    def replay(queue: pa.Table) -> pa.Table:
+        queue = queue.sort_by([(name, "ascending") for name in turn])
         left: dict[str, int] = {}
         granted = []
-        for claims in requests["claims"].to_pylist():
+        for claims in queue["claims"].to_pylist():
             after = {c["product_id"]: left.get(c["product_id"], c["available"]) - c["quantity"] for c in claims}
             granted.append(min(after.values()) >= 0)
             if granted[-1]:
                 left |= after
-        return requests.select(turn).append_column("granted", pa.array(granted))
-
-    verdicts = (
-        pending.groupBy(*turn)
-        .agg(F.collect_list(F.struct("product_id", "quantity", "available")).alias("claims"))
-        .orderBy(*turn)
-        .limit(count)
-        .groupBy()
-        .applyInArrow(replay, pending.select(*turn, F.lit(True).alias("granted")).schema)
-    )
-    return pending.join(F.broadcast(verdicts), turn, "left")
+        return queue.select(turn).append_column("granted", pa.array(granted))
+
+    schema = pending.select(*turn, F.lit(True).alias("granted")).schema
+    return pending.join(requests.groupBy("group").applyInArrow(replay, schema), turn, "left")
 
 
 def _still_open(verdicts: DataFrame, turn: Sequence[str]) -> DataFrame:
