@@ -5,24 +5,29 @@ and are linked if the exact Jaccard similarity of their shingles reaches the thr
 lines, exact copies included, only the first in the corpus stays.
 
 A bucket is never expanded into all its pairs. Its lines are first compared with its most frequent line, which
-connects nearly all of a crowd of near copies. Only the pairs that are then still in different groups are compared
-too, so the groups are exactly those that all pairs of every bucket would give.
+connects nearly all of a crowd of near copies. Lines that are then still in different groups are compared by parity
+bitmaps, which rule a pair out only if it cannot reach the threshold (Sandes, Teodoro and Melo, 2020). So the groups
+are exactly those that all pairs of every bucket would give.
+
+Lines and shingles are identified by 64-bit hashes, and a character outside the basic plane counts as two.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from random import Random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mandilake.operators.components import find_roots, with_component_minimum, with_root
 from mandilake.llm.corpus import WORD, annotate, document_key
+from mandilake.operators.components import find_roots, with_root
 from mandilake.session import task_count
 from mandilake.sources.scratch import materialize, stored_result
 
-_CHAR_BYTES = 4
+DARTS_PER_BIN = 3
+BITMAP_WORDS = 32
+
+_CHAR_BYTES = 2
 _RANK_BITS = 31
-_SHINGLES_PER_BIN = 2
 
 
 @dataclass(frozen=True)
@@ -66,13 +71,18 @@ def cut_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings())
 
 
 def _text_without(removed: Column) -> Column:
-    """``text`` but for the lines with the numbers ``removed``. Binding the lines to a lambda splits the text once."""
+    """``text`` but for the lines with the numbers ``removed``."""
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    return F.when(removed.isNull(), F.col("text")).otherwise(F.transform(F.array(F.split("text", "\n")), remaining)[0])
+    return F.when(removed.isNull(), F.col("text")).otherwise(_let(F.split("text", "\n"), remaining))
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, where a lambda inside ``body`` neither recomputes nor copies the value for each element."""
+    return F.transform(F.array(value), body)[0]
 
 
 @stored_result
@@ -84,80 +94,118 @@ def _removed_lines(docs: DataFrame, settings: LineSettings) -> DataFrame:
         .where(F.col("line").rlike(WORD))
         .select("key.*", "line_no", F.xxhash64("line").alias("node"), "line")
     )
-    signed = materialize(_with_buckets(lines, settings))
-    bucket_columns = [f"bucket_{band}" for band in range(settings.bands)]
-    distinct = materialize(
-        signed.groupBy("node", *bucket_columns).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    )
-    roots = _similar_groups(distinct.withColumn("bucket", F.explode(F.array(*bucket_columns))), lines, settings)
-    keepers = with_component_minimum(distinct.select("node", "first"), roots, "first", "keeper")
+    places = materialize(lines.drop("line"))
+    repeated = materialize(places.groupBy("node").agg(F.count("*").alias("copies")).where("copies > 1"))
+    roots = _similar_groups(_candidates(lines, settings), repeated, settings)
+
+    involved = repeated.select("node").union(roots.select("node")).union(roots.select("root")).distinct()
+    rivals = places.join(with_root(involved, roots), "node")
+    rivals = materialize(rivals.select("root", F.struct("id", "version", "line_no").alias("place")))
+    keepers = materialize(rivals.groupBy("root").agg(F.min("place").alias("keeper")))
     return (
-        signed.select("node", "place")
-        .join(keepers.drop("first"), "node")
+        rivals.join(keepers, "root")
         .where("place != keeper")
         .groupBy(F.struct("place.id", "place.version").alias("key"))
-        .agg(F.collect_list("place.line_no").alias("removed"))
+        .agg(F.collect_set("place.line_no").alias("removed"))
     )
 
 
-def _with_buckets(lines: DataFrame, settings: LineSettings) -> DataFrame:
-    """``node``, ``place`` and one bucket per band for every line.
+def _candidates(lines: DataFrame, settings: LineSettings) -> DataFrame:
+    """``node``, ``line`` and ``buckets`` of the distinct lines that share any bucket with another."""
+    distinct = lines.groupBy("node").agg(F.any_value("line").alias("line"))
+    # Both readers of the buckets share this small shuffle, so the signatures are computed once.
+    signed = _band_buckets(distinct, settings).repartition(F.xxhash64("node"))
+    members = signed.select("node", F.explode("buckets").alias("bucket"))
+    shared = members.groupBy("bucket").count().where("count > 1")
+    listed = members.join(shared, "bucket").groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
+    return materialize(distinct.join(listed, "node"))
+
+
+def _band_buckets(distinct: DataFrame, settings: LineSettings) -> DataFrame:
+    """Each line's ``buckets``, one per band of its MinHash signature.
 
-    This is one-permutation MinHash: a shingle's hash gives it a bin and a rank, and the signature holds the lowest
-    rank of each bin. An empty bin takes the minimum under a permutation of its own. As a long line's minima are among
-    its lowest ranks, the higher ones are discarded before they reach the aggregation.
+    Every shingle throws a series of darts, each at a random bin and with a rank higher than the one before, and the
+    signature holds each bin's lowest rank (Dahlgaard, Knudsen and Thorup, 2017). Only a few darts per bin can win, so
+    the rest are discarded before they reach the aggregation. A bin that none of those hits is null.
     """
     bins = settings.bands * settings.band_rows
-    width = settings.shingle_chars * _CHAR_BYTES
-    identity = ["id", "version", "line_no", "node"]
-    # With a fixed width per character, cutting out a shingle does not rescan the line.
-    wide = lines.select(*identity, F.encode(F.make_valid_utf8("line"), "UTF-32").alias("chars"))
-    starts = F.sequence(F.lit(1), F.greatest(F.length("chars") - width + 1, F.lit(1)), F.lit(_CHAR_BYTES))
-    shingle_hash = F.xxhash64(F.col("chars").substr(F.col("start"), F.lit(width)))
-    rank = F.shiftrightunsigned(shingle_hash, 64 - _RANK_BITS)
-    contending_bytes = _SHINGLES_PER_BIN * bins * _CHAR_BYTES + width
+    darts_per_shingle = DARTS_PER_BIN * bins / ((_last_start(F.col("chars"), settings) - 1) / _CHAR_BYTES + 1)
+    throw = F.xxhash64(F.col("dart") + settings.seed, _shingle(F.col("chars"), F.col("start"), settings))
+    rank = F.shiftrightunsigned(throw, 64 - _RANK_BITS)
     contenders = (
-        wide.withColumn("start", F.explode(starts))
-        .where(rank * F.length("chars") < contending_bytes * (1 << _RANK_BITS))
-        .select(*identity, rank.alias("rank"), F.pmod(shingle_hash, F.lit(bins)).alias("bin"))
+        distinct.select("node", _fixed_width("line").alias("chars"))
+        .withColumn("dart", F.explode(F.sequence(F.lit(0), F.ceil(darts_per_shingle).cast("int") - 1)))
+        .withColumn("cutoff", ((darts_per_shingle - F.col("dart")) * 2**_RANK_BITS).cast("long"))
+        .withColumn("start", F.explode(_starts(F.col("chars"), settings)))
+        .where(rank < F.col("cutoff"))
+        .select("node", rank.alias("rank"), F.pmod(throw, F.lit(bins)).alias("bin"))
+        .withColumn("band", F.col("bin") % settings.bands)
     )
-
-    random = Random(settings.seed)
-
-    def minimum(own_bin: int) -> Column:
-        permuted = (F.col("rank") * (random.getrandbits(_RANK_BITS) | 1)).bitwiseAND((1 << _RANK_BITS) - 1)
-        return F.min(F.when(F.col("bin") == own_bin, F.col("rank") - (1 << _RANK_BITS)).otherwise(permuted))
-
+    minima = [
+        F.min(F.when(F.col("bin") - F.col("band") == first_bin, F.col("rank")))
+        for first_bin in range(0, bins, settings.bands)
+    ]
+    banded = contenders.groupBy("node", "band").agg(F.array(*minima).alias("ranks"))
+    # A band that is mostly null says too little to bring lines together.
+    telling = 2 * sum(F.col("ranks")[row].isNotNull().cast("int") for row in range(len(minima))) > len(minima)
+    bucket = F.xxhash64("band", "ranks", F.when(~telling, F.col("node")))
     buckets = [
-        F.xxhash64(F.lit(band), *map(minimum, range(band, bins, settings.bands))).alias(f"bucket_{band}")
+        F.coalesce(F.max(F.when(F.col("band") == band, F.col("bucket"))), F.xxhash64("node", F.lit(band)))
         for band in range(settings.bands)
     ]
-    place = F.struct("id", "version", "line_no")
-    return contenders.groupBy(*identity).agg(*buckets).withColumn("place", place).drop("id", "version", "line_no")
-
-
-def _similar_groups(bucketed: DataFrame, lines: DataFrame, settings: LineSettings) -> DataFrame:
-    """The union-find roots of the distinct lines under all verified links."""
-    shared = bucketed.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = materialize(bucketed.select("bucket", "node", "copies").join(shared, "bucket"))
-    texts = materialize(
-        lines.join(members.select("node").distinct(), "node").groupBy("node").agg(F.min("line").alias("line"))
+    return banded.withColumn("bucket", bucket).groupBy("node").agg(F.array(*buckets).alias("buckets"))
+
+
+def _similar_groups(candidates: DataFrame, repeated: DataFrame, settings: LineSettings) -> DataFrame:
+    """The union-find roots of the candidate lines under all verified links."""
+    texts = candidates.select("node", "line")
+    standing = F.struct(F.zeroifnull("copies"), -F.length("line"), "node").alias("standing")
+    members = candidates.join(repeated, "node", "left").select("node", standing, "buckets")
+    members = materialize(members).select("node", "standing", F.explode("buckets").alias("bucket"))
+    pivots = materialize(members.groupBy("bucket").agg(F.max("standing")["node"].alias("pivot")))
+    others = materialize(members.drop("standing").join(pivots, "bucket").where("node != pivot"))
+    roots = find_roots(_verified(_pairs(others, "node", "pivot"), texts, settings))
+
+    undecided = _undecided_pairs(materialize(with_root(others.drop("pivot"), roots)), texts, settings)
+    further = _verified(undecided, texts, settings)
+    if further.isEmpty():
+        return roots
+    merged = find_roots(with_root(with_root(further, roots, "a", "a"), roots, "b", "b"))
+    return materialize(with_root(roots, merged, "root").unionByName(merged))
+
+
+def _undecided_pairs(members: DataFrame, texts: DataFrame, settings: LineSettings) -> DataFrame:
+    """The pairs that share a bucket but not a group, and that their bitmaps cannot rule out."""
+    sizes = members.groupBy("bucket", "root").count()
+    largest = F.max(F.struct("count", "root"))["root"].alias("largest")
+    divided = sizes.groupBy("bucket").agg(largest, F.count("*").alias("groups")).where("groups > 1")
+    members = materialize(members.join(divided.drop("groups"), "bucket"))
+    bitmaps = materialize(_parity_bitmaps(texts.join(members, "node", "left_semi"), settings))
+    members = members.join(bitmaps, "node")
+    one, other = members.where("root != largest").alias("one"), members.alias("other")
+
+    # Shingles that both lines have cancel out, so the differing bits are at most the shingles that only one has.
+    differing = sum(F.expr(f"bit_count(one.bitmap[{word}] ^ other.bitmap[{word}])") for word in range(BITMAP_WORDS))
+    allowed = F.expr("one.size + other.size") * (1 - settings.threshold) / (1 + settings.threshold) + 1e-6
+    apart = F.expr("other.root = other.largest OR one.root < other.root")
+    possible = F.when(apart & (F.expr("abs(one.size - other.size)") <= allowed), differing <= allowed)
+    return _pairs(one.join(other, "bucket").where(possible), "one.node", "other.node")
+
+
+def _parity_bitmaps(texts: DataFrame, settings: LineSettings) -> DataFrame:
+    """Each line's number of distinct shingles as ``size``, and a ``bitmap`` in which each of them flips one bit."""
+    word = F.pmod(F.shiftright("shingle", 6), F.lit(BITMAP_WORDS)).alias("word")
+    words = [F.zeroifnull(F.max(F.when(F.col("word") == number, F.col("bits")))) for number in range(BITMAP_WORDS)]
+    return (
+        texts.repartition(task_count(texts.sparkSession), "node")
+        .select("node", _shingle_set("line", settings).alias("shingles"))
+        .select("node", F.explode_outer("shingles").alias("shingle"))
+        .groupBy("node", word)
+        .agg(F.expr("bit_xor(shiftleft(1L, int(shingle & 63)))").alias("bits"), F.count("*").alias("size"))
+        .groupBy("node")
+        .agg(F.sum("size").alias("size"), F.array(*words).alias("bitmap"))
     )
 
-    pivots = members.groupBy("bucket").agg(F.max(F.struct("copies", "node"))["node"].alias("pivot"))
-    others = materialize(members.join(pivots, "bucket").where("node != pivot"))
-    links = _verified(_pairs(others, "node", "pivot"), texts, settings)
-    roots = find_roots(links)
-
-    grouped = materialize(with_root(others.select("bucket", "node"), roots))
-    sizes = grouped.groupBy("bucket", "root").count()
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
-    strays = grouped.join(largest, ["bucket", "root"], "left_anti")
-    strays = strays.select("bucket", F.col("node").alias("stray"), F.col("root").alias("stray_root"))
-    undecided = grouped.join(strays, "bucket").where("root != stray_root")
-    further = _verified(_pairs(undecided, "node", "stray"), texts, settings)
-    return roots if further.isEmpty() else find_roots(further.union(roots.select("node", "root")))
-
 
 def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
     return rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
@@ -165,15 +213,37 @@ def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
 
 def _verified(pairs: DataFrame, texts: DataFrame, settings: LineSettings) -> DataFrame:
     """The pairs whose exact Jaccard similarity reaches the threshold."""
-    every_shingle = F.lit(f"(?s)(?=(.{{{settings.shingle_chars}}}))")
-    sets = [F.array_distinct(F.regexp_extract_all(f"line_{end}", every_shingle)).alias(f"of_{end}") for end in "ab"]
-    # Generated columns are computed once: the optimizer does not copy their expressions into the filter.
-    counted = (
+    sets = [_shingle_set(f"line_{end}", settings).alias(f"of_{end}") for end in "ab"]
+    # Filtering before the counts are stored would make the optimizer build the sets several times.
+    counted = materialize(
         pairs.join(texts.toDF("a", "line_a"), "a")
         .join(texts.toDF("b", "line_b"), "b")
         .repartition(task_count(pairs.sparkSession), "a", "b")
-        .select("a", "b", F.inline(F.array(F.struct(*sets))))
-        .withColumn("common", F.explode(F.array(F.size(F.array_intersect("of_a", "of_b")))))
+        .select("a", "b", *sets)
+        .selectExpr("a", "b", "size(array_intersect(of_a, of_b)) AS common", "size(of_a) + size(of_b) AS total")
     )
-    similarity = F.try_divide("common", F.size("of_a") + F.size("of_b") - F.col("common"))
-    return materialize(counted.where(similarity >= settings.threshold).select("a", "b"))
+    return counted.where(F.expr("common / (total - common)") >= settings.threshold).select("a", "b")
+
+
+def _fixed_width(line: str) -> Column:
+    """With equally wide characters, cutting out a shingle does not rescan the line."""
+    return F.encode(F.make_valid_utf8(line), "UTF-16LE")
+
+
+def _last_start(chars: Column, settings: LineSettings) -> Column:
+    return F.greatest(F.length(chars) - settings.shingle_chars * _CHAR_BYTES + 1, F.lit(1))
+
+
+def _starts(chars: Column, settings: LineSettings) -> Column:
+    return F.sequence(F.lit(1), _last_start(chars, settings), F.lit(_CHAR_BYTES))
+
+
+def _shingle(chars: Column, start: Column, settings: LineSettings) -> Column:
+    return chars.substr(start, F.lit(settings.shingle_chars * _CHAR_BYTES))
+
+
+def _shingle_set(line: str, settings: LineSettings) -> Column:
+    def hashes(chars: Column) -> Column:
+        return F.transform(_starts(chars, settings), lambda start: F.xxhash64(_shingle(chars, start, settings)))
+
+    return F.array_distinct(_let(_fixed_width(line), hashes))
