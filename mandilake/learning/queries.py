@@ -69,6 +69,17 @@ def open_order_return_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return return_risk.score_open_orders(warehouse, shop)
 
 
+def return_propensity_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The return model's mean score and the observed return rate per customer, category and brand."""
+    warehouse, shop = Warehouse.temporary(spark), read_shop(spark, data_dir)
+    try:
+        return_risk.train_and_score(warehouse, shop)
+    except SingleClassError:
+        counts = "dimension string, segment string, lines bigint, returned_lines bigint"
+        return no_rows(spark, f"{counts}, return_rate double, propensity double, model string")
+    return return_risk.propensity_by_segment(warehouse, shop)
+
+
 def return_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear model, a forest and a neural network beside the base rate. Empty if they cannot be fitted or tested."""
     try:
@@ -83,3 +94,10 @@ def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     churn.train_and_score(warehouse, read_shop(spark, data_dir))
     return warehouse.read(CHURN_SCORES)
+
+
+def churn_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether churn can be predicted at all: each model's held-out precision and ROC-AUC beside the base rate."""
+    warehouse = Warehouse.temporary(spark)
+    churn.train_and_score(warehouse, read_shop(spark, data_dir))
+    return churn.model_metrics(warehouse)

@@ -11,6 +11,7 @@ from mandilake.functions.rates import as_double
 from mandilake.learning import encoding
 from mandilake.learning.features import return_features
 from mandilake.learning.training import Forest, Logistic, NeuralNetwork, run_trial, score
+from mandilake.operators.reshape import melt
 from mandilake.sources.layout import RETURN_PREDICTIONS
 from mandilake.sources.tables import Shop
 from mandilake.sources.warehouse import Warehouse
@@ -43,12 +44,12 @@ def train_and_score(warehouse: Warehouse, shop: Shop, split_date: date = encodin
     lines, levels = encoding.split_and_encode(return_features(shop), split_date)
     trial = run_trial(_examples(lines), "order_item_id", CANDIDATES)
     winner = trial.winner()
-    predictions = trial.test_scores.where(F.col("model") == winner).select(
+    predictions = trial.scores.select(
         "order_item_id",
         "order_id",
         F.col("label").alias("is_returned"),
-        F.col("score").alias("p_return"),
-        "model",
+        F.col(f"p_{winner}").alias("p_return"),
+        F.lit(winner).alias("model"),
         F.lit(trial.run_at).alias("scored_at"),
     )
     folder = f"models/return_risk/{trial.run_id}"
@@ -72,6 +73,28 @@ def score_open_orders(warehouse: Warehouse, shop: Shop) -> DataFrame:
     return scored.drop("inputs").withColumn("model", F.lit(current["model"]))
 
 
+def propensity_by_segment(warehouse: Warehouse, shop: Shop) -> DataFrame:
+    """The mean stored score of each customer's, category's and brand's lines, beside the share that came back."""
+    lines = (
+        warehouse.read(RETURN_PREDICTIONS)
+        .join(shop.orders.select("order_id", "customer_id"), "order_id")
+        .join(shop.order_items.select("order_item_id", "product_id"), "order_item_id")
+        .join(shop.products.select("product_id", "category", "brand"), "product_id")
+    )
+    segments = {"customer": F.col("customer_id"), "category": F.col("category"), "brand": F.col("brand")}
+    return (
+        melt(lines, segments, "dimension", "segment", "is_returned", "p_return", "model")
+        .groupBy("dimension", "segment", "model")
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("is_returned").alias("returned_lines"),
+            F.avg("is_returned").alias("return_rate"),
+            F.avg("p_return").alias("propensity"),
+        )
+        .select("dimension", "segment", "lines", "returned_lines", "return_rate", "propensity", "model")
+    )
+
+
 def compare_models(warehouse: Warehouse, shop: Shop, split_date: date = encoding.SPLIT_DATE) -> DataFrame:
     """Test the candidates and a neural network, all also given the weekday, and store their precision-recall curves."""
     lines, _ = encoding.split_and_encode(return_features(shop), split_date)
