@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mandilake.assistant import facts
-from mandilake.assistant.intents import classify
+from mandilake.assistant.intents import asking_for, classify
 from mandilake.business import DEFAULT_POLICY, Policy
 from mandilake.functions.logic import first_match
-from mandilake.operators.reshape import stack
+from mandilake.operators.reshape import stack, with_summary
 from mandilake.reports.sales import city_performance
 from mandilake.reports.sellers import MAX_TOP_SELLERS
 from mandilake.session import in_parallel
 from mandilake.sources.scratch import checkpoint, materialize
 from mandilake.sources.tables import Shop
 
+CITY_INTENTS = ("delayed_by_city", "city_detail")
 TOPICS = (
     "You can ask about revenue, average order value, the return rate, delays, the top sellers, sellers that need "
     "attention, critical stock, discounts, categories, cities, customer concentration, the forecast, data quality or "
@@ -50,15 +51,25 @@ def answer(
     intents = [intent for (intent,) in asked.select("intent").distinct().collect()]
     topics = {"headline" if intent in facts.HEADLINE_INTENTS else intent for intent in intents}
     needed = {topic: partial(_compute, report) for topic, report in reports.items() if topic in topics}
-    known = stack([facts.about_cities(cities), *in_parallel(questions.sparkSession, needed).values()])
+    computed = in_parallel(questions.sparkSession, needed)
+
+    # Most questions ask for one of a fixed handful of facts, and are answered where they lie. Only those about a city
+    # or an order, whose facts grow with the data, are joined by their subject.
+    key, by_subject = ["intent", "subject"], F.col("intent").isin("order_status", *CITY_INTENTS)
+    about_cities = materialize(facts.about_cities(cities))
+    about_orders = [computed.pop("order_status")] if "order_status" in computed else []
+    fixed = stack([about_cities.where(~by_subject), *computed.values()])
+    growing = stack([about_cities.where(by_subject), *about_orders])
+    general = asked.where(~by_subject).join(F.broadcast(fixed), key, "left")
+    specific = asked.where(by_subject).join(growing, key, "left")
 
     excuses = {
         TOPICS: F.col("intent") == "help",
         f"I have no figure for that and will not guess. {TOPICS}": F.col("intent") == "unknown",
         "There is no order with that number.": F.col("intent") == "order_status",
-        "There is no stored forecast; run the forecast refresh first.": F.col("intent") == "forecast",
+        facts.NO_FORECAST: F.col("intent") == "forecast",
     }
-    return asked.join(known, ["intent", "subject"], "left").select(
+    return general.unionByName(specific).select(
         "question_id",
         "intent",
         "value",
@@ -67,10 +78,15 @@ def answer(
     )
 
 
+def answer_forecasts(questions: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Every forecast question with both models' totals from the stored ``forecasts``, as figures and in words."""
+    return with_summary(asking_for(questions, "forecast").drop("number"), facts.forecast_totals(forecasts))
+
+
 def _with_subject(classified: DataFrame) -> DataFrame:
     intent, number = F.col("intent"), F.col("number").try_cast("bigint")
     subject = (
-        F.when(intent.isin("delayed_by_city", "city_detail"), F.col("city"))
+        F.when(intent.isin(*CITY_INTENTS), F.col("city"))
         # A number too large to read is null, which least() passes over.
         .when(intent == "top_sellers", F.least(number, F.lit(MAX_TOP_SELLERS)).cast("string"))
         .otherwise(number.cast("string"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mandilake.business import Policy
-from mandilake.functions.money import or_zero
+from mandilake.functions.money import or_zero, total
 from mandilake.functions.rates import as_double
 from mandilake.functions.text import percent, rupees, thousands
 from mandilake.lakehouse.marts import with_line_totals
@@ -23,6 +23,8 @@ from mandilake.sources.tables import Shop
 # A sentence names at most this many cities or categories; the reports hold the rest.
 NAMED_IN_A_SENTENCE = 20
 
+NO_FORECAST = "No forecasts are stored; run the forecast refresh first."
+
 HEADLINE_INTENTS = ("revenue", "aov", "return_rate", "delayed_rate", "stock_critical")
 
 
@@ -158,18 +160,30 @@ def about_orders(shop: Shop, order_ids: DataFrame) -> DataFrame:
     return _facts(orders, fact)
 
 
-def about_forecasts(forecasts: DataFrame) -> DataFrame:
-    """The revenue that the stored forecasts expect over their whole horizon."""
-    expected = {name: F.sum(F.when(F.col("model") == name, F.col("yhat"))).alias(name) for name in ("rf", "seasonal")}
-    totals = forecasts.agg(*expected.values(), F.max("horizon_d").alias("days"), F.max("asof_date").alias("as_of"))
+def forecast_totals(forecasts: DataFrame) -> DataFrame:
+    """One row: the ``days`` that stored forecasts cover, each model's total, and the ``answer`` with its sources."""
+    by_model = {name: F.when(F.col("model") == name, F.col("yhat")) for name in ("rf", "seasonal")}
+    totals = forecasts.agg(
+        F.count(by_model["rf"]).cast("int").alias("days"),
+        F.max("asof_date").alias("asof_date"),
+        *[total(yhat).alias(f"{name}_total") for name, yhat in by_model.items()],
+    )
     answer = _say(
         "The %d days after %s should bring %s; the seasonal model expects %s.",
         "days",
-        F.col("as_of").cast("string"),
-        rupees("rf", 0),
-        F.coalesce(rupees("seasonal", 0), F.lit("nothing yet")),
+        F.col("asof_date").cast("string"),
+        rupees(F.round("rf_total"), 0),
+        F.coalesce(rupees(F.round("seasonal_total"), 0), F.lit("nothing yet")),
     )
-    return _facts(totals.dropna(subset="rf"), _fact("forecast", "rf", answer, ["revenue_forecasts"]))
+    stored = F.col("days") > 0
+    sources = F.when(stored, F.lit(["revenue_forecasts"])).otherwise(F.array())
+    return totals.withColumns({"answer": F.when(stored, answer).otherwise(NO_FORECAST), "sources": sources})
+
+
+def about_forecasts(forecasts: DataFrame) -> DataFrame:
+    """The revenue that the stored forecasts expect over their whole horizon."""
+    fact = _fact("forecast", "rf_total", F.col("answer"), ["revenue_forecasts"])
+    return _facts(forecast_totals(forecasts).where("days > 0"), fact)
 
 
 def _ranking(groups: DataFrame, intent: str, name: str, source: str) -> DataFrame:

@@ -17,6 +17,16 @@ NUMBER_PATTERNS = {
 def classify(questions: DataFrame, cities: DataFrame) -> DataFrame:
     """Each question's ``intent``, the ``city`` with the most revenue that it names, and its ``number`` as text."""
     located = with_first_mention(questions, "question_id", F.col("question"), cities, "city", -F.col("revenue"))
+    return _classified(located)
+
+
+def asking_for(questions: DataFrame, intent: str) -> DataFrame:
+    """``question_id`` and ``number`` of the questions with an intent that no mention of a city can change."""
+    classified = _classified(questions.withColumn("city", F.lit(None).cast("string")))
+    return classified.where(F.col("intent") == intent).select("question_id", "number")
+
+
+def _classified(located: DataFrame) -> DataFrame:
     numbers = [
         F.when(F.col("intent") == intent, F.regexp_extract("text", pattern, 1))
         for intent, pattern in NUMBER_PATTERNS.items()

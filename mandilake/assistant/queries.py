@@ -1,9 +1,12 @@
 """The assistant on a data set folder's questions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mandilake.assistant.answers import answer
-from mandilake.assistant.intents import classify
+from mandilake.assistant.answers import answer, answer_forecasts
+from mandilake.assistant.intents import asking_for, classify
+from mandilake.forecasting.queries import revenue_forecast_refresh
+from mandilake.orders.listing import look_up
 from mandilake.reports.sales import city_performance
 from mandilake.sources.tables import read_shop, read_table
 
@@ -16,3 +19,15 @@ def question_intent(spark: SparkSession, data_dir: str) -> DataFrame:
 def question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """An answer to each question from freshly computed figures, with its sources."""
     return answer(read_table(spark, data_dir, "questions"), read_shop(spark, data_dir))
+
+
+def forecast_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh and store the revenue forecasts, then answer every forecast question from them."""
+    return answer_forecasts(read_table(spark, data_dir, "questions"), revenue_forecast_refresh(spark, data_dir))
+
+
+def order_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each question about an order, that order with its lines, or that there is none."""
+    asked = asking_for(read_table(spark, data_dir, "questions"), "order_status")
+    wanted = asked.select("question_id", F.col("number").try_cast("bigint").alias("order_id"))
+    return look_up(read_shop(spark, data_dir), wanted)

@@ -33,7 +33,6 @@ from mandilake.sources.tables import Shop, read_feed, read_shop, stream_table
 from mandilake.sources.warehouse import MissingTableError, Warehouse
 from mandilake.streaming import orders as order_streams
 from mandilake.streaming import purchases as purchase_streams
-from mandilake.streaming import sink
 
 log = logging.getLogger("mandilake")
 
@@ -144,6 +143,15 @@ def list_orders(
     _show(listing.page(_shop(warehouse, data), customer, status, limit, offset).orderBy("list_position"))
 
 
+def show_orders(order_ids: list[int], warehouse: Warehouse, data: str | None) -> None:
+    """Show the orders with the given ids and their lines, and fail if one is unknown."""
+    wanted = literal_rows(warehouse.spark, [{"order_id": str(order_id)} for order_id in order_ids])
+    orders = listing.look_up(_shop(warehouse, data), wanted.selectExpr("try_cast(order_id AS bigint) AS order_id"))
+    _show(orders.drop("order_lines"))
+    _show(orders.selectExpr("order_id", "inline(order_lines)"))
+    _require_found("orders", order_ids, orders.where("found").select("order_id"))
+
+
 def forecast(warehouse: Warehouse, data: str | None, horizon: int) -> None:
     """Retrain the marketplace's revenue models and replace the stored forecasts."""
     forecasts.refresh_marketplace(warehouse, _shop(warehouse, data), horizon)
@@ -166,24 +174,34 @@ def train_churn(warehouse: Warehouse, data: str | None, cut_date: date) -> None:
 
 
 def ingest_documents(source: str, warehouse: Warehouse) -> None:
-    """Register the new files below a folder, then admit, chunk and embed them."""
+    """Register the new files below a folder, then admit, chunk and embed them. PDFs stay waiting for a reader."""
     library.receive_folder(warehouse, source)
     library.ingest(warehouse)
-    library.ingest_pdfs(warehouse)
     _show(warehouse.read(layout.DOCUMENT_REGISTER).groupBy("status", "error").count())
 
 
+def list_documents(document_ids: list[int], warehouse: Warehouse) -> None:
+    """Show the newest documents of the register, or those with the given ids, and fail if one is unknown."""
+    listed = _show(library.listing(warehouse, document_ids).orderBy("list_position"))
+    if document_ids:
+        _require_found("documents", document_ids, listed.select("document_id"))
+
+
 def delete_documents(document_ids: list[int], warehouse: Warehouse) -> None:
     """Remove the given documents, and any already marked for deletion, with their bytes and chunks."""
-    library.delete_marked(warehouse, document_ids)
+    for folder in library.delete_marked(warehouse, document_ids):
+        print(f"superseded, to be removed by retention: {folder}")
 
 
 def ask_documents(question: str, warehouse: Warehouse) -> None:
-    """Answer a question with a cited passage from the stored documents."""
+    """Show the cited excerpts of the stored documents that bear on a question."""
     searches = literal_rows(warehouse.spark, [{"search_id": 1, "query_text": question}])
     chunks, register = warehouse.read(layout.DOCUMENT_CHUNKS), warehouse.read(layout.DOCUMENT_REGISTER)
     hits = search.by_text(searches, search.searchable(chunks, register))
-    print(answers.generate(answers.contexts(searches, hits, chunks, register)).first().answer)
+    found = answers.contexts(searches, hits, chunks, register).first()
+    print(found.context or found.refusal)
+    for number, cited in enumerate(found.citations, 1):
+        print(f"[{number}] document {cited.document_id}, chunk {cited.chunk_index}, score {cited.score}")
 
 
 def ask(question: str, warehouse: Warehouse, data: str | None) -> None:
@@ -201,7 +219,7 @@ def stream(job: str, source: str, warehouse: Warehouse, data: str | None, every:
     else:
         requests = stream_table(warehouse.spark, source, "order_requests")
         running = REQUEST_STREAMS[job](warehouse, requests, _shop(warehouse, data), every)
-    sink.wait_for(running)
+    running.awaitTermination()
 
 
 def query(name: str, source: str, spark: SparkSession, output: str | None) -> None:
@@ -235,11 +253,13 @@ COMMANDS = (
     profile,
     apply_requests,
     list_orders,
+    show_orders,
     forecast,
     forecast_sellers,
     train_returns,
     train_churn,
     ingest_documents,
+    list_documents,
     delete_documents,
     ask_documents,
     ask,
@@ -323,6 +343,7 @@ def _arguments() -> dict[str, dict[str, dict]]:
         "split_date": {"--split-date": day(SPLIT_DATE, "first day of the test orders")},
         "cut_date": {"--cut-date": day(CHURN_CUT, "last day of the history")},
         "document_ids": {"document_ids": {"type": int, "nargs": "*"}},
+        "order_ids": {"order_ids": {"type": int, "nargs": "+"}},
         "question": {"question": {}},
         "job": {"job": {"choices": [*PURCHASE_STREAMS, *REQUEST_STREAMS]}},
         "every": {"--every": {"help": "keep running with this trigger interval, such as '1 minute'"}},
@@ -338,6 +359,11 @@ def _shop(warehouse: Warehouse, data: str | None) -> Shop:
     return layout.stored_shop(warehouse, layout.CORE if warehouse.has(layout.CORE["orders"]) else layout.SILVER)
 
 
+def _require_found(what: str, wanted: Sequence[int], found: DataFrame) -> None:
+    if unknown := sorted(set(wanted) - {key for (key,) in found.collect()}):
+        raise ValueError(f"{what} not found: {unknown}")
+
+
 def _show(rows: DataFrame) -> DataFrame:
     rows.show(SHOWN_ROWS, truncate=80)
     return rows

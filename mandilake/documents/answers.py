@@ -1,6 +1,5 @@
 """Answering from the documents alone: the cited excerpts for each search, and a model's answer drawn from them."""
 
-import re
 from collections.abc import Callable
 
 import pandas as pd
@@ -22,16 +21,15 @@ INSTRUCTIONS = (
 AnswerModel = Callable[[str, str, str], str]
 
 _HEADING = "[Excerpt %d — %s, chunk %d]\n%s"
-_EXCERPT = re.compile(r"^\[Excerpt \d+ — (.*?, chunk -?\d+)\]\n(.*?)(?=\n\n\[Excerpt |\Z)", re.MULTILINE | re.DOTALL)
-_QUOTED_WORDS = 40
 
 
 def contexts(searches: DataFrame, hits: DataFrame, chunks: DataFrame, register: DataFrame) -> DataFrame:
-    """Per search, its hits as numbered excerpts in one ``context``, or the ``refusal`` if it has none."""
+    """Per search, its hits as numbered excerpts in one ``context`` and as ``citations``, or else the ``refusal``."""
     # With the hits' real size known, a few hits are sent to the chunks and the chunks' text is not shuffled.
     excerpts = materialize(with_filenames(hits, register)).join(chunks.select("chunk_id", "content"), "chunk_id")
     block = F.format_string(_HEADING, "hit_rank", F.coalesce("filename", F.lit("upload")), "chunk_index", "content")
-    in_order = F.sort_array(F.collect_list(F.struct("hit_rank", "chunk_id", block.alias("block"))))
+    citation = F.struct("document_id", "filename", "chunk_index", "score").alias("citation")
+    in_order = F.sort_array(F.collect_list(F.struct("hit_rank", "chunk_id", block.alias("block"), citation)))
     return searches.join(excerpts.groupBy("search_id").agg(in_order.alias("found")), "search_id", "left").select(
         "search_id",
         "query_text",
@@ -39,26 +37,11 @@ def contexts(searches: DataFrame, hits: DataFrame, chunks: DataFrame, register:
         F.array_join("found.block", "\n\n").alias("context"),
         F.coalesce("found.chunk_id", F.array()).alias("source_chunk_ids"),
         F.when(F.col("found").isNull(), REFUSAL).alias("refusal"),
+        F.coalesce("found.citation", F.array()).alias("citations"),
     )
 
 
-def quote_best_passage(instructions: str, question: str, context: str) -> str:
-    """The default, for use without a language model: cite the passage that shares the most words with the question."""
-
-    def terms(text: str) -> set[str]:
-        return set(re.findall(r"[^\W_]+", text.lower()))
-
-    asked, best, answer = terms(question), 0, REFUSAL
-    for source, text in _EXCERPT.findall(context):
-        words = text.split()
-        for start in range(0, len(words), _QUOTED_WORDS // 2):
-            passage = " ".join(words[start : start + _QUOTED_WORDS])
-            if (shared := len(asked & terms(passage))) > best:
-                best, answer = shared, f'"{passage}" ({source})'
-    return answer
-
-
-def generate(with_context: DataFrame, model: AnswerModel = quote_best_passage) -> DataFrame:
+def generate(with_context: DataFrame, model: AnswerModel) -> DataFrame:
     """The model's ``answer`` to each row of ``contexts``. A search without excerpts is refused and never reaches it."""
 
     @F.pandas_udf("string")
@@ -67,5 +50,5 @@ def generate(with_context: DataFrame, model: AnswerModel = quote_best_passage) -
         return pd.Series([model(INSTRUCTIONS, question, text) if text else REFUSAL for question, text in asked])
 
     return with_context.repartition(task_count(with_context.sparkSession)).select(
-        "search_id", answer.asNondeterministic()("query_text", "context").alias("answer"), "source_chunk_ids"
+        "search_id", answer.asNondeterministic()("query_text", "context").alias("answer"), "citations"
     )

@@ -1,106 +1,120 @@
 """An index for libraries too large to compare in full: chunks are stored by cluster and a search visits only a few.
 
-Building it costs more than one exact search, so it pays off by serving many. Vectors of each size have k-means
-clusters of their own, at most ``MAX_CLUSTERS``, which bounds the centres that are sent to every task.
+Vectors of each size have spherical k-means clusters of their own, about as many as the square root of their number.
+So the centres stay small enough to send to every task, and a search's cost grows with that root too. Once built, the
+index takes in new chunks as they are ingested.
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mandilake.business import require_between
 from mandilake.documents.search import CHUNK_KEY, HITS, MAX_HITS, answerable, as_hits
-from mandilake.operators.nearest import nearest_within_cells
-from mandilake.operators.reshape import literal_rows
-from mandilake.session import in_parallel
+from mandilake.operators.nearest import is_usable, nearest_within_cells
+from mandilake.operators.reshape import stack
 from mandilake.sources.layout import CLUSTERED_CHUNKS, DOCUMENT_CLUSTERS
 from mandilake.sources.scratch import materialize
-from mandilake.sources.warehouse import Warehouse
+from mandilake.sources.warehouse import Transaction, Warehouse
 
-MAX_CLUSTERS = 4_096
-MIN_CLUSTER_ROWS = 16
-TRAINING_ROWS_PER_CLUSTER = 100
-SEED = 42
+VISITED_CELLS = 8
+PRODUCTS_AT_ONCE = 1 << 22
 
 
-def build_index(warehouse: Warehouse, candidates: DataFrame) -> None:
-    """Replace the index with the given chunks, in about as many clusters as the square root of their number."""
-    spark = warehouse.spark
-    candidates = materialize(candidates.select(*CHUNK_KEY, "embedding", F.size("embedding").alias("size")))
-    counts = candidates.groupBy("size").count().collect()
-    centres = in_parallel(spark, {size: partial(_fit_centres, candidates, size, count) for size, count in counts})
-    shared = spark.sparkContext.broadcast(centres)
+def build_index(warehouse: Warehouse, candidates: DataFrame, steps: int = 3) -> None:
+    """Replace the index with the given chunks. Each of the k-means ``steps`` is one pass over all of them."""
+    candidates = materialize(candidates.select(*CHUNK_KEY, "embedding"))
+    centres = _first_centres(candidates)
+    for _ in range(steps):
+        values = candidates.select(_nearest_cell(centres).alias("cell"), F.posexplode("embedding"))
+        sums = values.groupBy("cell", "pos").agg(F.sum("col").alias("total"))
+        centres = sums.groupBy("cell").agg(F.sort_array(F.collect_list(F.struct("pos", "total"))).total.alias("centre"))
+    centres = materialize(centres)
+    with warehouse.transaction() as transaction:
+        transaction.replace(CLUSTERED_CHUNKS, _by_cell(candidates, centres))
+        recount(transaction, centres)
 
-    @F.pandas_udf("bigint")
-    def nearest_cell(embeddings: pd.Series) -> pd.Series:
-        cells = np.zeros(len(embeddings), int)
-        for size, rows in embeddings.groupby(embeddings.map(len)).indices.items():
-            points = shared.value[size]
-            closeness = np.stack(embeddings.iloc[rows].tolist()) @ points.T - (points**2).sum(axis=1) / 2
-            cells[rows] = size * MAX_CLUSTERS + closeness.argmax(axis=1)
-        return pd.Series(cells)
 
-    clusters = [
-        {"cell": size * MAX_CLUSTERS + number, "centre": centre}
-        for size, points in centres.items()
-        for number, centre in enumerate(points.tolist())
-    ]
-    assigned = candidates.drop("size").withColumn("cell", nearest_cell("embedding"))
-    with warehouse.transaction() as transaction:
-        transaction.replace(CLUSTERED_CHUNKS, assigned.hint("rebalance", "cell").sortWithinPartitions("cell"))
-        populations = transaction.read(CLUSTERED_CHUNKS).groupBy("cell").agg(F.count("*").alias("population"))
-        centre_rows = literal_rows(spark, clusters, "cell bigint, centre array<double>")
-        transaction.replace(DOCUMENT_CLUSTERS, centre_rows.join(populations, "cell"))
+def extend_index(transaction: Transaction, chunks: DataFrame) -> None:
+    """Put new chunks into the nearest clusters, in place of their documents' old ones. A new size gets its own."""
+    chunks = chunks.where(is_usable("embedding")).select(*CHUNK_KEY, "embedding")
+    centres = transaction.read(DOCUMENT_CLUSTERS).drop("population")
+    of_new_size = chunks.join(centres, F.size("embedding") == F.size("centre"), "left_anti")
+    centres = materialize(centres.unionByName(_first_centres(of_new_size)))
+    transaction.upsert(CLUSTERED_CHUNKS, _by_cell(chunks, centres))
+    recount(transaction, centres)
+
 
+def recount(transaction: Transaction, centres: DataFrame) -> None:
+    """Store the centres with the number of chunks that each has once the transaction is published."""
+    populations = transaction.read(CLUSTERED_CHUNKS).groupBy("cell").agg(F.count("*").alias("population"))
+    transaction.replace(DOCUMENT_CLUSTERS, centres.select("cell", "centre").join(populations, "cell"))
 
-def search_index(
-    warehouse: Warehouse, searches: DataFrame, k: int = HITS, share: float = 0.1, min_candidates: int = 500
-) -> DataFrame:
-    """About the ``k`` nearest indexed chunks per search, with their true scores.
 
-    A search visits the clusters whose centres it is most similar to, until it has seen ``share`` of the clusters,
-    ``share`` of the chunks and ``min_candidates`` chunks. Raising either figure trades speed for recall, and with a
-    ``share`` of 1 the search is exact.
-    """
+def search_index(warehouse: Warehouse, searches: DataFrame, k: int = HITS, cells: int = VISITED_CELLS) -> DataFrame:
+    """About the ``k`` nearest indexed chunks per search, with their true scores. More ``cells`` raise the recall."""
     require_between("k", k, 1, MAX_HITS)
-    clusters = warehouse.read(DOCUMENT_CLUSTERS).toArrow().to_pandas().sort_values("cell")
-    by_size = {
-        size: (group.cell.to_numpy(), np.stack(group.centre.tolist()), group.population.to_numpy())
-        for size, group in clusters.groupby(clusters.centre.map(len))
-    }
-    shared = warehouse.spark.sparkContext.broadcast(by_size)
-
-    def visits(query: np.ndarray) -> np.ndarray:
+    probes = materialize(visits(warehouse, searches, k, cells))
+    visited = [cell for (cell,) in probes.select("cell").distinct().collect()]
+    chunks = warehouse.read(CLUSTERED_CHUNKS).where(F.col("cell").isin(visited))
+    return as_hits(nearest_within_cells(probes, chunks, "search_id", CHUNK_KEY, k))
+
+
+def visits(warehouse: Warehouse, searches: DataFrame, k: int = HITS, cells: int = VISITED_CELLS) -> DataFrame:
+    """Each search once per ``cell`` that it visits: the nearest ``cells``, and more while they hold under ``k``."""
+    shared = _shared_by_size(warehouse.spark, warehouse.read(DOCUMENT_CLUSTERS).toArrow())
+
+    def nearest(query: np.ndarray) -> np.ndarray:
         if len(query) not in shared.value:
             return np.zeros(0, int)
-        cells, centres, populations = shared.value[len(query)]
-        order = np.argsort(-(centres @ query), kind="stable")
-        enough = np.searchsorted(populations[order].cumsum(), max(k, min_candidates, share * populations.sum())) + 1
-        return cells[order[: max(enough, math.ceil(share * len(order)))]]
+        clusters, units = shared.value[len(query)]
+        ranked = clusters.iloc[np.argsort(-(units @ query), kind="stable")]
+        return ranked.cell.to_numpy()[: max(cells, ranked.population.cumsum().searchsorted(k) + 1)]
 
     @F.pandas_udf("array<bigint>")
     def cells_to_visit(embeddings: pd.Series) -> pd.Series:
-        return embeddings.map(visits)
+        return embeddings.map(nearest)
 
-    probes = materialize(answerable(searches).withColumn("cell", F.explode(cells_to_visit("embedding"))))
-    visited = [cell for (cell,) in probes.select("cell").distinct().collect()]
-    chunks = warehouse.read(CLUSTERED_CHUNKS).where(F.col("cell").isin(visited))
-    return as_hits(nearest_within_cells(probes, chunks, "search_id", CHUNK_KEY, k))
+    return answerable(searches).withColumn("cell", F.explode(cells_to_visit("embedding")))
+
+
+def _first_centres(chunks: DataFrame) -> DataFrame:
+    """Of each vector size, the square root of its chunks, picked by a hash that then names their cell."""
+    centres = chunks.select(F.xxhash64(*CHUNK_KEY), F.col("embedding").cast("array<double>")).toDF("cell", "centre")
+    counts = centres.groupBy(F.size("centre")).count().collect()
+    picks = [centres.where(F.size("centre") == size).orderBy("cell").limit(math.isqrt(count)) for size, count in counts]
+    return stack([centres.limit(0), *picks])
+
+
+def _by_cell(chunks: DataFrame, centres: DataFrame) -> DataFrame:
+    return chunks.withColumn("cell", _nearest_cell(centres)).hint("rebalance", "cell").sortWithinPartitions("cell")
+
+
+def _nearest_cell(centres: DataFrame) -> Column:
+    shared = _shared_by_size(centres.sparkSession, centres.toArrow())
+
+    @F.pandas_udf("bigint")
+    def nearest_cell(embeddings: pd.Series) -> pd.Series:
+        cells = np.zeros(len(embeddings), np.int64)
+        for size, rows in embeddings.groupby(embeddings.map(len)).indices.items():
+            clusters, units = shared.value[size]
+            for block in np.array_split(rows, min(len(rows), len(rows) * len(units) // PRODUCTS_AT_ONCE + 1)):
+                closeness = np.stack(embeddings.iloc[block].tolist()) @ units.T
+                cells[block] = clusters.cell.to_numpy()[closeness.argmax(axis=1)]
+        return pd.Series(cells)
+
+    return nearest_cell("embedding")
 
 
-def _fit_centres(candidates: DataFrame, size: int, count: int) -> np.ndarray:
-    clusters = min(math.isqrt(count), count // MIN_CLUSTER_ROWS, MAX_CLUSTERS)
-    if clusters < 2:
-        return np.zeros((1, size))
-    training = (
-        candidates.where(F.col("size") == size)
-        .sample(min(1.0, clusters * TRAINING_ROWS_PER_CLUSTER / count), seed=SEED)
-        .select(array_to_vector("embedding").alias("features"))
-    )
-    return np.array(KMeans(k=clusters, initMode="random", maxIter=8, seed=SEED).fit(training).clusterCenters())
+def _shared_by_size(spark: SparkSession, centres: pa.Table):
+    """A broadcast of each vector size's clusters and their centres at unit length."""
+    clusters, by_size = centres.to_pandas().sort_values("cell"), {}
+    for size, group in clusters.groupby(clusters.centre.map(len)):
+        points = np.stack(group.centre.tolist())
+        units = points / np.linalg.norm(points, axis=1, keepdims=True).clip(min=np.finfo(float).tiny)
+        by_size[size] = group.drop(columns="centre"), units.astype(np.float32)
+    return spark.sparkContext.broadcast(by_size)

@@ -9,15 +9,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mandilake.documents import admission, pdf
+from mandilake.documents import admission, clusters, pdf
 from mandilake.documents.admission import DEFAULT_LIMITS, FAILED, PDF, TOO_LARGE, WAITING, Limits
 from mandilake.documents.embedding import EmbeddingModel, embed, hashed_words
 from mandilake.functions.audit import audit_entry
 from mandilake.operators.ordering import number_rows
 from mandilake.operators.reshape import filter_computed
-from mandilake.sources.layout import AUDIT_LOG, CLUSTERED_CHUNKS, DOCUMENT_CHUNKS, DOCUMENT_FILES, DOCUMENT_REGISTER
-from mandilake.sources.scratch import materialize
-from mandilake.sources.tables import has_table, read_table, table_path
+from mandilake.sources.layout import (
+    AUDIT_LOG,
+    CLUSTERED_CHUNKS,
+    DOCUMENT_CHUNKS,
+    DOCUMENT_CLUSTERS,
+    DOCUMENT_FILES,
+    DOCUMENT_REGISTER,
+)
+from mandilake.sources.schemas import FILE_SCHEMA
+from mandilake.sources.scratch import materialize, scope
+from mandilake.sources.tables import has_table, read_table
 from mandilake.sources.warehouse import Transaction, Warehouse
 from mandilake.streaming import sink
 
@@ -25,22 +33,18 @@ from mandilake.streaming import sink
 OUTCOME_TYPES = {"mime_type": "string", "size_bytes": "bigint", "error": "string", "chunks": "int"}
 ACTOR = "document-job"
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def adopt(warehouse: Warehouse, data_dir: str) -> None:
-    """Start the library from a data set's attachments and any chunks of them. They are neither copied nor changed."""
-    register = _unexamined(read_table(warehouse.spark, data_dir, "attachments"))
+    """Start the library from a copy of a data set's attachments and of any chunks of them."""
     with warehouse.transaction() as transaction:
-        transaction.link(DOCUMENT_REGISTER, table_path(data_dir, "attachments"), register.schema)
+        transaction.replace(DOCUMENT_REGISTER, _unexamined(read_table(warehouse.spark, data_dir, "attachments")))
         if has_table(warehouse.spark, data_dir, "attachment_chunks"):
-            chunks = read_table(warehouse.spark, data_dir, "attachment_chunks")
-            transaction.link(DOCUMENT_CHUNKS, table_path(data_dir, "attachment_chunks"), chunks.schema)
+            transaction.replace(DOCUMENT_CHUNKS, read_table(warehouse.spark, data_dir, "attachment_chunks"))
 
 
 def receive_folder(warehouse: Warehouse, folder: str, limits: Limits = DEFAULT_LIMITS) -> None:
     """Register each new file below ``folder`` as a waiting upload. An oversized file fails without being read."""
-    files = warehouse.spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
+    files = warehouse.spark.readStream.load(folder, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
     fits = F.col("length") <= limits.max_bytes
     described = _unexamined(files).withColumns(
         {
@@ -68,31 +72,30 @@ def ingest(warehouse: Warehouse, model: EmbeddingModel = hashed_words, limits: L
     new = warehouse.read(DOCUMENT_REGISTER).where((F.col("status") == WAITING) & F.col("size_bytes").isNull())
     examined = admission.examine(new, limits)
     name = admission.stored_name(F.col("document_id"), F.col("filename")).alias("stored_name")
-    with warehouse.transaction() as transaction:
+    with scope(warehouse.spark), warehouse.transaction() as transaction:
         admitted = filter_computed(examined, F.col("status") != FAILED)
         transaction.append(DOCUMENT_FILES, admitted.select("document_id", name, "content"))
         _record(warehouse, transaction, examined, model, limits)
 
 
 def ingest_pdfs(
-    warehouse: Warehouse,
-    model: EmbeddingModel = hashed_words,
-    reader: pdf.PdfReader = pdf.read_pages,
-    limits: Limits = DEFAULT_LIMITS,
+    warehouse: Warehouse, reader: pdf.PdfReader, model: EmbeddingModel = hashed_words, limits: Limits = DEFAULT_LIMITS
 ) -> None:
-    """Extract and index the text of the PDFs that ``ingest`` admitted. An unreadable one is recorded as failed."""
+    """Index the text that ``reader`` finds in the PDFs that ``ingest`` admitted. An unreadable one fails alone."""
     waiting = warehouse.read(DOCUMENT_REGISTER).where((F.col("status") == WAITING) & (F.col("mime_type") == PDF))
-    examined = materialize(pdf.examine_pdfs(waiting, reader).drop("pages"))
-    with warehouse.transaction() as transaction:
-        _record(warehouse, transaction, examined, model, limits)
+    with scope(warehouse.spark), warehouse.transaction() as transaction:
+        _record(warehouse, transaction, materialize(pdf.examine_pdfs(waiting, reader)), model, limits)
 
 
 def index_chunks(
     warehouse: Warehouse, transaction: Transaction, chunks: DataFrame, model: EmbeddingModel = hashed_words
 ) -> DataFrame:
     """Store the chunks with new ids and vectors, in place of any that their documents have, and count them."""
-    numbered = number_rows(chunks.drop("words"), [], "chunk_id", warehouse.next_id(DOCUMENT_CHUNKS, "chunk_id"))
+    first_id = warehouse.next_id(DOCUMENT_CHUNKS, "chunk_id")
+    numbered = number_rows(chunks.drop("words"), [], "chunk_id", first_id)
     transaction.upsert(DOCUMENT_CHUNKS, numbered.withColumn("embedding", embed("content", model)))
+    if warehouse.has(DOCUMENT_CLUSTERS):
+        clusters.extend_index(transaction, transaction.read(DOCUMENT_CHUNKS).where(F.col("chunk_id") >= first_id))
     return numbered.groupBy("document_id").agg(F.count("*").cast("int").alias("chunks"))
 
 
@@ -103,18 +106,40 @@ def reembed(warehouse: Warehouse, model: EmbeddingModel = hashed_words) -> None:
         transaction.replace(DOCUMENT_CHUNKS, chunks.withColumn("embedding", embed("content", model)))
 
 
-def delete_marked(warehouse: Warehouse, also: Sequence[int] = ()) -> None:
-    """Rewrite the library without the documents marked for deletion or listed in ``also``, their bytes and chunks."""
+def delete_marked(warehouse: Warehouse, also: Sequence[int] = ()) -> list[str]:
+    """Rewrite the library without the documents marked for deletion or listed in ``also``, their bytes and chunks.
+
+    The superseded folders that ``warehouse`` wrote are erased. Those of earlier runs may still hold the documents,
+    and are returned for a retention job to remove.
+    """
     unwanted = F.col("delete_requested") | F.col("document_id").isin(list(also))
-    marked = warehouse.read(DOCUMENT_REGISTER).where(unwanted).select("document_id", "status")
-    if marked.isEmpty():
-        return
+    marked = materialize(warehouse.read(DOCUMENT_REGISTER).where(unwanted).select("document_id", "status"))
     entry = audit_entry("documents", "delete", F.col("document_id"), {"status": F.col("status")}, F.lit(ACTOR))
-    marked = materialize(marked)
-    with warehouse.transaction() as transaction:
-        for table in filter(warehouse.has, (DOCUMENT_REGISTER, DOCUMENT_FILES, DOCUMENT_CHUNKS, CLUSTERED_CHUNKS)):
-            transaction.replace(table, warehouse.read(table).join(marked, "document_id", "left_anti"))
-        transaction.append(AUDIT_LOG, marked.select(*entry))
+    tables = list(filter(warehouse.has, (DOCUMENT_REGISTER, DOCUMENT_FILES, DOCUMENT_CHUNKS, CLUSTERED_CHUNKS)))
+    if not marked.isEmpty():
+        with warehouse.transaction() as transaction:
+            for table in tables:
+                transaction.replace(table, warehouse.read(table).join(marked, "document_id", "left_anti"))
+            transaction.append(AUDIT_LOG, marked.select(*entry))
+            if CLUSTERED_CHUNKS in tables:
+                clusters.recount(transaction, warehouse.read(DOCUMENT_CLUSTERS))
+    return [folder for table in tables for folder in warehouse.purge(table)]
+
+
+def listing(warehouse: Warehouse, document_ids: Sequence[int] = ()) -> DataFrame:
+    """The register's documents, or only those with the given ids, with their ``list_position``, highest id first."""
+    register = warehouse.read(DOCUMENT_REGISTER)
+    chosen = register.where(F.col("document_id").isin(list(document_ids))) if document_ids else register
+    described = chosen.select(
+        "document_id",
+        F.coalesce(F.nullif("filename", F.lit("")), F.lit("upload")).alias("filename"),
+        admission.mime_type(F.col("filename")).alias("mime_type"),
+        F.coalesce("size_bytes", F.length("content")).alias("size_bytes"),
+        "status",
+        "error",
+    )
+    numbered = number_rows(described, [F.desc("document_id")], "list_position")
+    return numbered.select("document_id", "list_position", *described.columns[1:])
 
 
 def contents(warehouse: Warehouse) -> DataFrame:

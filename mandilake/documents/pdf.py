@@ -1,14 +1,6 @@
-"""The text of PDF uploads, page by page.
+"""Running a caller's PDF reader, such as one built on ``pypdf``, over the uploads."""
 
-``pypdf`` reads the files where it is installed. Without it, a small reader handles PDFs whose text is written in
-plain one-byte strings, and reports any other file as unreadable instead of guessing.
-"""
-
-import codecs
-import io
-import re
-import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -16,79 +8,22 @@ from pyspark.sql import functions as F
 
 from mandilake.documents.admission import with_outcome
 
-# Gives the text of each page of a file, or raises if it cannot be read.
+# Gives the text of each page of a file, or raises if it cannot be read. It runs on the executors.
 PdfReader = Callable[[bytes], list[str]]
 
-_OBJECT = re.compile(rb"\b(\d+) \d+ obj\b(.*?)endobj", re.DOTALL)
-_LINK = re.compile(rb"\b(\d+) \d+ R\b")
-_STREAM = re.compile(rb"(.*?)stream\r?\n(.*)endstream", re.DOTALL)
-_STRING = rb"\((?:\\.|[^\\()]|\((?:\\.|[^\\()])*+\))*+\)"
-_SHOWN_TEXT = re.compile(rb"(%s|\[(?:%s|[-\d.\s])*+\])\s*(?:T[jJ]|['\"])" % (_STRING, _STRING), re.DOTALL)
-# Within a text array, a shift of 200 thousandths of an em or more stands for a space.
-_PIECE = re.compile(rb"(%s)|-(?:[2-9]\d\d|\d{4,})" % _STRING, re.DOTALL)
-_NEEDS_FULL_READER = re.compile(rb"/(?:Encrypt|ObjStm|Type0)\b")
-_MAX_STREAM_BYTES = 256 * 1024 * 1024
-
-
-def read_pages(data: bytes) -> list[str]:
-    """The default reader: ``pypdf`` if the executor has it, else ``read_plain_pages``."""
-    try:
-        import pypdf
-    except ImportError:
-        return read_plain_pages(data)
-    return [page.extract_text() for page in pypdf.PdfReader(io.BytesIO(data)).pages]
-
-
-def read_plain_pages(data: bytes) -> list[str]:
-    """The strings that each page shows, for an unencrypted file with uncompressed or deflated content."""
-    if not data.startswith(b"%PDF-") or _NEEDS_FULL_READER.search(data):
-        raise ValueError("not a plain PDF")
-    objects = dict(_OBJECT.findall(data, 0, data.rindex(b"endobj") + len(b"endobj")))
-
-    def linked(body: bytes, key: bytes) -> list[bytes]:
-        entry = re.search(rb"/%s\s*(\[[^\]]*\]|\d+ \d+ R)" % key, body)
-        return [objects[number] for number in _LINK.findall(entry[1])] if entry else []
-
-    def pages_below(node: bytes, visited: set[int]) -> Iterator[bytes]:
-        if id(node) in visited:
-            raise ValueError("the page tree has a loop")
-        visited.add(id(node))
-        if b"/Kids" not in node:
-            yield node
-        for child in linked(node, b"Kids"):
-            yield from pages_below(child, visited)
-
-    (tree,) = linked(linked(data, b"Root")[0], b"Pages")
-    return [" ".join(map(_shown_text, linked(page, b"Contents"))) for page in pages_below(tree, set())]
-
-
-def _shown_text(stream_object: bytes) -> str:
-    header, content = _STREAM.match(stream_object).groups()
-    if b"/Filter" in header:
-        inflater = zlib.decompressobj()
-        content = inflater.decompress(content, _MAX_STREAM_BYTES)
-        if not inflater.eof:
-            raise ValueError("a content stream is cut off or too large")
-    shown = map(_PIECE.findall, _SHOWN_TEXT.findall(content))
-    runs = [b"".join(string[1:-1] if string else b" " for string in pieces) for pieces in shown]
-    # Once the needless backslashes are gone, PDF's remaining escapes are also Python's.
-    escaped = re.sub(rb"(\\[\\nrtbf0-7])|\\\r?\n?", rb"\1", b" ".join(runs))
-    return codecs.decode(escaped, "unicode_escape")
-
 
-def examine_pdfs(pdfs: DataFrame, reader: PdfReader = read_pages) -> DataFrame:
-    """Add the ``pages`` and ``text`` of each file's ``content`` and its outcome. An unreadable file fails alone."""
+def examine_pdfs(pdfs: DataFrame, reader: PdfReader) -> DataFrame:
+    """Add the ``text`` of each file's ``content`` and its outcome. An unreadable file fails alone."""
 
-    def read_or_none(data: bytes) -> list[str] | None:
+    def read_or_none(data: bytes) -> str | None:
         try:
-            return reader(data)
+            return "\n".join(reader(data))
         except Exception:
             return None
 
-    @F.pandas_udf("array<string>")
-    def pages(contents: pd.Series) -> pd.Series:
+    @F.pandas_udf("string")
+    def text(contents: pd.Series) -> pd.Series:
         return pd.Series([read_or_none(data) for data in contents], dtype=object)
 
-    read = pdfs.withColumn("pages", pages.asNondeterministic()("content"))
-    errors = {"unreadable_pdf": F.col("pages").isNull()}
-    return with_outcome(read.withColumn("text", F.array_join("pages", "\n")), errors)
+    read = pdfs.withColumn("text", text.asNondeterministic()("content"))
+    return with_outcome(read, {"unreadable_pdf": F.col("text").isNull()})

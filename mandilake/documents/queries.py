@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mandilake.documents import admission, answers, clusters, library, pdf, search
-from mandilake.documents.admission import DEFAULT_LIMITS, PDF, WAITING
+from mandilake.documents import admission, answers, clusters, library, search
+from mandilake.documents.admission import WAITING
 from mandilake.documents.embedding import embed
 from mandilake.sources.layout import DOCUMENT_CHUNKS, DOCUMENT_REGISTER
 from mandilake.sources.tables import read_table
@@ -19,6 +19,13 @@ def document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return examined.select("document_id", "mime_type", "size_bytes", "status", "error", "chunks")
 
 
+def document_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the waiting uploads, then list every document with its name, type, size and outcome, newest first."""
+    warehouse = _library(spark, data_dir)
+    library.ingest(warehouse)
+    return library.listing(warehouse)
+
+
 def document_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the marked documents and return what is left in the register and the index."""
     warehouse = _library(spark, data_dir)
@@ -31,14 +38,6 @@ def document_chunking(spark: SparkSession, data_dir: str) -> DataFrame:
     return admission.cut_into_chunks(admission.examine(_waiting(spark, data_dir)))
 
 
-def pdf_text_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per page of each waiting PDF, with its text. An unreadable file has one failed row without a page."""
-    is_pdf = admission.mime_type(F.col("filename")) == PDF
-    pdfs = _waiting(spark, data_dir).where(is_pdf & (F.zeroifnull(F.length("content")) <= DEFAULT_LIMITS.max_bytes))
-    pages = pdf.examine_pdfs(pdfs).drop("text").select("*", F.posexplode_outer("pages").alias("position", "text"))
-    return pages.select("document_id", (F.col("position") + 1).alias("page_no"), "text", "status", "error")
-
-
 def chunk_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fresh unit vector for every stored chunk."""
     chunks = read_table(spark, data_dir, "attachment_chunks")
@@ -70,12 +69,9 @@ def document_index_and_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_answer_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cited excerpts that ground an answer to each search, or the refusal."""
-    return _contexts(spark, data_dir).drop("query_text")
-
-
-def document_answer_generation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A cited answer to each search. No language model is configured here, so the best passage is quoted."""
-    return answers.generate(_contexts(spark, data_dir))
+    searches, chunks, register = _search_tables(spark, data_dir)
+    hits = search.exact(searches, search.searchable(chunks, register))
+    return answers.contexts(searches, hits, chunks, register).drop("query_text", "citations")
 
 
 def _library(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -90,8 +86,3 @@ def _waiting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _search_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in ("doc_searches", "attachment_chunks", "attachments")]
-
-
-def _contexts(spark: SparkSession, data_dir: str) -> DataFrame:
-    searches, chunks, register = _search_tables(spark, data_dir)
-    return answers.contexts(searches, search.exact(searches, search.searchable(chunks, register)), chunks, register)

@@ -8,7 +8,7 @@ from mandilake.functions.money import or_zero, total
 from mandilake.lakehouse.entities import LINE_COLUMNS, ORDER_COLUMNS
 from mandilake.lakehouse.marts import with_line_totals
 from mandilake.operators.ordering import top_ranked
-from mandilake.sources.scratch import checkpoint
+from mandilake.sources.scratch import checkpoint, materialize
 from mandilake.sources.tables import Shop
 
 MAX_PAGE_SIZE = 100
@@ -25,6 +25,16 @@ def nested(shop: Shop) -> DataFrame:
     )
 
 
+def look_up(shop: Shop, wanted: DataFrame) -> DataFrame:
+    """Each row of ``wanted`` with whether its ``order_id`` was ``found`` and, if so, the order as in ``nested``."""
+    ids = materialize(wanted.select("order_id").distinct())
+    orders, lines = (rows.join(ids, "order_id", "left_semi") for rows in (shop.orders, shop.order_items))
+    # Stored, the orders are no longer partitioned by id, which lets adaptive execution split a much wanted one.
+    found = materialize(nested(Shop.of(orders=orders, order_items=lines)).withColumn("found", F.lit(True)))
+    details = found.drop("order_id", "found").columns
+    return wanted.join(found, "order_id", "left").select(*wanted.columns, "found", *details).fillna(False, "found")
+
+
 def page(
     shop: Shop, customer_id: str | None = None, delivery_status: str | None = None, limit: int = 20, offset: int = 0
 ) -> DataFrame:

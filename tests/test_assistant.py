@@ -1,5 +1,6 @@
 """All questions in these tests are made up."""
 
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
@@ -33,3 +34,30 @@ def test_a_shop_without_sales_has_zeros_but_no_best_and_can_still_cite_a_forecas
     answers = sorted(answer(questions, b.shop(spark), literal_rows(spark, days)).collect())
     assert [row.value for row in answers] == list(expected.values())
     assert "₹2,500" in answers[-1].answer and not any("null" in row.answer for row in answers)
+
+
+def asking(*texts):
+    return [{"question_id": number, "asked_at": b.NOON, "question": text} for number, text in enumerate(texts)]
+
+
+def test_orders_are_looked_up_for_every_question_that_names_one(spark, tmp_path):
+    questions = asking("Order #007?", "where is order 7", "order 8", "order 9", "order " + "9" * 20, "revenue")
+    tables = {"shop_orders": [b.order(7), b.order(8)], "shop_order_items": [b.line(2, 7), b.line(1, 7), b.line(3, 9)]}
+    data_dir = b.write_data_set(tmp_path, questions=questions, **tables)
+    rows = queries.order_lookup(spark, data_dir).orderBy("question_id")
+    assert rows.select("order_id", "found", "customer_id", "order_lines.order_item_id", "total").collect() == [
+        *[(7, True, "U1", [1, 2], 300)] * 2,
+        (8, True, "U1", [], 0),
+        (9, False, None, None, None),
+        (None, False, None, None, None),
+    ]
+
+
+@pytest.mark.parametrize(("history", "figures"), [(60, (30, b.DAY, 4500, 4500)), (59, (0, None, None, None))])
+def test_forecast_questions_get_the_stored_totals_or_are_told_that_there_are_none(spark, tmp_path, history, figures):
+    orders = [b.order(day, order_date=b.DAY - timedelta(day)) for day in range(history)]
+    tables = {"shop_orders": orders, "shop_order_items": [b.line(day, day) for day in range(history)]}
+    data_dir = b.write_data_set(tmp_path, questions=asking("Forecast?", "predict May", "sales"), **tables)
+    rows = sorted(queries.forecast_answers(spark, data_dir).collect())
+    assert [row[:5] for row in rows] == [(0, *figures), (1, *figures)]
+    assert ("30 days after 2025-06-15 should bring ₹4,500" if figures[0] else "No forecasts") in rows[0].answer

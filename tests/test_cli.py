@@ -29,6 +29,8 @@ def test_seed_accept_and_take_orders(spark, warehouse, run, tmp_path, caplog):
     assert sorted(row.order_id for row in warehouse.read(layout.CORE["orders"]).collect()) == [1, 2, 3]
     assert run("forecast", "--horizon", 7) == 1
     assert run("list-orders", "--limit", 101) == 1
+    assert run("show-orders", 1, 3) == 0
+    assert run("show-orders", 3, 4) == 1 and "orders not found: [4]" in caplog.text
 
 
 def test_a_failed_gate_ends_the_release_before_gold(spark, warehouse, run, tmp_path, caplog):
@@ -63,7 +65,8 @@ def test_documents_in_a_folder_can_be_asked(warehouse, run, tmp_path, capsys):
     assert run("ingest-documents", folder) == 0
     assert sorted(row.document_id for row in warehouse.read(layout.DOCUMENT_CHUNKS).collect()) == [1, 2]
 
-    capsys.readouterr()
+    assert run("list-documents") == run("list-documents", 2) == 0 and run("list-documents", 2, 3) == 1
+    assert "returns policy.md" in capsys.readouterr().out
     assert run("ask-documents", "When do parcels leave?") == 0
     assert "at noon" in capsys.readouterr().out
 

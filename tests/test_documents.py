@@ -1,50 +1,40 @@
 """All documents and questions in these tests are made up."""
 
 import re
-import zlib
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from mandilake.documents import admission, answers, clusters, library, pdf, queries, search
+from mandilake.documents import admission, answers, clusters, library, queries, search
 from mandilake.documents.embedding import embed
 from mandilake.operators.reshape import literal_rows
-from mandilake.sources.layout import AUDIT_LOG, DOCUMENT_CHUNKS, DOCUMENT_FILES, DOCUMENT_REGISTER
+from mandilake.sources.layout import (
+    AUDIT_LOG,
+    CLUSTERED_CHUNKS,
+    DOCUMENT_CHUNKS,
+    DOCUMENT_CLUSTERS,
+    DOCUMENT_FILES,
+    DOCUMENT_REGISTER,
+)
 from mandilake.sources.tables import read_table
 from tests import builders as b
 
 
-def make_pdf(*pages: bytes, deflate: bool = False) -> bytes:
-    """A PDF whose pages are stored in reverse, so that only its page tree gives their order."""
-    kids = b" ".join(b"%d 0 R" % (3 + 2 * number) for number in range(len(pages)))
-    objects = [b"<</Type/Catalog/Pages 2 0 R>>", b"<</Type/Pages/Kids[%s]/Count %d>>" % (kids, len(pages))]
-    for content in pages:
-        data, encoding = (zlib.compress(content), b"/Filter/FlateDecode") if deflate else (content, b"")
-        objects.append(b"<</Type/Page/Parent 2 0 R/Contents %d 0 R>>" % (len(objects) + 2))
-        objects.append(b"<</Length %d%s>>\nstream\n%s\nendstream" % (len(data), encoding, data))
-    numbered = [b"%d 0 obj\n%s\nendobj\n" % entry for entry in enumerate(objects, 1)]
-    return b"%PDF-1.4\n" + b"".join(reversed(numbered)) + b"trailer\n<</Root 1 0 R>>\n%%EOF\n"
+def read_pages(data: bytes) -> list[str]:
+    """Stands in for a PDF library: the made-up files are a marker and their pages, split by form feeds."""
+    _, pages = data.split(b"%PDF ")
+    return pages.decode().split("\f")
 
 
 def column(warehouse, table, *names):
     return sorted(warehouse.read(table).select(*names).collect())
 
 
-@pytest.mark.parametrize("deflate", [False, True])
-def test_plain_pdfs_are_read_page_by_page(deflate):
-    pages = [rb"BT (Returns \(free\)) Tj (caf\351 (open)) ' ET", rb"BT [(wi) -20 (thin) -300 (30 days)] TJ ET", b""]
-    texts = pdf.read_plain_pages(make_pdf(*pages, deflate=deflate))
-    assert texts == ["Returns (free) café (open)", "within 30 days", ""]
-
-
-@pytest.mark.parametrize("data", [b"plain text", b"%PDF-1.4 cut off", make_pdf(b"").replace(b"[3 0 R]", b"[2 0 R]")])
-def test_broken_pdfs_are_refused(data):
-    with pytest.raises(ValueError):
-        pdf.read_plain_pages(data)
-
-
 def test_limits_on_size_and_chunks(spark):
     limits = admission.Limits(max_bytes=13, chunk_words=3, overlap_words=1, max_chunks=3)
     uploads = [b.upload(1, content=b"a b c d e f g"), b.upload(2, "big.docx", b"a b c d e f gh")]
@@ -58,7 +48,7 @@ def test_the_library_ingests_each_upload_once_and_deletes_it_whole(spark, wareho
     uploads = [
         b.upload(1, "../terms & more.txt", b"word " * 400),
         b.upload(2, "broken.txt", b"\xff"),
-        b.upload(3, "policy.pdf", make_pdf(b"(free returns) Tj"), delete_requested=True),
+        b.upload(3, "policy.pdf", b"%PDF free returns\fwithin a month", delete_requested=True),
         b.upload(4, "scan.pdf", b"not a pdf"),
         b.upload(5, "old.md", None, status="ready"),
     ]
@@ -69,7 +59,7 @@ def test_the_library_ingests_each_upload_once_and_deletes_it_whole(spark, wareho
         library.ingest(warehouse)
     library.ingest(warehouse)
     library.ingest(warehouse)
-    library.ingest_pdfs(warehouse, reader=pdf.read_plain_pages)
+    library.ingest_pdfs(warehouse, read_pages)
 
     assert column(warehouse, DOCUMENT_REGISTER, "document_id", "status", "error", "content") == [
         (1, "ready", None, None),
@@ -92,6 +82,8 @@ def test_the_library_ingests_each_upload_once_and_deletes_it_whole(spark, wareho
     left = [(2, True, "failed", 0), (4, True, "failed", 0), (5, True, "ready", 1), (77, False, None, 1)]
     assert sorted(library.contents(warehouse).collect()) == left
     assert column(warehouse, DOCUMENT_FILES, "document_id", "content") == [(4, b"not a pdf")]
+    on_disk = str([pq.ParquetFile(file).read().to_pylist() for file in Path(warehouse.root).rglob("*.parquet")])
+    assert "not a pdf" in on_disk and "free returns" not in on_disk and "word word" not in on_disk
 
     library.reembed(warehouse, lambda texts: [[3, 4]] * len(texts))
     assert np.allclose(column(warehouse, DOCUMENT_CHUNKS, "embedding"), [0.6, 0.8])
@@ -139,20 +131,39 @@ def test_hits_cover_more_of_a_question_than_other_chunks_do(spark, medium_data):
     assert np.mean([coverage[hit] for hit in hits]) > np.mean(list(coverage.values())) + 0.1
 
 
-def test_the_cluster_index_finds_nine_in_ten_hits_in_a_fifth_of_the_library(spark, warehouse, medium_data):
-    searches = read_table(spark, medium_data, "doc_searches")
-    candidates = search.searchable(*(read_table(spark, medium_data, t) for t in ("attachment_chunks", "attachments")))
-    exact = search.exact(searches, candidates).toPandas()
-    clusters.build_index(warehouse, candidates)
-    found = clusters.search_index(warehouse, searches, share=0.2, min_candidates=0).toPandas()
+def recall(found, exact):
+    found, exact = found.toPandas(), exact.toPandas()
     assert sorted(found.search_id) == sorted(exact.search_id)
-    assert (found.score >= found.search_id.map(exact.groupby("search_id").score.min())).mean() >= 0.9
+    return (found.score >= found.search_id.map(exact.groupby("search_id").score.min())).mean()
 
+
+def test_the_cluster_index_finds_nine_in_ten_hits_in_a_tenth_of_a_large_library(spark, warehouse):
+    random = np.random.default_rng(0)
+    vectors = random.normal(size=(300, 48))[random.integers(300, size=12_100)] + random.normal(0, 0.9, (12_100, 48))
+    vectors = pa.array(list(np.float32(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))))
+    stored = dict.fromkeys(search.CHUNK_KEY, range(12_000)) | {"embedding": vectors[100:]}
+    asked = {"search_id": range(100), "query_text": ["text"] * 100, "embedding": vectors[:100]}
+    chunks, searches = (spark.createDataFrame(pa.table(columns)) for columns in (stored, asked))
+    clusters.build_index(warehouse, chunks)
+    assert recall(clusters.search_index(warehouse, searches), search.exact(searches, chunks)) >= 0.9
+    visited = clusters.visits(warehouse, searches).join(warehouse.read(DOCUMENT_CLUSTERS), "cell")
+    assert visited.agg(F.sum("population")).first()[0] < 100 * 12_000 / 10
+
+
+def test_the_cluster_index_follows_ingests_and_deletions(spark, warehouse, medium_data):
+    def candidates():
+        return search.searchable(warehouse.read(DOCUMENT_CHUNKS), warehouse.read(DOCUMENT_REGISTER))
+
+    searches = read_table(spark, medium_data, "doc_searches")
     library.adopt(warehouse, medium_data)
-    library.delete_marked(warehouse, also=found.document_id[:1].tolist())
-    left = search.searchable(warehouse.read(DOCUMENT_CHUNKS), warehouse.read(DOCUMENT_REGISTER))
-    in_full = clusters.search_index(warehouse, searches, share=1)
-    assert sorted(in_full.collect()) == sorted(search.exact(searches, left).collect())
+    clusters.build_index(warehouse, candidates())
+    assert recall(clusters.search_index(warehouse, searches), search.exact(searches, candidates())) >= 0.9
+
+    library.ingest(warehouse)
+    library.delete_marked(warehouse)
+    assert column(warehouse, CLUSTERED_CHUNKS, "chunk_id") == sorted(candidates().select("chunk_id").collect())
+    in_full = clusters.search_index(warehouse, searches, cells=1000)
+    assert sorted(in_full.collect()) == sorted(search.exact(searches, candidates()).collect())
 
 
 @pytest.mark.parametrize("data", ["odd_data", "empty_data"])
@@ -162,13 +173,32 @@ def test_a_small_library_is_searched_in_full(spark, request, data):
     assert sorted(queries.document_search_approx(spark, data_dir).collect()) == sorted(exact.collect())
 
 
-def test_the_model_sees_only_the_excerpts_and_is_not_asked_without_them(spark):
-    context = "[Excerpt 1 — a.md, chunk 0]\nwe ship daily\n\n[Excerpt 2 — b.md, chunk 3]\nreturns are free"
-    rows = [(1, "Are returns free?", context, [5, 6]), (2, "Who sings?", context, [5, 6]), (3, "Anything?", None, [])]
-    names = ("search_id", "query_text", "context", "source_chunk_ids")
-    contexts = literal_rows(spark, [dict(zip(names, row)) for row in rows])
-
-    quoted = [row.answer for row in sorted(answers.generate(contexts).collect())]
-    assert quoted == ['"returns are free" (b.md, chunk 3)', answers.REFUSAL, answers.REFUSAL]
+def test_the_model_sees_only_the_cited_excerpts_and_is_not_asked_without_them(spark):
+    asked = [{"search_id": 1, "query_text": "Are returns free?", "embedding": [0.5]}]
+    searches = b.table(spark, "doc_searches", asked + [{"search_id": 2, "query_text": ""}])
+    chunks = b.table(spark, "attachment_chunks", [b.chunk(5, 7, [1.0], 3, "returns are free")])
+    register = b.table(spark, "attachments", [b.upload(7, "b.md", None, status="ready")])
+    contexts = answers.contexts(searches, search.exact(searches, chunks), chunks, register)
     echoed = answers.generate(contexts, lambda instructions, question, excerpts: question + excerpts)
-    assert sorted(echoed.collect())[1:] == [(2, "Who sings?" + context, [5, 6]), (3, answers.REFUSAL, [])]
+    assert sorted(echoed.collect()) == [
+        (1, "Are returns free?[Excerpt 1 — b.md, chunk 3]\nreturns are free", [(7, "b.md", 3, 0.5)]),
+        (2, answers.REFUSAL, []),
+    ]
+
+
+def test_the_list_describes_new_and_old_documents_alike(spark, tmp_path):
+    uploads = [
+        b.upload(4, "a.TXT", b"four"),
+        b.upload(9, "", b"no name", delete_requested=True),
+        b.upload(2, "b.pdf", b"%PDF x"),
+        b.upload(7, "old.md", None, status="ready"),
+        b.upload(1, None, b"xy", status="failed"),
+    ]
+    listed = queries.document_list(spark, b.write_data_set(tmp_path, attachments=uploads))
+    assert listed.orderBy("list_position").collect() == [
+        (9, 1, "upload", None, 7, "failed", "unsupported_type"),
+        (7, 2, "old.md", "text/markdown", None, "ready", None),
+        (4, 3, "a.TXT", "text/plain", 4, "ready", None),
+        (2, 4, "b.pdf", "application/pdf", 6, "uploaded", None),
+        (1, 5, "upload", None, 2, "failed", None),
+    ]

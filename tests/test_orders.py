@@ -61,6 +61,19 @@ def test_an_accepted_request_becomes_an_order_with_lines_stock_and_audit_rows(sp
     ]
 
 
+def test_the_audit_trail_has_a_row_per_status_change_order_and_deduction(spark, tmp_path):
+    entities = {"customers": b.customer(), "sellers": b.seller(), "products": b.product(), "inventory": b.snapshot()}
+    tables = {f"shop_{name}": [row] for name, row in entities.items()}
+    requests = [b.status_request(1, 5, "DELAYED"), *(b.create_request(n, b.wanted(quantity=50)) for n in (2, 3))]
+    in_transit = [b.order(5, delivery_status="IN TRANSIT")]
+    data_dir = b.write_data_set(tmp_path, order_requests=requests, shop_orders=in_transit, **tables)
+    assert sorted(queries.order_audit_trail(spark, data_dir).select("row_pk", "details").collect()) == [
+        ("5", '{"from":"IN TRANSIT","to":"DELAYED"}'),
+        ("6", '{"request_id":2,"customer_id":"U1","lines":1}'),
+        ("P1", '{"request_id":2,"quantity":50,"remaining":30}'),
+    ]
+
+
 def test_intake_of_no_requests(spark, empty_data):
     assert queries.order_audit_trail(spark, empty_data).collect() == []
 

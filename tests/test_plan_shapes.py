@@ -10,6 +10,8 @@ from mandilake.cli import named_queries
 from mandilake.lakehouse import marts, staging
 from mandilake.learning.features import return_features
 from mandilake.orders import lifecycle
+from mandilake.plans import silver
+from mandilake.quality import gate
 from mandilake.quality.rules import core_constraints, purchase_rules
 from mandilake.sources.scratch import materialize
 from mandilake.sources.tables import Shop, read_shop, read_table
@@ -85,9 +87,29 @@ def test_screening_compiles_to_methods_that_the_jvm_will_optimise(spark, small_d
     feed = read_table(spark, small_data, "raw_purchases")
     staging.passing(feed, rules(DEFAULT_POLICY)).explain("codegen")
     staging.failing(feed, rules(DEFAULT_POLICY), "reasons").explain("codegen")
+    staging.with_verdicts(feed, rules(DEFAULT_POLICY)).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < JIT_LIMIT_BYTES
 
 
+@pytest.mark.parametrize("job", [lambda warehouse, feed: gate.check_feed(feed), silver.rebuild], ids=["gate", "silver"])
+def test_the_feed_is_scanned_once(spark, warehouse, small_data, job):
+    feed, rows_read = read_table(spark, small_data, "raw_purchases"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    job(warehouse, feed.mapInArrow(counting, feed.schema))
+    assert rows_read.value == feed.count()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_general_questions_are_answered_without_being_shuffled(spark, small_data):
+    plan = plan_of(QUERIES["question_answers"](spark, small_data))
+    assert plan.count("BroadcastHashJoin") == plan.count("SortMergeJoin") == 1
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_joins_on_a_hot_product_customer_or_order_are_split(spark, medium_data):
     shop = read_shop(spark, medium_data)
