@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from mandilake.operators.components import find_roots, with_root
 from mandilake.operators.ordering import with_running_totals
-from mandilake.operators.reshape import stack
+from mandilake.operators.reshape import splittable, stack
 from mandilake.sources.scratch import materialize
 
 REPLAYED_REQUESTS = 10_000
@@ -36,7 +36,7 @@ def allocate(
     request and give its place in the queue. ``stock`` has ``product_id`` and ``stock``; other products have none.
     """
     summed = claims.groupBy(*turn, "product_id").agg(F.sum("quantity").alias("quantity"))
-    stocked = _with_product_figures(summed, stock.select("product_id", "stock"))
+    stocked = summed.join(splittable(stock.select("product_id", "stock")), "product_id", "left")
     pending = _feasible(stocked.withColumn("available", F.zeroifnull("stock").cast("bigint")), turn)
     grants = []
     while True:
@@ -61,11 +61,6 @@ def allocate(
     return granted.select(*turn, "product_id", "quantity", (F.col("stock") - F.col("taken")).alias("remaining"))
 
 
-def _with_product_figures(claims: DataFrame, figures: DataFrame) -> DataFrame:
-    # Adaptive execution splits a hot product's claims only if the figures do not arrive partitioned by product already.
-    return claims.join(figures.hint("rebalance"), "product_id", "left")
-
-
 def _feasible(claims: DataFrame, turn: Sequence[str]) -> DataFrame:
     """Drop the requests that ask for more of some product than is available."""
     fits = F.every(F.col("quantity") <= F.col("available")).over(Window.partitionBy(*turn))
@@ -113,6 +108,6 @@ def _replay(pending: DataFrame, requests: DataFrame, turn: Sequence[str]) -> Dat
 def _still_open(verdicts: DataFrame, turn: Sequence[str]) -> DataFrame:
     """The undecided requests that can still be granted once the granted ones have taken their stock."""
     taken = verdicts.where("granted").groupBy("product_id").agg(F.sum("quantity").alias("taken"))
-    undecided = _with_product_figures(verdicts.where(F.col("granted").isNull()), taken)
+    undecided = verdicts.where(F.col("granted").isNull()).join(splittable(taken), "product_id", "left")
     deducted = undecided.withColumn("available", F.col("available") - F.zeroifnull("taken"))
     return _feasible(deducted.drop("taken", "granted"), turn)

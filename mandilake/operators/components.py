@@ -10,7 +10,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mandilake.operators.reshape import stack
+from mandilake.operators.reshape import splittable, stack
 from mandilake.sources.scratch import materialize, stored_result
 from mandilake.sources.tables import no_rows
 
@@ -43,7 +43,7 @@ def with_root(rows: DataFrame, roots: DataFrame, node: str = "node", name: str =
 def with_component_minimum(nodes: DataFrame, roots: DataFrame, value: str, name: str) -> DataFrame:
     """Add to each of ``nodes`` the smallest ``value`` in its component, as the column ``name``."""
     rooted = materialize(with_root(nodes, roots))
-    return rooted.join(rooted.groupBy("root").agg(F.min(value).alias(name)), "root").drop("root")
+    return rooted.join(splittable(rooted.groupBy("root").agg(F.min(value).alias(name))), "root").drop("root")
 
 
 def _oriented(links: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mandilake.functions.logic import named
-from mandilake.operators.reshape import with_summary
+from mandilake.operators.reshape import splittable, with_summary
 from mandilake.sources.scratch import materialize
 
 # Up to this many leading rows are merged in one task; a longer list is numbered in slices.
@@ -76,7 +76,7 @@ def with_running_totals(
     if not overall:
         return running
     summary = sliced.groupBy(*group_by).agg(*named(overall))
-    return running.join(summary, list(group_by)) if group_by else with_summary(running, summary)
+    return running.join(splittable(summary), list(group_by)) if group_by else with_summary(running, summary)
 
 
 def top_ranked(rows: DataFrame, order_by: Order, count: int, name: str) -> DataFrame:

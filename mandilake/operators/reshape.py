@@ -32,6 +32,14 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     return padded.agg(*[F.first(name, ignorenulls=True).alias(name) for name in padded.columns])
 
 
+def splittable(groups: DataFrame) -> DataFrame:
+    """An aggregate made fit to be joined back to its rows, of which one key may have very many.
+
+    Adaptive execution splits a hot key's rows only if the other side does not arrive partitioned by that key already.
+    """
+    return groups.hint("rebalance")
+
+
 def with_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Add the columns of a one-row frame to every row. It becomes a scalar subquery, so nothing is joined."""
     return rows.withColumn("_summary", summary.select(F.struct("*")).scalar()).select(*rows.columns, "_summary.*")

@@ -9,6 +9,8 @@ from mandilake.business import DEFAULT_POLICY
 from mandilake.cli import named_queries
 from mandilake.lakehouse import marts, staging
 from mandilake.learning.features import return_features
+from mandilake.operators.components import with_component_minimum
+from mandilake.operators.ordering import with_running_totals
 from mandilake.orders import lifecycle
 from mandilake.plans import silver
 from mandilake.quality import gate
@@ -110,6 +112,14 @@ def test_general_questions_are_answered_without_being_shuffled(spark, small_data
     assert plan.count("BroadcastHashJoin") == plan.count("SortMergeJoin") == 1
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_group_s_figure_joins_back_to_a_hot_group_in_several_tasks(spark):
+    rows = spark.range(20_000, numPartitions=8).selectExpr("id AS node", "IF(id % 2 = 0, 0, id % 50) AS root")
+    totals = with_running_totals(rows, ["node"], {"so_far": "node"}, ["root"], {"size": F.count("*")})
+    assert splits_a_hot_partition(totals)
+    assert splits_a_hot_partition(with_component_minimum(rows.select("node"), rows, "node", "least"))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_joins_on_a_hot_product_customer_or_order_are_split(spark, medium_data):
     shop = read_shop(spark, medium_data)
