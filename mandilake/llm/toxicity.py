@@ -201,8 +201,9 @@ def _content(words: list[bytes]) -> bytes:
 
 
 def _compressor(content: bytes) -> Callable[[bytes], bytes]:
+    # A tree search finds a toxic word among its many lookalikes, where a hash chain gives up before it gets there.
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, min_match=MIN_MATCH, window_log=20, hash_log=17, chain_log=16, search_log=4
+        strategy=zstandard.STRATEGY_BTLAZY2, min_match=MIN_MATCH, window_log=20, hash_log=17, chain_log=17, search_log=8
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
