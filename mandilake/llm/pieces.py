@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from mandilake.llm.corpus import each, text_bytes
+from mandilake.llm.corpus import each, text_bytes, unpack, use_small_batches
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "\u2581"
@@ -150,21 +150,27 @@ def load_model(path: str | None = None) -> bytes:
     return model
 
 
-def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
+def encode_documents(docs: DataFrame, model: bytes, decode: bool = False) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` for the whole ``text`` of every row, repeated or not, without a shuffle.
 
-    A null or empty text has no ids.
+    With ``decode``, the same pass adds the text that the ids give back as ``decoded``. A null or empty text has no ids.
     """
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("token_ids array<int>, decoded string")
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(model)
         ids = [codec.encode(text.decode(errors="replace")) for text in each(texts)]
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)]), np.concatenate(ids))
+        lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)]), np.concatenate(ids))
+        decoded = pa.array([codec.decode(row) if decode else None for row in ids], pa.string())
+        return pa.StructArray.from_arrays([lists, decoded], ["token_ids", "decoded"])
 
-    # Otherwise each later use of the ids would encode the text again.
-    encoded = docs.withColumn("token_ids", encode.asNondeterministic()(text_bytes()))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    def outputs(found: Column) -> dict[str, Column]:
+        tokens = {"token_ids": found["token_ids"], "n_tokens": F.size(found["token_ids"]).cast("long")}
+        return tokens | {"decoded": found["decoded"]} if decode else tokens
+
+    use_small_batches(docs.sparkSession)
+    # Otherwise a later filter on the ids would encode every text a second time.
+    return unpack(docs, encode.asNondeterministic()(text_bytes()), outputs)
 
 
 def decoded_text(token_ids: Column | str, model: bytes) -> Column:

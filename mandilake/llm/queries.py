@@ -51,12 +51,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text they decode to."""
-    model = pieces.load_model()
-    return pieces.encode_documents(read_corpus_table(spark, data_dir, "documents"), model).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return pieces.encode_documents(docs, pieces.load_model(), decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(pieces.decoded_text("token_ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
