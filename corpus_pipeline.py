@@ -8,6 +8,7 @@ mix, which takes nothing from them. Repeated rows end at the near-duplicate stag
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mandilake.functions.logic import named
 from mandilake.llm import line_dedup, mixing, pieces, simhash, toxicity
 from mandilake.llm.corpus import read_corpus_table
 from mandilake.llm.queries import toxicity_training_labels
@@ -36,9 +37,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``round_trips``, which tells whether the ids decode to the very text."""
-    model = pieces.load_model()
-    restored = pieces.decoded_text("token_ids", model) == F.coalesce("text", F.lit(""))
-    return pieces.encode_documents(docs, model).withColumn("round_trips", restored)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    encoded = pieces.encode_documents(rows, pieces.load_model(), decode=True)
+    added = {"token_ids": F.col("token_ids"), "n_tokens": F.col("n_tokens")}
+    added["round_trips"] = F.col("decoded") == F.coalesce("text", F.lit(""))
+    row = F.col("row").dropFields(*added).alias("row")
+    return encoded.select(row, *named(added)).select("row.*", *added)
 
 
 STAGES = [
