@@ -3,11 +3,15 @@
 Identical vectors are reduced to one first. Every other vector joins its few nearest cells, so that a pair on either
 side of a border still meets, and a pair is counted in the first cell that it shares. Tasks report a count and one link
 per vector, never the pairs. With the square root of n cells, the work grows as n to the power 1.5.
+
+A crowd of near copies must neither be split among centres, which would lose its links, nor cost its square. So centres
+are kept more than twice the threshold's angle apart, and the vectors within half that angle of a centre are its core.
+By the triangle inequality, all of one core are linked and none of different cores are, so they need no products.
 """
 
 from dataclasses import dataclass
 from functools import partial
-from math import inf, isqrt, nan
+from math import inf, isqrt, nan, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +22,14 @@ from pyspark.sql import functions as F
 from mandilake.llm.corpus import annotate
 from mandilake.llm.tiles import Forest, compare_in_tiles
 from mandilake.operators.components import find_roots, with_component_minimum
+from mandilake.operators.reshape import splittable
 from mandilake.sources.scratch import materialize, stored_result
 
 PRODUCTS_AT_ONCE = 1 << 21
 
+# Room for the rounding of single-precision products with the centres.
+_SLACK = 1e-4
+
 
 @dataclass(frozen=True)
 class EmbeddingSettings:
@@ -38,6 +46,10 @@ class EmbeddingSettings:
     max_centre_values: int = 1 << 23
     block_rows: int = 2048
 
+    def __post_init__(self):
+        if not 0 < self.threshold <= 1:
+            raise ValueError("threshold must be above 0 and at most 1")
+
 
 def embedding_groups(vectors: DataFrame, settings: EmbeddingSettings = EmbeddingSettings()) -> DataFrame:
     """Add ``n_links``, ``component_id`` and ``kept`` to every row of ``vec_id``, ``embedding`` and ``label``.
@@ -77,13 +89,14 @@ def fit_centres(vectors: DataFrame, settings: EmbeddingSettings = EmbeddingSetti
     def direction(embeddings: pa.Array) -> pa.Array:
         return _as_lists(_directions(embeddings, width))
 
+    centres = _kept_apart(centres, settings.threshold)
     for _ in range(settings.iterations):
-        nearest = _nearest_cells(sample, centres, 1)[0]
+        nearest = _placement(sample, centres, 1, settings.threshold)["cells"][0]
         placed = sample.select(nearest.alias("cell"), direction("embedding").alias("unit"))
         sums = placed.select("cell", F.posexplode("unit")).groupBy("cell", "pos").sum("col").toArrow()
         cell, position, total = (column.to_numpy() for column in sums.columns)
         centres[cell, position] = total
-        centres = _normalised(centres)
+        centres = _kept_apart(_normalised(centres), settings.threshold)
     return centres
 
 
@@ -93,34 +106,62 @@ def _groups(vectors: DataFrame, settings: EmbeddingSettings) -> DataFrame:
     summary = [F.min("vec_id").alias("first_id"), F.count("*").alias("copies")]
     distinct = vectors.groupBy("key", "label", "embedding").agg(*summary)
     distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-    nearest = _nearest_cells(distinct, fit_centres(distinct, settings), settings.cells_per_vector)
+    placement = _placement(distinct, fit_centres(distinct, settings), settings.cells_per_vector, settings.threshold)
+    placed = materialize(distinct.select("node", "copies", "label", "embedding", placement.alias("placement")))
+    placed = placed.select("*", "placement.*").drop("placement")
+
     members = (
-        materialize(distinct.select("node", "copies", "label", "embedding", nearest.alias("cells")))
-        .withColumn("number", F.explode("cells"))
+        placed.withColumn("number", F.explode("cells"))
         .withColumn("cell", F.struct("number", "label", F.size("embedding").alias("width")))
         .drop("number", "label")
     )
-    compare = partial(_link_tile, settings.threshold)
-    found = materialize(compare_in_tiles(members, settings.block_rows, compare, "a long, b long, links long"))
+    compare, in_core = partial(_link_tile, settings.threshold), F.col("core") >= 0
+    compared = compare_in_tiles(members, settings.block_rows, compare, "a long, b long, links long", passive=in_core)
+    found = materialize(compared.unionByName(_core_links(placed.where(in_core))))
+
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     nodes = distinct.drop("label", "embedding").join(links, "node", "left")
     grouped = with_component_minimum(nodes, find_roots(found), "first_id", "component_id")
     return grouped.select("key", (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"), "component_id")
 
 
-def _nearest_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> Column:
+def _core_links(cores: DataFrame) -> DataFrame:
+    """Each vector ``a`` of a core with the first vector ``b`` of its label there, and its ``links`` to the others."""
+    totals = cores.groupBy("core", "label").agg(F.min("node").alias("b"), F.sum("copies").alias("total"))
+    return cores.join(splittable(totals), ["core", "label"]).selectExpr("node AS a", "b", "total - copies AS links")
+
+
+def _kept_apart(centres: np.ndarray, threshold: float) -> np.ndarray:
+    """The centres that have no earlier one within twice the threshold's angle."""
+    crowding = 2 * threshold**2 - 1 - _SLACK
+    blocks = _row_blocks(len(centres), len(centres))
+    first_near = np.concatenate([(centres[rows] @ centres.T >= crowding).argmax(axis=1) for rows in blocks] or [[]])
+    return centres[first_near == np.arange(len(centres))]
+
+
+def _placement(vectors: DataFrame, centres: np.ndarray, count: int, threshold: float) -> Column:
+    """A vector's ``count`` nearest ``cells``, and the one whose ``core`` it lies in, or -1."""
     shared = vectors.sparkSession.sparkContext.broadcast(centres.astype(np.float32))
-    cells, width = centres.shape
-    count = min(count, cells)
+    count, width = min(count, len(centres)), centres.shape[1]
+    core_cosine = sqrt((1 + threshold) / 2) + _SLACK
 
-    @F.arrow_udf("array<long>")
-    def nearest(embeddings: pa.Array) -> pa.Array:
+    @F.arrow_udf("cells array<long>, core long")
+    def place(embeddings: pa.Array) -> pa.Array:
         units = _directions(embeddings, width).astype(np.float32)
-        blocks = np.array_split(units, len(units) * cells // PRODUCTS_AT_ONCE + 1)
-        ranked = (np.argpartition(block @ shared.value.T, -count, axis=1) for block in blocks)
-        return _as_lists(np.concatenate([order[:, -count:].copy() for order in ranked]))
+        cells, core = np.empty((len(units), count), np.int64), np.empty(len(units), np.int64)
+        for rows in _row_blocks(len(units), len(shared.value)):
+            cosines = units[rows] @ shared.value.T
+            cells[rows] = np.argpartition(cosines, -count, axis=1)[:, -count:]
+            core[rows] = np.where(cosines.max(axis=1) >= core_cosine, cosines.argmax(axis=1), -1)
+        core[pc.list_value_length(embeddings).to_numpy() != width] = -1
+        return pa.StructArray.from_arrays([_as_lists(cells), core], ["cells", "core"])
+
+    return place("embedding")
+
 
-    return nearest("embedding")
+def _row_blocks(rows: int, products_per_row: int) -> list[np.ndarray]:
+    step = max(1, PRODUCTS_AT_ONCE // max(products_per_row, 1))
+    return [np.arange(start, min(start + step, rows)) for start in range(0, rows, step)]
 
 
 def _link_tile(threshold: float, left: pa.Table, right: pa.Table) -> pa.Table:
@@ -129,16 +170,16 @@ def _link_tile(threshold: float, left: pa.Table, right: pa.Table) -> pa.Table:
     cell = tile["cell"][0].as_py()
     units = _directions(tile["embedding"].combine_chunks(), cell["width"])
     cells = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(tile), -1)
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    nodes, copies, core = (tile[name].to_numpy() for name in ("node", "copies", "core"))
     forest, links = Forest(len(tile)), np.zeros(len(tile), np.int64)
     right_start = len(tile) - len(right)
-    for rows in np.array_split(np.arange(len(left)), len(left) * cells.size // PRODUCTS_AT_ONCE + 1):
+    for rows in _row_blocks(len(left), cells.size):
         one, other = np.nonzero(units[rows] @ units[right_start:].T >= threshold)
         one, other = rows[one], other + right_start
-        met_before = np.zeros(len(one), bool)
+        counted = (core[one] >= 0) & (core[other] >= 0)
         for earlier in cells[one].T:
-            met_before |= (earlier < cell["number"]) & (cells[other] == earlier[:, None]).any(axis=1)
-        new = (one < other) & ~met_before
+            counted |= (earlier < cell["number"]) & (cells[other] == earlier[:, None]).any(axis=1)
+        new = (one < other) & ~counted
         one, other = one[new], other[new]
         np.add.at(links, one, copies[other])
         np.add.at(links, other, copies[one])

@@ -5,7 +5,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mandilake.session import task_count
@@ -13,22 +13,31 @@ from mandilake.sources.scratch import materialize
 
 
 def compare_in_tiles(
-    members: DataFrame, block_rows: int, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    members: DataFrame,
+    block_rows: int,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    passive: Column | None = None,
 ) -> DataFrame:
     """Call ``compare`` so that every two ``members`` with the same ``cell`` face each other exactly once.
 
-    A cell is dealt by its members' ``node`` into blocks of about ``block_rows`` at most, and each pair of blocks is
-    a tile of its own. Where a block faces itself, ``compare`` gets the same object twice.
+    A crowded cell is dealt by its members' ``node`` into blocks of about ``block_rows`` at most, and each pair of
+    blocks is a tile of its own. Where a block faces itself, ``compare`` gets the same object twice. Members that are
+    ``passive`` need not face each other, and in a crowded cell they do not.
     """
-    blocks_needed = F.ceil(F.count("*") / block_rows).alias("blocks")
-    crowded = materialize(members.groupBy("cell").agg(blocks_needed).where("blocks > 1").hint("rebalance"))
-    blocks = F.coalesce("blocks", F.lit(1))
+    passive = F.lit(False) if passive is None else passive
+    counts = members.groupBy("cell").agg(F.count_if(~passive).alias("active"), F.count_if(passive).alias("idle"))
+    crowded = counts.where(F.col("active") + F.col("idle") > block_rows).select(
+        "cell", *[F.ceil(F.col(kind) / block_rows).alias(f"{kind}_blocks") for kind in ("active", "idle")]
+    )
+    active, idle, lot = F.greatest("active_blocks", F.lit(1)), F.zeroifnull("idle_blocks"), F.xxhash64("node")
+    set_apart = passive & (idle > 0)
     dealt = (
-        members.join(crowded, "cell", "left")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        members.join(materialize(crowded.hint("rebalance")), "cell", "left")
+        .withColumn("block", F.when(set_apart, active + F.pmod(lot, idle)).otherwise(F.pmod(lot, active)))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.when(set_apart, active).otherwise(active + idle) - 1)))
         .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
-        .drop("blocks", "facing")
+        .drop("active_blocks", "idle_blocks", "facing")
     )
 
     def compare_tile(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:

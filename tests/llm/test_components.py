@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from mandilake.llm.tiles import Forest, compare_in_tiles
 from mandilake.operators.components import find_roots
@@ -26,7 +27,8 @@ def test_a_forest_unites_links_given_in_several_calls():
     assert forest.root.tolist() == group_numbers(300, links.tolist())
 
 
-def test_a_crowded_cell_is_split_and_each_pair_still_meets_once(spark):
+@pytest.mark.parametrize("first_passive", [100, 20])
+def test_a_crowded_cell_is_split_and_each_needed_pair_meets_once(spark, first_passive):
     def list_pairs(left, right):
         one, other = left["node"].to_pylist(), right["node"].to_pylist()
         pairs = [sorted(pair) for pair in (combinations(one, 2) if left is right else product(one, other))]
@@ -34,6 +36,8 @@ def test_a_crowded_cell_is_split_and_each_pair_still_meets_once(spark):
         return pa.table({"pair": pa.array(pairs, pa.list_(pa.int64())), "block": sizes})
 
     members = table(spark, [(min(node, 3), node) for node in range(63)], cell=pa.int64(), node=pa.int64())
-    met = compare_in_tiles(members.select("cell", "node"), 10, list_pairs, "pair array<long>, block long").collect()
-    assert sorted(tuple(row.pair) for row in met) == list(combinations(range(3, 63), 2))
+    members, passive = members.select("cell", "node"), members.node >= first_passive
+    met = compare_in_tiles(members, 10, list_pairs, "pair array<long>, block long", passive).collect()
+    needed = [pair for pair in combinations(range(3, 63), 2) if pair[0] < first_passive]
+    assert sorted(tuple(row.pair) for row in met) == needed
     assert max(row.block for row in met) <= 20

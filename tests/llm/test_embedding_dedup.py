@@ -30,6 +30,17 @@ def test_recall_near_the_threshold_and_exact_counts_in_a_crowd(spark):
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_a_crowd_of_half_the_rows_with_a_fringe_loses_no_link(spark):
+    random = np.random.default_rng(1)
+    crowd = random.normal(size=64) + random.normal(size=(1000, 64)) * random.uniform(0.01, 0.2, (1000, 1))
+    points = np.float32([*crowd, *random.normal(size=(1000, 64))])
+    labels = np.arange(2000) % 2
+    units = points / np.linalg.norm(np.float64(points), axis=1, keepdims=True)
+    rows = list(zip(range(2000), points.tolist(), labels.tolist()))
+    found = embedding_groups(vectors(spark, rows), EmbeddingSettings(block_rows=100)).orderBy("vec_id").toPandas()
+    assert (found.n_links == ((units @ units.T >= 0.98) & (labels[:, None] == labels)).sum(axis=1) - 1).all()
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0], [-inf, 1.0]]
     rows = [(100 + number, values, 1) for number, values in enumerate(unusable * 2)]
