@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mandilake.llm.corpus import annotate, unpack
-from mandilake.operators.reshape import stack
+from mandilake.operators.reshape import splittable, stack
 from mandilake.sources.scratch import materialize, stored_result
 
 ALLOW, BLOCK = "allow", "block"
@@ -141,7 +141,7 @@ def _propagate(seeds: DataFrame, edges: DataFrame, settings: ReputationSettings)
         edges.select(F.lit(BLOCK), "target", "host")
     )
     shares = routes.groupBy("flow", "host").agg((settings.damping / F.count("*")).alias("share"))
-    routes = materialize(routes.join(shares, ["flow", "host"]))
+    routes = materialize(routes.join(splittable(shares), ["flow", "host"]))
     waves = [seeds.select("flow", "host", F.lit(1.0).alias("weight"))]
     for _ in range(ceil(log(settings.tolerance) / log(settings.damping))):
         passed_on = waves[-1].join(routes, ["flow", "host"]).groupBy("flow", F.col("target").alias("host"))
