@@ -2,6 +2,7 @@
 
 from hashlib import sha256
 from pathlib import Path
+from zlib import crc32
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from mandilake.llm import queries
+from mandilake.llm.__main__ import COMMANDS, main
 from mandilake.llm.corpus import read_corpus_table
 from mandilake.llm.pieces import load_model
 from mandilake.sources.scratch import materialize
@@ -71,22 +73,21 @@ def test_personal_data_digests_and_clean_documents(spark, small_data, texts):
         assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(base) and bool(row.spans) == bool(base)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.embedding_components,
-        queries.source_mix,
-        queries.piece_round_trip,
-        queries.simhash_components,
-        queries.toxicity_scores,
-        queries.personal_data_spans,
-        queries.deduplicated_lines,
-        queries.repeated_passages,
-        queries.quality_verdicts,
-        queries.url_verdicts,
-        corpus_pipeline.run,
-    ],
-)
+def test_the_command_line_writes_a_whole_result(spark, small_data, tmp_path):
+    main(["url-verdicts", small_data, str(tmp_path / "verdicts")])
+    assert len(pq.read_table(tmp_path / "verdicts")) == read_corpus_table(spark, small_data, "pages").count()
+
+
+def test_toxicity_on_the_held_out_quarter_whose_labels_never_reach_the_model(spark, medium_data):
+    scored = queries.toxicity_scores(spark, medium_data)
+    assert all(row.held_out == (crc32(b"%d" % row.doc_id) % 4 == 2) for row in scored.collect())
+    held_out = scored.where("held_out")
+    assert held_out.join(queries.toxicity_training_labels(spark, medium_data), "doc_id").isEmpty()
+    tested = held_out.join(read_corpus_table(spark, medium_data, "labels"), "doc_id").toPandas()
+    assert tested.predicted[tested.toxic == 1].mean() >= 0.8 and tested.predicted[tested.toxic == 0].mean() <= 0.03
+
+
+@pytest.mark.parametrize("query", [*COMMANDS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 
