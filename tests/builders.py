@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,6 +20,8 @@ DAY = date(2025, 6, 15)
 NOON = datetime(2026, 4, 1, 12)
 STAMPS = {"created_at": datetime(2025, 1, 1), "updated_at": datetime(2025, 1, 1)}
 
+_inventory_ids = count(1)
+
 
 def purchase(**changes) -> dict:
     return {
@@ -61,7 +64,7 @@ def product(product_id="P1", **changes) -> dict:
 
 
 def snapshot(product_id="P1", stock=80, snapshot_date=DAY) -> dict:
-    return {"product_id": product_id, "snapshot_date": snapshot_date, "stock": stock}
+    return {"inventory_id": next(_inventory_ids), "product_id": product_id, "snapshot_date": snapshot_date, "stock": stock}
 
 
 def order(order_id=1, **changes) -> dict:
