@@ -129,11 +129,11 @@ def _band_buckets(distinct: DataFrame, settings: LineSettings) -> DataFrame:
     the rest are discarded before they reach the aggregation. A bin that none of those hits is null.
     """
     bins = settings.bands * settings.band_rows
-    darts_per_shingle = DARTS_PER_BIN * bins / ((_last_start(F.col("chars"), settings) - 1) / _CHAR_BYTES + 1)
+    darts_per_shingle = DARTS_PER_BIN * bins / F.col("shingles")
     throw = F.xxhash64(F.col("dart") + settings.seed, _shingle(F.col("chars"), F.col("start"), settings))
     rank = F.shiftrightunsigned(throw, 64 - _RANK_BITS)
     contenders = (
-        distinct.select("node", _fixed_width("line").alias("chars"))
+        distinct.select("node", _fixed_width("line").alias("chars"), _shingle_count(settings).alias("shingles"))
         .withColumn("dart", F.explode(F.sequence(F.lit(0), F.ceil(darts_per_shingle).cast("int") - 1)))
         .withColumn("cutoff", ((darts_per_shingle - F.col("dart")) * 2**_RANK_BITS).cast("long"))
         .withColumn("start", F.explode(_starts(F.col("chars"), settings)))
@@ -156,6 +156,14 @@ def _band_buckets(distinct: DataFrame, settings: LineSettings) -> DataFrame:
     return banded.withColumn("bucket", bucket).groupBy("node").agg(F.array(*buckets).alias("buckets"))
 
 
+def _shingle_count(settings: LineSettings) -> Column:
+    """About the number of distinct shingles in ``line``: its length, unless its middle repeats something before it."""
+    encoded, half = F.col("line").cast("binary"), F.shiftright(F.octet_length("line"), 1)
+    first_half, middle = F.substring(encoded, 1, half), F.substring(encoded, half + 1, 2 * settings.shingle_chars)
+    places = F.greatest(F.length("line") - settings.shingle_chars + 1, F.lit(1))
+    return F.when(F.contains(first_half, middle), F.size(_shingle_set("line", settings))).otherwise(places)
+
+
 def _similar_groups(candidates: DataFrame, repeated: DataFrame, settings: LineSettings) -> DataFrame:
     """The union-find roots of the candidate lines under all verified links."""
     texts = candidates.select("node", "line")
@@ -230,12 +238,9 @@ def _fixed_width(line: str) -> Column:
     return F.encode(F.make_valid_utf8(line), "UTF-16LE")
 
 
-def _last_start(chars: Column, settings: LineSettings) -> Column:
-    return F.greatest(F.length(chars) - settings.shingle_chars * _CHAR_BYTES + 1, F.lit(1))
-
-
 def _starts(chars: Column, settings: LineSettings) -> Column:
-    return F.sequence(F.lit(1), _last_start(chars, settings), F.lit(_CHAR_BYTES))
+    last = F.greatest(F.length(chars) - settings.shingle_chars * _CHAR_BYTES + 1, F.lit(1))
+    return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
 
 
 def _shingle(chars: Column, start: Column, settings: LineSettings) -> Column:

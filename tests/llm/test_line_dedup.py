@@ -32,6 +32,7 @@ def test_crowds_chains_and_shared_passages_give_the_groups_of_all_pairs(spark):
         chain.append(edited(random, chain[-1]))
     lines = [edited(random, crowd, random.randint(0, 2)) for _ in range(90)] + chain + ["", " ", "ok", "ok", "no"] * 2
     lines += [f"{prose(random, random.randint(1, 12))} {passage}" for _ in range(40)]
+    lines += [phrase * times for phrase in ("ha ", "=", "buy it now! ") for times in (150, 170)]
     random.shuffle(lines)
     texts = ["\n".join(lines[at : at + 4]) for at in range(0, len(lines), 4)]
     # With this many bands, a missed pair would be the fault of the bucket search and not of chance.
