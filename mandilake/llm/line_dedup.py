@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from mandilake.llm.corpus import WORD, annotate, document_key
 from mandilake.operators.components import find_roots, with_root
+from mandilake.operators.reshape import splittable
 from mandilake.session import task_count
 from mandilake.sources.scratch import materialize, stored_result
 
@@ -99,9 +100,9 @@ def _removed_lines(docs: DataFrame, settings: LineSettings) -> DataFrame:
     roots = _similar_groups(_candidates(lines, settings), repeated, settings)
 
     involved = repeated.select("node").union(roots.select("node")).union(roots.select("root")).distinct()
-    rivals = places.join(with_root(involved, roots), "node")
+    rivals = places.join(splittable(with_root(involved, roots)), "node")
     rivals = materialize(rivals.select("root", F.struct("id", "version", "line_no").alias("place")))
-    keepers = materialize(rivals.groupBy("root").agg(F.min("place").alias("keeper")))
+    keepers = splittable(rivals.groupBy("root").agg(F.min("place").alias("keeper")))
     return (
         rivals.join(keepers, "root")
         .where("place != keeper")
@@ -116,7 +117,7 @@ def _candidates(lines: DataFrame, settings: LineSettings) -> DataFrame:
     # Both readers of the buckets share this small shuffle, so the signatures are computed once.
     signed = _band_buckets(distinct, settings).repartition(F.xxhash64("node"))
     members = signed.select("node", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").count().where("count > 1")
+    shared = splittable(members.groupBy("bucket").count().where("count > 1"))
     listed = members.join(shared, "bucket").groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
     return materialize(distinct.join(listed, "node"))
 
@@ -170,7 +171,7 @@ def _similar_groups(candidates: DataFrame, repeated: DataFrame, settings: LineSe
     standing = F.struct(F.zeroifnull("copies"), -F.length("line"), "node").alias("standing")
     members = candidates.join(repeated, "node", "left").select("node", standing, "buckets")
     members = materialize(members).select("node", "standing", F.explode("buckets").alias("bucket"))
-    pivots = materialize(members.groupBy("bucket").agg(F.max("standing")["node"].alias("pivot")))
+    pivots = splittable(members.groupBy("bucket").agg(F.max("standing")["node"].alias("pivot")))
     others = materialize(members.drop("standing").join(pivots, "bucket").where("node != pivot"))
     roots = find_roots(_verified(_pairs(others, "node", "pivot"), texts, settings))
 
@@ -187,7 +188,7 @@ def _undecided_pairs(members: DataFrame, texts: DataFrame, settings: LineSetting
     sizes = members.groupBy("bucket", "root").count()
     largest = F.max(F.struct("count", "root"))["root"].alias("largest")
     divided = sizes.groupBy("bucket").agg(largest, F.count("*").alias("groups")).where("groups > 1")
-    members = materialize(members.join(divided.drop("groups"), "bucket"))
+    members = materialize(members.join(splittable(divided.drop("groups")), "bucket"))
     bitmaps = materialize(_parity_bitmaps(texts.join(members, "node", "left_semi"), settings))
     members = members.join(bitmaps, "node")
     one, other = members.where("root != largest").alias("one"), members.alias("other")
