@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mandilake.llm.corpus import WORD, document_key
 from mandilake.operators.ordering import with_running_totals
 from mandilake.operators.reshape import with_summary
+from mandilake.session import task_count
 from mandilake.sources.scratch import materialize
 
 SHUFFLE_STEPS = 32
@@ -170,7 +171,8 @@ def _slots(sources: DataFrame, settings: MixSettings) -> DataFrame:
         _quotient(count.cast("decimal(19,0)") * F.col("quota"), F.col("all_draws"))
         for count in (F.col("so_far") - F.col("draws"), F.col("so_far"))
     )
-    turns = draws.join(giving, "rank").where(end > first).withColumn("turn", F.explode(F.sequence(first, end - 1)))
+    by_shard = draws.join(giving, "rank").where(end > first).repartition(task_count(sources.sparkSession), "shard")
+    turns = by_shard.withColumn("turn", F.explode(F.sequence(first, end - 1)))
 
     # A stream's short last block keeps the last place of each epoch.
     full_blocks = _quotient(size, block_size)
