@@ -64,7 +64,8 @@ def product(product_id="P1", **changes) -> dict:
 
 
 def snapshot(product_id="P1", stock=80, snapshot_date=DAY) -> dict:
-    return {"inventory_id": next(_inventory_ids), "product_id": product_id, "snapshot_date": snapshot_date, "stock": stock}
+    counted = {"product_id": product_id, "snapshot_date": snapshot_date, "stock": stock}
+    return {"inventory_id": next(_inventory_ids)} | counted
 
 
 def order(order_id=1, **changes) -> dict:
