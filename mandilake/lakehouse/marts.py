@@ -71,8 +71,11 @@ def sales_daily(orders: DataFrame) -> DataFrame:
     return daily.withColumn("aov", ratio("revenue", "orders"))
 
 
-def customer_360(shop: Shop) -> DataFrame:
-    """Every customer's lifetime figures. Revenue is null for a customer who never bought a line."""
+def customer_360(shop: Shop, earlier: DataFrame | None = None) -> DataFrame:
+    """Every customer's lifetime figures. Revenue is null for a customer who never bought a line.
+
+    ``earlier`` is this mart over other orders than those of ``shop``, and is added to their figures.
+    """
     lifetime = (
         with_line_totals(shop.orders, shop.order_items, "left")
         .groupBy("customer_id")
@@ -83,6 +86,17 @@ def customer_360(shop: Shop) -> DataFrame:
             F.count_if(has_status(RETURNED)).alias("lifetime_returns"),
         )
     )
+    if earlier is not None:
+        lifetime = (
+            lifetime.unionByName(earlier.select(*lifetime.columns))
+            .groupBy("customer_id")
+            .agg(
+                F.sum("lifetime_orders").alias("lifetime_orders"),
+                total("lifetime_revenue").alias("lifetime_revenue"),
+                F.max("last_order_date").alias("last_order_date"),
+                F.sum("lifetime_returns").alias("lifetime_returns"),
+            )
+        )
     return dim_customer(shop).join(lifetime, "customer_id", "left").fillna(0, ["lifetime_orders", "lifetime_returns"])
 
 

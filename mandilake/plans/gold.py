@@ -1,15 +1,20 @@
-"""Building Gold from the entity tables."""
+"""Building Gold from the entity tables, either whole or only where new orders change it."""
+
+from datetime import date
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mandilake.business import DEFAULT_POLICY, Policy
+from mandilake.functions.dates import month_start
 from mandilake.functions.money import MONEY, or_zero, total
 from mandilake.lakehouse import marts
 from mandilake.operators.reshape import stack
 from mandilake.sources import layout
+from mandilake.sources.scratch import materialize
 from mandilake.sources.tables import Shop
-from mandilake.sources.warehouse import Warehouse
+from mandilake.sources.warehouse import Table, Transaction, Warehouse, by_parent
 
 # Each Gold table with the column that holds its revenue, if it has one.
 REVENUE_COLUMNS = {
@@ -23,36 +28,36 @@ REVENUE_COLUMNS = {
 }
 
 
-def rebuild(warehouse: Warehouse, silver: Shop, policy: Policy = DEFAULT_POLICY) -> None:
-    """Replace the four marts and the three dimensions, all in one step."""
+def update_from_silver(warehouse: Warehouse, incremental: bool = False, policy: Policy = DEFAULT_POLICY) -> None:
+    """Bring Gold up to date with the stored Silver tables, by a rebuild or, if ``incremental``, from their new orders.
+
+    Both ways give the same tables. Gold is rebuilt after all if Silver was rebuilt since, which numbers the orders
+    anew, or if the policy has changed.
+    """
+    silver = layout.stored_shop(warehouse, layout.SILVER)
+    before = warehouse.bookmark(layout.GOLD_PROGRESS)
+    progress = {"next_order_id": warehouse.next_id(layout.SILVER["orders"], "order_id"), "policy": repr(policy)}
     with warehouse.transaction() as transaction:
-        transaction.replace(layout.FACT_SALES, marts.fact_sales(silver, policy))
-        transaction.replace(layout.CUSTOMER_360, marts.customer_360(silver))
-        transaction.replace(layout.INVENTORY_KPIS, marts.inventory_kpis(silver, policy))
-        transaction.replace(layout.DIM_CUSTOMER, marts.dim_customer(silver))
-        transaction.replace(layout.DIM_PRODUCT, marts.dim_product(silver))
-        transaction.replace(layout.DIM_DATE, marts.dim_date(warehouse.spark, policy))
+        if not (incremental and before and before["policy"] == progress["policy"]):
+            _write_all(transaction, silver, policy)
+        elif before != progress:
+            _write_changes(warehouse, transaction, silver, before["next_order_id"], policy)
+        transaction.save_bookmark(layout.GOLD_PROGRESS, progress)
 
-        # Reading the fact back costs one narrow shuffle, where starting from Silver would repeat both of its joins.
-        fact = transaction.read(layout.FACT_SALES)
-        orders = fact.groupBy("order_id", "order_date", "delivery_status").agg(*marts.line_totals())
-        transaction.replace(layout.SALES_DAILY, marts.sales_daily(orders))
+
+def rebuild(warehouse: Warehouse, shop: Shop, policy: Policy = DEFAULT_POLICY) -> None:
+    """Replace the four marts and the three dimensions with those of any entity tables, all in one step."""
+    with warehouse.transaction() as transaction:
+        _write_all(transaction, shop, policy)
+        transaction.save_bookmark(layout.GOLD_PROGRESS, {})
 
 
 def expose(warehouse: Warehouse, schema: str) -> None:
     """Point a catalog view at each current Gold table, so that dashboards can query ``<schema>.sales_daily``."""
-
-    def quoted(*parts: str) -> str:
-        return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
-
-    warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(*schema.split('.'))}")
+    warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(*schema.split('.'))}")
     for table in REVENUE_COLUMNS:
-        view, files = quoted(*schema.split("."), table.name), quoted("parquet", warehouse.location(table))
-        if warehouse.read(table).isEmpty():
-            # An empty partitioned table has no file to take the columns from.
-            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in warehouse.read(table).dtypes)
-            files = f"(SELECT {nulls} LIMIT 0)"
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {files}")
+        view = _quoted(*schema.split("."), table.name)
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select_files(warehouse, table)}")
 
 
 def summary(warehouse: Warehouse) -> DataFrame:
@@ -65,3 +70,81 @@ def summary(warehouse: Warehouse) -> DataFrame:
         )
         for table, column in REVENUE_COLUMNS.items()
     )
+
+
+def _write_all(transaction: Transaction, silver: Shop, policy: Policy) -> None:
+    transaction.replace(layout.FACT_SALES, marts.fact_sales(silver, policy))
+    transaction.replace(layout.CUSTOMER_360, marts.customer_360(silver))
+    transaction.replace(layout.INVENTORY_KPIS, marts.inventory_kpis(silver, policy))
+    transaction.replace(layout.DIM_CUSTOMER, marts.dim_customer(silver))
+    transaction.replace(layout.DIM_PRODUCT, marts.dim_product(silver))
+    transaction.replace(layout.DIM_DATE, marts.dim_date(silver.orders.sparkSession, policy))
+    transaction.replace(layout.SALES_DAILY, _daily(transaction.read(layout.FACT_SALES)))
+
+
+def _write_changes(warehouse: Warehouse, transaction: Transaction, silver: Shop, first_id: int, policy: Policy) -> None:
+    """Fold in the orders from ``first_id`` on, of which there is at least one."""
+    new = _with_orders(silver, silver.orders, first_id)
+    months = _touched_months(warehouse, new)
+    orders = silver.orders.where((F.col("order_date") >= min(months)) & month_start("order_date").isin(months))
+    touched = _with_orders(silver, orders, orders.agg(F.min("order_id")).first()[0])
+    transaction.replace_partitions(layout.FACT_SALES, marts.fact_sales(touched, policy))
+    transaction.replace(layout.CUSTOMER_360, marts.customer_360(new, warehouse.read(layout.CUSTOMER_360)))
+    transaction.replace(layout.DIM_CUSTOMER, marts.dim_customer(silver))
+    transaction.replace(layout.DIM_PRODUCT, marts.dim_product(silver))
+
+    # A purchase reports the stock of its own day, so no count before the touched months has changed.
+    is_recent = F.col("snapshot_date") >= min(months)
+    latest = warehouse.read(layout.INVENTORY_KPIS).selectExpr(
+        "product_id", "latest_snapshot_date AS snapshot_date", "latest_stock AS stock"
+    )
+    counts = stack([latest.where(~is_recent), silver.inventory.where(is_recent).select(*latest.columns)])
+    stocked = Shop.of(products=silver.products, inventory=counts)
+    transaction.replace(layout.INVENTORY_KPIS, marts.inventory_kpis(stocked, policy))
+
+    other_days = warehouse.read(layout.SALES_DAILY).where(~month_start("order_date").isin(months))
+    fact = transaction.read(layout.FACT_SALES).where(F.col("order_month").isin(months))
+    transaction.replace(layout.SALES_DAILY, stack([other_days, _daily(fact)]))
+
+
+def _with_orders(silver: Shop, orders: DataFrame, first_id: int) -> Shop:
+    """``silver`` with only these ``orders`` from ``first_id`` on. The bound lets the scans skip older files."""
+    from_first = F.col("order_id") >= first_id
+    narrowed = {"orders": orders.where(from_first), "order_items": silver.order_items.where(from_first)}
+    return Shop.of(customers=silver.customers, products=silver.products, **narrowed)
+
+
+def _touched_months(warehouse: Warehouse, new: Shop) -> list[date]:
+    """The months that gain an order, or that sold a product whose description in the fact is out of date."""
+    description = F.struct("category", "subcategory", "brand")
+    before = warehouse.read(layout.DIM_PRODUCT).select("product_id", description.alias("before"))
+    changed = new.products.join(before, "product_id").where(description != F.col("before"))
+    outdated = warehouse.read(layout.FACT_SALES).join(materialize(changed.select("product_id")), "product_id", "semi")
+    months = new.orders.select(month_start("order_date")).union(outdated.select("order_month"))
+    return [month for (month,) in months.distinct().collect()]
+
+
+def _daily(fact: DataFrame) -> DataFrame:
+    """Reading the fact back costs one narrow shuffle, where starting from Silver would repeat both of its joins."""
+    return marts.sales_daily(fact.groupBy("order_id", "order_date", "delivery_status").agg(*marts.line_totals()))
+
+
+def _select_files(warehouse: Warehouse, table: Table) -> str:
+    """A SQL query that reads the table straight from its current files."""
+    rows, folders = warehouse.read(table), warehouse.locations(table)
+    if rows.isEmpty():
+        # An empty partitioned table has no file to take the columns from.
+        return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in rows.dtypes)} LIMIT 0"
+    if f"/{table.partition_by}=" not in folders[0]:
+        return f"SELECT * FROM {_quoted('parquet', folders[0])}"
+
+    def current_partitions(write: str, partitions: list[str]) -> str:
+        values = ", ".join(repr(path.rpartition("=")[2]) for path in partitions)
+        value = f"coalesce(string({table.partition_by}), '__HIVE_DEFAULT_PARTITION__')"
+        return f"SELECT * FROM {_quoted('parquet', write)} WHERE {value} IN ({values})"
+
+    return " UNION ALL ".join(starmap(current_partitions, by_parent(folders).items()))
+
+
+def _quoted(*parts: str) -> str:
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)

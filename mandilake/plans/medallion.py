@@ -29,14 +29,14 @@ def refresh(
     incremental: bool = False,
     strict: bool = False,
 ) -> None:
-    """Load the new files in ``folder`` into Bronze, update Silver and, if it passes the gate, rebuild Gold.
+    """Load the new files in ``folder`` into Bronze, update Silver and, if it passes the gate, Gold.
 
     Each layer is published in one step and is a function of the layer before, so after a stop at any point the job
-    is simply run again.
+    is simply run again. If ``incremental``, Silver merges the new rows and Gold rewrites the months that they touch.
     """
     bronze.load_files(warehouse, folder)
     silver.update_from_bronze(warehouse, incremental, policy)
-    promote(warehouse, expected_revenue, policy, strict=strict)
+    promote(warehouse, expected_revenue, policy, incremental=incremental, strict=strict)
 
 
 def promote(
@@ -44,9 +44,10 @@ def promote(
     expected_revenue: Decimal | None = None,
     policy: Policy = DEFAULT_POLICY,
     *,
+    incremental: bool = False,
     strict: bool = False,
 ) -> None:
-    """Rebuild Gold from the stored Silver tables. If they fail the gate, raise and leave Gold as it is.
+    """Update Gold from the stored Silver tables. If they fail the gate, raise and leave Gold as it is.
 
     Without ``expected_revenue``, Silver must hold the revenue of the valid feed rows that it was built from. If
     ``strict``, the uncleaned feed has to pass the gate too, so that a single quarantined row blocks Gold.
@@ -59,8 +60,8 @@ def promote(
     # The quarantine keeps rows as they arrived, so it shows which columns the feed had.
     feed_columns = warehouse.read(QUARANTINE).columns
     gate.enforce(gate.check_silver(entities, feed_columns, expected_revenue, policy))
-    gold.rebuild(warehouse, entities, policy)
-    log.info("Gold is rebuilt in %s", warehouse.root)
+    gold.update_from_silver(warehouse, incremental, policy)
+    log.info("Gold is up to date in %s", warehouse.root)
 
 
 def reconcile(warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> DataFrame:

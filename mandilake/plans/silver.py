@@ -12,7 +12,7 @@ from mandilake.functions.money import or_zero, total
 from mandilake.lakehouse import entities
 from mandilake.lakehouse.staging import screen
 from mandilake.quality.rules import purchase_rules
-from mandilake.sources.layout import BRONZE_PURCHASES, CUSTOMER_CITIES, QUARANTINE, SILVER, SILVER_LOADS
+from mandilake.sources.layout import BRONZE_PURCHASES, CUSTOMER_CITIES, GOLD_PROGRESS, QUARANTINE, SILVER, SILVER_LOADS
 from mandilake.sources.scratch import materialize
 from mandilake.sources.warehouse import Transaction, Warehouse
 
@@ -61,6 +61,7 @@ def replace_orders(transaction: Transaction, purchases: DataFrame) -> DataFrame:
     orders, lines = entities.split_orders(numbered)
     transaction.replace(SILVER["orders"], orders)
     transaction.replace(SILVER["order_items"], lines)
+    transaction.save_bookmark(GOLD_PROGRESS, {})
     return numbered
 
 

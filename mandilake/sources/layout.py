@@ -28,7 +28,7 @@ CUSTOMER_CITIES = Table("silver", "customer_cities", ("customer_id", "city"))
 SILVER_LOADS = Table("silver", "loads")
 
 # Gold: the star schema, the serving marts and model output.
-FACT_SALES = Table("gold", "fact_sales", partition_by=("order_month",))
+FACT_SALES = Table("gold", "fact_sales", partition_by="order_month")
 DIM_CUSTOMER = Table("gold", "dim_customer")
 DIM_PRODUCT = Table("gold", "dim_product")
 DIM_DATE = Table("gold", "dim_date")
@@ -40,6 +40,9 @@ CHURN_SCORES = Table("gold", "churn_scores")
 REVENUE_FORECASTS = Table("gold", "revenue_forecasts")
 SELLER_FORECASTS = Table("gold", "seller_forecasts")
 
+# The bookmark that says how many of Silver's orders Gold holds. It is empty where Gold has to be built anew.
+GOLD_PROGRESS = "gold"
+
 # Core: the operational tables, the steps by which a seed file reaches them, and the record of their changes.
 CORE = {name: Table("core", name, ENTITY_KEYS[name], key_range=ENTITY_RANGES.get(name)) for name in ENTITIES}
 SEED_RAW = Table("seed", "raw")

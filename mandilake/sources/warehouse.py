@@ -9,6 +9,7 @@ any number of jobs may append to it.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -38,14 +39,14 @@ _Change = Callable[[dict | None], dict]
 class Table:
     """A table's place in the warehouse, and the key that upserts match on.
 
-    ``partition_by`` names columns that readers prune by. ``key_range`` is a SQL expression over the key that gives
+    ``partition_by`` names a column that readers prune by. ``key_range`` is a SQL expression over the key that gives
     each row an integer; rows with the same one share a folder, and an upsert rewrites only the folders it touches.
     """
 
     layer: str
     name: str
     key: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
+    partition_by: str | None = None
     key_range: str | None = None
 
     def __str__(self) -> str:
@@ -105,12 +106,10 @@ class Warehouse:
         for name, entry in self._manifest()["tables"].items():
             self._rows(name, entry).createOrReplaceTempView(name.replace(".", "_"))
 
-    def location(self, table: Table) -> str:
-        """The current folder of a table that is only ever replaced, for readers that know nothing of manifests."""
-        entry = self._manifest()["tables"].get(str(table))
-        if len(self._paths(entry)) != 1:
-            raise ValueError(f"{table} does not lie in a single folder")
-        return SharedPath(self.spark, self._paths(entry)[0]).canonical()
+    def locations(self, table: Table) -> list[str]:
+        """The table's current folders, one per partition if it has any, for readers that know nothing of manifests."""
+        paths = self._paths(self._manifest()["tables"].get(str(table)))
+        return [SharedPath(self.spark, path).canonical() for path in paths]
 
     def folders_in_use(self) -> list[str]:
         """The folders that current tables read. A retention job may remove the other folders below ``tables``."""
@@ -122,8 +121,7 @@ class Warehouse:
 
         Those are for a retention job to remove. DataFrames read before the purge may fail after it.
         """
-        current = self._paths(self._manifest()["tables"].get(str(table)))
-        in_use = {SharedPath(self.spark, path.partition(f"/{_RANGE}=")[0]).canonical() for path in current}
+        in_use = {path.partition(f"/{table.partition_by or _RANGE}=")[0] for path in self.locations(table)}
         for folder in self._written.get(table, []):
             if folder.canonical() not in in_use:
                 folder.remove()
@@ -152,7 +150,11 @@ class Warehouse:
         schema = StructType.fromJson(entry["schema"])
         if not self._paths(entry):
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*self._paths(entry)).select(*schema.names)
+        if not entry.get("partitioned"):
+            return self.spark.read.schema(schema).parquet(*self._paths(entry)).select(*schema.names)
+        writes = by_parent(self._paths(entry)).items()
+        parts = [self.spark.read.schema(schema).option("basePath", base).parquet(*paths) for base, paths in writes]
+        return reduce(DataFrame.unionByName, parts).select(*schema.names)
 
 
 class Transaction:
@@ -173,8 +175,16 @@ class Transaction:
         """Make ``rows`` the whole content of the table."""
         self._start(table, lambda: _becomes(self._write(table, rows)))
 
+    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the partitions that they fall into, and keep the other partitions."""
+        if not self._stored.get(str(table), {}).get("partitioned"):
+            raise ValueError(f"{table} is not stored in partitions")
+        self._require_same_columns(table, rows)
+        self._start(table, lambda: _overlays(self._write(table, rows)))
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows``, creating the table if it is missing. Stored rows and the schema never change."""
+        _require_unpartitioned(table)
         self._require_same_columns(table, rows)
         self._start(table, lambda: _gains(self._write(table, rows)))
 
@@ -182,6 +192,7 @@ class Transaction:
         """Put ``rows`` in place of the stored rows that have their keys, and keep all others."""
         if not table.key:
             raise ValueError(f"{table} has no key to match rows on")
+        _require_unpartitioned(table)
         self._require_same_columns(table, rows)
         self._start(table, lambda: _becomes(self._write_upsert(table, rows)))
 
@@ -212,8 +223,6 @@ class Transaction:
         self._changes[str(table)] = submit(self._warehouse.spark, self._pool, write)
 
     def _require_same_columns(self, table: Table, rows: DataFrame) -> None:
-        if table.partition_by:
-            raise ValueError(f"{table} is partitioned and can only be replaced")
         if entry := self._stored.get(str(table)):
             stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(entry["schema"])}
             if stored != dict(rows.dtypes):
@@ -223,14 +232,18 @@ class Transaction:
         warehouse, schema = self._warehouse, rows.schema.jsonValue()
         target = NewFolder(warehouse.spark, f"{warehouse.root}/{table.folder}")
         warehouse._written.setdefault(table, []).append(target)
+
+        def write_by(column: str, split: DataFrame) -> dict:
+            split.write.parquet(target.uri, partitionBy=column)
+            names = map(_last_name, SharedPath(warehouse.spark, f"{target.uri}/{column}=*").matches())
+            return {"schema": schema, "folders": [f"{table.folder}/{target.name}/{name}" for name in names]}
+
         if table.key_range:
-            rows.withColumn(_RANGE, F.expr(table.key_range)).write.parquet(target.uri, partitionBy=_RANGE)
-            ranges = map(_last_name, SharedPath(warehouse.spark, f"{target.uri}/{_RANGE}=*").matches())
-            return {"schema": schema, "folders": [f"{table.folder}/{target.name}/{name}" for name in ranges]}
+            return write_by(_RANGE, rows.withColumn(_RANGE, F.expr(table.key_range)))
         if table.partition_by:
             # Few files per partition, while an oversized partition is still split over several tasks.
-            rows = rows.hint("rebalance", *table.partition_by)
-        rows.write.parquet(target.uri, partitionBy=list(table.partition_by))
+            return write_by(table.partition_by, rows.hint("rebalance", table.partition_by)) | {"partitioned": True}
+        rows.write.parquet(target.uri)
         return {"schema": schema, "folders": [f"{table.folder}/{target.name}"]}
 
     def _write_upsert(self, table: Table, rows: DataFrame) -> dict:
@@ -261,6 +274,19 @@ class Transaction:
                     raise OSError(f"could not publish {name}")
 
 
+def by_parent(paths: Iterable[str]) -> dict[str, list[str]]:
+    """Partition folders, grouped by the folder of the write that made them."""
+    grouped = defaultdict(list)
+    for path in paths:
+        grouped[path.rpartition("/")[0]].append(path)
+    return grouped
+
+
+def _require_unpartitioned(table: Table) -> None:
+    if table.partition_by:
+        raise ValueError(f"{table} is partitioned and can only be replaced, whole or by partition")
+
+
 def _without_keys(stored: DataFrame, changes: DataFrame, key: Iterable[str]) -> DataFrame:
     """The ``stored`` rows whose key is not among ``changes``. Null keys match each other."""
     changed_keys = changes.select(*[F.col(name).alias(f"_changed_{name}") for name in key])
@@ -276,5 +302,13 @@ def _becomes(entry: dict) -> _Change:
     return lambda stored: entry
 
 
+def _overlays(entry: dict) -> _Change:
+    def change(stored: dict) -> dict:
+        newest = {_last_name(folder): folder for folder in stored["folders"] + entry["folders"]}
+        return {**stored, "folders": list(newest.values())}
+
+    return change
+
+
 def _gains(entry: dict) -> _Change:
     return lambda stored: entry if stored is None else {**stored, "folders": stored["folders"] + entry["folders"]}
