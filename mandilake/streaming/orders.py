@@ -1,6 +1,7 @@
 """Streams over the order service's request log: keeping order statuses and stock levels current."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,24 +33,27 @@ def track_statuses(warehouse: Warehouse, requests: DataFrame, shop: Shop, every:
     """Keep the status of every order that a request names current, whatever the order in which requests arrive.
 
     The stored row of an order tells when its deciding request was received, so a rival that was received earlier but
-    arrives later still wins.
+    arrives later still wins. A batch reads only the shop's orders between the least and the greatest id that it names.
     """
 
-    def opening(tallies: DataFrame) -> DataFrame:
+    def opening(orders: DataFrame, tallies: DataFrame) -> DataFrame:
         untouched = {
             "applied_request_id": F.lit(None).cast("bigint"),
             "applied_at": F.lit(None).cast("timestamp_ntz"),
             "refused": F.lit(0).cast("bigint"),
         }
-        return tallies.join(shop.orders.select("order_id", "delivery_status"), "order_id").withColumns(untouched)
+        return tallies.join(orders.select("order_id", "delivery_status"), "order_id").withColumns(untouched)
 
     def write(batch: DataFrame, transaction: Transaction) -> None:
-        fresh = first_arrivals(warehouse, transaction, materialize(batch, warehouse.spark), COUNTED_STATUS_REQUESTS)
+        arrived = materialize(batch, warehouse.spark)
+        fresh = first_arrivals(warehouse, transaction, arrived, COUNTED_STATUS_REQUESTS)
+        span = arrived.agg(F.min("order_id"), F.max("order_id")).first()
+        orders = shop.orders.where(F.col("order_id").between(*span))
         tallies = fresh.groupBy("order_id").agg(F.count("*").alias("requests"), earliest_final_request().alias("rival"))
         undecided = F.col("applied_request_id").isNull()
         is_earlier = F.expr("(rival.received_at, rival.request_id) < (applied_at, applied_request_id)")
         winner = F.when(F.when(undecided, ~has_status(*FINAL_STATUSES)).otherwise(is_earlier), F.col("rival"))
-        statuses = _with_state(warehouse, LIVE_ORDER_STATUS, tallies, opening).select(
+        statuses = _with_state(warehouse, LIVE_ORDER_STATUS, tallies, partial(opening, orders)).select(
             "order_id",
             F.coalesce(winner["delivery_status"], "delivery_status").alias("delivery_status"),
             F.coalesce(winner["request_id"], "applied_request_id").alias("applied_request_id"),
