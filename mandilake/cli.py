@@ -90,12 +90,14 @@ def check_feed(warehouse: Warehouse, expected_revenue: Decimal | None, policy: P
     gate.enforce(_show(gate.check_feed(warehouse.read(layout.BRONZE_PURCHASES), expected, policy).orderBy("rule")))
 
 
-def build_gold(warehouse: Warehouse, data: str | None, expected_revenue: Decimal | None, policy: Policy) -> None:
-    """Rebuild Gold from Silver if it passes the quality gate, or without a gate from a data set's shop tables."""
+def build_gold(
+    warehouse: Warehouse, data: str | None, expected_revenue: Decimal | None, incremental: bool, policy: Policy
+) -> None:
+    """Update Gold from Silver if it passes the quality gate, or rebuild it without a gate from a data set's shop."""
     if data:
         gold.rebuild(warehouse, read_shop(warehouse.spark, data), policy)
     else:
-        medallion.promote(warehouse, expected_revenue, policy)
+        medallion.promote(warehouse, expected_revenue, policy, incremental=incremental)
     _show(gold.summary(warehouse))
 
 
