@@ -27,6 +27,9 @@ SPACE_MARK = "\u2581"
 REMEMBERED_WORDS = 400_000
 REMEMBERED_PAIRS = 400_000
 
+# In a script without spaces, a word is a whole paragraph. It takes the room of one word per so many characters.
+CHARS_PER_WORD = 24
+
 _NO_PIECE = -1
 _NEVER = float("-inf")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
@@ -34,14 +37,16 @@ _NORMALISATION_PROBE = "  \ufb01ne \uff21  b\t\U0010fffd "
 
 
 class _Memo(dict):
-    """Remembers a function's results, and starts afresh once it holds ``limit`` of them."""
+    """Remembers a function's results, and starts afresh once the ``room`` that their keys take reaches ``limit``."""
 
-    def __init__(self, function: Callable, limit: int):
-        self.function, self.limit = function, limit
+    def __init__(self, function: Callable, limit: int, room: Callable = lambda key: 1):
+        self.function, self.limit, self.room, self.taken = function, limit, room, 0
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
+        if self.taken >= self.limit:
             self.clear()
+            self.taken = 0
+        self.taken += self.room(key)
         result = self[key] = self.function(key)
         return result
 
@@ -72,7 +77,7 @@ class PieceCodec:
         self._automaton.make_automaton()
         self._histories = _Memo(self._history, self._size)
         self._compatible = _Memo(lambda pair: self._stay_apart(*divmod(pair, self._size)), REMEMBERED_PAIRS)
-        self._encoded = _Memo(self._encode_word, REMEMBERED_WORDS)
+        self._encoded = _Memo(self._encode_word, REMEMBERED_WORDS, lambda word: 1 + len(word) // CHARS_PER_WORD)
 
         # No piece reaches across the start of a word, so words are encoded, and remembered, one by one.
         self._words = re.compile(" *[^ \n]+| +|\n").findall
