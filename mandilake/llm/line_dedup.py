@@ -132,11 +132,11 @@ def _band_buckets(distinct: DataFrame, settings: LineSettings) -> DataFrame:
     bins = settings.bands * settings.band_rows
     darts_per_shingle = DARTS_PER_BIN * bins / F.col("shingles")
     throw = F.xxhash64(F.col("dart") + settings.seed, _shingle(F.col("chars"), F.col("start"), settings))
-    rank = F.shiftrightunsigned(throw, 64 - _RANK_BITS)
+    rank = F.shiftleft(F.col("dart").cast("long"), _RANK_BITS) + F.shiftrightunsigned(throw, 64 - _RANK_BITS)
     contenders = (
         distinct.select("node", _fixed_width("line").alias("chars"), _shingle_count(settings).alias("shingles"))
         .withColumn("dart", F.explode(F.sequence(F.lit(0), F.ceil(darts_per_shingle).cast("int") - 1)))
-        .withColumn("cutoff", ((darts_per_shingle - F.col("dart")) * 2**_RANK_BITS).cast("long"))
+        .withColumn("cutoff", (darts_per_shingle * 2**_RANK_BITS).cast("long"))
         .withColumn("start", F.explode(_starts(F.col("chars"), settings)))
         .where(rank < F.col("cutoff"))
         .select("node", rank.alias("rank"), F.pmod(throw, F.lit(bins)).alias("bin"))

@@ -25,6 +25,12 @@ def plain_dedup(texts):
     return ["\n".join(line for doc, line in kept if doc == number) for number in range(len(texts))]
 
 
+def pair_outcomes(spark, pairs):
+    """Each pair's similarity, and how many of its lines the default settings remove."""
+    found = dedup_lines(documents(spark, list(enumerate(map("\n".join, pairs))))).orderBy("doc_id").collect()
+    return [(similarity(*map(shingles, pair)), row.n_removed_lines) for pair, row in zip(pairs, found)]
+
+
 def test_crowds_chains_and_shared_passages_give_the_groups_of_all_pairs(spark):
     random = Random(3)
     crowd, passage, chain = prose(random, 22), prose(random, 40), [prose(random, 40)]
@@ -50,6 +56,16 @@ def test_recall_just_above_the_threshold_and_no_link_just_below_it(spark):
     assert not any(removed for value, removed in outcomes if value < 0.8)
 
 
+def test_recall_of_short_lines_with_words_added_or_removed(spark):
+    random = Random(5)
+    lines = [prose(random, random.randint(5, 16)) for _ in range(2000)]
+    pairs = [random.sample([line, f"{line} {prose(random, random.randint(1, 3))}"], 2) for line in lines]
+    outcomes = pair_outcomes(spark, [pair for pair in pairs if all(30 <= len(line) <= 110 for line in pair)])
+    borderline = [removed for value, removed in outcomes if 0.8 <= value < 0.85]
+    assert len(borderline) > 300 and sum(borderline) >= 0.97 * len(borderline)
+    assert not any(removed for value, removed in outcomes if value < 0.8)
+
+
 def test_odd_rows(spark):
     rows = ODD_ROWS + [(1, "with a second line\n\nwith a second line"), (2, "with a second line")]
     found = dedup_lines(documents(spark, rows)).collect()
