@@ -128,16 +128,19 @@ def _band_buckets(distinct: DataFrame, settings: LineSettings) -> DataFrame:
     Every shingle throws a series of darts, each at a random bin and with a rank higher than the one before, and the
     signature holds each bin's lowest rank (Dahlgaard, Knudsen and Thorup, 2017). Only a few darts per bin can win, so
     the rest are discarded before they reach the aggregation. A bin that none of those hits is null.
+
+    The cutoff follows the number of distinct shingles, so a repetitive line fills as many bins as any other.
     """
     bins = settings.bands * settings.band_rows
-    darts_per_shingle = DARTS_PER_BIN * bins / F.col("shingles")
-    throw = F.xxhash64(F.col("dart") + settings.seed, _shingle(F.col("chars"), F.col("start"), settings))
+    darts_per_shingle = DARTS_PER_BIN * bins / F.size("shingles")
+    throw = F.xxhash64(F.col("dart") + settings.seed, "shingle")
     rank = F.shiftleft(F.col("dart").cast("long"), _RANK_BITS) + F.shiftrightunsigned(throw, 64 - _RANK_BITS)
+    # No set is empty, but a plain explode would make the optimizer build each again to test for that.
     contenders = (
-        distinct.select("node", _fixed_width("line").alias("chars"), _shingle_count(settings).alias("shingles"))
+        distinct.select("node", _shingle_set("line", settings).alias("shingles"))
         .withColumn("dart", F.explode(F.sequence(F.lit(0), F.ceil(darts_per_shingle).cast("int") - 1)))
         .withColumn("cutoff", (darts_per_shingle * 2**_RANK_BITS).cast("long"))
-        .withColumn("start", F.explode(_starts(F.col("chars"), settings)))
+        .withColumn("shingle", F.explode_outer("shingles"))
         .where(rank < F.col("cutoff"))
         .select("node", rank.alias("rank"), F.pmod(throw, F.lit(bins)).alias("bin"))
         .withColumn("band", F.col("bin") % settings.bands)
@@ -157,14 +160,6 @@ def _band_buckets(distinct: DataFrame, settings: LineSettings) -> DataFrame:
     return banded.withColumn("bucket", bucket).groupBy("node").agg(F.array(*buckets).alias("buckets"))
 
 
-def _shingle_count(settings: LineSettings) -> Column:
-    """About the number of distinct shingles in ``line``: its length, unless its middle repeats something before it."""
-    encoded, half = F.col("line").cast("binary"), F.shiftright(F.octet_length("line"), 1)
-    first_half, middle = F.substring(encoded, 1, half), F.substring(encoded, half + 1, 2 * settings.shingle_chars)
-    places = F.greatest(F.length("line") - settings.shingle_chars + 1, F.lit(1))
-    return F.when(F.contains(first_half, middle), F.size(_shingle_set("line", settings))).otherwise(places)
-
-
 def _similar_groups(candidates: DataFrame, repeated: DataFrame, settings: LineSettings) -> DataFrame:
     """The union-find roots of the candidate lines under all verified links."""
     texts = candidates.select("node", "line")

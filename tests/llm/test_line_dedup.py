@@ -66,6 +66,18 @@ def test_recall_of_short_lines_with_words_added_or_removed(spark):
     assert not any(removed for value, removed in outcomes if value < 0.8)
 
 
+def test_lines_made_of_runs_of_several_words_match_whatever_the_runs_lengths(spark):
+    random = Random(6)
+
+    # Keyword stuffing, made up for the test.
+    def stuffed(words):
+        return " ".join(word for word in words for _ in range(random.randint(20, 60)))
+
+    keywords = [prose(random, random.randint(2, 8)).split() for _ in range(400)]
+    outcomes = pair_outcomes(spark, [(stuffed(words), stuffed(words)) for words in keywords])
+    assert outcomes == [(1.0, 1)] * len(keywords)
+
+
 def test_odd_rows(spark):
     rows = ODD_ROWS + [(1, "with a second line\n\nwith a second line"), (2, "with a second line")]
     found = dedup_lines(documents(spark, rows)).collect()
