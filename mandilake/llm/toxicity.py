@@ -109,9 +109,11 @@ def train_dictionaries(sample: DataFrame, settings: ToxicitySettings = ToxicityS
         .distinct()
         .groupBy("word")
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("uses"))
-        .orderBy(F.desc("uses"), F.desc("toxic"), "word")
+        # The bound falls among equally rare words. Choosing those by their label would make their stems look toxic.
+        .orderBy(F.desc("uses"), F.xxhash64("word"), "word")
         .limit(settings.max_words)
         .toArrow()
+        .sort_by([("uses", "descending"), ("toxic", "descending"), ("word", "ascending")])
     )
     words, toxic, used = (column.to_pylist() for column in counts.columns)
     shares = _toxic_shares(words, toxic, used, settings.smoothing)
@@ -201,9 +203,12 @@ def _content(words: list[bytes]) -> bytes:
 
 
 def _compressor(content: bytes) -> Callable[[bytes], bytes]:
+    # zstandard silently skips the start of a dictionary that outgrows its window or tables, so those follow its size.
+    size_log = len(content).bit_length()
+    sizes = {"window_log": max(20, size_log + 1), "hash_log": max(17, size_log), "chain_log": max(17, size_log + 1)}
     # A tree search finds a toxic word among its many lookalikes, where a hash chain gives up before it gets there.
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_BTLAZY2, min_match=MIN_MATCH, window_log=20, hash_log=17, chain_log=17, search_log=8
+        strategy=zstandard.STRATEGY_BTLAZY2, min_match=MIN_MATCH, search_log=8, **sizes
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)

@@ -4,7 +4,14 @@ from random import Random
 
 import pyarrow as pa
 
-from mandilake.llm.toxicity import drop_toxic, score_toxicity
+from mandilake.llm.toxicity import (
+    Dictionaries,
+    ToxicitySettings,
+    drop_toxic,
+    score_toxicity,
+    train_dictionaries,
+    window_gains,
+)
 from tests.llm.corpora import ODD_ROWS, assert_extras_kept, documents, prose, table
 
 # Insults made up for the test.
@@ -36,3 +43,20 @@ def test_unseen_documents_long_texts_and_odd_rows(spark):
 
 def test_without_labels_nothing_is_toxic(spark):
     assert {row.predicted for row in score_toxicity(documents(spark, ODD_ROWS), labels(spark, [])).collect()} == {0}
+
+
+def test_a_vocabulary_beyond_the_bound_does_not_turn_rare_words_toxic(spark):
+    # Made up for the test: every word but the insult occurs once, and each of the 30 stems occurs in every text.
+    texts = [" ".join(f"stem{stem:02}x{n}" for stem in range(30)) for n in range(400)]
+    rows = [(n, int(n % 8 == 0), text if n % 8 else f"a{n} {INSULTS[0]} {text}") for n, text in enumerate(texts)]
+    sample = table(spark, rows, doc_id=pa.int64(), label=pa.int32(), text=pa.string())
+    dictionaries = train_dictionaries(sample, ToxicitySettings(max_words=2500))
+    assert INSULTS[0].encode() in dictionaries.toxic and b"stem" not in dictionaries.toxic
+
+
+def test_a_word_at_the_start_of_a_large_dictionary_is_found():
+    insult, shared = f" {INSULTS[3]} ".encode(), prose(Random(3), 250_000).encode()
+    assert len(shared) > 1 << 20
+    dictionaries = Dictionaries(bytes(8) + insult + shared, bytes(8 + len(insult)) + shared)
+    gains = window_gains(dictionaries, ToxicitySettings())
+    assert gains(b"what a" + insult + b"this is").max() > gains(b"what a pleasure this is").max() + 2
