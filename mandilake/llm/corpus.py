@@ -12,10 +12,6 @@ from mandilake.sources.tables import table_path
 # A word is a run of anything but ASCII white space, which is also what ``bytes.split()`` returns.
 WORD = r"[^\x20\x09-\x0D]+"
 
-# An operator's working memory is a multiple of the batch that Spark hands to Python, by default 64 MB.
-BATCH_BYTES = 4 << 20
-
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LAST_ID = 2**63 - 1
 
 
@@ -41,12 +37,6 @@ def text_bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Have the session hand rows to Python ``BATCH_BYTES`` at a time, unless its user has chosen a size."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
-
-
 def each(values: pa.Array) -> Iterator:
     """The values of an Arrow column one by one, so that a batch is never held as Python objects at once."""
     return (value.as_py() for value in values)

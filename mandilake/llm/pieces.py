@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from mandilake.llm.corpus import each, text_bytes, unpack, use_small_batches
+from mandilake.llm.corpus import each, text_bytes, unpack
+from mandilake.session import use_small_batches
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "\u2581"

@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from mandilake.llm.corpus import each, text_bytes, use_small_batches
+from mandilake.llm.corpus import each, text_bytes
 from mandilake.llm.pii_rules import KINDS, Span, base_spans, is_plausible
 from mandilake.llm.tagger import PADDING, Tagger, symbols_of, tag_texts, train_tagger
+from mandilake.session import use_small_batches
 
 EXCERPT_CHARS = 80
 

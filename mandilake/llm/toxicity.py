@@ -20,16 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mandilake.llm.boosting import logistic
-from mandilake.llm.corpus import (
-    annotate,
-    document_key,
-    each,
-    known_labels,
-    labelled_sample,
-    text_bytes,
-    use_small_batches,
-)
-from mandilake.session import task_count
+from mandilake.llm.corpus import annotate, document_key, each, known_labels, labelled_sample, text_bytes
+from mandilake.session import task_count, use_small_batches
 from mandilake.sources.scratch import materialize, stored_result
 
 MIN_MATCH = 5

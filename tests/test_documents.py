@@ -1,6 +1,7 @@
 """All documents and questions in these tests are made up."""
 
 import re
+import tracemalloc
 from itertools import combinations
 from pathlib import Path
 
@@ -110,6 +111,22 @@ def test_only_blank_text_has_no_unit_vector(spark):
     assert len(vectors["?!"]) == 384 and np.linalg.norm(vectors["?!"]) == pytest.approx(1)
 
 
+def test_embedding_holds_only_a_small_part_of_a_large_partition(spark):
+    def held_bytes(texts):
+        """A model whose vector tells how much the worker holds, once its first calls have loaded all modules."""
+        if any(text.startswith("3000 ") for text in texts):
+            tracemalloc.start()
+        peak = tracemalloc.get_traced_memory()[1]
+        if texts[-1].startswith("23999 "):
+            tracemalloc.stop()
+        return [[peak, 1]] * len(texts)
+
+    text = F.concat(F.col("id").cast("string"), F.lit(" word" * 600))
+    vectors = spark.range(24_000, numPartitions=1).select(embed(text, held_bytes)).collect()
+    # Spark still holds one batch of 4 MB while it reads the next, which leaves 4 MB for the embedding itself.
+    assert max(peak / unit for ((peak, unit),) in vectors) < 12 << 20
+
+
 def test_texts_that_share_words_lie_closer(spark, medium_data):
     chunks = read_table(spark, medium_data, "attachment_chunks").drop("embedding")
     rows = chunks.join(queries.chunk_embedding(spark, medium_data), "chunk_id").collect()
