@@ -4,6 +4,7 @@ import re
 import tracemalloc
 from itertools import combinations
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -167,6 +168,27 @@ def test_the_cluster_index_finds_nine_in_ten_hits_in_a_tenth_of_a_large_library(
     assert visited.agg(F.sum("population")).first()[0] < 100 * 12_000 / 10
 
 
+def test_building_the_index_assigns_each_chunk_once_per_pass(spark, warehouse, monkeypatch):
+    assigned, share = spark.sparkContext.accumulator(0), clusters._shared_by_size
+
+    class CountedCentres(np.ndarray):
+        def __rmatmul__(self, vectors):
+            assigned.add(len(vectors))
+            return vectors @ np.asarray(self)
+
+    def counted(*args):
+        by_size = share(*args).value.items()
+        return SimpleNamespace(value={size: (cells, units.view(CountedCentres)) for size, (cells, units) in by_size})
+
+    monkeypatch.setattr(clusters, "_shared_by_size", counted)
+    vectors = np.float32(np.random.default_rng(0).normal(size=(100, 16)))
+    stored = dict.fromkeys(search.CHUNK_KEY, range(100)) | {"embedding": pa.array(list(vectors))}
+    clusters.build_index(warehouse, spark.createDataFrame(pa.table(stored)), steps=2)
+    assert assigned.value == 3 * 100
+    centres = [centre for (centre,) in column(warehouse, DOCUMENT_CLUSTERS, "centre")]
+    assert np.allclose(np.sum(centres, axis=0), vectors.sum(axis=0, dtype=float))
+
+
 def test_the_cluster_index_follows_ingests_and_deletions(spark, warehouse, medium_data):
     def candidates():
         return search.searchable(warehouse.read(DOCUMENT_CHUNKS), warehouse.read(DOCUMENT_REGISTER))
