@@ -241,3 +241,10 @@ def test_the_list_describes_new_and_old_documents_alike(spark, tmp_path):
         (2, 4, "b.pdf", "application/pdf", 6, "uploaded", None),
         (1, 5, "upload", None, 2, "failed", None),
     ]
+
+
+def test_listing_after_an_ingest_embeds_in_small_batches(spark, tmp_path):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(setting)
+    listed = queries.document_list(spark, b.write_data_set(tmp_path, attachments=[b.upload(1, "a.txt", b"one")]))
+    assert listed.first().status == "ready" and spark.conf.get(setting, None) == str(4 << 20)
