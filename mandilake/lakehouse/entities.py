@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mandilake.operators.latest import latest_per_key, precedence_of
+from mandilake.operators.latest import Criterion, Lowest, latest_per_key, precedence_of
 from mandilake.operators.ordering import number_rows
 from mandilake.sources.schemas import REQUIRED_COLUMNS
 
@@ -41,7 +41,7 @@ class Observed:
 
     key: tuple[str, ...]
     columns: tuple[str, ...]
-    precedence: Callable[[], list[Column | str]]
+    precedence: Callable[[], list[Criterion]]
 
     def latest(self, purchases: DataFrame) -> DataFrame:
         """The prevailing report per key, with the dates that a later merge compares."""
@@ -88,7 +88,7 @@ PRODUCTS = Observed(
 INVENTORY = Observed(
     key=("product_id", "snapshot_date"),
     columns=("product_id", "purchase_date AS snapshot_date", "stock", "landed_on"),
-    precedence=lambda: ["landed_on", -F.col("stock")],
+    precedence=lambda: ["landed_on", Lowest("stock")],
 )
 OBSERVED = {"sellers": SELLERS, "products": PRODUCTS, "inventory": INVENTORY}
 

@@ -1,22 +1,87 @@
 """Choosing one row per key."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType
 
+_PACKED_BITS = 63
+# Spark's dates run from the year 1 to 9999. This many bits hold 180,000 years on either side of 1970.
+_DATE_BITS = 27
 
-def precedence_of(criteria: Sequence[Column | str]) -> Column:
+
+@dataclass(frozen=True)
+class Lowest:
+    """A criterion that prefers the lowest number in a column. Null still loses to every value."""
+
+    name: str
+
+
+Criterion = Column | str | Lowest
+
+
+def precedence_of(criteria: Sequence[Criterion]) -> Column:
     """A value that compares rows by ``criteria``, the first one first, with null lowest."""
-    columns = [F.col(criterion) if isinstance(criterion, str) else criterion for criterion in criteria]
-    return F.struct(*[column.alias(f"_{place}") for place, column in enumerate(columns)])
+    return F.struct(*[_column(criterion).alias(f"_{place}") for place, criterion in enumerate(criteria)])
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], criteria: Sequence[Column | str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: Sequence[str], criteria: Sequence[Criterion]) -> DataFrame:
     """Each key's greatest row by ``criteria``.
 
     This is an aggregate and not a window, so every input partition sends at most one row per key to the shuffle.
+    Spark sorts all rows to aggregate a struct, so criteria that name every value and fit one ``bigint`` become one.
     """
-    values = F.struct(*[name for name in rows.columns if name not in key])
-    chosen = rows.groupBy(*key).agg(F.max_by(values, precedence_of(criteria)).alias("_row"))
+    types = {field.name: field.dataType for field in rows.schema if field.name not in key}
+    names = [_name(criterion) for criterion in criteria]
+    if set(names) == set(types) and sum(_bits(types[name]) for name in names) <= _PACKED_BITS:
+        return _greatest_packed(rows, key, criteria).select(*key, *types)
+    chosen = rows.groupBy(*key).agg(F.max_by(F.struct(*types), precedence_of(criteria)).alias("_row"))
     return chosen.select(*key, "_row.*")
+
+
+def _greatest_packed(rows: DataFrame, key: Sequence[str], criteria: Sequence[str | Lowest]) -> DataFrame:
+    """Each criterion takes a run of bits, the first one the highest. A run holds 0 for null, else an offset value."""
+    packed, values, shift = F.lit(0), {}, 0
+    for criterion in reversed(criteria):
+        name, sign = _name(criterion), -1 if isinstance(criterion, Lowest) else 1
+        data_type = rows.schema[name].dataType
+        offset = 1 << (_bits(data_type) - 1)
+        packed = packed.bitwiseOR(F.shiftleft(F.zeroifnull(sign * _to_whole(F.col(name), data_type) + offset), shift))
+        run = F.shiftright("_packed", shift).bitwiseAND(2 * offset - 1)
+        values[name] = F.when(run > 0, _from_whole(sign * (run - offset), data_type))
+        shift += _bits(data_type)
+    return rows.groupBy(*key).agg(F.max(packed).alias("_packed")).withColumns(values)
+
+
+def _column(criterion: Criterion) -> Column:
+    if isinstance(criterion, Lowest):
+        return -F.col(criterion.name)
+    return F.col(criterion) if isinstance(criterion, str) else criterion
+
+
+def _name(criterion: Criterion) -> str | None:
+    if isinstance(criterion, Lowest):
+        return criterion.name
+    return criterion if isinstance(criterion, str) else None
+
+
+def _bits(data_type: DataType) -> int:
+    """The bits that hold null and every value of the type; too many to pack if it is no date, int or decimal."""
+    if isinstance(data_type, DecimalType):
+        return (2 * 10**data_type.precision).bit_length()
+    return {DateType: _DATE_BITS, IntegerType: 33}.get(type(data_type), _PACKED_BITS + 1)
+
+
+def _to_whole(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, DecimalType):
+        return (value * 10**data_type.scale).cast("bigint")
+    return (F.unix_date(value) if isinstance(data_type, DateType) else value).cast("bigint")
+
+
+def _from_whole(whole: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, DecimalType):
+        return (whole * F.lit(Decimal(1).scaleb(-data_type.scale))).cast(data_type)
+    return F.date_from_unix_date(whole.cast("int")) if isinstance(data_type, DateType) else whole.cast(data_type)
