@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mandilake.llm.corpus import WORD, annotate, document_key
+from mandilake.llm.corpus import annotate, document_key
 from mandilake.operators.components import find_roots, with_root
 from mandilake.operators.reshape import splittable
 from mandilake.session import task_count
@@ -27,8 +27,13 @@ from mandilake.sources.scratch import materialize, stored_result
 DARTS_PER_BIN = 3
 BITMAP_WORDS = 32
 
+# Chance leaves about 5% of a signature's bins null. A larger share than this suggests a repetitive line.
+SPARSE_SHARE = 0.125
+
 _CHAR_BYTES = 2
 _RANK_BITS = 31
+_ROW_SHIFT = 50
+_BLANKS = " \t\v\f\r"
 
 
 @dataclass(frozen=True)
@@ -86,21 +91,26 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _once(value: Column) -> Column:
+    """``value`` as a generated column, which later filters and loops read instead of computing it again."""
+    return F.explode(F.array(value))
+
+
 @stored_result
 def _removed_lines(docs: DataFrame, settings: LineSettings) -> DataFrame:
     """Per document ``key``, the numbers of its ``removed`` lines."""
     lines = (
-        docs.select(document_key().alias("key"), "text")
+        docs.select(_once(document_key()).alias("key"), "text")
         .select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(WORD))
+        .where(F.ltrim("line", F.lit(_BLANKS)) != "")
         .select("key.*", "line_no", F.xxhash64("line").alias("node"), "line")
     )
-    places = materialize(lines.drop("line"))
-    repeated = materialize(places.groupBy("node").agg(F.count("*").alias("copies")).where("copies > 1"))
-    roots = _similar_groups(_candidates(lines, settings), repeated, settings)
+    candidates = _candidates(lines, settings)
+    roots = _similar_groups(candidates.where(F.col("line").isNotNull()), settings)
 
-    involved = repeated.select("node").union(roots.select("node")).union(roots.select("root")).distinct()
-    rivals = places.join(splittable(with_root(involved, roots)), "node")
+    repeated = candidates.where("copies > 1").select("node")
+    involved = repeated.union(roots.select("node")).union(roots.select("root")).distinct()
+    rivals = lines.join(splittable(with_root(involved, roots)), "node")
     rivals = materialize(rivals.select("root", F.struct("id", "version", "line_no").alias("place")))
     keepers = splittable(rivals.groupBy("root").agg(F.min("place").alias("keeper")))
     return (
@@ -112,60 +122,105 @@ def _removed_lines(docs: DataFrame, settings: LineSettings) -> DataFrame:
 
 
 def _candidates(lines: DataFrame, settings: LineSettings) -> DataFrame:
-    """``node``, ``line`` and ``buckets`` of the distinct lines that share any bucket with another."""
-    distinct = lines.groupBy("node").agg(F.any_value("line").alias("line"))
-    # Both readers of the buckets share this small shuffle, so the signatures are computed once.
-    signed = _band_buckets(distinct, settings).repartition(F.xxhash64("node"))
-    members = signed.select("node", F.explode("buckets").alias("bucket"))
-    shared = splittable(members.groupBy("bucket").count().where("count > 1"))
-    listed = members.join(shared, "bucket").groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
-    return materialize(distinct.join(listed, "node"))
+    """``node`` and ``copies`` of the distinct lines that recur or share a bucket with another.
+
+    Only the latter have their ``line`` and their shared ``buckets``.
+    """
+    distinct = lines.groupBy("node").agg(F.any_value("line").alias("line"), F.count("*").alias("copies"))
+    # If a reader did not use the count, the optimizer would give it a shuffle of all lines of its own.
+    distinct = distinct.where("copies > 0")
+    members = _bucket_members(distinct, settings)
+    # Few buckets are shared, so looking them up is cheaper than sorting all members.
+    shared = splittable(members.groupBy("bucket").count().where("count > 1")).hint("shuffle_hash")
+    listed = members.join(shared, "bucket").groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
+    listed_line = F.when(F.col("buckets").isNotNull(), F.col("line"))
+    found = distinct.join(listed, "node", "left").where("copies > 1 OR buckets IS NOT NULL")
+    return materialize(found.withColumn("line", listed_line))
+
+
+def _bucket_members(distinct: DataFrame, settings: LineSettings) -> DataFrame:
+    """Each line's ``node`` with every ``bucket`` that it is in.
+
+    Building a line's set of shingles costs several times as much as signing it, and few lines repeat themselves. So
+    all lines are signed as if their shingles were distinct, and those left with many null bins again from their sets.
+    """
+    member = ["node", F.explode_outer("buckets").alias("bucket")]
+    signed = _band_buckets(_darts_by_position(distinct, settings), settings)
+    sparse = distinct.join(signed.select(*member).where(F.col("bucket").isNull()), "node", "left_semi")
+    signed_again = _band_buckets(_darts_by_set(sparse, settings), settings)
+    return signed.union(signed_again).select(*member).where(F.col("bucket").isNotNull())
+
+
+def _darts_by_position(distinct: DataFrame, settings: LineSettings) -> DataFrame:
+    """The darts of the shingle at every position, in steps that Spark compiles into one loop over the line."""
+    chars = F.col("chars")
+    positions = F.greatest(F.length(chars) / _CHAR_BYTES - settings.shingle_chars + 1, F.lit(1))
+    return (
+        _with_darts(distinct.select("node", _fixed_width("line").alias("chars")), positions, settings)
+        .select("*", F.posexplode(_starts(chars, settings)).alias("position", "start"))
+        .withColumn("shingle", F.xxhash64(_shingle(chars, F.col("start"), settings)))
+    )
+
 
+def _darts_by_set(distinct: DataFrame, settings: LineSettings) -> DataFrame:
+    """The darts of every distinct shingle, with which a repetitive line fills as many bins as any other."""
+    sets = distinct.select("node", _shingle_set("line", settings).alias("shingles"))
+    # No set is empty, but a plain explode would make the optimizer build each again to test for that.
+    shingles = F.posexplode_outer("shingles").alias("position", "shingle")
+    return _with_darts(sets, F.size("shingles"), settings).select("*", shingles)
+
+
+def _with_darts(distinct: DataFrame, shingles: Column, settings: LineSettings) -> DataFrame:
+    """One row per ``dart`` that each of a line's so many ``shingles`` throws, with the ``cutoff`` for their ranks."""
+    darts_per_shingle = DARTS_PER_BIN * settings.bands * settings.band_rows / shingles
+    cutoff = _once((darts_per_shingle * 2**_RANK_BITS).cast("long"))
+    dart = F.explode(F.sequence(F.lit(0), F.ceil(darts_per_shingle).cast("int") - 1))
+    return distinct.withColumn("cutoff", cutoff).withColumn("dart", dart)
 
-def _band_buckets(distinct: DataFrame, settings: LineSettings) -> DataFrame:
-    """Each line's ``buckets``, one per band of its MinHash signature.
+
+def _band_buckets(darts: DataFrame, settings: LineSettings) -> DataFrame:
+    """Each line's ``buckets``: one per band of its MinHash signature, and a null if many of its bins are null.
 
     Every shingle throws a series of darts, each at a random bin and with a rank higher than the one before, and the
     signature holds each bin's lowest rank (Dahlgaard, Knudsen and Thorup, 2017). Only a few darts per bin can win, so
     the rest are discarded before they reach the aggregation. A bin that none of those hits is null.
-
-    The cutoff follows the number of distinct shingles, so a repetitive line fills as many bins as any other.
     """
     bins = settings.bands * settings.band_rows
-    darts_per_shingle = DARTS_PER_BIN * bins / F.size("shingles")
-    throw = F.xxhash64(F.col("dart") + settings.seed, "shingle")
-    rank = F.shiftleft(F.col("dart").cast("long"), _RANK_BITS) + F.shiftrightunsigned(throw, 64 - _RANK_BITS)
-    # No set is empty, but a plain explode would make the optimizer build each again to test for that.
-    contenders = (
-        distinct.select("node", _shingle_set("line", settings).alias("shingles"))
-        .withColumn("dart", F.explode(F.sequence(F.lit(0), F.ceil(darts_per_shingle).cast("int") - 1)))
-        .withColumn("cutoff", (darts_per_shingle * 2**_RANK_BITS).cast("long"))
-        .withColumn("shingle", F.explode_outer("shingles"))
-        .where(rank < F.col("cutoff"))
-        .select("node", rank.alias("rank"), F.pmod(throw, F.lit(bins)).alias("bin"))
-        .withColumn("band", F.col("bin") % settings.bands)
+    within_dart = F.shiftrightunsigned("throw", 64 - _RANK_BITS)
+    rank = F.shiftleft(F.col("dart").cast("long"), _RANK_BITS).bitwiseOR(within_dart)
+    can_win, hit_bin = rank < F.col("cutoff"), F.pmod("throw", F.lit(bins))
+    # With the bin's row of the band written above the rank, a row's minimum takes an XOR instead of a branch.
+    hit = F.shiftleft(F.call_function("div", hit_bin, F.lit(settings.bands)), _ROW_SHIFT).bitwiseOR(rank)
+    rows = {f"row_{row}": row << _ROW_SHIFT for row in range(settings.band_rows)}
+    banded = (
+        darts.withColumn("throw", _once(F.xxhash64(F.col("dart") + settings.seed, "shingle")))
+        # The first shingle always passes, so that a line without any winning dart is still seen.
+        .where(can_win | (F.col("position") == 0))
+        .withColumn("hit", F.coalesce(F.when(can_win, hit), F.lit(settings.band_rows << _ROW_SHIFT)))
+        .groupBy("node", (hit_bin % settings.bands).alias("band"))
+        .agg(*[F.min(F.col("hit").bitwiseXOR(tag)).alias(name) for name, tag in rows.items()])
     )
-    minima = [
-        F.min(F.when(F.col("bin") - F.col("band") == first_bin, F.col("rank")))
-        for first_bin in range(0, bins, settings.bands)
-    ]
-    banded = contenders.groupBy("node", "band").agg(F.array(*minima).alias("ranks"))
+    ranks = [F.when(F.col(name) < 1 << _ROW_SHIFT, F.col(name)) for name in rows]
+    filled = sum(lowest.isNotNull().cast("int") for lowest in ranks)
     # A band that is mostly null says too little to bring lines together.
-    telling = 2 * sum(F.col("ranks")[row].isNotNull().cast("int") for row in range(len(minima))) > len(minima)
-    bucket = F.xxhash64("band", "ranks", F.when(~telling, F.col("node")))
+    bucket = F.xxhash64("band", *ranks, F.when(2 * filled <= settings.band_rows, F.col("node")))
     buckets = [
         F.coalesce(F.max(F.when(F.col("band") == band, F.col("bucket"))), F.xxhash64("node", F.lit(band)))
         for band in range(settings.bands)
     ]
-    return banded.withColumn("bucket", bucket).groupBy("node").agg(F.array(*buckets).alias("buckets"))
+    sparse = bins - F.sum(filled) > SPARSE_SHARE * bins
+    marked = F.when(sparse, F.array(*buckets, F.lit(None))).otherwise(F.array(*buckets))
+    signed = banded.withColumn("bucket", bucket).groupBy("node").agg(marked.alias("buckets"))
+    # All readers of the buckets share this small shuffle, so the signatures are computed once.
+    return signed.repartition(F.xxhash64("node"))
 
 
-def _similar_groups(candidates: DataFrame, repeated: DataFrame, settings: LineSettings) -> DataFrame:
+def _similar_groups(candidates: DataFrame, settings: LineSettings) -> DataFrame:
     """The union-find roots of the candidate lines under all verified links."""
     texts = candidates.select("node", "line")
-    standing = F.struct(F.zeroifnull("copies"), -F.length("line"), "node").alias("standing")
-    members = candidates.join(repeated, "node", "left").select("node", standing, "buckets")
-    members = materialize(members).select("node", "standing", F.explode("buckets").alias("bucket"))
+    standing = F.struct("copies", -F.length("line"), "node").alias("standing")
+    members = materialize(candidates.select("node", standing, "buckets"))
+    members = members.select("node", "standing", F.explode("buckets").alias("bucket"))
     pivots = splittable(members.groupBy("bucket").agg(F.max("standing")["node"].alias("pivot")))
     others = materialize(members.drop("standing").join(pivots, "bucket").where("node != pivot"))
     roots = find_roots(_verified(_pairs(others, "node", "pivot"), texts, settings))
@@ -189,7 +244,9 @@ def _undecided_pairs(members: DataFrame, texts: DataFrame, settings: LineSetting
     one, other = members.where("root != largest").alias("one"), members.alias("other")
 
     # Shingles that both lines have cancel out, so the differing bits are at most the shingles that only one has.
-    differing = sum(F.expr(f"bit_count(one.bitmap[{word}] ^ other.bitmap[{word}])") for word in range(BITMAP_WORDS))
+    # Written out word by word, the sum would make the join's loop too long for the JVM to compile.
+    by_word = F.zip_with("one.bitmap", "other.bitmap", lambda mine, theirs: F.bit_count(mine.bitwiseXOR(theirs)))
+    differing = F.aggregate(by_word, F.lit(0), lambda so_far, bits: so_far + bits)
     allowed = F.expr("one.size + other.size") * (1 - settings.threshold) / (1 + settings.threshold) + 1e-6
     apart = F.expr("other.root = other.largest OR one.root < other.root")
     possible = F.when(apart & (F.expr("abs(one.size - other.size)") <= allowed), differing <= allowed)
@@ -217,16 +274,16 @@ def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
 
 def _verified(pairs: DataFrame, texts: DataFrame, settings: LineSettings) -> DataFrame:
     """The pairs whose exact Jaccard similarity reaches the threshold."""
-    sets = [_shingle_set(f"line_{end}", settings).alias(f"of_{end}") for end in "ab"]
-    # Filtering before the counts are stored would make the optimizer build the sets several times.
+    shingles = [_shingles(f"line_{end}", settings).alias(f"of_{end}") for end in "ab"]
+    # Filtering before the counts are stored would make the optimizer cut the shingles several times.
     counted = materialize(
         pairs.join(texts.toDF("a", "line_a"), "a")
         .join(texts.toDF("b", "line_b"), "b")
         .repartition(task_count(pairs.sparkSession), "a", "b")
-        .select("a", "b", *sets)
-        .selectExpr("a", "b", "size(array_intersect(of_a, of_b)) AS common", "size(of_a) + size(of_b) AS total")
+        .select("a", "b", *shingles)
+        .selectExpr("a", "b", "size(array_intersect(of_a, of_b)) AS common", "size(array_union(of_a, of_b)) AS total")
     )
-    return counted.where(F.expr("common / (total - common)") >= settings.threshold).select("a", "b")
+    return counted.where(F.expr("common / total") >= settings.threshold).select("a", "b")
 
 
 def _fixed_width(line: str) -> Column:
@@ -243,8 +300,12 @@ def _shingle(chars: Column, start: Column, settings: LineSettings) -> Column:
     return chars.substr(start, F.lit(settings.shingle_chars * _CHAR_BYTES))
 
 
-def _shingle_set(line: str, settings: LineSettings) -> Column:
+def _shingles(line: str, settings: LineSettings) -> Column:
     def hashes(chars: Column) -> Column:
         return F.transform(_starts(chars, settings), lambda start: F.xxhash64(_shingle(chars, start, settings)))
 
-    return F.array_distinct(_let(_fixed_width(line), hashes))
+    return _let(_fixed_width(line), hashes)
+
+
+def _shingle_set(line: str, settings: LineSettings) -> Column:
+    return F.array_distinct(_shingles(line, settings))

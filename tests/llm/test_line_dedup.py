@@ -3,6 +3,9 @@
 from itertools import combinations
 from random import Random
 
+from pyspark.sql import functions as F
+
+from mandilake.llm import line_dedup
 from mandilake.llm.line_dedup import LineSettings, dedup_lines
 from tests.llm.corpora import ODD_ROWS, assert_extras_kept, documents, edited, group_numbers, prose
 
@@ -78,6 +81,29 @@ def test_lines_made_of_runs_of_several_words_match_whatever_the_runs_lengths(spa
     assert outcomes == [(1.0, 1)] * len(keywords)
 
 
+def test_lines_match_their_own_repetitions(spark):
+    random = Random(7)
+    pairs = [(line := prose(random, 30), " ".join([line] * times)) for times in [2, 3, 5, 40] * 100]
+    outcomes = pair_outcomes(spark, pairs)
+    assert all(value > 0.9 and removed == 1 for value, removed in outcomes)
+
+
+def test_shingle_sets_are_built_for_few_of_many_unrelated_lines(spark, monkeypatch):
+    built, shingle_set = spark.sparkContext.accumulator(0), line_dedup._shingle_set
+
+    @F.udf("string")
+    def counted(line):
+        built.add(1)
+        return line
+
+    monkeypatch.setattr(line_dedup, "_shingle_set", lambda line, settings: shingle_set(counted(line), settings))
+    random = Random(8)
+    lines = [prose(random, random.randint(5, 80)) for _ in range(1000)] + ["ha " * 200, "ha " * 300]
+    found = dedup_lines(documents(spark, list(enumerate(lines)))).where("n_removed_lines > 0").collect()
+    assert [row.doc_id for row in found] == [1001]
+    assert 2 <= built.value < 100
+
+
 def test_odd_rows(spark):
     rows = ODD_ROWS + [(1, "with a second line\n\nwith a second line"), (2, "with a second line")]
     found = dedup_lines(documents(spark, rows)).collect()
