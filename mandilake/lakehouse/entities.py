@@ -135,8 +135,9 @@ def orders_with_lines(purchases: DataFrame, first_id: int = 1) -> DataFrame:
         "discount": "discount_pct",
         "seller_rating": "seller_rating_at_sale",
     }
+    tie_breakers = [name for name in order if renamed.get(name, name) not in ORDER_COLUMNS + LINE_COLUMNS]
     return (
-        number_rows(purchases.select(*REQUIRED_COLUMNS), order, "order_id", first_id)
+        number_rows(purchases.select(*REQUIRED_COLUMNS), order, "order_id", first_id, drop=tie_breakers)
         .withColumnsRenamed(renamed)
         .withColumn("quantity", F.lit(1))
         .select(*ORDER_COLUMNS, *LINE_COLUMNS)

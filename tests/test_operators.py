@@ -31,6 +31,12 @@ def test_numbering_without_an_order_gives_every_number_once(spark):
     assert sorted(row.number for row in numbered.collect()) == list(range(1, 101))
 
 
+def test_a_dropped_column_still_orders_the_numbering(spark):
+    rows = spark.range(100, numPartitions=7).withColumn("place", 100 - F.col("id"))
+    numbered = ordering.number_rows(rows, ["place"], "number", drop=["place"])
+    assert sorted(numbered.collect()) == [(number, 100 - number) for number in range(1, 101)]
+
+
 def test_running_totals_carry_across_slices(spark):
     rng = random.Random(1)
     rows = [{"group": rng.choice(["hot"] * 5 + ["a", None]), "turn": i, "amount": rng.randrange(9)} for i in range(900)]

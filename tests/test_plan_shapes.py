@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mandilake.business import DEFAULT_POLICY
 from mandilake.cli import named_queries
-from mandilake.lakehouse import marts, staging
+from mandilake.lakehouse import entities, marts, staging
 from mandilake.learning.features import return_features
 from mandilake.operators.components import with_component_minimum
 from mandilake.operators.ordering import with_running_totals
@@ -93,6 +93,19 @@ def test_screening_compiles_to_methods_that_the_jvm_will_optimise(spark, small_d
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < JIT_LIMIT_BYTES
 
 
+def test_screening_does_not_copy_every_row_into_a_struct(spark, small_data, capsys):
+    feed, rules = read_table(spark, small_data, "raw_purchases"), purchase_rules(DEFAULT_POLICY)
+    staging.failing(feed, rules, "reasons").explain("formatted")
+    staging.with_verdicts(feed, rules).explain("formatted")
+    assert capsys.readouterr().out.count("struct(") == 0
+
+
+def test_numbering_orders_stores_no_column_that_only_breaks_ties(spark, small_data):
+    numbered = entities.orders_with_lines(staging.valid_purchases(read_table(spark, small_data, "raw_purchases")))
+    stored = spark.read.parquet(*numbered.inputFiles()).columns
+    assert not {"category", "subcategory", "brand", "rating", "review_count", "stock"} & set(stored)
+
+
 @pytest.mark.parametrize("job", [lambda warehouse, feed: gate.check_feed(feed), silver.rebuild], ids=["gate", "silver"])
 def test_the_feed_is_scanned_once(spark, warehouse, small_data, job):
     feed, rows_read = read_table(spark, small_data, "raw_purchases"), spark.sparkContext.accumulator(0)
